@@ -1,0 +1,85 @@
+"""Small records kept beside the tables, on whatever file system Spark writes to."""
+
+import json
+import uuid
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which PySpark offers no wrapper for."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that change when a table gains files or is written anew."""
+    file_system, located = _locate(spark, path)
+    content = file_system.getContentSummary(located)
+    modified = file_system.getFileStatus(located).getModificationTime()
+    return [content.getFileCount(), content.getLength(), modified]
+
+
+class Journal:
+    """A folder of numbered JSON records, of which the last one counts.
+
+    A job appends a record after its data is complete. The record appears by a rename, so a stop
+    leaves either the old state or the new one. A journal has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def latest(self) -> dict[str, Any] | None:
+        """The last record, or None if there is none yet."""
+        count = self._count()
+        if not count:
+            return None
+        file_system, located = _locate(self._spark, self._path(count))
+        stream = file_system.open(located)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def append(self, record: dict[str, Any]) -> None:
+        """Make ``record`` the last one."""
+        _, final = _locate(self._spark, self._path(self._count() + 1))
+        file_system, draft = _locate(self._spark, f"{self._folder}/.draft-{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(record, indent=2).encode())
+        finally:
+            stream.close()
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise RuntimeError(f"another job is writing to {self._folder}")
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _count(self) -> int:
+        """Records are numbered without gaps, so a long journal is searched instead of listed."""
+        count, stride = 0, 1
+        while exists(self._spark, self._path(count + stride)):
+            count, stride = count + stride, stride * 2
+        while stride := stride // 2:
+            if exists(self._spark, self._path(count + stride)):
+                count += stride
+        return count
