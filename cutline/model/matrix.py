@@ -39,9 +39,9 @@ def feature_matrix(rows: DataFrame, ids: Sequence[str], features: Sequence[str])
     return fill_missing(rows, features).select(*ids, *[F.col(f).cast("double") for f in features])
 
 
-def predicted_class() -> Column:
+def predicted_class(probability: str = PROBABILITY) -> Column:
     """1 where the probability is strictly above the decision threshold, else 0."""
-    return (F.col(PROBABILITY) > DECISION_THRESHOLD).cast("long")
+    return (F.col(probability) > DECISION_THRESHOLD).cast("long")
 
 
 def latest_cutoffs(rows: DataFrame, count: int) -> list[datetime]:

@@ -30,9 +30,9 @@ def with_outcome(scores: DataFrame) -> DataFrame:
     return valid_scores(scores).where(F.col(LABEL).isin(0, 1))
 
 
-def log_loss() -> Column:
+def log_loss(probability: str = PROBABILITY) -> Column:
     """The mean negative log likelihood, kept finite for scores that are certain and wrong."""
-    p = F.col(PROBABILITY)
+    p = F.col(probability)
     likelihood = F.when(F.col(LABEL) == 1, p).otherwise(1 - p)
     return F.avg(-F.log(F.greatest(likelihood, F.lit(SMALLEST_LIKELIHOOD))))
 

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.config import Boosting
-from cutline.features.labels import LABEL
 from cutline.model.matrix import PREDICTED, PROBABILITY, fill_missing, predicted_class
 from cutline.model.metrics import log_loss
 from cutline.sources.schemas import TREE_NODES, conform
 
-MAX_NODES = 100_000
+MAX_NODES = 1_000_000
 NOTHING_ZEROED = "none"
 
+Tree = float | tuple[int, float, "Tree", "Tree"]
+"""A leaf value, or a feature's index, a threshold and the trees for below and for not below."""
+
 
 @dataclass(frozen=True)
 class TreeTable:
@@ -36,7 +40,7 @@ class TreeTable:
     def read(
         cls, nodes: DataFrame, features: Sequence[str], max_depth: int = Boosting.max_depth
     ) -> TreeTable:
-        """Fetch a model, refusing a table that is too large to be one."""
+        """Fetch a model to send to the executors, refusing a table too large to be one."""
         rows = conform(nodes, TREE_NODES, "tree nodes").take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
             raise ValueError(f"a model may have at most {MAX_NODES} nodes")
@@ -52,35 +56,47 @@ class TreeTable:
         ]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Fill the features and add ``purchase_probability`` and ``purchase_predicted``.
-
-        Each tree becomes a nested conditional, so scoring needs neither a join nor Python.
-        """
-        inputs = {f"_x{i}": F.col(name).cast("double") for i, name in enumerate(self.features)}
-        trees = [self._walk(i, self.max_depth) for i, node in self.nodes.items() if node.is_root]
-        leaves = F.expr(f"array({', '.join(['0D', *trees])})")
-        log_odds = F.aggregate("_leaves", F.col("_leaves")[0], lambda so_far, leaf: so_far + leaf)
+        """Fill the features and add ``purchase_probability`` and ``purchase_predicted``."""
         return (
             fill_missing(rows, self.features)
-            .withColumns(inputs)
-            .withColumn("_leaves", leaves)
-            .withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
+            .withColumn(PROBABILITY, self.probability_function()(*self.features))
             .withColumn(PREDICTED, predicted_class())
-            .drop("_leaves", *inputs)
         )
 
-    def _walk(self, node_id: int | None, steps_left: int) -> str:
-        """The SQL expression for the value that a row reaches from a node."""
+    def probability_function(self) -> Callable[..., Column]:
+        """A function from the filled feature columns, in their order, to the probability.
+
+        It compares whole Arrow batches node by node. The same trees as nested SQL conditionals
+        compile to code too large for the JVM to optimize, and run three times slower.
+        """
+        trees = [self._unfold(i, self.max_depth) for i, node in self.nodes.items() if node.is_root]
+
+        def reached(tree: Tree, values: list[np.ndarray]) -> np.ndarray | float:
+            if isinstance(tree, float):
+                return tree
+            feature, threshold, below, not_below = tree
+            is_below = values[feature] < threshold
+            return np.where(is_below, reached(below, values), reached(not_below, values))
+
+        def probability(*columns: pa.Array) -> pa.Array:
+            values = [np.asarray(column, dtype=np.float64) for column in columns]
+            log_odds = sum((reached(tree, values) for tree in trees), np.zeros(len(columns[0])))
+            with np.errstate(over="ignore"):
+                return pa.array(1 / (1 + np.exp(-log_odds)))
+
+        return F.arrow_udf(probability, "double")
+
+    def _unfold(self, node_id: int | None, steps_left: int) -> Tree:
         node = self.nodes.get(node_id)
         if node is None or steps_left < 0:
-            return "0D"
+            return 0.0
         if node.feature is None:
-            return _double(node.leaf_value) if _is_finite(node.leaf_value) else "0D"
-        otherwise = self._walk(node.no_id, steps_left - 1)
+            return node.leaf_value if _is_finite(node.leaf_value) else 0.0
+        not_below = self._unfold(node.no_id, steps_left - 1)
         if node.feature not in self.features or not _is_number(node.threshold):
-            return otherwise
-        is_below = f"_x{self.features.index(node.feature)} < {_double(node.threshold)}"
-        return f"if({is_below}, {self._walk(node.yes_id, steps_left - 1)}, {otherwise})"
+            return not_below
+        below = self._unfold(node.yes_id, steps_left - 1)
+        return self.features.index(node.feature), node.threshold, below, not_below
 
     def _defects_of(self, node: Row) -> Iterator[str]:
         if node.feature is None:
@@ -99,25 +115,27 @@ class TreeTable:
 def ablate_features(model: TreeTable, labelled: DataFrame) -> DataFrame:
     """Score ``labelled`` as it is and with each feature in turn set to 0, and compare.
 
-    A row's variants are made and scored where the row lies; only their totals are shuffled.
+    The variants are further columns of the same rows, so one pass computes all their totals.
     """
-    zeroed = F.col("zeroed")
-    intact = model.score(labelled).select(LABEL, *model.features, F.col(PREDICTED).alias("before"))
-    variants = intact.withColumn(
-        "zeroed", F.explode(F.lit([NOTHING_ZEROED, *model.features]))
-    ).withColumns({f: F.when(zeroed == f, 0).otherwise(F.col(f)) for f in model.features})
-    totals = (
-        model.score(variants)
-        .groupBy("zeroed")
-        .agg(
+    probability = model.probability_function()
+    variants = {
+        f"_without_{zeroed}": probability(*[F.lit(0) if f == zeroed else f for f in model.features])
+        for zeroed in (NOTHING_ZEROED, *model.features)
+    }
+
+    def compare(zeroed: str) -> Column:
+        variant, intact = f"_without_{zeroed}", f"_without_{NOTHING_ZEROED}"
+        return F.struct(
+            F.lit(zeroed).alias("zeroed"),
             F.count("*").alias("n_rows"),
-            log_loss().alias("log_loss"),
-            F.avg(PROBABILITY).alias("mean_probability"),
-            F.count_if(F.col(PREDICTED) != F.col("before")).alias("n_flipped"),
+            log_loss(variant).alias("log_loss"),
+            F.avg(variant).alias("mean_probability"),
+            F.count_if(predicted_class(variant) != predicted_class(intact)).alias("n_flipped"),
         )
-    )
-    names = labelled.sparkSession.tvf.explode(F.lit([NOTHING_ZEROED, *model.features]))
-    return names.toDF("zeroed").join(totals, "zeroed", "left").fillna(0, ["n_rows", "n_flipped"])
+
+    scored = fill_missing(labelled, model.features).withColumns(variants)
+    totals = F.array(*map(compare, (NOTHING_ZEROED, *model.features)))
+    return scored.agg(totals.alias("variants")).select(F.inline("variants"))
 
 
 def _is_number(value: float | None) -> bool:
@@ -126,7 +144,3 @@ def _is_number(value: float | None) -> bool:
 
 def _is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
-
-
-def _double(value: float) -> str:
-    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"

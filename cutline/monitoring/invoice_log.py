@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cutline.config import Windows
 from cutline.functions.numbers import or_zero, total
-from cutline.functions.time import calendar_date, days, moment, month_start
+from cutline.functions.time import calendar_date, days, moment, month_start, whole_days
 from cutline.operators.cleaning import attributed, is_cancellation, line_revenue, purchases
-from cutline.operators.cutoffs import CUTOFF, CalendarCutoffs, Cutoffs, RollingCutoffs
+from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, CalendarCutoffs, Cutoffs, RollingCutoffs
 from cutline.operators.running import Running, Slices, accumulate
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 
 LATE_AFTER_DAYS = 2
 LINE_CONTENT = ("customer_id", "invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price")
@@ -127,7 +127,8 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The snapshots whose window holds a purchase that was loaded at or after the cutoff.
 
     ``_then`` values are those that a run at the cutoff computed and ``_now`` values the right
-    ones. A customer whose purchases were all late had no snapshot, which makes it an insert.
+    ones, of which there is one for each column of the RFM view. A customer whose purchases were
+    all late had no snapshot, which makes the change an insert.
     """
     keys = ["customer_id", *cutoffs.keys]
     on_time = F.col("loaded_ts") < F.col(CUTOFF)
@@ -139,6 +140,7 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
             F.bool_or(on_time).alias("was_known"),
             F.sum(F.when(on_time, F.col("revenue"))).alias("revenue_then"),
             F.sum("revenue").alias("revenue_now"),
+            F.max("invoice_ts").alias("last_purchase"),
         )
     )
     existed = F.bool_or("was_known")
@@ -150,5 +152,8 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         F.count("invoice_no").alias("frequency_now"),
         F.when(existed, total("revenue_then")).alias("monetary_then"),
         total("revenue_now").alias("monetary_now"),
+        whole_days(F.max("last_purchase"), CUTOFF).alias("recency_days_now"),
     )
-    return changes.where(F.col("n_late_lines") > 0)
+    changed = changes.where(F.col("n_late_lines") > 0)
+    seen = cutoffs.with_first_seen(changed, purchases(lines), "invoice_ts", ["customer_id"])
+    return seen.withColumn("tenure_days_now", whole_days(FIRST_SEEN, CUTOFF)).drop(FIRST_SEEN)

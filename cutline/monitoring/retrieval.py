@@ -9,7 +9,8 @@ from cutline.features.labels import LABEL
 from cutline.functions.numbers import nan_to_null, or_zero, quotient
 from cutline.functions.time import MICROS_PER_SECOND, exact_days, micros_between, month_start
 from cutline.operators.cutoffs import CUTOFF
-from cutline.operators.ranking import long_form, roc_auc
+from cutline.operators.ranking import roc_auc
+from cutline.operators.reshape import long_form
 from cutline.session import staged
 from cutline.store.feature_store import FeatureStore
 from cutline.store.retrieval import Lookup, Visibility, match_snapshots

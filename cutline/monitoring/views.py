@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cutline.functions.numbers import finite_or_null, nan_to_null, quotient
 from cutline.functions.time import moment
 from cutline.operators.cutoffs import CUTOFF, time_span
-from cutline.operators.ranking import long_form, values_at_ranks
-from cutline.operators.timeline import stack
+from cutline.operators.ranking import values_at_ranks
+from cutline.operators.reshape import long_form, stack
 from cutline.store.feature_store import FeatureStore
 from cutline.store.views import FeatureView
 

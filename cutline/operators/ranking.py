@@ -13,14 +13,6 @@ from cutline.functions.numbers import or_zero
 from cutline.operators.running import Running, Slices, accumulate
 
 
-def long_form(
-    rows: DataFrame, ids: Sequence[str], values: Sequence[str], name: str = "feature"
-) -> DataFrame:
-    """One row per input row and numeric column: ``ids``, the column's name and its ``value``."""
-    doubles = rows.select(*ids, *[F.col(value).cast("double") for value in values])
-    return doubles.unpivot(list(ids), list(values), name, "value")
-
-
 def values_at_ranks(
     rows: DataFrame,
     groups: Sequence[str],

@@ -10,7 +10,7 @@ tasks are. Without a large group the plan is a plain window.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cutline.operators.reshape import stack
+
 MIN_SLICE_ROWS_SETTING = "spark.cutline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -47,26 +49,32 @@ class Slices:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: str | None = None
+        cls,
+        rows: DataFrame | Sequence[DataFrame],
+        keys: Sequence[str],
+        order: Sequence[str],
+        spread: str | None = None,
     ) -> Slices:
         """Choose borders from a sample of ``rows``, or of cheaper rows that are spread alike.
 
         The sample and the borders grow with the number of shuffle partitions, not with the data.
+        Parts of a union are best given separately, so that each is sampled at its scan.
         """
-        spark = rows.sparkSession
+        parts = [rows] if isinstance(rows, DataFrame) else rows
+        spark = parts[0].sparkSession
         uncut = cls(keys, order, spread)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        n_rows = rows.count()
+        n_rows = stack([part.select() for part in parts]).count()
         slice_rows = max(min_rows, n_rows // n_slices)
         if n_rows <= 2 * slice_rows:
             return uncut
 
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         found = (
-            rows.select(*keys, uncut.position.alias("_position"))
-            .sample(stride / slice_rows, seed=0)
+            stack([part.sample(stride / slice_rows, seed=0) for part in parts])
+            .select(*keys, uncut.position.alias("_position"))
             .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
             .where(F.col("_n") % stride == 0)
             .groupBy(*keys)
@@ -132,23 +140,29 @@ class Running:
         return F.col(self.within) if self.within else F.lit(0)
 
 
-def accumulate(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
+def accumulate(
+    rows: DataFrame,
+    slices: Slices,
+    columns: Mapping[str, Running],
+    contributing: DataFrame | None = None,
+) -> DataFrame:
     """Replace each of ``columns`` by its running aggregate, which leaves out the row's own value.
 
-    The rows are shuffled once, however many columns there are.
+    The rows are shuffled once, however many columns there are. If only some of them hold values,
+    naming these as ``contributing`` spares the others the pass for the slice totals.
     """
     if slices.borders is None:
         return _windowed(rows, slices.keys, slices.order, columns)
 
-    sliced = slices.assign(rows)
-    local = _windowed(sliced, [*slices.keys, _SLICE], slices.order, columns)
+    local = _windowed(slices.assign(rows), [*slices.keys, _SLICE], slices.order, columns)
+    carries = _carries(rows if contributing is None else contributing, slices, columns)
     merged = {}
     for name, running in columns.items():
         carry = F.col("_carry")[name]
         reaches_row = carry["segment"].eqNullSafe(running.segment)
         merged[name] = running.merge(F.col(name), F.when(reaches_row, carry["value"]))
     return (
-        local.join(F.broadcast(_carries(sliced, columns)), [_GROUP, _SLICE], "left")
+        local.join(F.broadcast(carries), [_GROUP, _SLICE], "left")
         .withColumns(merged)
         .drop(_GROUP, _SLICE, "_carry")
     )
@@ -169,24 +183,38 @@ def _windowed(
     )
 
 
-def _carries(sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    """One row per slice: what other slices add to the segment that crosses into it."""
+def _carries(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
+    """One row per slice: the nearest segment in the other slices, and its aggregate there."""
     segments = sorted({running.within for running in columns.values()} - {None})
     totals = (
-        sliced.where(F.col(_GROUP).isNotNull())
+        slices.assign(rows)
+        .where(F.isnotnull(_GROUP))
         .groupBy(_GROUP, _SLICE, *segments)
         .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
     )
-    from_others, at_edge = {}, []
+    every_slice = slices.borders.select(
+        _GROUP,
+        F.explode(F.sequence(F.lit(0), F.size(_BORDERS))).alias(_SLICE),
+        F.lit(True).alias("_receives"),
+    )
+    handed_on, received = {}, []
     for name, running in columns.items():
-        others = running.window([_GROUP], [_SLICE]).rangeBetween(Window.unboundedPreceding, -1)
-        value = running.aggregate(name).over(others)
-        from_others[name] = F.struct(running.segment.alias("segment"), value.alias("value"))
-        at_edge.append((F.max(name) if running.following else F.min(name)).alias(name))
+        value = running.aggregate(name).over(running.window([_GROUP], [_SLICE]))
+        carry = F.struct(running.segment.alias("segment"), value.alias("value"))
+        handed_on[name] = F.when(F.isnull("_receives"), carry)
+        others = replace(running, within=None).window([_GROUP], [_SLICE])
+        nearest = F.min_by if running.following else F.max_by
+        place = F.when(F.isnotnull(name), F.struct(_SLICE, running.segment))
+        received.append(
+            nearest(name, place).over(others.rangeBetween(Window.unboundedPreceding, -1)).alias(name)
+        )
     return (
-        totals.withColumns(from_others)
-        .groupBy(_GROUP, _SLICE)
-        .agg(F.struct(*at_edge).alias("_carry"))
+        stack([totals, every_slice])
+        .repartition(_GROUP)
+        .withColumns(handed_on)
+        .withColumn("_carry", F.struct(*received))
+        .where("_receives")
+        .select(_GROUP, _SLICE, "_carry")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from cutline.functions.time import epoch_micros
+from cutline.operators.reshape import stack
 from cutline.operators.running import Running, Slices, accumulate
 
 AT = "_at"
@@ -23,11 +24,6 @@ _SALT = "_salt"
 _ORDER = (AT, _IS_ENTRY)
 
 
-def stack(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of ``parts``, with nulls in the columns that a part lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def read_timeline(
     frame: DataFrame,
     entries: DataFrame,
@@ -57,13 +53,14 @@ def read_timeline(
     slices = Slices(keys, _ORDER)
     if split_hot_keys:
         history = _marked(entries if spread_like is None else spread_like, is_entry=True)
-        slices = Slices.plan(stack([asking, history]), keys, _ORDER, spread=_SALT)
+        slices = Slices.plan([asking, history], keys, _ORDER, spread=_SALT)
     if slices.crowded:
         merged = [running.aggregate(name).alias(name) for name, running in columns.items()]
         entries = entries.groupBy(*keys, AT).agg(*merged)
 
-    timeline = stack([asking, _marked(entries, is_entry=True)]).withColumns(segments)
-    answers = accumulate(timeline, slices, columns).where(~F.col(_IS_ENTRY))
+    entries = _marked(entries, is_entry=True).withColumns(segments)
+    timeline = stack([asking.withColumns(segments), entries])
+    answers = accumulate(timeline, slices, columns, entries).where(~F.col(_IS_ENTRY))
     # A row without a time sorts first, where nothing precedes it but everything follows it.
     timed = {
         name: F.when(F.isnotnull(AT), F.col(name))

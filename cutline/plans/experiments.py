@@ -17,7 +17,7 @@ from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import split_at
 from cutline.model.metrics import evaluate, log_loss
 from cutline.operators.cutoffs import CUTOFF
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.plans.ingest import read_log
 from cutline.plans.resume import Steps
 from cutline.plans.training import (

@@ -9,11 +9,12 @@ from cutline.operators.cleaning import clean_lines, dated_lines
 from cutline.session import cached
 from cutline.sources import workbooks as sheets
 from cutline.sources.parquet import read_parquet
-from cutline.sources.schemas import INVOICE_LINES
+from cutline.sources.schemas import INVOICE_LINES, conform
 from cutline.store.tables import write_table, write_tables
 
 CLEAN_LINES = "clean_lines"
 QUARANTINE = "quarantine"
+LOG = "invoice_lines"
 
 logger = logging.getLogger(__name__)
 
@@ -41,3 +42,15 @@ def ingest_workbooks(spark: SparkSession, workbooks: DataFrame | str, output_dir
     with cached(sheets.decode_workbooks(workbooks)) as decoded:
         tables = {CLEAN_LINES: sheets.kept_lines(decoded), QUARANTINE: sheets.quarantined(decoded)}
         return write_tables(tables, output_dir)[CLEAN_LINES]
+
+
+def import_workbooks(spark: SparkSession, folder: str, output_dir: str) -> str:
+    """Turn a folder of xlsx files into an invoice log that every job can read; return its path."""
+    lines = ingest_workbooks(spark, folder, output_dir).withColumns(
+        {
+            "line_id": F.col("workbook_id") * sheets.MAX_ROWS_PER_TAB + F.col("row_no"),
+            "loaded_ts": F.localtimestamp(),
+        }
+    )
+    write_table(conform(lines, INVOICE_LINES, folder), output_dir, LOG)
+    return f"{output_dir}/{LOG}"

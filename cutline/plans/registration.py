@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cutline.monitoring.views import invalid_rows, validation_report
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.store.feature_store import FeatureStore
 from cutline.store.tables import write_tables
 

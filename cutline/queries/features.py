@@ -10,7 +10,7 @@ from cutline.features import approximate, customer, interactions, labels, on_dem
 from cutline.features.rfm_scores import SCORES, rfm_code, score_rfm, segment_purchase_rates
 from cutline.functions.time import days
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.queries.dataset import Dataset
 from cutline.session import staged
 

@@ -87,7 +87,8 @@ def product_rolling_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of changes that late-loaded lines require in the RFM view."""
     changes = late_line_changes(*Dataset(spark, data_dir).lines_and_grid())
-    return write_table(changes, scratch_folder(spark, "store"), f"{RFM.name}_changes")
+    written = write_table(changes, scratch_folder(spark, "store"), f"{RFM.name}_changes")
+    return written.drop("recency_days_now", "tenure_days_now")
 
 
 def merge_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 4
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -22,7 +28,7 @@ def build_session(
     builder = SparkSession.builder.appName("cutline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -27,6 +27,7 @@ from cutline.sources.fields import (
 )
 from cutline.sources.schemas import LONG, STRING, WORKBOOKS, conform, schema_of
 
+MAX_ROWS_PER_TAB = 2**20
 UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
 

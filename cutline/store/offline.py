@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.functions.time import calendar_date
@@ -44,13 +44,11 @@ def replace_dates(
 
     Stored dates listed as ``outdated`` end up empty if no new row falls on them.
     """
-    rows, observed = _observe_dates(view.conform(rows), view)
+    rows, stored = view.conform(rows), view.stored_in(store_dir)
     write_dates(rows, store_dir, view.name, view.time_field)
-    stored = view.stored_in(store_dir)
     if outdated:
-        for day in set(outdated) - set(observed.get.get("dates", ())):
-            nothing = rows.sparkSession.createDataFrame([], view.schema)
-            write_table(nothing, stored.path, f"{SNAPSHOT_DATE}={day}")
+        for day in set(outdated) - set(_dates_of(rows, view)):
+            write_table(rows.limit(0), stored.path, f"{SNAPSHOT_DATE}={day}")
     return stored
 
 
@@ -64,13 +62,12 @@ def merge_publications(view: FeatureView, incoming: DataFrame, store_dir: str) -
     if not view.created_field:
         raise ValueError(f"view {view.name} has no publication time to rank corrections by")
     spark, history_path = incoming.sparkSession, f"{store_dir}/{view.name}_history"
-    incoming, observed = _observe_dates(view.conform(incoming), view)
-    dated = by_snapshot_date(incoming, view.time_field)
+    dated = by_snapshot_date(view.conform(incoming), view.time_field)
     dated.write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(history_path)
 
     history = read_dated_view(spark, replace(view, path=history_path))
     merged = (
-        history.where(F.col(SNAPSHOT_DATE).isin(observed.get.get("dates", [])))
+        history.where(F.col(SNAPSHOT_DATE).isin(_dates_of(incoming, view)))
         .groupBy(*view.keys, view.time_field)
         .agg(
             *[F.max_by(name, view.created_field).alias(name) for name in view.feature_names],
@@ -88,8 +85,6 @@ def read_merged_view(spark: SparkSession, view: FeatureView) -> DataFrame:
     return spark.read.schema(schema).parquet(view.path)
 
 
-def _observe_dates(rows: DataFrame, view: FeatureView) -> tuple[DataFrame, Observation]:
-    """Have the next write of ``rows`` note their distinct snapshot dates on the way."""
-    observed = Observation()
-    dates = F.collect_set(calendar_date(view.time_field)).alias("dates")
-    return rows.observe(observed, dates), observed
+def _dates_of(rows: DataFrame, view: FeatureView) -> list[date]:
+    """The distinct snapshot dates, of which there are no more than the store has partitions."""
+    return [day for (day,) in rows.select(calendar_date(view.time_field)).distinct().collect()]

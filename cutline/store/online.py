@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.time import moment
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.sources.schemas import schema_of
 from cutline.store.feature_store import FeatureStore
 from cutline.store.keyed import KeyedTable

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.session import cached
 from cutline.sources import workbooks as sheets
 from cutline.sources.feed import accepted_lines, parse_messages

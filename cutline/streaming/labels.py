@@ -11,7 +11,7 @@ from cutline.features.on_demand import is_answerable
 from cutline.functions.time import moment
 from cutline.operators.cleaning import dated_lines, purchases
 from cutline.operators.cutoffs import CUTOFF, Span
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.sources.schemas import LONG, STRING, TIME, schema_of
 from cutline.store.keyed import KeyedTable
 from cutline.streaming.job import StreamJob

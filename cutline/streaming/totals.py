@@ -10,7 +10,7 @@ from cutline.features.interactions import (
 )
 from cutline.functions.numbers import total
 from cutline.operators.cleaning import customer_events, dated_lines, purchases
-from cutline.operators.timeline import stack
+from cutline.operators.reshape import stack
 from cutline.sources.schemas import DOUBLE, LONG, TIME, schema_of
 from cutline.store.keyed import KeyedTable
 from cutline.streaming.job import StreamJob

@@ -46,6 +46,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def stored_files(folder: str | Path) -> set[str]:
+    """The paths of all files below a folder. Spark gives every file that it writes a new name."""
+    return {str(path) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
