@@ -103,7 +103,10 @@ class Slices:
             further = F.col(_SLICE) + (1 << bit)
             passed = F.try_element_at(_BORDERS, further) <= self.position
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows.drop(_BORDERS, *renamed.values())
+        # The optimizer traces a join key back by inlining each step into the next, which takes
+        # exponential time. It does not look behind a generator.
+        settled = rows.drop(_BORDERS, *renamed.values())
+        return settled.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 @dataclass(frozen=True)
