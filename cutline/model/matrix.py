@@ -12,6 +12,7 @@ from cutline.features.labels import LABEL
 from cutline.features.on_demand import is_answerable
 from cutline.functions.time import moment
 from cutline.operators.cutoffs import CUTOFF
+from cutline.operators.reshape import stack
 
 PROBABILITY = "purchase_probability"
 PREDICTED = "purchase_predicted"
@@ -23,6 +24,11 @@ class Split(NamedTuple):
     train: DataFrame
     test: DataFrame
 
+    def tagged(self) -> DataFrame:
+        """Both sides in one table, told apart by ``split_name``."""
+        sides = self._asdict().items()
+        return stack([rows.withColumn("split_name", F.lit(name)) for name, rows in sides])
+
 
 def labelled_requests(frame: DataFrame) -> DataFrame:
     """The rows of an entity frame that have a customer, a time and a known outcome."""
@@ -56,18 +62,20 @@ def split_at(rows: DataFrame, cutoff: datetime | None) -> Split:
     return Split(rows.where(time < moment(cutoff)), rows.where(time == moment(cutoff)))
 
 
+def spine_totals() -> list[Column]:
+    """Aggregates of rows on a grid of cutoffs: how many there are, and at how many cutoffs."""
+    n_cutoffs = F.size(F.collect_set(CUTOFF)).cast("long")
+    return [F.count("*").alias("n_rows"), n_cutoffs.alias("n_cutoffs")]
+
+
 def split_balance(split: Split) -> DataFrame:
     """The size, time range and purchase rate of each side that has rows."""
-    train, test = (rows.withColumn("split_name", F.lit(n)) for n, rows in split._asdict().items())
-    return (
-        train.unionByName(test)
-        .groupBy("split_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(CUTOFF).alias("n_cutoffs"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.min(CUTOFF).alias("first_cutoff"),
-            F.max(CUTOFF).alias("last_cutoff"),
-            F.avg(LABEL).alias("purchase_rate"),
-        )
+    sides = split.tagged().groupBy("split_name")
+    return sides.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(CUTOFF).alias("n_cutoffs"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.min(CUTOFF).alias("first_cutoff"),
+        F.max(CUTOFF).alias("last_cutoff"),
+        F.avg(LABEL).alias("purchase_rate"),
     )

@@ -15,7 +15,7 @@ from typing import Literal
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cutline.operators.reshape import stack
@@ -31,6 +31,19 @@ _SLICE = "_slice"
 _BORDERS = "_borders"
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows below which splitting work up costs more than it saves."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def count_each(parts: Sequence[DataFrame]) -> list[int]:
+    """The row counts of several tables, from one job."""
+    if len(parts) == 1:
+        return [parts[0].count()]
+    tagged = stack([part.select(F.lit(no).alias("part")) for no, part in enumerate(parts)])
+    return list(tagged.agg(*[F.count_if(F.col("part") == no) for no in range(len(parts))]).first())
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where to cut the groups of ``keys``, ordered by ``order``, that are too large for a task.
@@ -54,20 +67,21 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         spread: str | None = None,
+        n_rows: int | None = None,
     ) -> Slices:
         """Choose borders from a sample of ``rows``, or of cheaper rows that are spread alike.
 
         The sample and the borders grow with the number of shuffle partitions, not with the data.
-        Parts of a union are best given separately, so that each is sampled at its scan.
+        Parts of a union are best given separately, so that each is sampled at its scan. They are
+        counted first, unless the caller knows an upper bound ``n_rows``.
         """
         parts = [rows] if isinstance(rows, DataFrame) else rows
         spark = parts[0].sparkSession
         uncut = cls(keys, order, spread)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        n_rows = stack([part.select() for part in parts]).count()
-        slice_rows = max(min_rows, n_rows // n_slices)
+        n_rows = sum(count_each(parts)) if n_rows is None else n_rows
+        slice_rows = max(min_slice_rows(spark), n_rows // n_slices)
         if n_rows <= 2 * slice_rows:
             return uncut
 

@@ -2,23 +2,28 @@
 
 The frame and the history are merged into one timeline per entity and read with running
 aggregates. Unlike a range join this never pairs rows, so its cost is one shuffle of both inputs
-however many requests and entries an entity has.
+however many requests and entries an entity has. A small frame, such as a micro-batch, first
+filters the history down to its own entities.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from cutline.functions.time import epoch_micros
 from cutline.operators.reshape import stack
-from cutline.operators.running import Running, Slices, accumulate
+from cutline.operators.running import Running, Slices, accumulate, count_each, min_slice_rows
 
 AT = "_at"
 """Name of an entry's place on the timeline, in microseconds since 1970."""
 
+MAX_BROADCAST_KEYS = 1_000_000
+SELECTIVE_RATIO = 20
+
+_EXACT_TYPES = (IntegralType, StringType)
 _IS_ENTRY = "_is_entry"
 _SALT = "_salt"
 _ORDER = (AT, _IS_ENTRY)
@@ -53,7 +58,11 @@ def read_timeline(
     slices = Slices(keys, _ORDER)
     if split_hot_keys:
         history = _marked(entries if spread_like is None else spread_like, is_entry=True)
-        slices = Slices.plan([asking, history], keys, _ORDER, spread=_SALT)
+        n_asking, n_history = count_each([asking, history])
+        if _is_selective(frame.sparkSession, n_asking, n_history):
+            wanted = F.broadcast(frame.select(*keys).distinct())
+            entries, history = (rows.join(wanted, list(keys), "semi") for rows in (entries, history))
+        slices = Slices.plan([asking, history], keys, _ORDER, _SALT, n_asking + n_history)
     if slices.crowded:
         merged = [running.aggregate(name).alias(name) for name, running in columns.items()]
         entries = entries.groupBy(*keys, AT).agg(*merged)
@@ -70,8 +79,17 @@ def read_timeline(
     return answers.withColumns(timed).drop(*_ORDER, _SALT, *segments)
 
 
+def _is_selective(spark: SparkSession, n_asking: int, n_history: int) -> bool:
+    """Whether the frame is small enough to broadcast its keys and so spare a long history."""
+    is_long = n_history > SELECTIVE_RATIO * max(n_asking, min_slice_rows(spark))
+    return is_long and n_asking <= MAX_BROADCAST_KEYS
+
+
 def _marked(rows: DataFrame, is_entry: bool) -> DataFrame:
-    """Tag the side, and salt by content so that a retried task places each row as before."""
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.lit(0) if is_entry else F.hash(*[f"`{name}`" for name in plain])
+    """Tag the side, and salt requests so that many at one instant can go to different slices.
+
+    The salt comes from the columns that a retried task is sure to reproduce bit for bit.
+    """
+    exact = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    salt = F.lit(0) if is_entry else F.hash(*exact)
     return rows.withColumns({_IS_ENTRY: F.lit(is_entry), _SALT: salt})

@@ -14,7 +14,14 @@ from cutline.config import Boosting, Windows
 from cutline.features.labels import purchase_labels
 from cutline.functions.time import moment
 from cutline.model.classifier import PurchaseModel
-from cutline.model.matrix import Split, labelled_requests, latest_cutoffs, split_at, split_balance
+from cutline.model.matrix import (
+    Split,
+    labelled_requests,
+    latest_cutoffs,
+    spine_totals,
+    split_at,
+    split_balance,
+)
 from cutline.model.metrics import classification_report, evaluate
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import read_log
@@ -46,12 +53,10 @@ def write_training_set(
     spine = purchase_labels(lines, RollingCutoffs.of_log(lines, windows), windows.horizon_days)
     # The spine has a row per customer and cutoff; only a log of publications can hold far more.
     has_publications = any(view.created_field for view in store.views)
+    rows = store.retrieve(spine, store.feature_refs, split_hot_keys=has_publications)
     size = Observation()
-    rows = store.retrieve(spine, store.feature_refs, split_hot_keys=has_publications).observe(
-        size, F.count("*").alias("rows"), F.size(F.collect_set(CUTOFF)).alias("cutoffs")
-    )
-    written = write_table(rows, output_dir, TRAINING_SET)
-    logger.info("training set: %(rows)d rows at %(cutoffs)d cutoffs", size.get)
+    written = write_table(rows.observe(size, *spine_totals()), output_dir, TRAINING_SET)
+    logger.info("training set: %(n_rows)d rows at %(n_cutoffs)d cutoffs", size.get)
     return written
 
 

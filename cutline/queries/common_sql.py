@@ -122,6 +122,12 @@ spine AS (
 ON_GRID = f"WITH {LINES}, {GRID}, {windows()}"
 ON_CALENDAR = f"WITH {LINES}, {CALENDAR}, {windows()}"
 
+SIDES = """
+sides AS (
+    SELECT *, CASE WHEN event_timestamp = max(event_timestamp) OVER () THEN 'test' ELSE 'train' END
+                  AS split_name
+    FROM spine)"""
+
 EVENTS = """
 browsing AS (
     SELECT DISTINCT * FROM telemetry WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL)"""

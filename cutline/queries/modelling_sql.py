@@ -7,6 +7,7 @@ from cutline.queries.common_sql import (
     LATEST_CUSTOMERS,
     LOG_LOSS,
     ON_GRID,
+    SIDES,
     each,
     match_both,
     tree_scores,
@@ -19,19 +20,13 @@ ASOF LEFT JOIN rfm a ON a.customer_id = r.customer_id AND r.event_timestamp >= a
 ASOF LEFT JOIN behavior b
   ON b.customer_id = r.customer_id AND r.event_timestamp >= b.event_timestamp"""
 
-_SIDES = """
-sides AS (
-    SELECT *, CASE WHEN event_timestamp = max(event_timestamp) OVER () THEN 'test' ELSE 'train' END
-                  AS split_name
-    FROM spine)"""
-
-SPLIT_BALANCE = f"""{ON_GRID}, {_SIDES}
+SPLIT_BALANCE = f"""{ON_GRID}, {SIDES}
 SELECT split_name, count(*) AS n_rows, count(DISTINCT event_timestamp) AS n_cutoffs,
        count(DISTINCT customer_id) AS n_customers, min(event_timestamp) AS first_cutoff,
        max(event_timestamp) AS last_cutoff, avg(purchased) AS purchase_rate
 FROM sides GROUP BY 1"""
 
-PREPARE_TRAIN_SCORE = f"""{ON_GRID}, {_SIDES},
+PREPARE_TRAIN_SCORE = f"""{ON_GRID}, {SIDES},
 outputs AS (
     SELECT split_name AS output_name, customer_id, event_timestamp, purchased FROM sides
     UNION ALL SELECT 'rfm', customer_id, event_timestamp, NULL FROM rfm

@@ -1,4 +1,4 @@
-"""The fields of an exported invoice line, which spreadsheets, CSV files and messages share."""
+"""The fields of an exported invoice line, which spreadsheets and messages share."""
 
 from collections.abc import Callable
 

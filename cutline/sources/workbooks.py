@@ -28,6 +28,8 @@ from cutline.sources.fields import (
 from cutline.sources.schemas import LONG, STRING, WORKBOOKS, conform, schema_of
 
 MAX_ROWS_PER_TAB = 2**20
+FILES_PER_TASK = 100
+
 UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
 
@@ -87,11 +89,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
                 decoded = [file | record for record in records(content)]
                 yield pa.RecordBatch.from_pylist(decoded, arrow_schema)
 
-    # Decoding costs far more than moving the compressed files, so they are spread evenly first.
-    spark = workbooks.sparkSession
-    spread = conform(workbooks, WORKBOOKS, "workbooks").repartition(
-        spark.sparkContext.defaultParallelism, "workbook_id"
-    )
+    spread = _spread(conform(workbooks, WORKBOOKS, "workbooks"))
     typed = type_fields(spread.mapInArrow(decode, _DECODED), parse_serial_time)
     return typed.withColumn("status", F.coalesce("file_status", "status")).drop("file_status")
 
@@ -123,3 +121,12 @@ def manifest(decoded: DataFrame) -> DataFrame:
 def in_file_order(lines: DataFrame) -> DataFrame:
     """Give workbook lines the ``line_id`` that dates an invoice: first by file, then by row."""
     return lines.withColumn("line_id", F.struct("workbook_id", "row_no"))
+
+
+def _spread(workbooks: DataFrame) -> DataFrame:
+    """Decoding costs far more than moving the compressed files, so they are dealt out evenly."""
+    spark = workbooks.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(most, workbooks.count() // FILES_PER_TASK) if most > cores else cores
+    return workbooks.repartition(max(cores, needed), "workbook_id")

@@ -152,7 +152,7 @@ class FeatureView:
 
     def read_current(self, spark: SparkSession) -> DataFrame:
         """One row per entity and snapshot time: the last publication of each."""
-        rows = self.read(spark)
+        rows = self.read(spark).where(F.isnotnull(self.time_field))
         if not self.created_field:
             return rows
         return newest_rows(rows, [*self.keys, self.time_field], [self.created_field])

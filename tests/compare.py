@@ -1,5 +1,7 @@
 """Comparison of Spark results with each other and with DuckDB, ignoring the order of rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stored_files(folder: str | Path) -> set[str]:
     """The paths of all files below a folder. Spark gives every file that it writes a new name."""
     return {str(path) for path in Path(folder).rglob("*") if path.is_file()}

@@ -12,7 +12,7 @@ from cutline.operators.ranking import roc_auc
 from cutline.queries import evaluation, evaluation_sql, features, features_sql, monitoring
 from cutline.queries.common_sql import current
 from cutline.queries.monitoring_sql import FEATURE_VALUES
-from tests.compare import run_sql
+from tests.compare import run_sql, tuples
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])

@@ -3,13 +3,14 @@
 import importlib
 import inspect
 import pkgutil
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 import cutline.queries
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 TRAINS_A_MODEL = {"prepare_train_score"}
 
@@ -51,7 +52,9 @@ class TestAgainstSql:
     def test_awkward_tables_with_hot_keys_split(self, spark, awkward_dir, query, sql):
         expected = run_sql(sql, awkward_dir)
         assert expected.num_rows
-        assert_same_rows(query(spark, awkward_dir), expected)
+        result = query(spark, awkward_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
+        assert_same_rows(result, expected)
 
     def test_empty_tables(self, spark, empty_dir, query, sql):
         assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))

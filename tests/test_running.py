@@ -19,7 +19,7 @@ from cutline.operators.running import (
 )
 from cutline.operators.trailing import TrailingDistinct, TrailingSum, trailing_aggregates
 from tests.builders import INFINITY, day, frame
-from tests.compare import tuples
+from tests.compare import physical_plan, tuples
 
 keys = st.sampled_from([1, 1, 1, 2, None])
 times = st.builds(day, st.integers(-20, 20), st.integers(-1, 1))
@@ -180,3 +180,13 @@ def test_auc_and_order_statistics_against_all_pairs(spark):
     ordered = sorted(score for _, score, _ in rows)
     found = values_at_ranks(table, ["name"], "score", lambda n: [F.lit(1), n / 2, n - 7], "values")
     assert found.first()["values"] == [ordered[0], ordered[149], ordered[292]]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_small_frame_shuffles_only_its_own_entities(spark):
+    history = event_frame(spark, [(number % 50, day(number), number) for number in range(500)])
+    sources = {"last": Snapshots(history, "happened", ["happened"], ["value"])}
+    asked = request_frame(spark, [(3, day(200)), (None, day(200)), (99, day(200))])
+    matched = asof_join(asked, sources, ["key"], "time")
+    assert "LeftSemi" in physical_plan(matched)
+    assert tuples(matched, "id", "last.value") == [(0, 153), (1, None), (2, None)]
