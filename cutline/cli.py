@@ -125,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{path}", required=True, help=PATHS[path])
         for field in (field for kind in settings for field in fields(kind)):
             flag = f"--{field.name.replace('_', '-')}"
-            sub.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
+            sub.add_argument(
+                flag, type=field.type, default=field.default, help="default %(default)s"
+            )
         return sub
 
     run = command("run", _run, ["log", "output"], Windows, Boosting)

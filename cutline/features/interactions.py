@@ -79,7 +79,9 @@ def product_interactions(events: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     )
 
 
-def activity_scores(events: DataFrame, half_life_days: float = BROWSING_HALF_LIFE_DAYS) -> DataFrame:
+def activity_scores(
+    events: DataFrame, half_life_days: float = BROWSING_HALF_LIFE_DAYS
+) -> DataFrame:
     """Each customer's distinct ``events`` and dwell time, decayed to their own latest event.
 
     That time is unknown while summing, so weights grow forward from the start of an era, short

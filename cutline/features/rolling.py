@@ -51,8 +51,9 @@ def product_rolling_aggregates(
         order_counts[orders] = length
         columns += [orders, units, price]
     sales = _aged_purchases(lines, cutoffs).groupBy(CUTOFF, "stock_code").agg(*aggregates)
+    order = ["customer_id", "invoice_no"]
     counted = cutoffs.count_distinct_over(
-        order_lines(lines), "invoice_ts", ["stock_code"], ["customer_id", "invoice_no"], order_counts
+        order_lines(lines), "invoice_ts", ["stock_code"], order, order_counts
     )
     joined = sales.join(counted, [CUTOFF, "stock_code"], "left").fillna(0, list(order_counts))
     return joined.select("stock_code", CUTOFF, *columns)

@@ -48,7 +48,7 @@ def holdout_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.avg(LABEL).alias("purchase_rate"),
         accuracy().alias("accuracy"),
-        _class_scores(*_confusion(1))["f1_score"].alias("f1_score"),
+        _class_scores(*_confusion())["f1_score"].alias("f1_score"),
         log_loss().alias("log_loss"),
     )
 
@@ -78,8 +78,10 @@ def classification_report(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         line("macro avg", 0.5, n_rows),
         line("weighted avg", ratio(tp + fn, n_rows), n_rows),
     )
-    cells = [count.alias(name) for name, count in zip(("tp", "fp", "fn"), _confusion(1))]
-    counts = scores.groupBy(*by).agg(*cells, F.count("*").alias("n_rows"), accuracy().alias("accuracy"))
+    cells = [count.alias(name) for name, count in zip(("tp", "fp", "fn"), _confusion())]
+    counts = scores.groupBy(*by).agg(
+        *cells, F.count("*").alias("n_rows"), accuracy().alias("accuracy")
+    )
     return counts.select(*by, F.inline(lines), "accuracy")
 
 
@@ -159,13 +161,10 @@ def approximate_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Each class is stood in for by evenly spaced quantiles. Unlike fixed bins they follow the
     scores wherever these crowd, so the error is at most the two grids' errors in rank.
     """
-    shares = F.expr(
-        f"array({', '.join(f'{(i + 0.5) / AUC_GRID_POINTS}D' for i in range(AUC_GRID_POINTS))})"
-    )
-    grids = [
-        F.percentile_approx(F.when(F.col(LABEL) == label, F.col(PROBABILITY)), shares, AUC_SKETCH_ACCURACY)
-        for label in (0, 1)
-    ]
+    midpoints = [(i + 0.5) / AUC_GRID_POINTS for i in range(AUC_GRID_POINTS)]
+    shares = F.expr(f"array{tuple(midpoints)}").cast("array<double>")
+    of_class = [F.when(F.col(LABEL) == label, F.col(PROBABILITY)) for label in (0, 1)]
+    grids = [F.percentile_approx(p, shares, AUC_SKETCH_ACCURACY) for p in of_class]
     keys = [*by, "positives", "negatives"]
     points = (
         scores.groupBy(*by)
@@ -177,13 +176,14 @@ def approximate_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         .select(*keys, F.posexplode("grids").alias(LABEL, "grid"))
         .select(*keys, LABEL, F.explode("grid").alias(PROBABILITY))
     )
-    areas = auc_of_counts(count_classes(points, [*keys, PROBABILITY], LABEL), Slices(keys, [PROBABILITY]))
+    counts = count_classes(points, [*keys, PROBABILITY], LABEL)
+    areas = auc_of_counts(counts, Slices(keys, [PROBABILITY]))
     return areas.select(*keys, "roc_auc").toDF(*by, "n_positive", "n_negative", "approx_auc")
 
 
-def _confusion(label: int) -> tuple[Column, Column, Column]:
-    """Aggregates for one class: hits, false alarms and misses."""
-    called, actual = predicted_class() == label, F.col(LABEL) == label
+def _confusion() -> tuple[Column, Column, Column]:
+    """Aggregates for the buyers: hits, false alarms and misses."""
+    called, actual = predicted_class() == 1, F.col(LABEL) == 1
     return F.count_if(called & actual), F.count_if(called & ~actual), F.count_if(~called & actual)
 
 

@@ -10,8 +10,8 @@ from cutline.functions.numbers import or_zero, total
 from cutline.functions.time import calendar_date, days, moment, month_start, whole_days
 from cutline.operators.cleaning import attributed, is_cancellation, line_revenue, purchases
 from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, CalendarCutoffs, Cutoffs, RollingCutoffs
-from cutline.operators.running import Running, Slices, accumulate
 from cutline.operators.reshape import stack
+from cutline.operators.running import Running, Slices, accumulate
 
 LATE_AFTER_DAYS = 2
 LINE_CONTENT = ("customer_id", "invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price")
@@ -56,16 +56,18 @@ def cutoff_coverage(
     Each count is a difference of two running counts. Lines are not copied per cutoff; they are
     counted per day, and days are split only where a window begins or ends.
     """
-    ends = F.create_map(
-        F.lit("start"), "window_start", F.lit("cutoff"), CUTOFF, F.lit("end"), F.col(CUTOFF) + days(horizon_days)
-    )
+    times = F.array("window_start", CUTOFF, F.col(CUTOFF) + days(horizon_days))
+    ends = F.map_from_arrays(F.lit(["start", "cutoff", "end"]), times)
     edges = cutoffs.windows.select(*cutoffs.keys, F.explode(ends).alias("edge", "time"))
-    edges_of_day = edges.groupBy(calendar_date("time").alias("day")).agg(F.collect_set("time").alias("edges"))
+    edges_of_day = edges.groupBy(calendar_date("time").alias("day")).agg(
+        F.collect_set("time").alias("edges")
+    )
     last_edge = F.array_max(F.filter("edges", lambda edge: edge <= F.col("invoice_ts")))
+    piece_start = F.coalesce(last_edge, F.col("day").cast("timestamp_ntz"))
     pieces = (
         lines.withColumn("day", calendar_date("invoice_ts"))
         .join(edges_of_day, "day", "left")
-        .groupBy("is_cancellation", F.coalesce(last_edge, F.col("day").cast("timestamp_ntz")).alias("time"))
+        .groupBy("is_cancellation", piece_start.alias("time"))
         .agg(F.count("*").alias("earlier"), F.lit(True).alias("is_piece"))
     )
     questions = edges.withColumn("is_cancellation", F.explode(F.lit([False, True])))

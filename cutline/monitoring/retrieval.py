@@ -65,7 +65,9 @@ def find_leaks(store: FeatureStore, frame: DataFrame, row_id: str = "request_id"
         .select(row_id, CUTOFF, _per_view(store, times))
         .where(F.col("created_timestamp") > F.col(CUTOFF))
         .withColumn("lead_seconds", lead)
-        .select(row_id, "view_name", "feature_ts", "created_timestamp", "lead_seconds", "available_ts")
+        .select(
+            row_id, "view_name", "feature_ts", "created_timestamp", "lead_seconds", "available_ts"
+        )
     )
 
 
@@ -95,7 +97,7 @@ def measure_serving_skew(view: FeatureView, frame: DataFrame) -> DataFrame:
         matched.groupBy(month_start(CUTOFF).alias("month_start"))
         .agg(F.array(*map(compare, view.feature_names)).alias("features"))
         .select("month_start", F.inline("features"))
-        .withColumn("skew_rate", (F.col("n_one_missing") + F.col("n_different")) / F.col("n_requests"))
+        .withColumn("skew_rate", F.expr("(n_one_missing + n_different) / n_requests"))
     )
 
 

@@ -79,25 +79,23 @@ def measure_drift(store: FeatureStore) -> DataFrame:
     The bins are the deciles of that snapshot, with one more for missing values. Their edges, nine
     numbers per feature, are fetched so that all other rows can be binned where they lie.
     """
-    snapshots = {}
+    snapshots, baselines = {}, []
     for view in store.views:
-        baseline = moment(time_span(view.read(store.spark), view.time_field).first)
-        snapshots[view] = _snapshots(store, view).withColumn("is_baseline", F.col(CUTOFF) == baseline)
-    baselines = stack(
-        [long_form(rows.where("is_baseline"), [], view.feature_names) for view, rows in snapshots.items()]
-    ).withColumn("value", nan_to_null("value"))
-    edges = dict(values_at_ranks(baselines, ["feature"], "value", _decile_ranks, "edges").collect())
-
-    binned = stack(
-        [
-            long_form(
-                rows.withColumns({name: _bin(name, edges.get(name, [])) for name in view.feature_names}),
-                [CUTOFF, "is_baseline"],
-                view.feature_names,
-            )
-            for view, rows in snapshots.items()
-        ]
-    )
+        first = moment(time_span(view.read(store.spark), view.time_field).first)
+        snapshots[view] = _snapshots(store, view).withColumn("is_baseline", F.col(CUTOFF) == first)
+        baselines.append(long_form(snapshots[view].where("is_baseline"), [], view.feature_names))
+    known = stack(baselines).withColumn("value", nan_to_null("value"))
+    edges = dict(values_at_ranks(known, ["feature"], "value", _decile_ranks, "edges").collect())
+
+    binned = []
+    for view, rows in snapshots.items():
+        bins = {name: _bin(name, edges.get(name, [])) for name in view.feature_names}
+        binned.append(long_form(rows.withColumns(bins), [CUTOFF, "is_baseline"], list(bins)))
+    return _stability_index(stack(binned))
+
+
+def _stability_index(binned: DataFrame) -> DataFrame:
+    """Compare the smoothed share of each bin at every later time with that of the baseline."""
     smoothed_rows = F.count("*") + DRIFT_SMOOTHING * (DRIFT_BINS + 1)
     shares = [
         (F.count_if(F.col("value") == number) + DRIFT_SMOOTHING) / smoothed_rows
@@ -118,8 +116,10 @@ def _snapshots(store: FeatureStore, view: FeatureView) -> DataFrame:
 
 
 def _finite_values(store: FeatureStore) -> DataFrame:
-    values = [long_form(_snapshots(store, view), [CUTOFF], view.feature_names) for view in store.views]
-    return stack(values).withColumn("value", finite_or_null("value"))
+    values = stack(
+        [long_form(_snapshots(store, view), [CUTOFF], view.feature_names) for view in store.views]
+    )
+    return values.withColumn("value", finite_or_null("value"))
 
 
 def _decile_ranks(n: Column) -> list[Column]:

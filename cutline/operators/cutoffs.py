@@ -60,7 +60,7 @@ class Cutoffs(ABC):
 
     @abstractmethod
     def assign(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:
-        """Repeat each row, with ``keys``, for every cutoff C with C - window <= time < C + ahead."""
+        """Repeat each row, adding ``keys``, for each cutoff C with C-window <= time < C+ahead."""
 
     def count_distinct(
         self, rows: DataFrame, time: str, entity: Sequence[str], item: str, name: str
@@ -153,7 +153,7 @@ class RollingCutoffs(Cutoffs):
         return F.get(self._times(), index.cast("int"))
 
     def index_after(self, time: str) -> Column:
-        """The index of the first cutoff strictly after ``time``, on the grid continued both ways."""
+        """The index of the first cutoff strictly after ``time``, as if the grid had no ends."""
         return self._index_after(micros_between(moment(self.first), time))
 
     def assign(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:

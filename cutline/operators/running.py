@@ -222,9 +222,8 @@ def _carries(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) ->
         others = replace(running, within=None).window([_GROUP], [_SLICE])
         nearest = F.min_by if running.following else F.max_by
         place = F.when(F.isnotnull(name), F.struct(_SLICE, running.segment))
-        received.append(
-            nearest(name, place).over(others.rangeBetween(Window.unboundedPreceding, -1)).alias(name)
-        )
+        before = others.rangeBetween(Window.unboundedPreceding, -1)
+        received.append(nearest(name, place).over(before).alias(name))
     return (
         stack([totals, every_slice])
         .repartition(_GROUP)

@@ -61,7 +61,8 @@ def read_timeline(
         n_asking, n_history = count_each([asking, history])
         if _is_selective(frame.sparkSession, n_asking, n_history):
             wanted = F.broadcast(frame.select(*keys).distinct())
-            entries, history = (rows.join(wanted, list(keys), "semi") for rows in (entries, history))
+            entries = entries.join(wanted, list(keys), "semi")
+            history = history.join(wanted, list(keys), "semi")
         slices = Slices.plan([asking, history], keys, _ORDER, _SALT, n_asking + n_history)
     if slices.crowded:
         merged = [running.aggregate(name).alias(name) for name, running in columns.items()]

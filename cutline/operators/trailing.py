@@ -133,4 +133,5 @@ def _distinct_entries(
         return F.struct(at.alias(AT), *counts)
 
     enters = F.when(F.isnotnull("_enters"), F.greatest("_enters", "_leaves"))
-    return stays.select(*keys, F.inline(F.array(entry(enters, 1, 0), entry(F.col("_leaves"), 0, 1))))
+    both = F.array(entry(enters, 1, 0), entry(F.col("_leaves"), 0, 1))
+    return stays.select(*keys, F.inline(both))

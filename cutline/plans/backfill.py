@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +95,13 @@ def materialize(
     grid = RollingCutoffs.of_log(lines, windows)
     cutoffs = replace(grid.between(start, end), known_by="loaded_ts" if as_known_then else None)
 
+    def in_range(day: date) -> bool:
+        cutoff = datetime.combine(day, grid.first.time())
+        return (start or datetime.min) <= cutoff < (end or datetime.max)
+
     def write(view: FeatureView, rows: DataFrame) -> FeatureView:
-        in_range = [
-            day
-            for day in offline.stored_dates(spark, view)
-            if (start or datetime.min) <= datetime.combine(day, grid.first.time()) < (end or datetime.max)
-        ]
-        return offline.replace_dates(view, rows, store_dir, outdated=in_range)
+        outdated = list(filter(in_range, offline.stored_dates(spark, view)))
+        return offline.replace_dates(view, rows, store_dir, outdated)
 
     store = customer_store(spark, store_dir, windows)
     _write_both(store, customer_features(lines, cutoffs), write)
@@ -135,7 +135,9 @@ def extend_rfm_view(
     return view.read(spark) if done or cutoffs.count else empty_table(spark, view.schema)
 
 
-def backfill_daily_rfm(lines: DataFrame, store_dir: str, windows: Windows = Windows()) -> FeatureView:
+def backfill_daily_rfm(
+    lines: DataFrame, store_dir: str, windows: Windows = Windows()
+) -> FeatureView:
     """Write the RFM view with a snapshot for every day, partitioned by date."""
     cutoffs = RollingCutoffs.of_log(lines, replace(windows, step_days=1))
     view = rfm_view(windows.window_days)

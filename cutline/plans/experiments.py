@@ -82,15 +82,16 @@ class Experiment:
         held_out = hold_out_cutoffs(rows, 2, self._windows)
         if len(held_out) < 2:
             raise ValueError("tuning needs rows at three cutoffs or more")
+        candidates = {f"depth_{n}": replace(self._boosting, max_depth=n) for n in depths}
         trials = [
-            partial(self._trial, f"depth_{depth}", rows, held_out[0], replace(self._boosting, max_depth=depth))
-            for depth in depths
+            partial(self._trial, name, rows, held_out[0], boosting)
+            for name, boosting in candidates.items()
         ]
         scored = stack(in_parallel(spark, trials))
         losses = scored.groupBy("max_depth").agg(log_loss().alias("valid_log_loss"))
         best = losses.orderBy("valid_log_loss", "max_depth").first().max_depth
-        chosen = PurchaseModel.load(spark, self._trial_dir(f"depth_{best}"), self._store.feature_names)
-        chosen.save(spark, self._output_dir)
+        best_dir, features = self._trial_dir(f"depth_{best}"), self._store.feature_names
+        PurchaseModel.load(spark, best_dir, features).save(spark, self._output_dir)
         marked = losses.withColumn("is_best", F.col("max_depth") == best)
         return scored.join(write_table(marked, self._output_dir, CANDIDATES), "max_depth")
 
@@ -117,7 +118,8 @@ class Experiment:
             write_table(model.score(split.test).withColumns(columns), folder, TEST_PREDICTIONS)
             model.save(self._spark, folder)
 
-        self._steps.run(name, [self._steps.completion(TRAINING_SET), cutoff, boosting], fit_and_score)
+        inputs = [self._steps.completion(TRAINING_SET), cutoff, boosting]
+        self._steps.run(name, inputs, fit_and_score)
         return self._spark.read.parquet(f"{folder}/{TEST_PREDICTIONS}")
 
     def _trial_dir(self, name: str) -> str:

@@ -38,7 +38,11 @@ def predict(spark: SparkSession, store_dir: str, model_dir: str, output_dir: str
 
 
 def predict_current(
-    spark: SparkSession, log_path: str, model_dir: str, output_dir: str, windows: Windows = Windows()
+    spark: SparkSession,
+    log_path: str,
+    model_dir: str,
+    output_dir: str,
+    windows: Windows = Windows(),
 ) -> DataFrame:
     """Score the customers who are active at the first midnight after the end of the log."""
     model = PurchaseModel.load(spark, model_dir, [*RFM.feature_names, *BEHAVIOR.feature_names])
@@ -69,7 +73,8 @@ def _write_predictions(
 ) -> DataFrame:
     """The inputs are stored beside each score, so that it can be explained later."""
     totals = Observation()
-    scored = model.score(features).select(*RFM.keys, CUTOFF, PROBABILITY, PREDICTED, *model.features)
+    columns = [*RFM.keys, CUTOFF, PROBABILITY, PREDICTED, *model.features]
+    scored = model.score(features).select(*columns)
     written = write_table(scored.observe(totals, *prediction_totals()), output_dir, PREDICTIONS)
     logger.info("scored %(n_customers)d customers, %(n_predicted)d predicted to buy", totals.get)
     return written

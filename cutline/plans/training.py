@@ -73,7 +73,8 @@ def hold_out_cutoffs(rows: DataFrame, count: int, windows: Windows) -> list[date
     if not cutoffs:
         raise ValueError("training needs rows at two cutoffs or more")
     if windows.step_days < windows.horizon_days:
-        warnings.warn("the step is shorter than the horizon: training labels reach into the test period", stacklevel=2)
+        message = "the step is shorter than the horizon: training labels reach into the test period"
+        warnings.warn(message, stacklevel=2)
     return cutoffs
 
 
@@ -95,9 +96,8 @@ def train(
     (test_cutoff,) = hold_out_cutoffs(rows, 1, windows)
     split = split_at(rows, test_cutoff)
     model = PurchaseModel.fit(split.train, store.feature_names, boosting)
-    predictions, _ = in_parallel(
-        spark, [partial(_write_evaluation, model, split, model_dir), partial(model.save, spark, model_dir)]
-    )
+    evaluation = partial(_write_evaluation, model, split, model_dir)
+    predictions, _ = in_parallel(spark, [evaluation, partial(model.save, spark, model_dir)])
     return Training(model, split, predictions)
 
 

@@ -47,20 +47,22 @@ class Workflow:
         if only not in (None, *STAGES):
             raise ValueError(f"unknown stage {only!r}; the stages are {', '.join(STAGES)}")
         steps = Steps(self.spark, self.output_dir)
+        actions = self._prepare, self._register, self._train, self._predict
         settings = {"prepare": self.windows, "train": self.boosting}
         upstream = [self.log_path, fingerprint(self.spark, self.log_path)]
-        for stage in STAGES:
+        for stage, action in zip(STAGES, actions):
             if only in (None, stage):
                 inputs = [upstream, settings.get(stage)]
-                steps.run(stage, inputs, getattr(self, f"_{stage}"), again=only is not None)
+                steps.run(stage, inputs, action, again=only is not None)
             upstream = steps.completion(stage)
 
     def account(self) -> DataFrame:
         """One row per stored output, with its rows, customers, cutoffs and buyers."""
         spark = self.spark
         labelled = spark.read.parquet(f"{self.model_dir}/{training.TRAINING_SET}")
+        store = FeatureStore.load(spark, self.store_dir)
         outputs = {
-            **{view.alias: view.read(spark) for view in FeatureStore.load(spark, self.store_dir).views},
+            **{view.alias: view.read(spark) for view in store.views},
             **split_at(labelled, time_span(labelled, CUTOFF).last)._asdict(),
             scoring.PREDICTIONS: spark.read.parquet(f"{self.output_dir}/{scoring.PREDICTIONS}"),
         }

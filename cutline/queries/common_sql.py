@@ -94,7 +94,8 @@ window_orders AS (
     SELECT *, row_number() OVER in_time AS order_no,
            {whole_days("lag(order_date) OVER in_time", "order_date")} AS gap_days
     FROM (SELECT cutoff_id, customer_id, event_timestamp, invoice_no,
-                 coalesce(sum(revenue), 0) AS order_revenue, coalesce(sum(quantity), 0) AS order_qty,
+                 coalesce(sum(revenue), 0) AS order_revenue,
+                 coalesce(sum(quantity), 0) AS order_qty,
                  arg_min(invoice_ts, line_id) AS order_date
           FROM window_bought WHERE invoice_no IS NOT NULL GROUP BY ALL)
     WINDOW in_time AS (PARTITION BY cutoff_id, customer_id ORDER BY order_date, invoice_no)),
@@ -154,7 +155,8 @@ LEFT JOIN (SELECT r.request_id, s.* FROM {frame} r JOIN {view} s ON s.{key} = r.
 
 def match_both(frame: str = "entity_requests") -> str:
     """``frame`` as ``r``, with its RFM match ``a`` and its behaviour match ``b``."""
-    rfm, behavior = match("rfm_snapshots", "a", frame=frame), match("behavior_snapshots", "b", frame=frame)
+    rfm = match("rfm_snapshots", "a", frame=frame)
+    behavior = match("behavior_snapshots", "b", frame=frame)
     return f"{frame} r {rfm} {behavior}"
 
 

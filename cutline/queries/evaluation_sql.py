@@ -32,7 +32,8 @@ CLASSIFICATION_REPORT = f"""{_SCORES},
 classes AS (
     SELECT model_version, class_name, count(*) FILTER (predicted = y AND purchased = y) AS hits,
            count(*) FILTER (purchased = y) AS n, avg((predicted = purchased)::INT) AS acc,
-           {_ratio("hits", "count(*) FILTER (predicted = y)")} AS prec, {_ratio("hits", "n")} AS rec,
+           {_ratio("hits", "count(*) FILTER (predicted = y)")} AS prec,
+           {_ratio("hits", "n")} AS rec,
            {_ratio("2 * prec * rec", "prec + rec")} AS f1
     FROM outcomes, (VALUES (0, 'No Purchase'), (1, 'Purchased')) class_names (y, class_name)
     GROUP BY 1, 2)

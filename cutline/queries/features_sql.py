@@ -58,7 +58,8 @@ INVOICE_TRAILING_FEATURES = f"""
 WITH invoices AS ({INVOICE_ROLLUP})
 SELECT o.customer_id, o.invoice_no, o.order_date, {_ORDER_WINDOWS},
        {whole_days("max(e.order_date)", "o.order_date")} AS days_since_previous
-FROM invoices o LEFT JOIN invoices e ON e.customer_id = o.customer_id AND e.order_date < o.order_date
+FROM invoices o
+LEFT JOIN invoices e ON e.customer_id = o.customer_id AND e.order_date < o.order_date
 GROUP BY 1, 2, 3"""
 
 CUSTOMER_PRODUCT_RFM = f"""{ON_GRID}

@@ -101,7 +101,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation cutoff, scored at tree depths 2, 4 and 6, with the best one marked."""
     scored = _experiment(Dataset(spark, data_dir)).tune_depth()
-    return scored.select("max_depth", "customer_id", LABEL, PROBABILITY, "valid_log_loss", "is_best")
+    return scored.select(
+        "max_depth", "customer_id", LABEL, PROBABILITY, "valid_log_loss", "is_best"
+    )
 
 
 def batch_predict_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

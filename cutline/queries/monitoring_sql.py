@@ -36,10 +36,10 @@ GROUP BY 1"""
 ASSIGN_CUTOFFS = f"""
 WITH {LINES}, {CALENDAR}
 SELECT cutoff_id, event_timestamp AS cutoff_ts,
-       (SELECT count(*) FROM lines WHERE invoice_ts >= window_start AND invoice_ts < event_timestamp)
-           AS n_window_lines,
-       (SELECT count(*) FROM bought WHERE invoice_ts >= window_start AND invoice_ts < event_timestamp)
-           AS n_window_purchases,
+       (SELECT count(*) FROM lines
+        WHERE invoice_ts >= window_start AND invoice_ts < event_timestamp) AS n_window_lines,
+       (SELECT count(*) FROM bought
+        WHERE invoice_ts >= window_start AND invoice_ts < event_timestamp) AS n_window_purchases,
        (SELECT count(*) FROM bought WHERE invoice_ts < event_timestamp) AS n_history_purchases,
        (SELECT count(*) FROM bought WHERE {ahead("invoice_ts", "event_timestamp")})
            AS n_label_purchases
@@ -74,7 +74,8 @@ FEATURE_VALUES = " UNION ALL ".join(
 
 FEATURE_PROFILE = f"""
 SELECT feature, event_timestamp, count(*) AS n_rows, count(*) - count(x) AS n_missing,
-       avg(x) AS mean_value, stddev_samp(x) AS stddev_value, min(x) AS min_value, max(x) AS max_value
+       avg(x) AS mean_value, stddev_samp(x) AS stddev_value,
+       min(x) AS min_value, max(x) AS max_value
 FROM (SELECT *, CASE WHEN isfinite(v) THEN v END AS x FROM ({FEATURE_VALUES}))
 GROUP BY 1, 2"""
 

@@ -67,7 +67,8 @@ def materialize_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM view after two runs, of which the second only adds cutoffs."""
     lines, store_dir = Dataset(spark, data_dir).lines(), scratch_folder(spark, "store")
-    backfill.extend_rfm_view(lines.where(F.col("loaded_ts") < moment(FIRST_RUN)), store_dir, run_no=1)
+    loaded_by_then = lines.where(F.col("loaded_ts") < moment(FIRST_RUN))
+    backfill.extend_rfm_view(loaded_by_then, store_dir, run_no=1)
     stored = backfill.extend_rfm_view(lines, store_dir, run_no=2)
     return stored.select(*RFM.keys, CUTOFF, "run_no", *RFM.feature_names)
 
@@ -105,14 +106,15 @@ def merge_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published RFM view, widened by two features of recent browsing."""
     data, store_dir = Dataset(spark, data_dir), scratch_folder(spark, "store")
-    store = backfill.add_recent_browsing(data.store_of(data.rfm), RFM.name, data.events(), store_dir)
-    view = store.view(RFM.name)
+    narrow = data.store_of(data.rfm)
+    view = backfill.add_recent_browsing(narrow, RFM.name, data.events(), store_dir).view(RFM.name)
     return view.read(spark).drop(view.created_field)
 
 
 def online_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest feature vector, after a first load and a refresh."""
-    serving = ServingTable(Dataset(spark, data_dir).customer_store, scratch_folder(spark, "serving"))
+    store = Dataset(spark, data_dir).customer_store
+    serving = ServingTable(store, scratch_folder(spark, "serving"))
     serving.refresh(until=FIRST_RUN)
     serving.refresh()
     return serving.read().drop("rfm_created_ts", "behavior_created_ts")

@@ -65,7 +65,7 @@ bounds AS (
 cutoffs AS (
     SELECT epoch_us(t) AS cutoff_id, t AS event_timestamp, t - INTERVAL 90 DAY AS window_start,
            CASE WHEN t BETWEEN first_1 AND last_1 THEN 1 ELSE 2 END::BIGINT AS run_no
-    FROM (SELECT *, unnest(generate_series(CASE WHEN first_1 <= last_1 THEN first_1 ELSE first_2 END,
+    FROM (SELECT *, unnest(generate_series(if(first_1 <= last_1, first_1, first_2),
                                            last_2, INTERVAL 30 DAY)) AS t
           FROM bounds)),
 {windows("run_no = 2 OR loaded_ts < TIMESTAMP '2024-01-01'")}

@@ -30,7 +30,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the newest behaviour snapshot strictly before its time."""
     data = Dataset(spark, data_dir)
-    return _retrieve_view(data, data.behavior, Visibility.STRICT).drop("status", "created_timestamp")
+    retrieved = _retrieve_view(data, data.behavior, Visibility.STRICT)
+    return retrieved.drop("status", "created_timestamp")
 
 
 def point_in_time_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def point_in_time_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame
     """Every raw invoice line with its product's list price and stock at the time of sale."""
     data = Dataset(spark, data_dir)
     store = data.store_of(data.products)
-    sales = data.table("invoice_lines").select("line_id", "stock_code", F.col("invoice_ts").alias(CUTOFF))
+    raw = data.table("invoice_lines")
+    sales = raw.select("line_id", "stock_code", F.col("invoice_ts").alias(CUTOFF))
     retrieved = _times_only(store.retrieve(sales, store.feature_refs, provenance=True))
     return retrieved.withColumnsRenamed({CUTOFF: "invoice_ts", "product_ts": "feature_ts"})
 

@@ -29,7 +29,8 @@ FROM entity_requests r {match("rfm_snapshots", "a")}"""
 
 POINT_IN_TIME_STRICT = f"""
 SELECT {_REQUEST}, b.event_timestamp AS feature_ts, {_BEHAVIOR}
-FROM entity_requests r {match("behavior_snapshots", "b", "s.event_timestamp < r.event_timestamp")}"""
+FROM entity_requests r
+{match("behavior_snapshots", "b", "s.event_timestamp < r.event_timestamp")}"""
 
 POINT_IN_TIME_TTL = f"""
 SELECT {_REQUEST},
@@ -53,7 +54,8 @@ FROM entity_requests r {match("rfm_snapshots", "a")}
 {match("product_snapshots", "p", _at_most_days_old(90), "stock_code")}"""
 
 POINT_IN_TIME_INVOICE_LINES = f"""
-SELECT line_id, l.stock_code, invoice_ts, p.event_timestamp AS feature_ts, list_price, units_in_stock
+SELECT line_id, l.stock_code, invoice_ts,
+       p.event_timestamp AS feature_ts, list_price, units_in_stock
 FROM invoice_lines l ASOF LEFT JOIN {newest("product_snapshots", "stock_code, event_timestamp")} p
   ON p.stock_code = l.stock_code AND invoice_ts >= p.event_timestamp"""
 

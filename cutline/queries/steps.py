@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cutline.config import Windows
 from cutline.features.labels import LABEL, purchase_labels
@@ -17,7 +16,7 @@ from cutline.sources.workbooks import decode_workbooks
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export and every row in it before cleaning, with its status and why it was set aside."""
+    """Every export and every row in it before cleaning, with its status and any flaw."""
     return decode_workbooks(Dataset(spark, data_dir).table("workbooks")).drop("raw")
 
 

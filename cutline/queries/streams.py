@@ -53,7 +53,8 @@ def stream_decayed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of the newest snapshot of every product."""
     view = Dataset(spark, data_dir).products
-    return OnlineUpsert(stream_parquet(spark, view.path, view.schema), _job_dir(spark), view).drain()
+    snapshots = stream_parquet(spark, view.path, view.schema)
+    return OnlineUpsert(snapshots, _job_dir(spark), view).drain()
 
 
 def stream_feature_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from cutline.queries.features_sql import LABELS_AT_REQUEST_TIME
 
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _FIELDS = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")
+_IS_NOT_PLAIN = "json_type(body, '$.{0}') IN ('OBJECT', 'ARRAY', 'BOOLEAN')"
 _LINE = ("invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price", "customer_id")
 
 
@@ -46,7 +47,7 @@ judged AS (
     SELECT *, quantity * unit_price AS revenue,
            coalesce(starts_with(invoice_no, 'C'), false) AS is_cancellation,
            CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT'
-                  OR {each("json_type(body, '$.{0}') IN ('OBJECT', 'ARRAY', 'BOOLEAN')", _FIELDS, " OR ")}
+                  OR {each(_IS_NOT_PLAIN, _FIELDS, " OR ")}
                   OR (raw_Quantity IS NULL) <> (quantity IS NULL)
                   OR (raw_CustomerID IS NULL) <> (customer_id IS NULL)
                   OR (raw_InvoiceDate IS NULL) <> (invoice_ts IS NULL)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from cutline.functions.parsing import parse_clock_time
 from cutline.operators.cleaning import clean_lines
 from cutline.sources.fields import COLUMN_OF_FIELD, OK, REQUIRED_FIELDS, type_fields
+from cutline.sources.schemas import schema_of
 
 # Groups: everything up to the next number outside a string, and that number unless it is a key.
 _NEXT_NUMBER = (
@@ -13,7 +15,7 @@ _NEXT_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEALED_SCHEMA = f"array<struct<{', '.join(f'{f}: variant' for f in REQUIRED_FIELDS)}, _seal: variant>>"
+_SEALED_SCHEMA = ArrayType(schema_of(**dict.fromkeys([*REQUIRED_FIELDS, "_seal"], VariantType())))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class ServingTable:
                 rows = rows.where(published >= moment(datetime.fromisoformat(marks[view.name])))
             fresh[view] = rows.where(published < moment(until)) if until else rows
         times = [
-            rows.select(F.lit(view.name).alias("view"), F.col(view.version_fields[-1]).alias("time"))
+            rows.select(F.lit(view.name), view.version_fields[-1]).toDF("view", "time")
             for view, rows in fresh.items()
         ]
         reached = stack(times).groupBy("view").agg(F.max("time")).collect()
@@ -79,7 +79,7 @@ def vectors_as_of(store: FeatureStore, as_of: datetime) -> DataFrame:
 
 
 def look_up(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The vector of each distinct, complete key in ``wanted``, and whether there ``is_found`` one."""
+    """The vector of each distinct, complete key in ``wanted``, and whether one ``is_found``."""
     found = vectors.withColumn("is_found", F.lit(True))
     answered = wanted.dropna().distinct().join(found, wanted.columns, "left")
     return answered.fillna(False, ["is_found"])

@@ -1,16 +1,19 @@
 """What all streaming jobs share: a checkpoint, a trigger and sinks that tolerate replays."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cutline.session import cached
 from cutline.sources.parquet import empty_table
+from cutline.sources.schemas import LONG
 from cutline.store.files import exists
 from cutline.store.tables import write_tables
 
@@ -23,6 +26,8 @@ STATE_STORE_DEFAULTS = {
 }
 """State lives on disk instead of the heap, unless the session says otherwise."""
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in ``job_dir``.
@@ -72,12 +77,15 @@ class StreamJob(ABC):
         partitions = {f"{name}/batch_id={batch_id}": rows for name, rows in tables.items()}
         return dict(zip(tables, write_tables(partitions, self.job_dir).values()))
 
-    def appended(self, name: str, schema: StructType) -> DataFrame:
-        """All rows that were appended to a table."""
+    def appended(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """The rows that were appended to a table by all batches, or by those ``before`` one."""
         path = f"{self.job_dir}/{name}"
         if not exists(self.spark, path):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        rows = self.spark.read.schema(StructType(list(schema)).add("batch_id", LONG)).parquet(path)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        return rows.select(*schema.names)
 
     def _write_stateful_batch(self, batch: DataFrame, batch_id: int) -> None:
         """State is committed by reading the batch: once, and even if the sinks skip a replay."""
@@ -89,11 +97,12 @@ class StreamJob(ABC):
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -71,12 +71,14 @@ class PurchaseLabelling(StreamJob):
     def _log_end(self, sold: Span) -> datetime | None:
         """The latest time of any line so far."""
         earlier = self._labels.progress().get("log_end")
-        return max(filter(None, [sold.last, earlier and datetime.fromisoformat(earlier)]), default=None)
+        known = [sold.last, datetime.fromisoformat(earlier) if earlier else None]
+        return max(filter(None, known), default=None)
 
     def _first_labels(
         self, batch: DataFrame, bought: DataFrame, requested: Span, log_end: datetime | None
     ) -> DataFrame:
-        in_reach = F.col("invoice_ts").between(moment(requested.first), moment(requested.last + self._horizon))
+        last = requested.last + self._horizon
+        in_reach = F.col("invoice_ts").between(moment(requested.first), moment(last))
         known = self.appended("purchases", bought.schema).where(in_reach)
         requests = batch.where(F.isnotnull(CUTOFF)).select(*_REQUEST)
         matched = with_next_purchase(requests, known, "first_purchase_ts", self._horizon.days)

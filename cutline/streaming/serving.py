@@ -74,7 +74,11 @@ class RequestScoring(StreamJob):
     """
 
     def __init__(
-        self, requests: DataFrame, job_dir: str, store: FeatureStore, model: PurchaseModel | TreeTable
+        self,
+        requests: DataFrame,
+        job_dir: str,
+        store: FeatureStore,
+        model: PurchaseModel | TreeTable,
     ) -> None:
         super().__init__(requests, job_dir)
         self._store = store

@@ -71,7 +71,8 @@ class DecayedActivity(StreamJob):
     def __init__(
         self, telemetry: DataFrame, job_dir: str, half_life_days: float = BROWSING_HALF_LIFE_DAYS
     ) -> None:
-        events = customer_events(telemetry).select("event_id", "customer_id", "event_ts", "dwell_seconds")
+        needed = "event_id", "customer_id", "event_ts", "dwell_seconds"
+        events = customer_events(telemetry).select(*needed)
         super().__init__(events.dropDuplicates(["event_id"]), job_dir)
         self._half_life_days = half_life_days
         self._table = KeyedTable(

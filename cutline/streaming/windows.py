@@ -3,9 +3,9 @@
 Whether a row is late is decided by its own two times, not by a watermark. A watermark depends on
 how rows fall into batches, and one device clock that runs ahead would make it drop punctual rows.
 Punctual rows are appended to a stored log instead, from which each batch recomputes the snapshots
-that it touches, with the batch definition of the features. The log is read only for the time
-range of those windows, so the work per batch does not grow with the history, and there is no
-state to expire. Windows that are still open are in the view too.
+that it touches, with the batch definition of the features. The time range of those windows is
+pushed into the scan, so older files of the log are skipped, and there is no state to expire.
+Windows that are still open are in the view too.
 """
 
 from abc import abstractmethod
@@ -57,11 +57,16 @@ class SlidingWindowJob(StreamJob):
     def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
         """The view's rows at ``cutoffs``."""
 
+    def unreported(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's late rows that belong in the side table."""
+        return late
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.col(self.arrival_time) - F.col(self.event_time)
         is_late = F.coalesce(delay > days(self._lateness_days), F.lit(False))
         condensed = self.condense(batch.where(~is_late))
-        fresh = self.append(batch_id, punctual=condensed, late=batch.where(is_late))["punctual"]
+        late = self.unreported(batch.where(is_late), batch_id)
+        fresh = self.append(batch_id, punctual=condensed, late=late)["punctual"]
 
         span = time_span(fresh, self.event_time)
         if span.first is None:
@@ -69,7 +74,8 @@ class SlidingWindowJob(StreamJob):
         touched = fresh
         if batch_id > 0:
             entities = fresh.select(*self.view.keys).distinct()
-            touched = self.appended("punctual", fresh.schema).join(entities, entities.columns, "semi")
+            history = self.appended("punctual", fresh.schema)
+            touched = history.join(entities, entities.columns, "semi")
         cutoffs = RollingCutoffs.seeing(span, self._origin, self._windows)
         self.view.keyed_table(self.spark).upsert(self.snapshots(touched, cutoffs), batch_id)
 
@@ -95,7 +101,8 @@ class CustomerWindows(SlidingWindowJob):
         super().__init__(dated_lines(raw_lines), job_dir, view, origin, windows, lateness_days)
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        instants = purchases(rows).groupBy("customer_id", "invoice_no", "invoice_ts", "is_cancellation")
+        keys = "customer_id", "invoice_no", "invoice_ts", "is_cancellation"
+        instants = purchases(rows).groupBy(*keys)
         return instants.agg(
             F.min("line_id").alias("line_id"),
             F.sum("quantity").alias("quantity"),
@@ -124,3 +131,8 @@ class ProductWindows(SlidingWindowJob):
 
     def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
         return product_interactions(condensed, cutoffs)
+
+    def unreported(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """A late event is reported once, however often it is delivered."""
+        reported = self.appended("late", late.schema, before=batch_id)
+        return late.distinct().join(reported, "event_id", "anti")

@@ -78,7 +78,9 @@ class _Shop(random.Random):
                 "InvoiceNo": self.one_of(None, 17, "17", "17", "C17", " C1", "", "x", True),
                 "StockCode": self.one_of(*[self.product()] * 9, ["A"]),
                 "Quantity": self.one_of(None, 1, 2, 3, -4, "5", 6.0, "7.0", 2.5, "few"),
-                "InvoiceDate": self.one_of(None, *["2023-03-12 02:30:00"] * 8, "2023-02-30 10:00:00"),
+                "InvoiceDate": self.one_of(
+                    None, *["2023-03-12 02:30:00"] * 8, "2023-02-30 10:00:00"
+                ),
                 "UnitPrice": self.one_of(None, 1, 0.25, "2.5", -3.5, 1e-7, 2.0, 3.0, "3,40"),
                 "CustomerID": self.one_of(None, 2**40, 2.0**40, "17.0", 1, 2, 3, 2**70, "guest"),
                 "quantity": "ignored",

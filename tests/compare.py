@@ -1,7 +1,5 @@
 """Comparison of Spark results with each other and with DuckDB, ignoring the order of rows."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,9 +48,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def stored_files(folder: str | Path) -> set[str]:

@@ -8,6 +8,9 @@ from cutline.operators.running import MIN_SLICE_ROWS_SETTING
 from cutline.session import build_session
 from tests.awkward import write_awkward_tables
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark",
     max_examples=6,
@@ -29,8 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

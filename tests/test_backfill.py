@@ -1,5 +1,4 @@
 import logging
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ def test_cleaning_reports_the_lines_without_a_customer(spark, tmp_path, caplog):
     assert "1 of 2 lines had no customer" in caplog.text
 
 
-def test_rerun_after_a_stop_then_a_short_log_replace_the_views(spark, awkward_dir, tmp_path, monkeypatch):
+def test_reruns_replace_the_views(spark, awkward_dir, tmp_path, monkeypatch):
     log_path, store_dir = Dataset(spark, awkward_dir).log_path, f"{tmp_path}/store"
     stop_once(monkeypatch, offline, "write_view", call_no=2)
     with pytest.raises(Stopped):
@@ -36,13 +35,14 @@ def test_rerun_after_a_stop_then_a_short_log_replace_the_views(spark, awkward_di
     features = backfill.read_customer_features(backfill.backfill(spark, log_path, store_dir))
     assert_same_rows(features, run_sql(preparation_sql.FEATURE_BACKFILL, awkward_dir))
 
-    short = write_log(tmp_path / "short.parquet", [line(1, "1", day(0)), line(1, "2", day(120, -1))])
+    just_too_short = [line(1, "1", day(0)), line(1, "2", day(120, -1))]
+    short = write_log(tmp_path / "short.parquet", just_too_short)
     for view in backfill.backfill(spark, short, store_dir).views:
         stored = spark.read.parquet(view.path)
         assert stored.isEmpty() and stored.schema == view.schema
 
 
-def test_ranges_add_up_to_a_backfill_and_leave_other_dates_alone(spark, awkward_dir, folder, monkeypatch):
+def test_ranges_add_up_and_leave_other_dates_alone(spark, awkward_dir, folder, monkeypatch):
     lines = Dataset(spark, awkward_dir).lines()
     backfill.materialize(lines, folder, day(300), None)
     later_dates = stored_files(folder)
@@ -100,7 +100,7 @@ def test_daily_view_has_one_partition_per_date(spark, folder):
     view = backfill.backfill_daily_rfm(
         log(spark, [line(1, "1", day(0)), line(1, "2", day(5))]), folder, Windows(3, 1, 30)
     )
-    assert [path.name for path in Path(view.path).glob("snapshot_date=*")] == ["snapshot_date=2023-01-04"]
+    assert offline.stored_dates(spark, view) == [day(3).date()]
     assert view.read(spark).where(F.col(CUTOFF) == moment(day(3))).count() == 1
 
 
@@ -109,6 +109,7 @@ def test_old_features_read_the_same_after_a_view_is_widened(spark, awkward_dir,
     narrow, requests = data.customer_store, data.table("entity_requests")
     backfill.add_recent_browsing(narrow, RFM.name, data.events(), folder)
     wide = FeatureStore.load(spark, folder)
-    assert set(wide.feature_names) - set(narrow.feature_names) == {"n_events_30d", "days_since_event"}
+    added = set(wide.feature_names) - set(narrow.feature_names)
+    assert added == {"n_events_30d", "days_since_event"}
     old = narrow.feature_refs
     assert_same_rows(wide.retrieve(requests, old), narrow.retrieve(requests, old))

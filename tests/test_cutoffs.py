@@ -70,7 +70,7 @@ def test_rows_reach_exactly_the_cutoffs_that_hold_them(spark, window, step, ahea
 
 
 @pytest.mark.parametrize("windows", [Windows(200, 0, 2), Windows(5, 0, 7)], ids=repr)
-def test_grid_and_calendar_give_the_same_features_beyond_one_bitmap_word(spark, awkward_dir, windows):
+def test_grid_and_calendar_agree_beyond_one_bitmap_word(spark, awkward_dir, windows):
     lines = Dataset(spark, awkward_dir).lines()
     grid = RollingCutoffs.of_log(lines, windows)
     assert grid.count > 64
@@ -90,5 +90,6 @@ def test_cutoffs_known_by_arrival_see_what_a_run_at_the_time_saw(spark, awkward_
     lines, grid = Dataset(spark, awkward_dir).lines_and_grid()
     cutoff = F.lit(grid.at(4).isoformat()).cast("timestamp_ntz")
     replayed = customer_features(lines, replace(grid, known_by="loaded_ts"))
-    back_then = customer_features(lines.where(F.col("loaded_ts") < cutoff), RollingCutoffs(grid.at(4)))
+    arrived = lines.where(F.col("loaded_ts") < cutoff)
+    back_then = customer_features(arrived, RollingCutoffs(grid.at(4)))
     assert_same_rows(replayed.where(F.col(CUTOFF) == cutoff), back_then)

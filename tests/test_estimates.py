@@ -53,7 +53,8 @@ def test_large_distinct_counts_do_not_depend_on_order_or_repeats(spark):
             (F.col("id") % 200_000).alias("item")
         )
         by_size = items.groupBy(F.floor(F.log2(F.col("item") + 1)))
-        return tuples(by_size.agg(distinct_estimate(distinct_sketch("item")), F.count("*") / repeats))
+        estimate = distinct_estimate(distinct_sketch("item"))
+        return tuples(by_size.agg(estimate, F.count("*") / repeats))
 
     once = estimates(1, 1)
     assert once == estimates(3, 7)
@@ -73,7 +74,8 @@ def test_auc_of_scores_that_crowd_into_a_narrow_range(spark):
     spread = F.greatest(F.randn(2) + F.col("purchased"), F.lit(0.0))
     scores = scores.withColumn("purchase_probability", 0.3 + 1e-9 * spread)
     exact = tuples(roc_auc(scores, ["run"], "purchase_probability", "purchased"))
-    assert tuples(approximate_auc(scores, ["run"])) == [pytest.approx(row, abs=0.005) for row in exact]
+    estimates = tuples(approximate_auc(scores, ["run"]))
+    assert estimates == [pytest.approx(row, abs=0.005) for row in exact]
 
 
 def test_percentiles(spark, data_dir):
@@ -92,7 +94,8 @@ def test_percentiles(spark, data_dir):
 def test_rfm_scores(spark, data_dir):
     stored = f"SELECT *, -recency_days AS recentness FROM {current('rfm_snapshots')}"
     both = beside_exact(features.approx_rfm_scores(spark, data_dir), stored, data_dir)
-    for score, merit in {"r_score": "recentness", "f_score": "frequency", "m_score": "monetary"}.items():
+    merits = {"r_score": "recentness", "f_score": "frequency", "m_score": "monetary"}
+    for score, merit in merits.items():
         assert both[score].isna().equals(both[merit].isna())
         for _, snapshot in both.dropna(subset=merit).sort_values(merit).groupby("event_timestamp"):
             assert snapshot[score].is_monotonic_increasing

@@ -77,11 +77,16 @@ def test_lines_from_the_cutoff_on_never_affect_features(spark, awkward_dir):
     lines, grid = Dataset(spark, awkward_dir).lines_and_grid()
     cutoff = RollingCutoffs(grid.at(5))
     past = lines.where(F.col("invoice_ts") < moment(cutoff.first))
-    assert_same_rows(customer_features(lines, cutoff), customer_features(past.repartition(7), cutoff))
+    from_past_alone = customer_features(past.repartition(7), cutoff)
+    assert_same_rows(customer_features(lines, cutoff), from_past_alone)
 
 
 def test_cleaning_nulls_nan_and_is_idempotent(spark):
-    raw = [line(1, " C1", day(0), 2, NAN), line(1, "C", day(0), 0, INFINITY), line(1, None, day(0), -2)]
+    raw = [
+        line(1, " C1", day(0), 2, NAN),
+        line(1, "C", day(0), 0, INFINITY),
+        line(1, None, day(0), -2),
+    ]
     cleaned = log(spark, raw)
     assert tuples(cleaned, "line_id", "unit_price", "revenue", "is_cancellation") == [
         (1, None, None, False),

@@ -39,7 +39,8 @@ def test_class_report(scores):
 
 
 def test_sweep_is_exact_one_bit_either_side_of_every_threshold(spark):
-    near = [math.nextafter(pct / 100, towards) for pct in range(101) for towards in (0, pct / 100, 1)]
+    thresholds = [pct / 100 for pct in range(101)]
+    near = [math.nextafter(p, towards) for p in thresholds for towards in (0, p, 1)]
     swept = threshold_sweep(frame(spark, SCORES, [("a", 1, p) for p in near]), ["run"])
     expected = [(pct, sum(p > pct / 100 for p in near)) for pct in range(101)]
     assert tuples(swept, "threshold_pct", "tp") == expected
@@ -55,7 +56,8 @@ def test_tree_walk_is_strict_and_ends_after_four_steps(spark):
         (2, 1, False, None, None, None, None, -1.0),
         (3, 1, False, None, None, None, None, 1.0),
     ]
-    model = TreeTable.read(frame(spark, TREE_NODES, stump + chain(10, 4, 1.0) + chain(20, 5, 7.0)), ["x"])
+    nodes = frame(spark, TREE_NODES, stump + chain(10, 4, 1.0) + chain(20, 5, 7.0))
+    model = TreeTable.read(nodes, ["x"])
     scored = model.score(frame(spark, "id long, x double", enumerate([NAN, 2.0, 9.0])))
     assert tuples(scored, "id", "purchase_probability", "purchase_predicted") == [
         (0, 0.5, 0),

@@ -4,12 +4,14 @@ import importlib
 import inspect
 import pkgutil
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 import cutline.queries
+from cutline.operators.running import MIN_SLICE_ROWS_SETTING
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
 TRAINS_A_MODEL = {"prepare_train_score"}
@@ -41,20 +43,37 @@ def empty_dir(awkward_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables):
+    """The plan and rows of every selected query. They are tiny, so several run at a time.
+
+    On the awkward tables even small groups count as hot, which exercises the sliced plans.
+    """
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["query"] for case in cases if case["tables"] == tables]
+
+    def run(query):
+        result = query(spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    if tables == "awkward":
+        spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
 @pytest.mark.parametrize(("query", "sql"), stated_queries())
-class TestAgainstSql:
-    def test_shop_tables(self, spark, medium_dir, query, sql):
-        expected = run_sql(sql, medium_dir)
-        assert expected.num_rows
-        assert_same_rows(query(spark, medium_dir), expected)
-
-    @pytest.mark.usefixtures("tiny_slices")
-    def test_awkward_tables_with_hot_keys_split(self, spark, awkward_dir, query, sql):
-        expected = run_sql(sql, awkward_dir)
-        assert expected.num_rows
-        result = query(spark, awkward_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
-        assert_same_rows(result, expected)
-
-    def test_empty_tables(self, spark, empty_dir, query, sql):
-        assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+def test_query_matches_its_statement(request, tables, outcomes, query, sql):
+    expected = run_sql(sql, request.getfixturevalue(f"{tables}_dir"))
+    assert expected.num_rows or tables == "empty"
+    plan, rows = outcomes[query].result()
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan)

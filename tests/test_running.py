@@ -42,8 +42,8 @@ def event_frame(spark, happened):
 def test_every_kind_of_running_aggregate(spark):
     rng = random.Random(3)
     rows = [
-        (rng.choice(["hot", "hot", "cold", None]), place, place // 37, rng.choice([None, place % 11]))
-        for place in range(400)
+        (rng.choice(["hot", "hot", "cold", None]), n, n // 37, rng.choice([None, n % 11]))
+        for n in range(400)
     ]
     columns = {
         f"{kind}_{following}_{within}": Running(kind, following, within)
@@ -98,7 +98,8 @@ def test_thousands_of_slices_as_on_a_large_cluster(spark):
 
 
 def test_small_input_is_not_cut(spark):
-    assert Slices.plan(spark.range(100).withColumn("key", F.lit(1)), ["key"], ["id"]).borders is None
+    rows = spark.range(100).withColumn("key", F.lit(1))
+    assert Slices.plan(rows, ["key"], ["id"]).borders is None
 
 
 @pytest.mark.usefixtures("either_slicing")
@@ -136,9 +137,8 @@ def test_trailing_sums_and_distinct_counts(spark, asked, happened):
         "day": TrailingSum("value", 1),
         "kinds": TrailingDistinct("value", 7),
     }
-    result = trailing_aggregates(
-        request_frame(spark, asked), event_frame(spark, happened), ["key"], "time", "happened", measures
-    )
+    tables = request_frame(spark, asked), event_frame(spark, happened)
+    result = trailing_aggregates(*tables, ["key"], "time", "happened", measures)
 
     def values(key, time, days):
         if None in (key, time):
@@ -175,7 +175,8 @@ def test_auc_and_order_statistics_against_all_pairs(spark):
     rows = [("g", rng.choice([0.5, rng.random()]), rng.randrange(2)) for _ in range(300)]
     table = frame(spark, "name string, score double, label long", rows)
     wins = [(p > n) + (p == n) / 2 for _, p, a in rows if a for _, n, b in rows if not b]
-    assert math.isclose(roc_auc(table, ["name"], "score", "label").first().roc_auc, sum(wins) / len(wins))
+    area = roc_auc(table, ["name"], "score", "label").first().roc_auc
+    assert math.isclose(area, sum(wins) / len(wins))
 
     ordered = sorted(score for _, score, _ in rows)
     found = values_at_ranks(table, ["name"], "score", lambda n: [F.lit(1), n / 2, n - 7], "values")

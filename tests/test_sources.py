@@ -43,7 +43,10 @@ def parsed(spark, parse, texts):
             parsing.parse_clock_time,
             {"2024-02-29 23:59:59": at("2024-02-29 23:59:59")}
             | {"2023-03-12 02:30:00": at("2023-03-12 02:30")},
-            ["2023-02-29 10:00:00", "2023-01-01 24:00:00", "2023-1-1 1:00:00", "2023-01-01T10:00:00"],
+            [
+                *("2023-02-29 10:00:00", "2023-01-01 24:00:00"),
+                *("2023-1-1 1:00:00", "2023-01-01T10:00:00"),
+            ],
         ),
         (
             parsing.parse_serial_time,
@@ -108,7 +111,8 @@ def test_messages_are_rejected_with_a_reason(spark):
 
 @pytest.fixture
 def exports():
-    rich = RawCell(' t="inlineStr"><is><r><t>tin </t></r><r><t>mug</t></r><rPh><t>x</t></rPh></is></c>')
+    runs = "<r><t>tin </t></r><r><t>mug</t></r><rPh><t>x</t></rPh>"
+    rich = RawCell(f' t="inlineStr"><is>{runs}</is></c>')
     rows = [
         FIELDS,
         (5.0e8, " a ", 'x <"y">\n&', 2, serial(NOON), 1.25, 2**40, "Norvale"),
@@ -177,7 +181,8 @@ def test_log_exported_as_workbooks_gives_the_same_views(spark, small_dir, tmp_pa
     rows = [
         (
             *(row["invoice_no"], row["stock_code"], None, row["quantity"]),
-            *(row["invoice_ts"] and serial(row["invoice_ts"]), row["unit_price"], row["customer_id"]),
+            row["invoice_ts"] and serial(row["invoice_ts"]),
+            *(row["unit_price"], row["customer_id"]),
         )
         for row in exportable.to_pylist()
     ]
@@ -207,6 +212,7 @@ def test_shop_workbooks_agree_between_batch_stream_and_backfill(spark, medium_di
     assert listed.where("n_rows != n_rejected + n_unattributed + n_kept").isEmpty()
 
     as_log = lines.withColumn("line_id", F.expr("workbook_id * 10000 + row_no"))
-    pq.write_table(as_log.drop("revenue", "is_cancellation").toArrow(), tmp_path / "invoice_lines.parquet")
+    raw = as_log.drop("revenue", "is_cancellation")
+    pq.write_table(raw.toArrow(), tmp_path / "invoice_lines.parquet")
     expected = run_sql(preparation_sql.FEATURE_BACKFILL, tmp_path)
     assert_same_rows(preparation.workbook_backfill(spark, medium_dir), expected)

@@ -143,10 +143,12 @@ def test_merges_give_the_same_view_however_rows_are_split(spark, awkward_dir, fo
     for lot in (second, first, second):
         merged = offline.merge_publications(view, lot, folder)
     expected = run_sql(preparation_sql.MERGE_SNAPSHOT_CORRECTIONS, awkward_dir)
-    assert_same_rows(offline.read_merged_view(spark, merged).select(expected.column_names), expected)
+    stored = offline.read_merged_view(spark, merged)
+    assert_same_rows(stored.select(expected.column_names), expected)
 
     before = stored_files(merged.path)
-    offline.merge_publications(view, published.where("date(event_timestamp) = '2023-04-11'"), folder)
+    one_date = published.where("date(event_timestamp) = '2023-04-11'")
+    offline.merge_publications(view, one_date, folder)
     changed = {Path(path).parent.name for path in before ^ stored_files(merged.path)}
     assert changed == {"snapshot_date=2023-04-11"}
 

@@ -21,7 +21,7 @@ from cutline.streaming.labels import PurchaseLabelling
 from cutline.streaming.serving import FeatureServing, OnlineUpsert, RequestScoring
 from cutline.streaming.totals import CustomerTotals, DecayedActivity
 from cutline.streaming.windows import CustomerWindows, ProductWindows
-from tests.builders import day, line, numbered, write_file
+from tests.builders import day, line, write_file, write_log
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.stops import stop_once
 
@@ -41,15 +41,18 @@ class Inbox:
         schema = SCHEMAS.get(table) or self.data.products.schema
         return stream_parquet(self.data.spark, f"{self._folder}/{table}", schema, files_per_batch=1)
 
-    def run(self, make_job, *tables: str):
+    def job(self, kind, *tables: str, **options):
+        return kind(*map(self.stream, tables), self.job_dir, **options)
+
+    def run(self, kind, *tables: str, **options):
         """Kill the job after it stored its second batch; restart it when the rest has come."""
         self._deliver(tables, range(PIECES - 1))
-        job = make_job()
+        job = self.job(kind, *tables, **options)
         stop_once(self._monkeypatch, job, "write_batch", call_no=2, after=True)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             job.drain()
         self._deliver(tables, [PIECES - 1])
-        return make_job().drain()
+        return self.job(kind, *tables, **options).drain()
 
     def side_table(self, name: str):
         return self.data.spark.read.parquet(f"{self.job_dir}/{name}").drop("batch_id")
@@ -65,7 +68,8 @@ class Inbox:
             order = random.Random(0).sample(range(len(rows)), len(rows))
             (self._folder / table).mkdir(exist_ok=True)
             for piece in pieces:
-                pq.write_table(rows.take(order[piece::PIECES]), self._folder / table / f"{piece}.parquet")
+                path = self._folder / table / f"{piece}.parquet"
+                pq.write_table(rows.take(order[piece::PIECES]), path)
 
 
 @pytest.fixture
@@ -74,16 +78,17 @@ def inbox(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_feed(inbox):
-    result = inbox.run(lambda: FeedIngestion(inbox.stream("invoice_feed"), inbox.job_dir), "invoice_feed")
+    result = inbox.run(FeedIngestion, "invoice_feed")
     inbox.expect(result, streams_sql.STREAM_INGEST_FEED)
     rejected = f"""SELECT DISTINCT message_id, payload FROM invoice_feed
-                   JOIN ({streams_sql.STREAM_INGEST_FEED}) USING (message_id) WHERE status = 'rejected'"""
+                   JOIN ({streams_sql.STREAM_INGEST_FEED}) USING (message_id)
+                   WHERE status = 'rejected'"""
     inbox.expect(inbox.side_table("quarantine").where("reason IS NOT NULL"), rejected)
 
 
 def test_workbooks(spark, medium_dir, tmp_path, monkeypatch):
     inbox = Inbox(Dataset(spark, medium_dir), tmp_path, monkeypatch)
-    result = inbox.run(lambda: WorkbookIngestion(inbox.stream("workbooks"), inbox.job_dir), "workbooks")
+    result = inbox.run(WorkbookIngestion, "workbooks")
     decoded = workbooks.decode_workbooks(inbox.data.table("workbooks"))
     assert_same_rows(result, workbooks.manifest(decoded))
     assert_same_rows(inbox.side_table("lines"), workbooks.kept_lines(decoded))
@@ -91,34 +96,32 @@ def test_workbooks(spark, medium_dir, tmp_path, monkeypatch):
 
 
 def test_customer_totals(spark, inbox):
-    result = inbox.run(lambda: CustomerTotals(inbox.stream("invoice_lines"), inbox.job_dir), "invoice_lines")
+    result = inbox.run(CustomerTotals, "invoice_lines")
     inbox.expect(result, streams_sql.STREAM_CUSTOMER_TOTALS)
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE_DEFAULTS)
 
 
 def test_decayed_activity(inbox):
-    result = inbox.run(lambda: DecayedActivity(inbox.stream("telemetry"), inbox.job_dir), "telemetry")
+    result = inbox.run(DecayedActivity, "telemetry")
     inbox.expect(result, streams_sql.STREAM_DECAYED_ACTIVITY)
     assert result.where("decayed_events NOT BETWEEN 1 AND n_events").isEmpty()
 
 
 def test_customer_windows(spark, inbox):
-    def job():
-        return CustomerWindows(inbox.stream("invoice_lines"), inbox.job_dir, GRID_ORIGIN)
-
-    result = inbox.run(job, "invoice_lines")
+    result = inbox.run(CustomerWindows, "invoice_lines", origin=GRID_ORIGIN)
     inbox.expect(result, streams_sql.STREAMING_WINDOW_FEATURES)
     late = """SELECT line_id FROM invoice_lines
               WHERE customer_id IS NOT NULL AND loaded_ts > invoice_ts + INTERVAL 7 DAY"""
     inbox.expect(inbox.side_table("late"), late)
 
-    store = FeatureStore(spark, [job().view])
+    job = inbox.job(CustomerWindows, "invoice_lines", origin=GRID_ORIGIN)
+    store = FeatureStore(spark, [job.view])
     retrieved = store.retrieve(result.select("customer_id", "event_timestamp"), store.feature_refs)
     assert_same_rows(retrieved, result)
 
 
 def test_product_windows(inbox):
-    result = inbox.run(lambda: ProductWindows(inbox.stream("telemetry"), inbox.job_dir), "telemetry")
+    result = inbox.run(ProductWindows, "telemetry")
     inbox.expect(result, streams_sql.STREAM_PRODUCT_INTERACTIONS)
     late = """SELECT DISTINCT * FROM telemetry
               WHERE stock_code IS NOT NULL AND received_ts > event_ts + INTERVAL 3 DAY"""
@@ -126,38 +129,31 @@ def test_product_windows(inbox):
 
 
 def test_online_upsert(inbox):
-    def job():
-        return OnlineUpsert(inbox.stream("product_snapshots"), inbox.job_dir, inbox.data.products)
-
-    inbox.expect(inbox.run(job, "product_snapshots"), streams_sql.STREAM_ONLINE_UPSERT)
+    result = inbox.run(OnlineUpsert, "product_snapshots", view=inbox.data.products)
+    inbox.expect(result, streams_sql.STREAM_ONLINE_UPSERT)
     with pytest.raises(SchemaError):
-        OnlineUpsert(inbox.stream("product_snapshots"), inbox.job_dir, inbox.data.rfm)
+        inbox.job(OnlineUpsert, "product_snapshots", view=inbox.data.rfm)
 
 
 def test_feature_serving(inbox):
-    def job():
-        store = inbox.data.store_of(inbox.data.behavior)
-        return FeatureServing(inbox.stream("entity_requests"), inbox.job_dir, store)
-
-    served = inbox.run(job, "entity_requests").withColumnRenamed("behavior_ts", "feature_ts")
+    store = inbox.data.store_of(inbox.data.behavior)
+    served = inbox.run(FeatureServing, "entity_requests", store=store)
+    served = served.withColumnRenamed("behavior_ts", "feature_ts")
     inbox.expect(served, streams_sql.STREAM_FEATURE_RETRIEVAL)
 
 
 def test_request_scoring(inbox):
     store = inbox.data.customer_store
     model = TreeTable.read(inbox.data.table("tree_nodes"), store.feature_names)
-
-    def job():
-        return RequestScoring(inbox.stream("entity_requests"), inbox.job_dir, store, model)
-
-    inbox.expect(inbox.run(job, "entity_requests"), streams_sql.STREAM_SCORE_REQUESTS)
-    incomplete = "SELECT * FROM entity_requests WHERE customer_id IS NULL OR event_timestamp IS NULL"
+    result = inbox.run(RequestScoring, "entity_requests", store=store, model=model)
+    inbox.expect(result, streams_sql.STREAM_SCORE_REQUESTS)
+    incomplete = """SELECT * FROM entity_requests
+                    WHERE customer_id IS NULL OR event_timestamp IS NULL"""
     inbox.expect(inbox.side_table("quarantine"), incomplete)
 
 
 def test_purchase_labels(inbox):
-    tables = "entity_requests", "invoice_lines"
-    result = inbox.run(lambda: PurchaseLabelling(*map(inbox.stream, tables), inbox.job_dir), *tables)
+    result = inbox.run(PurchaseLabelling, "entity_requests", "invoice_lines")
     inbox.expect(result, streams_sql.STREAM_PURCHASE_LABELS)
 
 
@@ -165,9 +161,9 @@ def test_a_label_moves_with_what_becomes_known(inbox, tmp_path):
     write_file(tmp_path / "entity_requests/0.parquet", SCHEMAS["entity_requests"], [(1, 7, day(0))])
 
     def label_after(name, *lines):
-        write_file(tmp_path / f"invoice_lines/{name}.parquet", SCHEMAS["invoice_lines"], numbered(lines))
-        streams = inbox.stream("entity_requests"), inbox.stream("invoice_lines")
-        return tuples(PurchaseLabelling(*streams, inbox.job_dir).drain(), "status", "first_purchase_ts")
+        write_log(tmp_path / f"invoice_lines/{name}.parquet", lines)
+        labels = inbox.job(PurchaseLabelling, "entity_requests", "invoice_lines").drain()
+        return tuples(labels, "status", "first_purchase_ts")
 
     assert label_after("nothing") == [("pending", None)]
     assert label_after("closing", line(8, "C1", day(30))) == [("not_purchased", None)]

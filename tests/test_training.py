@@ -54,7 +54,8 @@ def finished(spark, shop):
 
 @pytest.fixture(scope="module")
 def trained(spark, shop, finished):
-    return training.train(spark, finished.log_path, finished.store_dir, f"{shop}/again", boosting=SMALL)
+    paths = finished.log_path, finished.store_dir, f"{shop}/again"
+    return training.train(spark, *paths, boosting=SMALL)
 
 
 def predictions_of(workflow):
@@ -62,7 +63,8 @@ def predictions_of(workflow):
 
 
 def experiment(workflow, folder):
-    return experiments.Experiment(workflow.spark, workflow.log_path, workflow.store_dir, folder, boosting=SMALL)
+    paths = workflow.log_path, workflow.store_dir, folder
+    return experiments.Experiment(workflow.spark, *paths, boosting=SMALL)
 
 
 def test_model_finds_the_planted_signal(spark, finished):
@@ -81,7 +83,9 @@ def test_a_reloaded_model_scores_like_a_newly_fitted_one(finished, trained):
 
 def test_test_labels_never_affect_a_probability(spark, finished, trained, tmp_path):
     cutoff = trained.predictions.first()[CUTOFF]
-    no_buyers = [row for row in shopping_year() if row["invoice_ts"] < cutoff or row["invoice_no"] == "C2"]
+    no_buyers = [
+        row for row in shopping_year() if row["invoice_ts"] < cutoff or row["invoice_no"] == "C2"
+    ]
     log_path = write_log(tmp_path / "log.parquet", no_buyers)
     blind = training.train(spark, log_path, finished.store_dir, str(tmp_path), boosting=SMALL)
     assert blind.predictions.where("purchased = 1").isEmpty()
@@ -131,8 +135,11 @@ def test_training_needs_two_cutoffs_and_warns_of_overlapping_labels(spark):
 def test_current_customers_are_scored_at_the_next_midnight(spark, finished, folder):
     scored = scoring.predict_current(spark, finished.log_path, finished.model_dir, folder)
     active = {row["customer_id"] for row in shopping_year() if row["invoice_ts"] >= day(276)}
-    assert tuples(scored, "customer_id", CUTOFF) == [(customer, day(366)) for customer in sorted(active)]
-    often, once = (scored.where(rule).agg(F.avg(PROBABILITY)).first()[0] for rule in ("frequency >= 4", "frequency = 1"))
+    assert tuples(scored, "customer_id", CUTOFF) == [(one, day(366)) for one in sorted(active)]
+    often, once = (
+        scored.where(rule).agg(F.avg(PROBABILITY)).first()[0]
+        for rule in ("frequency >= 4", "frequency = 1")
+    )
     assert often > once + 0.15
 
 
@@ -179,12 +186,13 @@ def test_command_line_materializes_serves_and_retrieves(spark, finished, folder)
     store, labelled = f"{folder}/store", f"{finished.model_dir}/training_set"
     spark.read.parquet(labelled).select("customer_id", CUTOFF).write.parquet(f"{folder}/frame")
     for command in (
-        f"materialize --log {finished.log_path} --store {store} --start 2023-01-01 --end 2024-01-01",
+        f"materialize --log {finished.log_path} --store {store} --start 2023-01-01",
         f"refresh --store {store} --output {folder}/serving",
         f"retrieve --frame {folder}/frame --store {store} --output {folder}",
     ):
         main(command.split())
-    assert_same_rows(spark.read.parquet(f"{folder}/features"), spark.read.parquet(labelled).drop("purchased"))
+    retrieved = spark.read.parquet(f"{folder}/features")
+    assert_same_rows(retrieved, spark.read.parquet(labelled).drop("purchased"))
     assert stored_files(f"{folder}/serving")
 
 
@@ -199,5 +207,6 @@ def test_full_model_holds_up_on_the_shop_tables(spark, data_root):
     assert model >= frequency - 0.02
 
     sides = dict(tuples(modelling.split_balance(spark, data_dir), "split_name", "purchase_rate"))
-    constant = -sides["test"] * math.log(sides["train"]) - (1 - sides["test"]) * math.log(1 - sides["train"])
+    rate, guess = sides["test"], sides["train"]
+    constant = -rate * math.log(guess) - (1 - rate) * math.log(1 - guess)
     assert scored.agg(log_loss()).first()[0] < constant
