@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,11 @@ def _saved_models(spark: SparkSession, model_dir: str) -> Journal:
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Single precision hides the last bits of sums, which vary with the order of addition."""
-    values = F.array(*[F.col(name).cast("float").cast("double") for name in features])
+    """Single precision hides the last bits of sums, which vary with the order of addition.
+
+    MLlib refuses infinite values; to a tree, the largest finite one is just as good.
+    """
+    limit = F.lit(float(np.finfo(np.float32).max))
+    finite = F.array(*[F.least(F.greatest(name, -limit), limit) for name in features])
+    values = finite.cast("array<float>").cast("array<double>")
     return fill_missing(rows, features).withColumn(_VECTOR, array_to_vector(values))

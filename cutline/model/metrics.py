@@ -13,6 +13,7 @@ from cutline.functions.numbers import or_zero, quotient, ratio
 from cutline.model.matrix import PROBABILITY, predicted_class
 from cutline.operators.ranking import auc_of_counts, count_classes, roc_auc
 from cutline.operators.running import Slices, number_rows
+from cutline.session import broadcast_if_small
 
 SMALLEST_LIKELIHOOD = 1e-15
 CLASS_NAMES = ("No Purchase", "Purchased")
@@ -138,7 +139,7 @@ def decile_lift(scores: DataFrame, by: Sequence[str], tie_break: str) -> DataFra
     sizes = scores.groupBy(*by).agg(F.count("*").alias("size"), F.sum(LABEL).alias("buyers"))
     decile = (quotient(10 * (F.col("position") - 1), F.col("size")) + 1).alias("decile")
     deciles = (
-        ranked.join(sizes, list(by))
+        ranked.join(broadcast_if_small(sizes), list(by))
         .groupBy(*by, "size", "buyers", decile)
         .agg(
             F.count("*").alias("n_rows"),

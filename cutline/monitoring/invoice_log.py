@@ -12,6 +12,7 @@ from cutline.operators.cleaning import attributed, is_cancellation, line_revenue
 from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, CalendarCutoffs, Cutoffs, RollingCutoffs
 from cutline.operators.reshape import stack
 from cutline.operators.running import Running, Slices, accumulate
+from cutline.session import broadcast_if_small
 
 LATE_AFTER_DAYS = 2
 LINE_CONTENT = ("customer_id", "invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price")
@@ -66,7 +67,7 @@ def cutoff_coverage(
     piece_start = F.coalesce(last_edge, F.col("day").cast("timestamp_ntz"))
     pieces = (
         lines.withColumn("day", calendar_date("invoice_ts"))
-        .join(edges_of_day, "day", "left")
+        .join(broadcast_if_small(edges_of_day), "day", "left")
         .groupBy("is_cancellation", piece_start.alias("time"))
         .agg(F.count("*").alias("earlier"), F.lit(True).alias("is_piece"))
     )

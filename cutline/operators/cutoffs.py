@@ -27,6 +27,7 @@ from cutline.functions.time import (
     moment,
     period_no,
 )
+from cutline.session import broadcast_if_small
 
 CUTOFF = "event_timestamp"
 FIRST_SEEN = "first_seen"
@@ -179,8 +180,7 @@ class RollingCutoffs(Cutoffs):
         """Count distinct ``item`` tuples for several window lengths, none above ``window_days``.
 
         An item crosses the shuffle once, with a bitmap of the cutoffs that see it, rather than
-        once per cutoff. This is the largest shuffle of a backfill, and it shrinks by the overlap
-        of the windows.
+        once per cutoff. After that only counts move on.
         """
         low, high = F.col("_low"), F.col("_high")
         words = F.sequence(F.shiftright(low, _WORD_SHIFT), F.shiftright(high, _WORD_SHIFT))
@@ -260,8 +260,7 @@ def _bits(low: Column, high: Column) -> Column:
 class CalendarCutoffs(Cutoffs):
     """Cutoffs from a table of ``cutoff_id``, ``cutoff_ts`` and ``window_days``.
 
-    Rows without a time or with an unusable window are ignored. Spark broadcasts the calendar
-    when it is below its size threshold and shuffles it otherwise.
+    Rows without a time or with an unusable window are ignored.
     """
 
     keys: ClassVar[tuple[str, ...]] = ("cutoff_id", CUTOFF)
@@ -283,7 +282,7 @@ class CalendarCutoffs(Cutoffs):
         weeks = reach.withColumn("_week", F.explode(F.sequence(week("window_start"), week("_end"))))
         return (
             rows.withColumn("_week", week(time))
-            .join(weeks, "_week")
+            .join(broadcast_if_small(weeks), "_week")
             .where((F.col(time) >= F.col("window_start")) & (F.col(time) < F.col("_end")))
             .drop("_week", "window_start", "_end")
         )

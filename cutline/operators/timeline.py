@@ -16,11 +16,11 @@ from pyspark.sql.types import IntegralType, StringType
 from cutline.functions.time import epoch_micros
 from cutline.operators.reshape import stack
 from cutline.operators.running import Running, Slices, accumulate, count_each, min_slice_rows
+from cutline.session import MAX_BROADCAST_ROWS
 
 AT = "_at"
 """Name of an entry's place on the timeline, in microseconds since 1970."""
 
-MAX_BROADCAST_KEYS = 1_000_000
 SELECTIVE_RATIO = 20
 
 _EXACT_TYPES = (IntegralType, StringType)
@@ -83,7 +83,7 @@ def read_timeline(
 def _is_selective(spark: SparkSession, n_asking: int, n_history: int) -> bool:
     """Whether the frame is small enough to broadcast its keys and so spare a long history."""
     is_long = n_history > SELECTIVE_RATIO * max(n_asking, min_slice_rows(spark))
-    return is_long and n_asking <= MAX_BROADCAST_KEYS
+    return is_long and n_asking <= MAX_BROADCAST_ROWS
 
 
 def _marked(rows: DataFrame, is_entry: bool) -> DataFrame:

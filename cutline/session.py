@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 4
+MAX_BROADCAST_ROWS = 200_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -62,14 +63,29 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for several actions. The lineage stays, so lost blocks are rebuilt."""
+    """Keep ``rows`` cached for several actions. The lineage stays, so lost blocks are rebuilt.
+
+    The cache is filled at once, or actions that run side by side would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare a table of narrow rows for a join: broadcast if it proves small, else shuffled.
+
+    Spark's own size estimate is far too high after an aggregate and too low after an explode.
+    """
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return rows.hint("merge")
+    return rows.sparkSession.createDataFrame(head, rows.schema).hint("broadcast")
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

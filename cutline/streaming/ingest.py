@@ -10,6 +10,7 @@ from cutline.sources.feed import accepted_lines, parse_messages
 from cutline.sources.fields import OK, REJECTED, UNATTRIBUTED
 from cutline.sources.schemas import INVOICE_FEED, LONG, STRING, WORKBOOKS, conform, schema_of
 from cutline.streaming.job import StreamJob
+from cutline.streaming.state import first_sightings
 
 MANIFEST = schema_of(
     workbook_id=LONG,
@@ -25,29 +26,35 @@ MANIFEST = schema_of(
 class FeedIngestion(StreamJob):
     """Sort each message, once, into ``lines``, ``unattributed`` or ``quarantine``.
 
-    A redelivery may come at any time, so all message ids are kept as state.
+    A redelivery may come at any time, so all message ids are kept as state. Payloads are not:
+    they bypass the state, and meet the ids that are new within the batch.
     """
 
-    keeps_state = True
+    output_mode = "update"
 
     def __init__(self, messages: DataFrame, job_dir: str) -> None:
-        first_deliveries = conform(messages, INVOICE_FEED, "feed").dropDuplicates(["message_id"])
-        super().__init__(parse_messages(first_deliveries), job_dir)
+        messages = conform(messages, INVOICE_FEED, "feed")
+        new_ids = first_sightings(messages, ["message_id"]).withColumn("is_new", F.lit(True))
+        super().__init__(stack([messages, new_ids]), job_dir)
+        self._line_schema = accepted_lines(parse_messages(messages)).schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        merged = [F.max(name).alias(name) for name in ("received_ts", "payload", "is_new")]
+        first_deliveries = batch.groupBy("message_id").agg(*merged).where("is_new")
         status = F.col("status")
-        self.append(
-            batch_id,
-            lines=accepted_lines(batch),
-            unattributed=batch.where(status == UNATTRIBUTED).select(*INVOICE_FEED.names),
-            quarantine=batch.where(status == REJECTED).select(*INVOICE_FEED.names, "reason"),
-        )
+        with cached(parse_messages(first_deliveries)) as parsed:
+            self.append(
+                batch_id,
+                lines=accepted_lines(parsed),
+                unattributed=parsed.where(status == UNATTRIBUTED).select(*INVOICE_FEED.names),
+                quarantine=parsed.where(status == REJECTED).select(*INVOICE_FEED.names, "reason"),
+            )
 
     def result(self) -> DataFrame:
         """Every message's status, with its cleaned line if that is ok."""
         ids = schema_of(message_id=LONG)
         outcomes = {
-            OK: self.appended("lines", accepted_lines(self.stream).schema),
+            OK: self.appended("lines", self._line_schema),
             UNATTRIBUTED: self.appended("unattributed", ids),
             REJECTED: self.appended("quarantine", ids),
         }

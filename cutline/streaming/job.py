@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cutline.session import cached
 from cutline.sources.parquet import empty_table
 from cutline.sources.schemas import LONG
 from cutline.store.files import exists
@@ -37,7 +36,6 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
-    keeps_state: ClassVar[bool] = False
 
     def __init__(self, stream: DataFrame, job_dir: str) -> None:
         self.spark = stream.sparkSession
@@ -59,7 +57,7 @@ class StreamJob(ABC):
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.job_dir}/_checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._write_stateful_batch if self.keeps_state else self.write_batch)
+            .foreachBatch(self.write_batch)
         )
         with _state_store_defaults(self.spark):
             return writer.start()
@@ -87,12 +85,6 @@ class StreamJob(ABC):
             rows = rows.where(F.col("batch_id") < before)
         return rows.select(*schema.names)
 
-    def _write_stateful_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """State is committed by reading the batch: once, and even if the sinks skip a replay."""
-        with cached(batch):
-            batch.count()
-            self.write_batch(batch, batch_id)
-
 
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:

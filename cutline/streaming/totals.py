@@ -1,4 +1,10 @@
-"""Lifetime state per customer. No row is ever too late for it."""
+"""Lifetime state per customer. No row is ever too late for it.
+
+Both jobs reduce each batch to one row per customer and upsert that with a merge that gives the
+same result in any order. Spark's state only remembers which invoices or events were counted.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +15,22 @@ from cutline.features.interactions import (
     merge_activity_scores,
 )
 from cutline.functions.numbers import total
-from cutline.operators.cleaning import customer_events, dated_lines, purchases
+from cutline.operators.cleaning import customer_events, dated_lines, is_cancellation, purchases
 from cutline.operators.reshape import stack
+from cutline.session import cached
 from cutline.sources.schemas import DOUBLE, LONG, TIME, schema_of
 from cutline.store.keyed import KeyedTable
 from cutline.streaming.job import StreamJob
-
+from cutline.streaming.state import first_sightings
+
+TOTALS = schema_of(
+    customer_id=LONG,
+    first_purchase_ts=TIME,
+    last_purchase_ts=TIME,
+    n_orders=LONG,
+    n_cancelled=LONG,
+    monetary=DOUBLE,
+)
 ACTIVITY = schema_of(
     customer_id=LONG, last_event_ts=TIME, n_events=LONG, decayed_events=DOUBLE, decayed_dwell=DOUBLE
 )
@@ -23,68 +39,66 @@ ACTIVITY = schema_of(
 class CustomerTotals(StreamJob):
     """Keep each customer's first and last purchase, orders, cancellations and spend current.
 
-    Invoices that were seen before are state entries of their own, not a set inside the customer's
-    entry, so a reseller's state is spread out like anyone else's.
+    Each invoice is a state entry of its own, not a member of a set in the customer's entry, so a
+    reseller's state is spread out like anyone else's.
     """
 
     output_mode = "update"
-    keeps_state = True
 
     def __init__(self, raw_lines: DataFrame, job_dir: str) -> None:
         lines = dated_lines(raw_lines)
-        amounts = purchases(lines).select("customer_id", "invoice_ts", "revenue")
-        new_invoices = (
-            lines.where(F.isnotnull("invoice_no"))
-            .select("customer_id", "invoice_no", "is_cancellation")
-            .dropDuplicates(["customer_id", "invoice_no"])
+        amounts = purchases(lines).select(
+            "customer_id",
+            F.col("invoice_ts").alias("first_purchase_ts"),
+            F.col("invoice_ts").alias("last_purchase_ts"),
+            F.col("revenue").alias("monetary"),
+        )
+        numbered = lines.where(F.isnotnull("invoice_no"))
+        new_invoices = first_sightings(numbered, ["customer_id", "invoice_no"]).select(
+            "customer_id",
+            (~is_cancellation()).cast("long").alias("n_orders"),
+            is_cancellation().cast("long").alias("n_cancelled"),
         )
-        totals = (
-            stack([amounts, new_invoices])
-            .groupBy("customer_id")
-            .agg(
-                F.min("invoice_ts").alias("first_purchase_ts"),
-                F.max("invoice_ts").alias("last_purchase_ts"),
-                F.count_if(~F.col("is_cancellation")).alias("n_orders"),
-                F.count_if("is_cancellation").alias("n_cancelled"),
-                total("revenue").alias("monetary"),
-            )
+        super().__init__(stack([amounts, new_invoices]), job_dir)
+        self._table = KeyedTable(
+            self.spark, f"{job_dir}/totals", TOTALS, ["customer_id"], combine=_merge_totals
         )
-        super().__init__(totals, job_dir)
-        self._table = KeyedTable(self.spark, f"{job_dir}/totals", totals.schema, ["customer_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        with cached(_merge_totals(batch)) as changes:
+            self._table.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
 class DecayedActivity(StreamJob):
-    """Keep each customer's browsing score, decayed to their latest event, current.
+    """Keep each customer's browsing score, decayed to their latest event, current."""
 
-    Scores merge in any order, so each batch is scored on its own and upserted by that merge. The
-    only state is the ids of the events seen so far.
-    """
-
-    keeps_state = True
+    output_mode = "update"
 
     def __init__(
         self, telemetry: DataFrame, job_dir: str, half_life_days: float = BROWSING_HALF_LIFE_DAYS
     ) -> None:
-        needed = "event_id", "customer_id", "event_ts", "dwell_seconds"
-        events = customer_events(telemetry).select(*needed)
-        super().__init__(events.dropDuplicates(["event_id"]), job_dir)
+        event = "event_id", "customer_id", "event_ts", "dwell_seconds"
+        super().__init__(first_sightings(customer_events(telemetry), event), job_dir)
         self._half_life_days = half_life_days
+        merge = partial(merge_activity_scores, half_life_days=half_life_days)
         self._table = KeyedTable(
-            self.spark,
-            f"{job_dir}/activity",
-            ACTIVITY,
-            ["customer_id"],
-            combine=lambda scores: merge_activity_scores(scores, half_life_days),
+            self.spark, f"{job_dir}/activity", ACTIVITY, ["customer_id"], combine=merge
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(activity_scores(batch, self._half_life_days), batch_id)
+        with cached(activity_scores(batch, self._half_life_days)) as changes:
+            self._table.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
+
+
+def _merge_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_id").agg(
+        F.min("first_purchase_ts").alias("first_purchase_ts"),
+        F.max("last_purchase_ts").alias("last_purchase_ts"),
+        *[total(name).alias(name) for name in ("n_orders", "n_cancelled", "monetary")],
+    )

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from cutline.session import scratch_folder, shared_folder, staged
+from cutline.session import broadcast_if_small, scratch_folder, shared_folder, staged
+from tests.compare import physical_plan
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -15,3 +16,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_its_bound(spark, max_rows, join):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(5), max_rows), "id")
+    assert join in physical_plan(joined) and joined.count() == 5

@@ -18,7 +18,7 @@ from cutline.plans import experiments, scoring, training
 from cutline.plans.workflow import Workflow
 from cutline.queries import modelling, modelling_sql
 from cutline.store.files import Journal
-from tests.builders import NAN, day, frame, line, write_log
+from tests.builders import INFINITY, NAN, day, frame, line, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
 from tests.stops import Stopped, stop_once
 
@@ -29,6 +29,7 @@ SCORE = ("customer_id", PROBABILITY, "purchase_predicted")
 def shopping_year() -> list[dict]:
     rng = random.Random(0)
     lines = [line(0, None, day(0)), line(None, "1", day(3)), line(1, "C2", day(365.5))]
+    lines.append(line(2, "priceless", day(100), price=INFINITY))
     for customer in range(300):
         time = 0.0
         while (time := time + rng.expovariate(1 / (7 if customer % 2 else 80))) < 365:
