@@ -14,7 +14,7 @@ from cutline.features.orders import invoice_totals
 from cutline.functions.numbers import or_zero, ratio, total
 from cutline.functions.time import calendar_date, whole_days
 from cutline.operators.cleaning import purchases
-from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, Cutoffs
+from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, WINDOW, Cutoffs
 
 BY_CUSTOMER = ("customer_id",)
 
@@ -127,6 +127,6 @@ def _shopping_totals(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         .where(F.isnotnull("last_purchase"))
     )
     products = cutoffs.count_distinct(
-        purchases(lines), "invoice_ts", BY_CUSTOMER, "stock_code", "n_unique_products"
+        purchases(lines), "invoice_ts", BY_CUSTOMER, ["stock_code"], {"n_unique_products": WINDOW}
     )
     return totals.join(products, keys, "left")

@@ -9,7 +9,7 @@ from cutline.config import Windows
 from cutline.functions.time import days, moment
 from cutline.operators.asof import next_event
 from cutline.operators.cleaning import purchases
-from cutline.operators.cutoffs import CUTOFF, Cutoffs, time_span
+from cutline.operators.cutoffs import CUTOFF, WINDOW, Cutoffs, Reach, time_span
 
 LABEL = "purchased"
 
@@ -21,14 +21,9 @@ def purchase_labels(
 
     One aggregate over both sides of the cutoff answers both questions, so there is no join.
     """
-    is_ahead = F.col("invoice_ts") >= F.col(CUTOFF)
-    return (
-        cutoffs.assign(purchases(lines), "invoice_ts", ahead_days=horizon_days)
-        .groupBy("customer_id", *cutoffs.keys)
-        .agg(F.bool_or(~is_ahead).alias("is_active"), F.bool_or(is_ahead).cast("long").alias(LABEL))
-        .where("is_active")
-        .drop("is_active")
-    )
+    reaches = {"is_active": WINDOW, LABEL: Reach(0, horizon_days)}
+    seen = cutoffs.occurrences(purchases(lines), "invoice_ts", ["customer_id"], reaches)
+    return seen.where(F.col("is_active") == 1).drop("is_active")
 
 
 def horizon_complete(log_end: datetime | None, horizon_days: int = Windows.horizon_days) -> Column:

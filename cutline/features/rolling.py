@@ -4,23 +4,21 @@ Lines are matched to cutoffs once, for the longest window; shorter ones are cond
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.config import ROLLING_DAYS
-from cutline.features.orders import order_lines
 from cutline.functions.numbers import nan_to_null, total
 from cutline.functions.time import MICROS_PER_DAY, decay_weight, micros_between
 from cutline.operators.cleaning import purchases
-from cutline.operators.cutoffs import CUTOFF, Cutoffs, RollingCutoffs
+from cutline.operators.cutoffs import CUTOFF, Cutoffs, Reach
 
 SPEND_HALF_LIFE_DAYS = 30
 
 
 def customer_rolling_aggregates(
-    lines: DataFrame, cutoffs: RollingCutoffs, lengths: Sequence[int] = ROLLING_DAYS
+    lines: DataFrame, cutoffs: Cutoffs, lengths: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """Per customer, cutoff and window length: purchase lines, and their total and mean revenue."""
     aggregates = []
@@ -31,15 +29,15 @@ def customer_rolling_aggregates(
             total(revenue).alias(f"revenue_{length}d"),
             F.avg(revenue).alias(f"avg_revenue_{length}d"),
         ]
-    aged = _aged_purchases(lines, replace(cutoffs, window_days=max(lengths)))
-    return aged.groupBy("customer_id", CUTOFF).agg(*aggregates)
+    aged = _aged_purchases(lines, cutoffs, max(lengths))
+    return aged.groupBy("customer_id", *cutoffs.keys).agg(*aggregates)
 
 
 def product_rolling_aggregates(
-    lines: DataFrame, cutoffs: RollingCutoffs, lengths: Sequence[int] = ROLLING_DAYS
+    lines: DataFrame, cutoffs: Cutoffs, lengths: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """Per product, cutoff and window length: distinct orders, units sold and mean unit price."""
-    cutoffs = replace(cutoffs, window_days=max(lengths))
+    keys = [*cutoffs.keys, "stock_code"]
     lines = lines.where(F.isnotnull("stock_code"))
     aggregates, order_counts, columns = [], {}, []
     for length in lengths:
@@ -48,15 +46,14 @@ def product_rolling_aggregates(
             total(F.when(_at_most(length), F.col("quantity"))).alias(units),
             F.avg(F.when(_at_most(length), F.col("unit_price"))).alias(price),
         ]
-        order_counts[orders] = length
+        order_counts[orders] = Reach(length)
         columns += [orders, units, price]
-    sales = _aged_purchases(lines, cutoffs).groupBy(CUTOFF, "stock_code").agg(*aggregates)
-    order = ["customer_id", "invoice_no"]
-    counted = cutoffs.count_distinct_over(
-        order_lines(lines), "invoice_ts", ["stock_code"], order, order_counts
+    sales = _aged_purchases(lines, cutoffs, max(lengths)).groupBy(*keys).agg(*aggregates)
+    counted = cutoffs.count_distinct(
+        purchases(lines), "invoice_ts", ["stock_code"], ["customer_id", "invoice_no"], order_counts
     )
-    joined = sales.join(counted, [CUTOFF, "stock_code"], "left").fillna(0, list(order_counts))
-    return joined.select("stock_code", CUTOFF, *columns)
+    joined = sales.join(counted, keys, "left").fillna(0, list(order_counts))
+    return joined.select("stock_code", *cutoffs.keys, *columns)
 
 
 def decayed_spend(
@@ -78,8 +75,8 @@ def decayed_spend(
     )
 
 
-def _aged_purchases(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    matched = cutoffs.assign(purchases(lines), "invoice_ts")
+def _aged_purchases(lines: DataFrame, cutoffs: Cutoffs, back_days: int) -> DataFrame:
+    matched = cutoffs.assign(purchases(lines), "invoice_ts", Reach(back_days))
     return matched.withColumn("age", micros_between("invoice_ts", CUTOFF))
 
 

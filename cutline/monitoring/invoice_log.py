@@ -1,7 +1,5 @@
 """What the invoice log holds, what feeds each cutoff, and what late lines changed."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,14 @@ from cutline.config import Windows
 from cutline.functions.numbers import or_zero, total
 from cutline.functions.time import calendar_date, days, moment, month_start, whole_days
 from cutline.operators.cleaning import attributed, is_cancellation, line_revenue, purchases
-from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, CalendarCutoffs, Cutoffs, RollingCutoffs
+from cutline.operators.cutoffs import (
+    CUTOFF,
+    FIRST_SEEN,
+    CalendarCutoffs,
+    Cutoffs,
+    Reach,
+    RollingCutoffs,
+)
 from cutline.operators.reshape import stack
 from cutline.operators.running import Running, Slices, accumulate
 from cutline.session import broadcast_if_small
@@ -94,30 +99,20 @@ def population_flow(
     lines: DataFrame, cutoffs: RollingCutoffs, horizon_days: int = Windows.horizon_days
 ) -> DataFrame:
     """Per cutoff, the customers who are active, new, lapsed, only cancelling or about to buy."""
-    window, step = cutoffs.window_days, cutoffs.step_days
-    age, cancelled = F.col("age"), F.col("is_cancellation")
-
-    def aged(over_days: int, up_to_days: int) -> Column:
-        return (age > days(over_days)) & (age <= days(up_to_days))
-
-    customers = (
-        replace(cutoffs, window_days=window + step)
-        .assign(lines, "invoice_ts", ahead_days=horizon_days)
-        .withColumn("age", F.col(CUTOFF) - F.col("invoice_ts"))
-        .groupBy(CUTOFF, "customer_id")
-        .agg(
-            F.bool_or(~cancelled & aged(0, window)).alias("active"),
-            F.bool_or(~cancelled & aged(step, window + step)).alias("was_active"),
-            F.bool_or(cancelled & aged(0, window)).alias("cancels"),
-            F.bool_or(~cancelled & aged(-horizon_days, 0)).alias("will_buy"),
-        )
-    )
-    inactive, has_previous = ~F.col("active"), F.col(CUTOFF) > moment(cutoffs.first)
+    step, cancelled = cutoffs.step_days, F.col("is_cancellation")
+    reaches = {
+        "active": Reach(where=~cancelled),
+        "was_active": Reach(cutoffs.window_days + step, -step, ~cancelled),
+        "cancels": Reach(where=cancelled),
+        "will_buy": Reach(0, horizon_days, ~cancelled),
+    }
+    customers = cutoffs.occurrences(lines, "invoice_ts", ["customer_id"], reaches)
+    inactive, has_previous = F.col("active") == 0, F.col(CUTOFF) > moment(cutoffs.first)
     flow = customers.groupBy(CUTOFF).agg(
-        F.count_if("active").alias("n_active"),
-        F.count_if(inactive & F.col("was_active") & has_previous).alias("n_lapsed"),
-        F.count_if(inactive & F.col("cancels")).alias("n_cancel_only"),
-        F.count_if("will_buy").alias("n_future_buyers"),
+        F.sum("active").alias("n_active"),
+        F.sum(F.when(inactive & has_previous, F.col("was_active"))).alias("n_lapsed"),
+        F.sum(F.when(inactive, F.col("cancels"))).alias("n_cancel_only"),
+        F.sum("will_buy").alias("n_future_buyers"),
     )
     firsts = purchases(lines).groupBy("customer_id").agg(F.min("invoice_ts").alias("invoice_ts"))
     new = cutoffs.assign(firsts, "invoice_ts").groupBy(CUTOFF).agg(F.count("*").alias("n_new"))

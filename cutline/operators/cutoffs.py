@@ -8,10 +8,12 @@ its label, not to its features.
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,21 +56,56 @@ def time_span(rows: DataFrame, time: str) -> Span:
     return Span(*time_range(rows, time).first())
 
 
+@dataclass(frozen=True)
+class Reach:
+    """What a cutoff C sees: the rows in ``[C - back_days, C + ahead_days)`` that meet ``where``.
+
+    Without ``back_days`` it looks back over the cutoff's own feature window.
+    """
+
+    back_days: int | None = None
+    ahead_days: int = 0
+    where: Column | None = None
+
+    def admits(self, in_range: Column) -> Column:
+        """Whether a row counts, given whether its time is in range."""
+        return in_range if self.where is None else in_range & self.where
+
+
+WINDOW = Reach()
+
+
 class Cutoffs(ABC):
     """A set of cutoffs with a feature window behind each. ``keys`` identify one of them."""
 
     keys: ClassVar[tuple[str, ...]]
 
     @abstractmethod
-    def assign(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:
-        """Repeat each row, adding ``keys``, for each cutoff C with C-window <= time < C+ahead."""
+    def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
+        """Repeat each row for every cutoff that reaches it, adding that cutoff's ``keys``."""
+
+    @abstractmethod
+    def occurrences(
+        self, rows: DataFrame, time: str, entity: Sequence[str], reaches: Mapping[str, Reach]
+    ) -> DataFrame:
+        """Per entity and cutoff, 1 for each named reach that holds a row of it, and else 0.
+
+        An entity that none of a cutoff's reaches holds has no row for that cutoff.
+        """
 
     def count_distinct(
-        self, rows: DataFrame, time: str, entity: Sequence[str], item: str, name: str
+        self,
+        rows: DataFrame,
+        time: str,
+        entity: Sequence[str],
+        item: Sequence[str],
+        reaches: Mapping[str, Reach],
     ) -> DataFrame:
-        """Per cutoff and entity, the number of distinct non-null ``item`` in the window."""
-        matched = self.assign(rows.where(F.isnotnull(item)), time)
-        return matched.groupBy(*self.keys, *entity).agg(F.count_distinct(item).alias(name))
+        """Per cutoff and entity, the distinct ``item`` tuples without a null in each reach."""
+        for name in item:
+            rows = rows.where(F.isnotnull(name))
+        items = self.occurrences(rows, time, [*entity, *item], reaches)
+        return items.groupBy(*self.keys, *entity).agg(*[F.sum(n).alias(n) for n in reaches])
 
     def with_first_seen(
         self, snapshots: DataFrame, rows: DataFrame, time: str, entity: Sequence[str]
@@ -155,54 +192,39 @@ class RollingCutoffs(Cutoffs):
 
     def index_after(self, time: str) -> Column:
         """The index of the first cutoff strictly after ``time``, as if the grid had no ends."""
-        return self._index_after(micros_between(moment(self.first), time))
-
-    def assign(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:
-        located = self._located(rows, time, ahead_days)
-        length = F.greatest(self._last_index(self.window_days) - F.col("_low") + 1, F.lit(0))
-        matches = F.slice(self._times(), F.col("_low") + 1, length)
-        return located.withColumn(CUTOFF, F.explode(matches)).drop("_offset", "_low")
+        return period_no(micros_between(moment(self.first), time), self.step_days) + 1
 
-    def count_distinct(
-        self, rows: DataFrame, time: str, entity: Sequence[str], item: str, name: str
-    ) -> DataFrame:
-        counted = rows.where(F.isnotnull(item))
-        return self.count_distinct_over(counted, time, entity, [item], {name: self.window_days})
+    def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
+        low, high = F.col("_low_0"), F.col("_high_0")
+        matches = F.when(reach.admits(low <= high), F.slice(self._times(), low + 1, high - low + 1))
+        located = self._located(rows, time, [reach])
+        return located.withColumn(CUTOFF, F.explode(matches)).drop("_low_0", "_high_0")
 
-    def count_distinct_over(
-        self,
-        rows: DataFrame,
-        time: str,
-        entity: Sequence[str],
-        item: Sequence[str],
-        lengths: Mapping[str, int],
+    def occurrences(
+        self, rows: DataFrame, time: str, entity: Sequence[str], reaches: Mapping[str, Reach]
     ) -> DataFrame:
-        """Count distinct ``item`` tuples for several window lengths, none above ``window_days``.
-
-        An item crosses the shuffle once, with a bitmap of the cutoffs that see it, rather than
-        once per cutoff. After that only counts move on.
-        """
-        low, high = F.col("_low"), F.col("_high")
-        words = F.sequence(F.shiftright(low, _WORD_SHIFT), F.shiftright(high, _WORD_SHIFT))
+        """An entity crosses the shuffle once, with bitmaps of its cutoffs, not once per cutoff."""
+        ranges = [(F.col(f"_low_{no}"), F.col(f"_high_{no}")) for no in range(len(reaches))]
+        lows, highs = zip(*ranges)
+        first, last = reduce(F.least, lows), reduce(F.greatest, highs)
+        words = F.sequence(F.shiftright(first, _WORD_SHIFT), F.shiftright(last, _WORD_SHIFT))
         base = F.shiftleft("_word", _WORD_SHIFT)
         bitmaps = [
-            F.bit_or(_bits(low - base, self._last_index(length) - base)).alias(name)
-            for name, length in lengths.items()
+            F.bit_or(_bits(low - base, high - base, reach)).alias(name)
+            for (name, reach), (low, high) in zip(reaches.items(), ranges)
         ]
-        items = (
-            self._located(rows, time)
-            .withColumn("_high", self._last_index(self.window_days))
-            .withColumn("_word", F.explode(F.when(low <= high, words)))
-            .groupBy(*entity, *item, "_word")
-            .agg(F.min(low).alias("_low"), F.max(high).alias("_high"), *bitmaps)
+        entities = (
+            self._located(rows, time, list(reaches.values()))
+            .withColumn("_word", F.explode(F.when(first <= last, words)))
+            .groupBy(*entity, "_word")
+            .agg(F.min(first - base).alias("_from"), F.max(last - base).alias("_to"), *bitmaps)
         )
-        indexes = F.sequence(F.greatest(low, base), F.least(high, base + _WORD_BITS - 1))
-        bit = F.col("_index") - base
+        used = F.sequence(F.greatest("_from", F.lit(0)), F.least("_to", F.lit(_WORD_BITS - 1)))
+        flags = [F.bit_get(name, "_bit").cast("long").alias(name) for name in reaches]
         return (
-            items.withColumn("_index", F.explode(indexes))
-            .groupBy(self.time_of(F.col("_index")).alias(CUTOFF), *entity)
-            .agg(*[F.sum(F.bit_get(name, bit)).alias(name) for name in lengths])
-            .where(F.col(max(lengths, key=lengths.get)) > 0)
+            entities.withColumn("_bit", F.explode(used))
+            .select(*entity, self.time_of(base + F.col("_bit")).alias(CUTOFF), *flags)
+            .where(reduce(operator.or_, [F.col(name) == 1 for name in reaches]))
         )
 
     def with_first_seen(
@@ -228,33 +250,35 @@ class RollingCutoffs(Cutoffs):
         )
         return F.slice(through_next, 1, self.count)
 
-    def _index_after(self, offset: Column) -> Column:
-        return period_no(offset, self.step_days) + 1
+    def _located(self, rows: DataFrame, time: str, reaches: Sequence[Reach]) -> DataFrame:
+        """The rows near the grid, with their range of cutoff indexes under each reach."""
+        backs = [self.window_days if r.back_days is None else r.back_days for r in reaches]
+        start = self.first - timedelta(days=max(backs))
+        end = self.at(self.count - 1) + timedelta(days=max(r.ahead_days for r in reaches))
+        earliest = F.greatest(self.index_after(self.known_by), F.lit(0)) if self.known_by else 0
+
+        def last_until(days_later: int) -> Column:
+            return period_no(F.col("_offset") + days_later * MICROS_PER_DAY, self.step_days)
 
-    def _located(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:
-        """The rows in reach of the grid, with their offset and the index of their first cutoff."""
-        start = self.first - timedelta(days=self.window_days)
-        end = self.at(self.count - 1) + timedelta(days=ahead_days)
-        bounds = [self._index_after(F.col("_offset") - ahead_days * MICROS_PER_DAY), F.lit(0)]
-        if self.known_by:
-            bounds.append(self.index_after(self.known_by))
+        ranges = {}
+        for no, (reach, back) in enumerate(zip(reaches, backs)):
+            ranges[f"_low_{no}"] = F.greatest(last_until(-reach.ahead_days) + 1, F.lit(earliest))
+            ranges[f"_high_{no}"] = F.least(last_until(back), F.lit(self.count - 1))
         return (
             rows.where((F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
             .withColumn("_offset", micros_between(moment(self.first), time))
-            .withColumn("_low", F.greatest(*bounds).cast("int"))
+            .withColumns({name: index.cast("int") for name, index in ranges.items()})
+            .drop("_offset")
         )
 
-    def _last_index(self, window_days: int) -> Column:
-        leaves = period_no(F.col("_offset") + window_days * MICROS_PER_DAY, self.step_days)
-        return F.least(leaves, F.lit(self.count - 1)).cast("int")
 
-
-def _bits(low: Column, high: Column) -> Column:
+def _bits(low: Column, high: Column, reach: Reach) -> Column:
     """A word with the bits from ``low`` through ``high`` set; either may lie outside it."""
     ones, zero = F.lit(-1).cast("long"), F.lit(0)
     from_low = F.call_function("shiftleft", ones, F.greatest(low, zero))
     to_high = F.call_function("shiftrightunsigned", ones, F.greatest(_WORD_BITS - 1 - high, zero))
-    return F.when(high >= 0, from_low.bitwiseAND(to_high)).otherwise(zero)
+    overlaps = (low < _WORD_BITS) & (high >= 0)
+    return F.when(reach.admits(overlaps), from_low.bitwiseAND(to_high)).otherwise(zero)
 
 
 class CalendarCutoffs(Cutoffs):
@@ -274,15 +298,35 @@ class CalendarCutoffs(Cutoffs):
             (F.col("cutoff_ts") - window).alias("window_start"),
         )
 
-    def assign(self, rows: DataFrame, time: str, ahead_days: int = 0) -> DataFrame:
-        def week(column: str) -> Column:
-            return period_no(epoch_micros(column), 7)
+    def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
+        return self._matched(rows, time, {"_reached": reach}).drop("_reached")
 
-        reach = self.windows.withColumn("_end", F.col(CUTOFF) + days(ahead_days))
-        weeks = reach.withColumn("_week", F.explode(F.sequence(week("window_start"), week("_end"))))
+    def occurrences(
+        self, rows: DataFrame, time: str, entity: Sequence[str], reaches: Mapping[str, Reach]
+    ) -> DataFrame:
+        flags = [F.bool_or(name).cast("long").alias(name) for name in reaches]
+        return self._matched(rows, time, reaches).groupBy(*entity, *self.keys).agg(*flags)
+
+    def _matched(self, rows: DataFrame, time: str, reaches: Mapping[str, Reach]) -> DataFrame:
+        """Each row with each cutoff that reaches it in some way, and a flag for each way."""
+
+        def week(of: Column | str) -> Column:
+            return period_no(epoch_micros(of), 7)
+
+        starts, ends, flags = [], [], {}
+        for name, reach in reaches.items():
+            own_window = reach.back_days is None
+            start = F.col("window_start") if own_window else F.col(CUTOFF) - days(reach.back_days)
+            end = F.col(CUTOFF) + days(reach.ahead_days)
+            flags[name] = reach.admits((F.col(time) >= start) & (F.col(time) < end))
+            starts.append(start)
+            ends.append(end)
+        covered = F.sequence(week(reduce(F.least, starts)), week(reduce(F.greatest, ends)))
+        weeks = self.windows.withColumn("_week", F.explode(covered))
         return (
             rows.withColumn("_week", week(time))
             .join(broadcast_if_small(weeks), "_week")
-            .where((F.col(time) >= F.col("window_start")) & (F.col(time) < F.col("_end")))
-            .drop("_week", "window_start", "_end")
+            .withColumns(flags)
+            .where(reduce(operator.or_, map(F.col, flags)))
+            .drop("_week", "window_start")
         )

@@ -1,14 +1,12 @@
 """Intermediate results of the jobs, for tracing a feature, a label or a score to its source."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cutline.config import Windows
 from cutline.features.labels import LABEL, purchase_labels
 from cutline.model import matrix
 from cutline.operators.cleaning import purchases
-from cutline.operators.cutoffs import CUTOFF, time_range
+from cutline.operators.cutoffs import CUTOFF, Reach, time_range
 from cutline.plans.training import write_split
 from cutline.queries.dataset import Dataset
 from cutline.session import scratch_folder
@@ -35,8 +33,7 @@ def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase lines in the label horizon of every rolling cutoff."""
     lines, cutoffs = Dataset(spark, data_dir).lines_and_grid()
-    horizons = replace(cutoffs, window_days=0)
-    matched = horizons.assign(purchases(lines), "invoice_ts", Windows.horizon_days)
+    matched = cutoffs.assign(purchases(lines), "invoice_ts", Reach(0, Windows.horizon_days))
     return matched.select("customer_id", CUTOFF, "line_id", "invoice_ts")
 
 

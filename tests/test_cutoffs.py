@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cutline.config import Windows
 from cutline.features.customer import customer_features, rfm_features
 from cutline.features.dense import dense_rfm_features
-from cutline.operators.cutoffs import CUTOFF, CalendarCutoffs, RollingCutoffs, Span
+from cutline.operators.cutoffs import CUTOFF, WINDOW, CalendarCutoffs, Reach, RollingCutoffs, Span
 from cutline.queries.dataset import Dataset
 from cutline.sources.schemas import CUTOFF_CALENDAR
 from tests.builders import at, day, frame
@@ -66,7 +66,23 @@ def test_rows_reach_exactly_the_cutoffs_that_hold_them(spark, window, step, ahea
         if cutoff - timedelta(window) <= time < cutoff + timedelta(ahead)
     ]
     for cutoffs in (grid, as_calendar(spark, grid)):
-        assert tuples(cutoffs.assign(rows, "time", ahead), "time", CUTOFF) == expected
+        matched = cutoffs.assign(rows, "time", Reach(ahead_days=ahead))
+        assert tuples(matched, "time", CUTOFF) == expected
+
+
+def test_occurrences_across_bitmap_words(spark):
+    grid = RollingCutoffs(day(0), count=200, window_days=70, step_days=1)
+    numbers = [-71, -70, 0, 62, 63, 64, 127, 128, 199, 202]
+    rows = frame(spark, "n long, time timestamp_ntz", [(n, day(n)) for n in numbers])
+    reaches = {"own": WINDOW, "old": Reach(72, -69), "odd": Reach(0, 4, F.col("n") % 2 == 1)}
+    flags = [
+        (n, day(c), int(c - 70 <= n < c), int(c - 72 <= n < c - 69), int(c <= n < c + 4 and n % 2))
+        for n in numbers
+        for c in range(200)
+    ]
+    for cutoffs in (grid, as_calendar(spark, grid)):
+        found = tuples(cutoffs.occurrences(rows, "time", ["n"], reaches), "n", CUTOFF, *reaches)
+        assert found == [row for row in flags if any(row[2:])]
 
 
 @pytest.mark.parametrize("windows", [Windows(200, 0, 2), Windows(5, 0, 7)], ids=repr)

@@ -12,6 +12,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(configured in path for path in staged(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_local_session_without_a_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
