@@ -10,7 +10,8 @@ from cutline.functions.numbers import or_zero, total
 from cutline.functions.time import whole_days
 from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import Cutoffs
-from cutline.operators.running import Running, Slices, accumulate
+from cutline.operators.running import Running, accumulate
+from cutline.operators.slices import Slices
 from cutline.operators.trailing import LAST_EVENT, TrailingSum, trailing_aggregates
 
 

@@ -19,12 +19,14 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 def moment(time: datetime | None) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(time.isoformat() if time else None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time}'" if time else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def days(count: Column | int) -> Column:
     """An interval of ``count`` times 24 hours."""
-    return F.make_dt_interval(F.lit(count))
+    if isinstance(count, Column):
+        return F.make_dt_interval(count)
+    return F.expr(f"INTERVAL '{count}' DAY")
 
 
 def microseconds(count: Column | int) -> Column:

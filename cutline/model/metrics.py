@@ -12,7 +12,8 @@ from cutline.features.labels import LABEL
 from cutline.functions.numbers import or_zero, quotient, ratio
 from cutline.model.matrix import PROBABILITY, predicted_class
 from cutline.operators.ranking import auc_of_counts, count_classes, roc_auc
-from cutline.operators.running import Slices, number_rows
+from cutline.operators.running import number_rows
+from cutline.operators.slices import Slices
 from cutline.session import broadcast_if_small
 
 SMALLEST_LIKELIHOOD = 1e-15

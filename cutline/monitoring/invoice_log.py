@@ -16,7 +16,8 @@ from cutline.operators.cutoffs import (
     RollingCutoffs,
 )
 from cutline.operators.reshape import stack
-from cutline.operators.running import Running, Slices, accumulate
+from cutline.operators.running import Running, accumulate
+from cutline.operators.slices import Slices
 from cutline.session import broadcast_if_small
 
 LATE_AFTER_DAYS = 2

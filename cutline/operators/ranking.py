@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.numbers import or_zero
-from cutline.operators.running import Running, Slices, accumulate
+from cutline.operators.running import Running, accumulate
+from cutline.operators.slices import Slices
 
 
 def values_at_ranks(

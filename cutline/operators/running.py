@@ -1,126 +1,21 @@
 """Running aggregates over ordered groups of any size.
 
 A Spark window sorts each group in one task, which stalls as soon as one customer, product or
-model version holds a large share of a table. Here such a group is cut into consecutive *slices*.
+model version holds a large share of a table. Here such a group is cut into consecutive slices.
 Every slice is windowed on its own, and what the other slices contribute comes from a small table
 of slice totals. The result is exact wherever the borders lie; they only decide how even the
 tasks are. Without a large group the plan is a plain window.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cutline.operators.reshape import stack
-
-MIN_SLICE_ROWS_SETTING = "spark.cutline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
-SLICES_PER_SHUFFLE_PARTITION = 4
-MAX_SLICES = 100_000
-SAMPLES_PER_SLICE = 32
-
-_GROUP = "_hot_group"
-_SLICE = "_slice"
-_BORDERS = "_borders"
-
-
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which splitting work up costs more than it saves."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-
-
-def count_each(parts: Sequence[DataFrame]) -> list[int]:
-    """The row counts of several tables, from one job."""
-    if len(parts) == 1:
-        return [parts[0].count()]
-    tagged = stack([part.select(F.lit(no).alias("part")) for no, part in enumerate(parts)])
-    return list(tagged.agg(*[F.count_if(F.col("part") == no) for no in range(len(parts))]).first())
-
-
-@dataclass(frozen=True)
-class Slices:
-    """Where to cut the groups of ``keys``, ordered by ``order``, that are too large for a task.
-
-    ``Slices(keys, order)`` cuts nothing, for groups that are small by construction. ``spread``
-    names a column that may separate rows that tie in ``order``. ``crowded`` says that some rows
-    tie even then, and in numbers that fill a slice.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    spread: str | None = None
-    borders: DataFrame | None = None
-    most_borders: int = 0
-    crowded: bool = False
-
-    @classmethod
-    def plan(
-        cls,
-        rows: DataFrame | Sequence[DataFrame],
-        keys: Sequence[str],
-        order: Sequence[str],
-        spread: str | None = None,
-        n_rows: int | None = None,
-    ) -> Slices:
-        """Choose borders from a sample of ``rows``, or of cheaper rows that are spread alike.
-
-        The sample and the borders grow with the number of shuffle partitions, not with the data.
-        Parts of a union are best given separately, so that each is sampled at its scan. They are
-        counted first, unless the caller knows an upper bound ``n_rows``.
-        """
-        parts = [rows] if isinstance(rows, DataFrame) else rows
-        spark = parts[0].sparkSession
-        uncut = cls(keys, order, spread)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
-        n_rows = sum(count_each(parts)) if n_rows is None else n_rows
-        slice_rows = max(min_slice_rows(spark), n_rows // n_slices)
-        if n_rows <= 2 * slice_rows:
-            return uncut
-
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        found = (
-            stack([part.sample(stride / slice_rows, seed=0) for part in parts])
-            .select(*keys, uncut.position.alias("_position"))
-            .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-            .where(F.col("_n") % stride == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_position")).alias(_BORDERS), F.count("*").alias("_n"))
-            .toArrow()
-        )
-        if not found.num_rows:
-            return uncut
-        sizes = pc.list_value_length(found[_BORDERS]).to_pylist()
-        borders = found.drop_columns("_n").append_column(_GROUP, pa.array(range(found.num_rows)))
-        crowded = sum(found["_n"].to_pylist()) > sum(sizes)
-        return cls(keys, order, spread, spark.createDataFrame(borders), max(sizes), crowded)
-
-    @property
-    def position(self) -> Column:
-        """A row's place in its group, comparable with the borders."""
-        return F.struct(*self.order, *([self.spread] if self.spread else []))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search in its group's borders."""
-        renamed = {key: f"_border_{key}" for key in self.keys}
-        same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        rows = rows.join(F.broadcast(self.borders.withColumnsRenamed(renamed)), same_group, "left")
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(self.most_borders.bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
-            passed = F.try_element_at(_BORDERS, further) <= self.position
-            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        # The optimizer traces a join key back by inlining each step into the next, which takes
-        # exponential time. It does not look behind a generator.
-        settled = rows.drop(_BORDERS, *renamed.values())
-        return settled.withColumn(_SLICE, F.explode(F.array(_SLICE)))
+from cutline.operators.slices import GROUP, SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -171,7 +66,7 @@ def accumulate(
     if slices.borders is None:
         return _windowed(rows, slices.keys, slices.order, columns)
 
-    local = _windowed(slices.assign(rows), [*slices.keys, _SLICE], slices.order, columns)
+    local = _windowed(slices.assign(rows), [*slices.keys, SLICE], slices.order, columns)
     carries = _carries(rows if contributing is None else contributing, slices, columns)
     merged = {}
     for name, running in columns.items():
@@ -179,9 +74,9 @@ def accumulate(
         reaches_row = carry["segment"].eqNullSafe(running.segment)
         merged[name] = running.merge(F.col(name), F.when(reaches_row, carry["value"]))
     return (
-        local.join(F.broadcast(carries), [_GROUP, _SLICE], "left")
+        local.join(F.broadcast(carries), [GROUP, SLICE], "left")
         .withColumns(merged)
-        .drop(_GROUP, _SLICE, "_carry")
+        .drop(GROUP, SLICE, "_carry")
     )
 
 
@@ -205,32 +100,28 @@ def _carries(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) ->
     segments = sorted({running.within for running in columns.values()} - {None})
     totals = (
         slices.assign(rows)
-        .where(F.isnotnull(_GROUP))
-        .groupBy(_GROUP, _SLICE, *segments)
+        .where(F.isnotnull(GROUP))
+        .groupBy(GROUP, SLICE, *segments)
         .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
     )
-    every_slice = slices.borders.select(
-        _GROUP,
-        F.explode(F.sequence(F.lit(0), F.size(_BORDERS))).alias(_SLICE),
-        F.lit(True).alias("_receives"),
-    )
+    every_slice = slices.borders.every_slice().withColumn("_receives", F.lit(True))
     handed_on, received = {}, []
     for name, running in columns.items():
-        value = running.aggregate(name).over(running.window([_GROUP], [_SLICE]))
+        value = running.aggregate(name).over(running.window([GROUP], [SLICE]))
         carry = F.struct(running.segment.alias("segment"), value.alias("value"))
         handed_on[name] = F.when(F.isnull("_receives"), carry)
-        others = replace(running, within=None).window([_GROUP], [_SLICE])
+        others = replace(running, within=None).window([GROUP], [SLICE])
         nearest = F.min_by if running.following else F.max_by
-        place = F.when(F.isnotnull(name), F.struct(_SLICE, running.segment))
+        place = F.when(F.isnotnull(name), F.struct(SLICE, running.segment))
         before = others.rangeBetween(Window.unboundedPreceding, -1)
         received.append(nearest(name, place).over(before).alias(name))
     return (
         stack([totals, every_slice])
-        .repartition(_GROUP)
+        .repartition(GROUP)
         .withColumns(handed_on)
         .withColumn("_carry", F.struct(*received))
         .where("_receives")
-        .select(_GROUP, _SLICE, "_carry")
+        .select(GROUP, SLICE, "_carry")
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from cutline.functions.time import epoch_micros
 from cutline.operators.reshape import stack
-from cutline.operators.running import Running, Slices, accumulate, count_each, min_slice_rows
+from cutline.operators.running import Running, accumulate
+from cutline.operators.slices import Slices, count_each, min_slice_rows
 from cutline.session import MAX_BROADCAST_ROWS
 
 AT = "_at"
@@ -64,7 +65,7 @@ def read_timeline(
             entries = entries.join(wanted, list(keys), "semi")
             history = history.join(wanted, list(keys), "semi")
         slices = Slices.plan([asking, history], keys, _ORDER, _SALT, n_asking + n_history)
-    if slices.crowded:
+    if slices.borders and slices.borders.crowded:
         merged = [running.aggregate(name).alias(name) for name, running in columns.items()]
         entries = entries.groupBy(*keys, AT).agg(*merged)
 

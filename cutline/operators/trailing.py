@@ -8,7 +8,7 @@ where it *leaves* them. A row adds what has entered in its block so far to what
 in it. Nothing is ever subtracted (van Herk, 1992).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +73,7 @@ def trailing_aggregates(
         time,
         columns,
         segments=blocks,
-        spread_like=events.select(*keys, AT),
+        spread_like=_stand_ins(events, keys, {spec.days for spec in measures.values()}),
     )
     return answered.withColumns(results).drop(*map(_entering, measures), *map(_leaving, measures))
 
@@ -86,8 +86,15 @@ def _leaving(name: str) -> str:
     return f"_leaving_{name}"
 
 
-def _shifts(*day_counts: int) -> Column:
-    return F.explode(F.array(*[F.lit(count * MICROS_PER_DAY) for count in day_counts]))
+def _shifts(lengths: Collection[int]) -> Column:
+    """How long after an event it enters the windows, and leaves those of each length."""
+    return F.array(*[F.lit(length * MICROS_PER_DAY) for length in (0, *lengths)])
+
+
+def _stand_ins(events: DataFrame, keys: Sequence[str], lengths: Collection[int]) -> DataFrame:
+    """Rows that are spread like the entries without a shuffle: each event at one of its times."""
+    one_shift = F.get(_shifts(lengths), F.pmod(F.hash(AT), F.lit(len(lengths) + 1)))
+    return events.select(*keys, (F.col(AT) + one_shift).alias(AT))
 
 
 def _sum_entries(
@@ -105,7 +112,8 @@ def _sum_entries(
         values.append(F.when(shift == 0, F.col(name)).alias(_entering(name)))
         leaves = shift == spec.days * MICROS_PER_DAY
         values.append(F.when(leaves, F.col(name)).alias(_leaving(name)))
-    copies = instants.withColumn("_shift", _shifts(0, *{spec.days for spec in sums.values()}))
+    lengths = {spec.days for spec in sums.values()}
+    copies = instants.withColumn("_shift", F.explode(_shifts(lengths)))
     return copies.select(*keys, (F.col(AT) + shift).alias(AT), *values)
 
 
@@ -120,7 +128,7 @@ def _distinct_entries(
     shifted = F.col(AT) + F.col("_shift")
     stays = (
         events.where(F.isnotnull(spec.item))
-        .withColumn("_shift", _shifts(0, spec.days))
+        .withColumn("_shift", F.explode(_shifts([spec.days])))
         .groupBy(*keys, spec.item, period_no(shifted, spec.days))
         .agg(
             F.min(F.when(is_new, shifted)).alias("_enters"),

@@ -1,6 +1,7 @@
 """The Spark session and the means by which jobs hold on to intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 4
 MAX_BROADCAST_ROWS = 200_000
 
@@ -21,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this a small cached table keeps all shuffle partitions, and each becomes a tiny file.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +38,25 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Briefly apply the ``settings`` that the session leaves unset, for a call that copies them."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -41,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cutline-")
     if not context.getCheckpointDir():
@@ -67,7 +92,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is filled at once, or actions that run side by side would each compute the rows.
     """
-    rows.persist()
+    with default_settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         rows.count()
         yield rows

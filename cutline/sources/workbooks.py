@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cutline.functions.parsing import parse_serial_time
 from cutline.operators.cleaning import clean_lines
-from cutline.operators.running import Slices, number_rows
+from cutline.operators.running import number_rows
+from cutline.operators.slices import Slices
+from cutline.session import SHUFFLE_PARTITIONS
 from cutline.sources import xlsx
 from cutline.sources.fields import (
     COLUMN_OF_FIELD,
@@ -127,6 +129,6 @@ def _spread(workbooks: DataFrame) -> DataFrame:
     """Decoding costs far more than moving the compressed files, so they are dealt out evenly."""
     spark = workbooks.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get(SHUFFLE_PARTITIONS))
     needed = min(most, workbooks.count() // FILES_PER_TASK) if most > cores else cores
     return workbooks.repartition(max(cores, needed), "workbook_id")

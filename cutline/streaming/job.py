@@ -1,16 +1,14 @@
 """What all streaming jobs share: a checkpoint, a trigger and sinks that tolerate replays."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cutline.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from cutline.sources.parquet import empty_table
 from cutline.sources.schemas import LONG
 from cutline.store.files import exists
@@ -25,8 +23,6 @@ STATE_STORE_DEFAULTS = {
 }
 """State lives on disk instead of the heap, unless the session says otherwise."""
 
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in ``job_dir``.
@@ -59,7 +55,11 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _state_store_defaults(self.spark):
+        settings = dict(STATE_STORE_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and one machine has no use for 200 of them.
+            settings[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def drain(self) -> DataFrame:
@@ -84,17 +84,3 @@ class StreamJob(ABC):
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.select(*schema.names)
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    with _STARTING:
-        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

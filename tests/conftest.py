@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from cutline.operators.running import MIN_SLICE_ROWS_SETTING
+from cutline.operators.slices import MIN_SLICE_ROWS_SETTING
 from cutline.session import build_session
 from tests.awkward import write_awkward_tables
 

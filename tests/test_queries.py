@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import cutline.queries
-from cutline.operators.running import MIN_SLICE_ROWS_SETTING
+from cutline.operators.slices import MIN_SLICE_ROWS_SETTING
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
 TRAINS_A_MODEL = {"prepare_train_score"}

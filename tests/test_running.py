@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from cutline.operators.asof import Snapshots, asof_join, newest_rows, next_event
 from cutline.operators.ranking import roc_auc, values_at_ranks
-from cutline.operators.running import (
-    MIN_SLICE_ROWS_SETTING,
-    Running,
-    Slices,
-    accumulate,
-    number_rows,
-)
+from cutline.operators.running import Running, accumulate, number_rows
+from cutline.operators.slices import MIN_SLICE_ROWS_SETTING, Slices
 from cutline.operators.trailing import TrailingDistinct, TrailingSum, trailing_aggregates
 from tests.builders import INFINITY, day, frame
 from tests.compare import physical_plan, tuples
@@ -78,7 +73,7 @@ def test_only_a_hot_group_is_cut_and_its_slices_are_even(spark):
         slices = Slices.plan(rows, ["key"], ["id"])
     finally:
         spark.conf.unset(MIN_SLICE_ROWS_SETTING)
-    assert tuples(slices.borders, "key") == [(None,)]
+    assert tuples(slices.borders.groups, "key") == [(None,)]
     largest = slices.assign(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
     assert largest < 40_000
     numbered = number_rows(rows, slices, "position").where(F.isnull("key"))
@@ -93,8 +88,9 @@ def test_thousands_of_slices_as_on_a_large_cluster(spark):
         slices = Slices.plan(rows, ["key"], ["id"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert slices.most_borders > 10_000
-    assert number_rows(rows, slices, "position").where("position != id + 1").isEmpty()
+    numbered = number_rows(rows, slices, "position")
+    assert slices.borders.most > 10_000 and "json" not in physical_plan(numbered).lower()
+    assert numbered.where("position != id + 1").isEmpty()
 
 
 def test_small_input_is_not_cut(spark):
