@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cutline.functions import parsing
 from cutline.plans import backfill, ingest
-from cutline.queries import preparation, preparation_sql, streams
+from cutline.queries import preparation, preparation_sql, steps, streams
 from cutline.sources import schemas
 from cutline.sources.feed import parse_messages
 from cutline.sources.fields import FIELDS
 from cutline.sources.parquet import read_parquet, stream_parquet
-from cutline.sources.workbooks import decode_workbooks, manifest
+from cutline.sources.workbooks import manifest
 from tests.builders import RawCell, at, frame, serial, workbook, write_file
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -160,9 +160,10 @@ def test_folder_of_workbooks(spark, tmp_path, exports):
     ]
 
 
-def test_manifest_accounts_for_every_row(spark, exports):
+def test_manifest_accounts_for_every_row(spark, exports, folder):
     files = [(no, *file) for no, file in enumerate((exports | {"h.xlsx": None}).items())]
-    listed = manifest(decode_workbooks(frame(spark, schemas.WORKBOOKS, files)))
+    write_file(f"{folder}/workbooks.parquet", schemas.WORKBOOKS, files)
+    listed = manifest(steps.read_workbooks(spark, folder))
     assert [row[2:] for row in tuples(listed)] == [
         *(("ok", 7, 2, 2, 3), ("ok", 1, 0, 0, 1), ("ok", 0, 0, 0, 0)),
         *[("bad_header", 0, 0, 0, 0)] * 2,

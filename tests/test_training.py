@@ -12,11 +12,12 @@ from cutline.config import Boosting, Windows
 from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import PROBABILITY
 from cutline.model.metrics import log_loss
-from cutline.operators.cutoffs import CUTOFF
+from cutline.operators.cutoffs import CUTOFF, time_span
 from cutline.operators.ranking import roc_auc
 from cutline.plans import experiments, scoring, training
 from cutline.plans.workflow import Workflow
 from cutline.queries import modelling, modelling_sql
+from cutline.store.feature_store import FeatureStore
 from cutline.store.files import Journal
 from tests.builders import INFINITY, NAN, day, frame, line, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
@@ -133,6 +134,20 @@ def test_training_needs_two_cutoffs_and_warns_of_overlapping_labels(spark):
         assert training.hold_out_cutoffs(rows, 3, Windows(step_days=10)) == [day(10)]
 
 
+def test_training_on_a_frame_leaves_a_gap_before_the_test_period(spark, finished, folder):
+    labelled = spark.read.parquet(f"{finished.model_dir}/training_set")
+    ids = "customer_id", CUTOFF
+    store = FeatureStore.load(spark, finished.store_dir)
+    trained = training.train_on_frame(
+        labelled.select(*ids, "purchased"), store, folder, day(300), boosting=SMALL, ids=ids
+    )
+    assert [time_span(side, CUTOFF) for side in trained.split] == [
+        (day(90), day(240)),
+        (day(300), day(330)),
+    ]
+    assert spark.read.parquet(f"{folder}/metrics").first().roc_auc > 0.85
+
+
 def test_current_customers_are_scored_at_the_next_midnight(spark, finished, folder):
     scored = scoring.predict_current(spark, finished.log_path, finished.model_dir, folder)
     active = {row["customer_id"] for row in shopping_year() if row["invoice_ts"] >= day(276)}
