@@ -1,4 +1,4 @@
-"""Small records kept beside the tables, on whatever file system Spark writes to."""
+"""Listings and small records beside the tables, on whatever file system Spark writes to."""
 
 import json
 import uuid

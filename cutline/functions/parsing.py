@@ -24,7 +24,7 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """A whole 64-bit number in any decimal form, such as '17.0' or '1.7e1', digit for digit."""
     whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(whole, fraction), "(?<!0)0++$", ""))
     before_point = F.greatest(F.length(whole) + or_zero(exponent.try_cast("int")), F.lit(0))
     return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("long")).when(
         text.rlike(_DECIMAL) & (significant <= before_point),

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from cutline.config import Boosting
 from cutline.features.labels import LABEL
+from cutline.files import Journal
 from cutline.model.matrix import PREDICTED, PROBABILITY, fill_missing, predicted_class
 from cutline.operators.cutoffs import CUTOFF
 from cutline.session import cached, shared_folder
-from cutline.store.files import Journal
 
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 2_000_000

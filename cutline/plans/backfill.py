@@ -14,6 +14,7 @@ from cutline.features.dense import dense_rfm_features
 from cutline.features.interactions import decayed_interactions
 from cutline.features.on_demand import with_recent_browsing
 from cutline.features.rolling import product_rolling_aggregates
+from cutline.files import Journal
 from cutline.operators.cleaning import dated_lines
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import ingest_workbooks, read_log
@@ -30,7 +31,6 @@ from cutline.store.definitions import (
     rfm_view,
 )
 from cutline.store.feature_store import FeatureStore
-from cutline.store.files import Journal
 from cutline.store.views import Feature, FeatureView
 
 RUN_NO = Feature("run_no", "Int64")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.config import Boosting, Windows
+from cutline.files import fingerprint
 from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import split_at
 from cutline.model.metrics import evaluate, log_loss
@@ -30,7 +31,6 @@ from cutline.plans.training import (
 )
 from cutline.session import in_parallel
 from cutline.store.feature_store import FeatureStore
-from cutline.store.files import fingerprint
 from cutline.store.tables import write_table
 
 CANDIDATES = "candidates"

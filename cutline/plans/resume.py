@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cutline.store.files import Journal
+from cutline.files import Journal
 
 logger = logging.getLogger(__name__)
 

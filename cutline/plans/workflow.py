@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cutline.config import Boosting, Windows
 from cutline.features.labels import LABEL
+from cutline.files import fingerprint
 from cutline.model.matrix import split_at
 from cutline.operators.cutoffs import CUTOFF, time_span
 from cutline.operators.reshape import stack
 from cutline.plans import backfill, registration, scoring, training
 from cutline.plans.resume import Steps
 from cutline.store.feature_store import FeatureStore
-from cutline.store.files import fingerprint
 
 STAGES = ("prepare", "register", "train", "predict")
 

@@ -14,8 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cutline.functions.parsing import parse_serial_time
 from cutline.operators.cleaning import clean_lines
-from cutline.operators.running import number_rows
-from cutline.operators.slices import Slices
 from cutline.session import SHUFFLE_PARTITIONS
 from cutline.sources import xlsx
 from cutline.sources.fields import (
@@ -48,14 +46,18 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in and below ``folder`` as a workbook table, numbered in path order."""
+    """The xlsx files in and below ``folder`` as a workbook table, numbered in path order.
+
+    The scan skips files of no bytes, such as failed uploads. Starting from the listing that
+    Spark holds anyway keeps them, without content, so that they are quarantined.
+    """
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    paths = files.select("path", F.substring_index("path", ":", 1).alias("scheme"))
-    numbered = number_rows(paths, Slices.plan(paths, ["scheme"], ["path"]), "workbook_id")
-    return files.join(numbered, "path").select(
-        "workbook_id", F.col("path").alias("file_name"), "content"
-    )
+    paths = sorted(files.inputFiles())
+    numbered = pa.table({"workbook_id": range(1, len(paths) + 1), "file_name": paths})
+    listing = spark.createDataFrame(numbered, WORKBOOKS[:2])
+    contents = files.select(F.input_file_name().alias("file_name"), "content")
+    return listing.join(contents, "file_name", "left").select(*WORKBOOKS.names)
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:

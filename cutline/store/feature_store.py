@@ -9,9 +9,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.files import Journal
 from cutline.functions.time import moment
 from cutline.operators.cutoffs import CUTOFF, time_span
-from cutline.store.files import Journal
 from cutline.store.retrieval import Lookup, Visibility, match_snapshots, unpack_match
 from cutline.store.views import FeatureView
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cutline.files import Journal, list_names
 from cutline.operators.asof import newest_rows
 from cutline.operators.reshape import stack
 from cutline.sources.parquet import empty_table
 from cutline.sources.schemas import conform
-from cutline.store.files import Journal, list_names
 
 _AGE_ORDER = "_part_no"
 

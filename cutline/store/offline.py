@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.files import list_names
 from cutline.functions.time import calendar_date
 from cutline.sources.schemas import DATE, LONG
-from cutline.store.files import list_names
 from cutline.store.tables import SNAPSHOT_DATE, by_snapshot_date, write_dates, write_table
 from cutline.store.views import FeatureView
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cutline.files import exists
 from cutline.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from cutline.sources.parquet import empty_table
 from cutline.sources.schemas import LONG
-from cutline.store.files import exists
 from cutline.store.tables import write_tables
 
 STATE_STORE_DEFAULTS = {

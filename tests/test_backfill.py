@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.config import Windows
 from cutline.features.customer import rfm_features
+from cutline.files import Journal
 from cutline.functions.time import moment
 from cutline.monitoring.invoice_log import late_line_changes
 from cutline.operators.cutoffs import CUTOFF
@@ -14,7 +15,6 @@ from cutline.queries.dataset import Dataset
 from cutline.store import offline
 from cutline.store.definitions import RFM
 from cutline.store.feature_store import FeatureStore
-from cutline.store.files import Journal
 from tests.builders import day, line, log, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
 from tests.stops import Stopped, stop_once

@@ -141,7 +141,8 @@ def exports():
 
 def test_folder_of_workbooks(spark, tmp_path, exports):
     (tmp_path / "in").mkdir()
-    for name, content in (exports | {"notes.txt": b"not a workbook"}).items():
+    extras = {"h no bytes.xlsx": b"", "i 100% é.xlsx": workbook([FIELDS]), "notes.txt": b"text"}
+    for name, content in (exports | extras).items():
         (tmp_path / "in" / name).write_bytes(content)
     lines = ingest.ingest_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert tuples(lines) == [
@@ -154,6 +155,7 @@ def test_folder_of_workbooks(spark, tmp_path, exports):
     assert tuples(quarantine, "workbook_id", "row_no", "status") == [
         *((1, 7, "rejected"), (1, 8, "rejected"), (4, None, "bad_header")),
         *((5, None, "bad_header"), (6, None, "unreadable"), (7, None, "unreadable")),
+        (8, None, "unreadable"),
     ]
     assert tuples(quarantine.where("row_no = 8"), "reason", "raw.InvoiceDate") == [
         ("ill-typed Quantity, ill-typed InvoiceDate", "yesterday")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cutline.files import Journal
 from cutline.plans.registration import apply_views
 from cutline.queries import preparation_sql
 from cutline.queries.dataset import Dataset
@@ -11,7 +12,6 @@ from cutline.sources.schemas import LONG, SchemaError, schema_of
 from cutline.store import offline
 from cutline.store.definitions import BEHAVIOR, CUSTOMER, PRODUCT, RFM
 from cutline.store.feature_store import FeatureStore, UnknownFeatureError
-from cutline.store.files import Journal
 from cutline.store.keyed import KeyedTable
 from cutline.store.online import ServingTable, vectors_as_of
 from cutline.store.retrieval import Visibility

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cutline.cli import main
 from cutline.config import Boosting, Windows
+from cutline.files import Journal
 from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import PROBABILITY
 from cutline.model.metrics import log_loss
@@ -18,7 +19,6 @@ from cutline.plans import experiments, scoring, training
 from cutline.plans.workflow import Workflow
 from cutline.queries import modelling, modelling_sql
 from cutline.store.feature_store import FeatureStore
-from cutline.store.files import Journal
 from tests.builders import INFINITY, NAN, day, frame, line, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
 from tests.stops import Stopped, stop_once
