@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.config import Windows
 from cutline.functions.time import days, whole_days
-from cutline.operators.cleaning import each_event_once, purchases
+from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import CUTOFF
 from cutline.operators.trailing import (
     FIRST_EVENT,
@@ -48,14 +48,8 @@ def with_current_rfm(
 
 
 def with_recent_browsing(frame: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``n_events_30d`` and ``days_since_event`` from the events before each row's time."""
-    counted = trailing_aggregates(
-        frame,
-        each_event_once(events, "customer_id", "event_ts"),
-        ["customer_id"],
-        CUTOFF,
-        "event_ts",
-        {"n_events_30d": TrailingSum(F.lit(1), RECENT_BROWSING_DAYS)},
-    )
+    """Add ``n_events_30d`` and ``days_since_event`` from ``events`` that hold no redeliveries."""
+    measures = {"n_events_30d": TrailingSum(F.lit(1), RECENT_BROWSING_DAYS)}
+    counted = trailing_aggregates(frame, events, ["customer_id"], CUTOFF, "event_ts", measures)
     since_event = whole_days(LAST_EVENT, CUTOFF).alias("days_since_event")
     return counted.select(*frame.columns, "n_events_30d", since_event)

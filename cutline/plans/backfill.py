@@ -15,7 +15,7 @@ from cutline.features.interactions import decayed_interactions
 from cutline.features.on_demand import with_recent_browsing
 from cutline.features.rolling import product_rolling_aggregates
 from cutline.files import Journal
-from cutline.operators.cleaning import dated_lines
+from cutline.operators.cleaning import dated_lines, each_event_once
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import ingest_workbooks, read_log
 from cutline.session import cached, in_parallel
@@ -176,7 +176,9 @@ def add_recent_browsing(
     """
     narrow = store.view(view_name)
     wide = narrow.with_features(*RECENT_BROWSING_FEATURES)
-    rows = with_recent_browsing(narrow.read_current(store.spark), events)
+    inputs = narrow.read_current(store.spark), each_event_once(events, "customer_id", "event_ts")
+    snapshots, once = in_parallel(store.spark, [partial(staged, rows, "widen") for rows in inputs])
+    rows = with_recent_browsing(snapshots, once)
     widened = store.with_view(offline.write_view(wide, rows, f"{store_dir}/with_recent_browsing"))
     widened.register(store_dir)
     return widened

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat their plans; room for the compiled code saves compiling again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Without this a small cached table keeps all shuffle partitions, and each becomes a tiny file.

@@ -70,7 +70,6 @@ def vectors_as_of(store: FeatureStore, as_of: datetime) -> DataFrame:
         {
             view: view.read(store.spark).where(
                 (Visibility.PUBLISHED.begins(view) <= now)
-                & (F.col(view.time_field) <= now)
                 & is_alive(view, F.col(view.time_field), now)
             )
             for view in store.views
