@@ -18,7 +18,7 @@ from cutline.files import Journal
 from cutline.operators.cleaning import dated_lines, each_event_once
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import ingest_workbooks, read_log
-from cutline.session import cached, in_parallel
+from cutline.session import cached, in_parallel, staged
 from cutline.sources.parquet import empty_table
 from cutline.sources.workbooks import in_file_order
 from cutline.store import offline
