@@ -87,7 +87,7 @@ def _invoices(lines: DataFrame, cutoffs: Cutoffs, entity: Sequence[str]) -> Data
     return (
         cutoffs.assign(lines, "invoice_ts")
         .groupBy(*keys, "invoice_no", "is_cancellation")
-        .agg(F.max("invoice_ts").alias("last_line"), *invoice_totals())
+        .agg(F.max("invoice_ts").alias("last_line"), *invoice_totals(lines))
         .select(
             *keys,
             F.when(is_purchase, F.col("last_line")).alias("last_purchase"),

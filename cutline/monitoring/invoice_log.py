@@ -126,8 +126,8 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The snapshots whose window holds a purchase that was loaded at or after the cutoff.
 
     ``_then`` values are those that a run at the cutoff computed and ``_now`` values the right
-    ones, of which there is one for each column of the RFM view. A customer whose purchases were
-    all late had no snapshot, which makes the change an insert.
+    ones, one for each column of the RFM view, ``known_since`` the last of the lines was loaded.
+    A customer whose purchases were all late had no snapshot, which makes the change an insert.
     """
     keys = ["customer_id", *cutoffs.keys]
     on_time = F.col("loaded_ts") < F.col(CUTOFF)
@@ -140,6 +140,7 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
             F.sum(F.when(on_time, F.col("revenue"))).alias("revenue_then"),
             F.sum("revenue").alias("revenue_now"),
             F.max("invoice_ts").alias("last_purchase"),
+            F.max("loaded_ts").alias("loaded_ts"),
         )
     )
     existed = F.bool_or("was_known")
@@ -152,6 +153,7 @@ def late_line_changes(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         F.when(existed, total("revenue_then")).alias("monetary_then"),
         total("revenue_now").alias("monetary_now"),
         whole_days(F.max("last_purchase"), CUTOFF).alias("recency_days_now"),
+        F.max("loaded_ts").alias("known_since"),
     )
     changed = changes.where(F.col("n_late_lines") > 0)
     seen = cutoffs.with_first_seen(changed, purchases(lines), "invoice_ts", ["customer_id"])

@@ -5,7 +5,7 @@ from dataclasses import asdict, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.config import Windows
@@ -15,6 +15,8 @@ from cutline.features.interactions import decayed_interactions
 from cutline.features.on_demand import with_recent_browsing
 from cutline.features.rolling import product_rolling_aggregates
 from cutline.files import Journal
+from cutline.functions.time import microseconds
+from cutline.monitoring.invoice_log import late_line_changes
 from cutline.operators.cleaning import dated_lines, each_event_once
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import ingest_workbooks, read_log
@@ -135,6 +137,20 @@ def extend_rfm_view(
     return view.read(spark) if done or cutoffs.count else empty_table(spark, view.schema)
 
 
+def publish_rfm(lines: DataFrame, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
+    """Publish each RFM snapshot as it was known at its cutoff, in a view that takes corrections."""
+    first_known = rfm_features(lines, replace(cutoffs, known_by="loaded_ts"))
+    return _publish(first_known, F.col(CUTOFF), cutoffs, store_dir)
+
+
+def restate_rfm(lines: DataFrame, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
+    """Merge into that view a correction for each snapshot whose window has received late lines."""
+    right_values = {f"{name}_now": name for name in RFM.feature_names}
+    corrections = late_line_changes(lines, cutoffs).withColumnsRenamed(right_values)
+    # A line loaded exactly at the cutoff is late too, and its correction must rank as the newer.
+    return _publish(corrections, F.col("known_since") + microseconds(1), cutoffs, store_dir)
+
+
 def backfill_daily_rfm(
     lines: DataFrame, store_dir: str, windows: Windows = Windows()
 ) -> FeatureView:
@@ -196,3 +212,10 @@ def _write_both(
                 partial(write, store.view(BEHAVIOR.name), features.where(F.col("frequency") > 0)),
             ],
         )
+
+
+def _publish(rows: DataFrame, time: Column, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
+    """Merge RFM rows as publications made at ``time``."""
+    view = replace(rfm_view(cutoffs.window_days), created_field="created_timestamp")
+    with cached(view.conform(rows.withColumn(view.created_field, time))) as publications:
+        return offline.merge_publications(view, publications, store_dir)

@@ -17,6 +17,7 @@ from cutline.files import fingerprint
 from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import split_at
 from cutline.model.metrics import evaluate, log_loss
+from cutline.model.tree_table import TreeTable
 from cutline.operators.cutoffs import CUTOFF
 from cutline.operators.reshape import stack
 from cutline.plans.ingest import read_log
@@ -126,6 +127,18 @@ class Experiment:
         return f"{self._output_dir}/trials/{name}"
 
 
+def write_track_record(model: TreeTable, examples: DataFrame, output_dir: str) -> DataFrame:
+    """Score labelled ``examples`` with a finished model, and write its metrics per cutoff.
+
+    A sum of prices can equal a threshold but for its last bit, which depends on the order of
+    addition. Features are taken to six decimals so that such a row always takes the same branch.
+    """
+    settled = examples.withColumns({name: F.round(name, 6) for name in model.features})
+    scored = model.score(settled).drop(*model.features)
+    predictions = write_table(scored, output_dir, TEST_PREDICTIONS)
+    return write_table(evaluate(predictions, [CUTOFF]), output_dir, METRICS)
+
+
 def write_loss_curve(training: Training, model_dir: str) -> DataFrame:
     """Write the training and test log loss after every tree, to show where overfitting begins."""
     spark, split = training.predictions.sparkSession, training.split

@@ -199,14 +199,15 @@ def tree_scores(ids: str) -> str:
     value = f"CASE n.feature {each('WHEN {0!r} THEN i.{0}', FEATURE_COLUMNS, ' ')} END"
     return f"""
 walk AS (
-    SELECT {ids}, node_id, 0 AS steps FROM inputs, tree_nodes WHERE is_root
+    SELECT {ids}, node_id, 0 AS steps, node_id AS root_id FROM inputs, tree_nodes WHERE is_root
     UNION ALL
     SELECT {ids}, CASE WHEN {value} < {number("n.threshold")} THEN n.yes_id ELSE n.no_id END,
-           steps + 1
+           steps + 1, root_id
     FROM walk JOIN tree_nodes n USING (node_id) JOIN inputs i USING ({ids})
     WHERE n.feature IS NOT NULL AND steps < 4),
 log_odds AS (
-    SELECT {ids}, sum(leaf_value) AS total FROM walk JOIN tree_nodes USING (node_id)
+    SELECT {ids}, sum(leaf_value ORDER BY root_id) AS total
+    FROM walk JOIN tree_nodes USING (node_id)
     WHERE feature IS NULL AND isfinite(leaf_value) GROUP BY ALL),
 scored AS (
     SELECT inputs.*, 1 / (1 + exp(-coalesce(total, 0))) AS purchase_probability,

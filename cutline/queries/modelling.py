@@ -113,6 +113,15 @@ def batch_predict_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", *_VERDICT)
 
 
+def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored tree table does on the web shop at every cutoff: the bar for a new model."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "backtest")
+    store = backfill.backfill(spark, data.log_path, folder)
+    model = scoring.load_tree_table(data.table("tree_nodes"), store)
+    examples = training.write_training_set(data.lines(), store, folder)
+    return experiments.write_track_record(model, examples, folder)
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse the stored tree table does when one feature at a time goes missing."""
     data = Dataset(spark, data_dir)

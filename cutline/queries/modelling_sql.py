@@ -10,6 +10,7 @@ from cutline.queries.common_sql import (
     SIDES,
     each,
     match_both,
+    rank_auc,
     tree_scores,
 )
 
@@ -44,6 +45,20 @@ WITH RECURSIVE inputs AS (
 {tree_scores("customer_id")}
 SELECT customer_id, purchase_probability, purchase_predicted FROM scored"""
 
+SAVED_MODEL_BACKTEST = f"""
+WITH RECURSIVE inputs AS (
+    SELECT customer_id, event_timestamp, purchased, {FILLED_FEATURES}
+    FROM (SELECT * REPLACE ({each("round({0}, 6) AS {0}", FEATURE_COLUMNS)})
+          FROM ({TRAINING_SET}))),
+{tree_scores("customer_id, event_timestamp")},
+areas AS ({rank_auc("scored", "event_timestamp", "purchase_probability")})
+SELECT event_timestamp, count(*) AS n_rows, avg(purchased) AS purchase_rate,
+       avg((purchase_predicted = purchased)::INT) AS accuracy,
+       2 * sum(purchase_predicted * purchased) / greatest(sum(purchase_predicted + purchased), 1)
+           AS f1_score,
+       {LOG_LOSS} AS log_loss, any_value(roc_auc) AS roc_auc
+FROM scored JOIN areas USING (event_timestamp) GROUP BY 1"""
+
 FEATURE_ABLATION = f"""
 WITH RECURSIVE variants AS (SELECT unnest({["none", *FEATURE_COLUMNS]}) AS zeroed),
 inputs AS (

@@ -89,7 +89,16 @@ def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of changes that late-loaded lines require in the RFM view."""
     changes = late_line_changes(*Dataset(spark, data_dir).lines_and_grid())
     written = write_table(changes, scratch_folder(spark, "store"), f"{RFM.name}_changes")
-    return written.drop("recency_days_now", "tenure_days_now")
+    return written.drop("recency_days_now", "tenure_days_now", "known_since")
+
+
+def restate_rfm_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM view as first published, after the changes from late lines are merged into it."""
+    lines, cutoffs = Dataset(spark, data_dir).lines_and_grid()
+    store_dir = scratch_folder(spark, "store")
+    backfill.publish_rfm(lines, cutoffs, store_dir)
+    view = backfill.restate_rfm(lines, cutoffs, store_dir)
+    return offline.read_merged_view(spark, view).drop(view.created_field, SNAPSHOT_DATE)
 
 
 def merge_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,17 @@ SELECT customer_id, event_timestamp,
        n_late_lines, frequency_then, frequency_now, monetary_then, monetary_now
 FROM whole LEFT JOIN known USING (customer_id, event_timestamp) WHERE n_late_lines > 0"""
 
+RESTATE_RFM_VIEW = f"""
+WITH first_known AS (
+    WITH {LINES}, {GRID}, {windows("loaded_ts < event_timestamp")} SELECT * FROM rfm),
+corrected AS (
+    SELECT * FROM ({ON_GRID} SELECT * FROM rfm)
+    SEMI JOIN ({LATE_LINE_RESTATEMENT}) USING (customer_id, event_timestamp))
+SELECT customer_id, event_timestamp, {each("{0}", RFM_COLUMNS)}, count(*) OVER same AS n_versions
+FROM (SELECT *, 1 AS edition FROM first_known UNION ALL SELECT *, 2 FROM corrected)
+WINDOW same AS (PARTITION BY customer_id, event_timestamp)
+QUALIFY edition = max(edition) OVER same"""
+
 MERGE_SNAPSHOT_CORRECTIONS = f"""
 SELECT customer_id, event_timestamp, event_timestamp::DATE AS snapshot_date,
        {each("{0}", RFM_COLUMNS)}, created_timestamp, n_versions

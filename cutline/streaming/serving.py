@@ -49,15 +49,16 @@ class FeatureServing(StreamJob):
     def __init__(self, requests: DataFrame, job_dir: str, store: FeatureStore) -> None:
         super().__init__(requests, job_dir)
         self._store = store
-        self._schema = self._answer(empty_table(self.spark, requests.schema), False).schema
+        no_requests = empty_table(self.spark, requests.schema)
+        self._schema = self._answer(no_requests, split_hot_keys=False).schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.append(batch_id, served=self._answer(batch, True))
+        self.append(batch_id, served=self._answer(batch))
 
     def result(self) -> DataFrame:
         return self.appended("served", self._schema)
 
-    def _answer(self, requests: DataFrame, split_hot_keys: bool) -> DataFrame:
+    def _answer(self, requests: DataFrame, split_hot_keys: bool = True) -> DataFrame:
         return self._store.retrieve(
             requests,
             self._store.feature_refs,

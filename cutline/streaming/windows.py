@@ -102,12 +102,8 @@ class CustomerWindows(SlidingWindowJob):
 
     def condense(self, rows: DataFrame) -> DataFrame:
         keys = "customer_id", "invoice_no", "invoice_ts", "is_cancellation"
-        instants = purchases(rows).groupBy(*keys)
-        return instants.agg(
-            F.min("line_id").alias("line_id"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("revenue").alias("revenue"),
-        )
+        sums = [F.sum(name).alias(name) for name in ("quantity", "revenue")]
+        return purchases(rows).groupBy(*keys).agg(*sums)
 
     def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
         return window_rfm(condensed, cutoffs)

@@ -60,6 +60,11 @@ def test_edge_cases(spark):
     assert labels == [(1, 1), (2, 0), (6, 0), (7, 0), (8, 0), (9, 0)]
 
 
+def test_without_a_file_order_the_earliest_line_dates_an_order(spark):
+    features = behavior_features(log(spark, EDGE_CASES).drop("line_id"), APRIL)
+    assert features.where("customer_id = 7").first().avg_days_between_purchases == 10
+
+
 def test_ten_customers_who_take_turns(spark):
     daily = [
         line(i % 10, f"INV{i}", day(i), i % 5 + 1, 10.0 + 5 * (i % 3), f"SKU{i % 5}")
