@@ -32,7 +32,9 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Numbers that change when a table gains files or is written anew."""
     file_system, located = _locate(spark, path)
     content = file_system.getContentSummary(located)
-    modified = file_system.getFileStatus(located).getModificationTime()
+    # Object stores give a folder the current time, so the time is taken from a file in it.
+    files = file_system.listFiles(located, True)
+    modified = files.next().getModificationTime() if files.hasNext() else 0
     return [content.getFileCount(), content.getLength(), modified]
 
 

@@ -39,7 +39,8 @@ def stream_parquet(
     A backlog is worked off in micro-batches sized to the cluster, or of ``files_per_batch`` files.
     """
     read_parquet(spark, path, schema)
-    reader = spark.readStream.schema(schema)
+    # By default a file that is copied in with a week-old time would be ignored without a word.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cutline.files import Journal
+from cutline.files import Journal, fingerprint
 from cutline.plans.registration import apply_views
 from cutline.queries import preparation_sql
 from cutline.queries.dataset import Dataset
@@ -109,6 +109,14 @@ def test_journal_returns_its_last_record(spark, folder):
         assert journal.latest() == {"n": number, "name": "é"}
 
 
+def test_fingerprint_changes_only_with_the_table(spark, folder):
+    path = write_file(f"{folder}/table/1.parquet", PAIRS, [(1, 1)])
+    first = fingerprint(spark, f"{folder}/table")
+    assert fingerprint(spark, f"{folder}/table") == fingerprint(spark, path) == first
+    write_file(f"{folder}/table/more/2.parquet", PAIRS, [(2, 2)])
+    assert fingerprint(spark, f"{folder}/table") != first
+
+
 def test_upserts_fold_and_ignore_replays(spark, folder):
     table = KeyedTable(spark, folder, PAIRS, ["key"], max_parts=2)
     assert tuples(table.read()) == []

@@ -1,5 +1,6 @@
 """Each stream gives the batch result when rows arrive in any order, in pieces, across restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -170,3 +171,18 @@ def test_a_label_moves_with_what_becomes_known(inbox, tmp_path):
     assert label_after("anonymous", line(None, "2", day(5))) == [("not_purchased", None)]
     assert label_after("late", line(7, "3", day(20))) == [("purchased", day(20))]
     assert label_after("later", line(7, "4", day(0))) == [("purchased", day(0))]
+
+
+def test_a_running_job_picks_up_a_file_that_is_copied_in_with_an_old_time(inbox, tmp_path):
+    write_log(tmp_path / "invoice_lines/new.parquet", [line(1, "1", day(9))])
+    old = Path(write_log(tmp_path / "old.parquet", [line(1, "2", day(0))]))
+    os.utime(old, (day(0).timestamp(),) * 2)
+    job = inbox.job(CustomerTotals, "invoice_lines")
+    query = job.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "invoice_lines/old.parquet").hardlink_to(old)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result()) == [(1, day(0), day(9), 2, 0, 2.0)]
