@@ -1,41 +1,27 @@
 """Preparation: compute feature views from the log and write them to the offline store."""
 
 from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.config import Windows
-from cutline.features.customer import customer_features, rfm_features
+from cutline.features.customer import customer_features
 from cutline.features.dense import dense_rfm_features
 from cutline.features.interactions import decayed_interactions
-from cutline.features.on_demand import with_recent_browsing
 from cutline.features.rolling import product_rolling_aggregates
-from cutline.files import Journal
-from cutline.functions.time import microseconds
-from cutline.monitoring.invoice_log import late_line_changes
-from cutline.operators.cleaning import dated_lines, each_event_once
-from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
+from cutline.operators.cleaning import dated_lines
+from cutline.operators.cutoffs import CUTOFF, RollingCutoffs
 from cutline.plans.ingest import ingest_workbooks, read_log
-from cutline.session import cached, in_parallel, staged
-from cutline.sources.parquet import empty_table
+from cutline.session import cached, in_parallel
 from cutline.sources.workbooks import in_file_order
 from cutline.store import offline
-from cutline.store.definitions import (
-    BEHAVIOR,
-    BROWSING,
-    PRODUCT_SALES,
-    RECENT_BROWSING_FEATURES,
-    RFM,
-    rfm_view,
-)
+from cutline.store.definitions import BEHAVIOR, BROWSING, PRODUCT_SALES, RFM, rfm_view
 from cutline.store.feature_store import FeatureStore
-from cutline.store.views import Feature, FeatureView
-
-RUN_NO = Feature("run_no", "Int64")
+from cutline.store.views import FeatureView
 
 
 def customer_store(
@@ -89,9 +75,9 @@ def materialize(
 ) -> FeatureStore:
     """Replace the cutoffs in ``[start, end)`` in date-partitioned customer views.
 
-    Other dates are not touched. The grid and tenure always come from the whole log, so any
-    sequence of ranges gives the rows of a full backfill. With ``as_known_then`` each cutoff sees
-    only the lines that had been loaded before it.
+    Other dates are not touched, and neither are dates that the log does not cover. The grid and
+    tenure always come from the whole log, so any sequence of ranges gives the rows of a full
+    backfill. With ``as_known_then`` each cutoff sees only the lines loaded before it.
     """
     spark = lines.sparkSession
     grid = RollingCutoffs.of_log(lines, windows)
@@ -99,7 +85,8 @@ def materialize(
 
     def in_range(day: date) -> bool:
         cutoff = datetime.combine(day, grid.first.time())
-        return (start or datetime.min) <= cutoff < (end or datetime.max)
+        is_covered = grid.first <= cutoff < grid.at(grid.count)
+        return is_covered and (start or datetime.min) <= cutoff < (end or datetime.max)
 
     def write(view: FeatureView, rows: DataFrame) -> FeatureView:
         outdated = list(filter(in_range, offline.stored_dates(spark, view)))
@@ -110,47 +97,6 @@ def materialize(
     return store
 
 
-def extend_rfm_view(
-    lines: DataFrame, store_dir: str, run_no: int, windows: Windows = Windows()
-) -> DataFrame:
-    """Add the cutoffs that the log has grown to cover, and return the whole stored view.
-
-    The grid of the first run is kept with the store and continued, so late lines move no cutoff
-    and change no published snapshot. Cutoffs count as done only once they are written.
-    """
-    spark = lines.sparkSession
-    view = rfm_view(windows.window_days).with_features(RUN_NO).stored_in(store_dir)
-    journal = Journal(spark, f"{store_dir}/_cutoffs/{view.name}")
-    done = journal.latest()
-    if done and done["windows"] != asdict(windows):
-        raise ValueError(f"{view.path} was started with {done['windows']}")
-
-    resume_at = datetime.fromisoformat(done["next"]) if done else None
-    cutoffs = RollingCutoffs.within(time_span(lines, "invoice_ts"), windows, resume_at)
-    if cutoffs.count:
-        rows = rfm_features(lines, cutoffs).withColumn(RUN_NO.name, F.lit(run_no).cast("long"))
-        offline.replace_dates(view, rows, store_dir)
-        added = [cutoffs.at(index).isoformat() for index in range(cutoffs.count + 1)]
-        journal.append(
-            {"run_no": run_no, "cutoffs": added[:-1], "next": added[-1], "windows": asdict(windows)}
-        )
-    return view.read(spark) if done or cutoffs.count else empty_table(spark, view.schema)
-
-
-def publish_rfm(lines: DataFrame, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
-    """Publish each RFM snapshot as it was known at its cutoff, in a view that takes corrections."""
-    first_known = rfm_features(lines, replace(cutoffs, known_by="loaded_ts"))
-    return _publish(first_known, F.col(CUTOFF), cutoffs, store_dir)
-
-
-def restate_rfm(lines: DataFrame, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
-    """Merge into that view a correction for each snapshot whose window has received late lines."""
-    right_values = {f"{name}_now": name for name in RFM.feature_names}
-    corrections = late_line_changes(lines, cutoffs).withColumnsRenamed(right_values)
-    # A line loaded exactly at the cutoff is late too, and its correction must rank as the newer.
-    return _publish(corrections, F.col("known_since") + microseconds(1), cutoffs, store_dir)
-
-
 def backfill_daily_rfm(
     lines: DataFrame, store_dir: str, windows: Windows = Windows()
 ) -> FeatureView:
@@ -182,24 +128,6 @@ def add_browsing_view(
     return store.with_view(offline.write_view(BROWSING, rows, store_dir))
 
 
-def add_recent_browsing(
-    store: FeatureStore, view_name: str, events: DataFrame, store_dir: str
-) -> FeatureStore:
-    """Widen a customer view by two telemetry features, backfilled for every stored snapshot.
-
-    The wider table is written next to the old one and then registered under the same name, so
-    readers of the old features notice nothing.
-    """
-    narrow = store.view(view_name)
-    wide = narrow.with_features(*RECENT_BROWSING_FEATURES)
-    inputs = narrow.read_current(store.spark), each_event_once(events, "customer_id", "event_ts")
-    snapshots, once = in_parallel(store.spark, [partial(staged, rows, "widen") for rows in inputs])
-    rows = with_recent_browsing(snapshots, once)
-    widened = store.with_view(offline.write_view(wide, rows, f"{store_dir}/with_recent_browsing"))
-    widened.register(store_dir)
-    return widened
-
-
 def _write_both(
     store: FeatureStore, features: DataFrame, write: Callable[[FeatureView, DataFrame], object]
 ) -> None:
@@ -212,10 +140,3 @@ def _write_both(
                 partial(write, store.view(BEHAVIOR.name), features.where(F.col("frequency") > 0)),
             ],
         )
-
-
-def _publish(rows: DataFrame, time: Column, cutoffs: RollingCutoffs, store_dir: str) -> FeatureView:
-    """Merge RFM rows as publications made at ``time``."""
-    view = replace(rfm_view(cutoffs.window_days), created_field="created_timestamp")
-    with cached(view.conform(rows.withColumn(view.created_field, time))) as publications:
-        return offline.merge_publications(view, publications, store_dir)

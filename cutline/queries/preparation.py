@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cutline.functions.time import calendar_date, moment
 from cutline.monitoring.invoice_log import late_line_changes
 from cutline.operators.cutoffs import CUTOFF
-from cutline.plans import backfill, ingest
+from cutline.plans import backfill, ingest, upkeep
 from cutline.plans.registration import apply_views
 from cutline.queries.dataset import Dataset
 from cutline.session import scratch_folder
@@ -68,8 +68,8 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM view after two runs, of which the second only adds cutoffs."""
     lines, store_dir = Dataset(spark, data_dir).lines(), scratch_folder(spark, "store")
     loaded_by_then = lines.where(F.col("loaded_ts") < moment(FIRST_RUN))
-    backfill.extend_rfm_view(loaded_by_then, store_dir, run_no=1)
-    stored = backfill.extend_rfm_view(lines, store_dir, run_no=2)
+    upkeep.extend_rfm_view(loaded_by_then, store_dir, run_no=1)
+    stored = upkeep.extend_rfm_view(lines, store_dir, run_no=2)
     return stored.select(*RFM.keys, CUTOFF, "run_no", *RFM.feature_names)
 
 
@@ -96,8 +96,8 @@ def restate_rfm_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM view as first published, after the changes from late lines are merged into it."""
     lines, cutoffs = Dataset(spark, data_dir).lines_and_grid()
     store_dir = scratch_folder(spark, "store")
-    backfill.publish_rfm(lines, cutoffs, store_dir)
-    view = backfill.restate_rfm(lines, cutoffs, store_dir)
+    upkeep.publish_rfm(lines, cutoffs, store_dir)
+    view = upkeep.restate_rfm(lines, cutoffs, store_dir)
     return offline.read_merged_view(spark, view).drop(view.created_field, SNAPSHOT_DATE)
 
 
@@ -116,7 +116,7 @@ def add_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published RFM view, widened by two features of recent browsing."""
     data, store_dir = Dataset(spark, data_dir), scratch_folder(spark, "store")
     narrow = data.store_of(data.rfm)
-    view = backfill.add_recent_browsing(narrow, RFM.name, data.events(), store_dir).view(RFM.name)
+    view = upkeep.add_recent_browsing(narrow, RFM.name, data.events(), store_dir).view(RFM.name)
     return view.read(spark).drop(view.created_field)
 
 

@@ -17,7 +17,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 4
 MAX_BROADCAST_ROWS = 200_000
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,7 +37,7 @@ def build_session(
     builder = SparkSession.builder.appName("cutline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutline.files import list_names
 from cutline.functions.time import calendar_date
 from cutline.session import in_parallel
 
@@ -39,10 +40,15 @@ def write_dates(
     rows: DataFrame, folder: str, name: str, time: str, *, keep_other_dates: bool = True
 ) -> None:
     """Write ``rows`` to the date partitions of table ``name``, replacing those dates whole."""
+    path = f"{folder}/{name}"
+    stored = list_names(rows.sparkSession, path) if keep_other_dates else []
+    if any(entry.endswith(".parquet") for entry in stored):
+        # Spark would read only the new partitions from then on, and hide the older files.
+        raise ValueError(f"{path} is not partitioned by date; write to another folder")
     (
         by_snapshot_date(rows, time)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
         .partitionBy(SNAPSHOT_DATE)
-        .parquet(f"{folder}/{name}")
+        .parquet(path)
     )

@@ -9,7 +9,7 @@ from cutline.files import Journal
 from cutline.functions.time import moment
 from cutline.monitoring.invoice_log import late_line_changes
 from cutline.operators.cutoffs import CUTOFF
-from cutline.plans import backfill, ingest
+from cutline.plans import backfill, ingest, upkeep
 from cutline.queries import preparation_sql
 from cutline.queries.dataset import Dataset
 from cutline.store import offline
@@ -64,9 +64,24 @@ def test_a_cutoff_that_loses_all_its_rows_is_emptied(spark, folder):
         assert tuples(view.read(spark), "customer_id", CUTOFF) == [(1, day(10))]
 
 
+def test_a_shorter_log_does_not_erase_dates_beyond_it(spark, folder):
+    windows, lines = Windows(10, 10, 10), [line(1, "1", day(n)) for n in (0, 15, 30)]
+    backfill.materialize(log(spark, lines), folder, None, None, windows)
+    published = stored_files(folder)
+    backfill.materialize(log(spark, lines[:1]), folder, None, None, windows)
+    assert stored_files(folder) == published
+
+
+def test_a_range_is_not_mixed_into_a_view_that_was_written_whole(spark, folder):
+    lines = log(spark, [line(1, "1", day(0)), line(1, "2", day(120))])
+    backfill.backfill_lines(lines, folder)
+    with pytest.raises(ValueError, match="not partitioned by date"):
+        backfill.materialize(lines, folder, None, None)
+
+
 def test_extending_the_view_adds_each_cutoff_once(spark, folder, monkeypatch):
     def extend(lines, run_no, windows=Windows()):
-        stored = backfill.extend_rfm_view(log(spark, lines), folder, run_no, windows)
+        stored = upkeep.extend_rfm_view(log(spark, lines), folder, run_no, windows)
         return tuples(stored, CUTOFF, "run_no", "frequency")
 
     lines = [line(1, "1", day(10)), line(1, "2", day(95))]
@@ -107,7 +122,7 @@ def test_daily_view_has_one_partition_per_date(spark, folder):
 def test_old_features_read_the_same_after_a_view_is_widened(spark, awkward_dir, folder):
     data = Dataset(spark, awkward_dir)
     narrow, requests = data.customer_store, data.table("entity_requests")
-    backfill.add_recent_browsing(narrow, RFM.name, data.events(), folder)
+    upkeep.add_recent_browsing(narrow, RFM.name, data.events(), folder)
     wide = FeatureStore.load(spark, folder)
     added = set(wide.feature_names) - set(narrow.feature_names)
     assert added == {"n_events_30d", "days_since_event"}
