@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark would assume for it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)
