@@ -4,13 +4,23 @@ Every query is a function of ``(spark, data_dir)``. One that writes files does s
 below ``spark.checkpoint.dir``; call the operator itself to choose the place.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.llm.decontamination import Decontaminator
+from cutline.llm.main_text import MainTextExtractor
 from cutline.llm.mixing import Mix, cyclic_weights
+from cutline.llm.near_duplicates import NearDuplicates
+from cutline.llm.neighbor_vote import NeighborVote
 from cutline.llm.pii import pseudonymize
+from cutline.llm.pseudo_likelihood import Training
 from cutline.llm.quality_rules import quality_report
+from cutline.llm.token_store import TokenStore
+from cutline.llm.tokenization import Encoding
+from cutline.llm.warc import WarcWriter, read_warc
+from cutline.session import SHUFFLE_PARTITIONS, scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.cutline.pseudonymSecret"
 # Anyone can undo pseudonyms made with this key. Set your own before sharing any output.
@@ -18,6 +28,12 @@ DEMONSTRATION_KEY = "cutline demonstration key"
 
 TRAINING_MIX = Mix(cyclic_weights([3, 1, 2]), budget=1.5, max_repeats=2)
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+FOLDS = 5
+MIN_QUALITY_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables: ``documents``, ``pages``, ``benchmark`` or ``labels``."""
@@ -71,3 +87,60 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         "copies",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the id and size of its class of exact and near copies."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and list the records read back from them."""
+    folder = scratch_folder(spark, "warc")
+    writer = WarcWriter(n_shards=int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    writer.write(read_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def store_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store, and list each document's place and checksum as its index finds them.
+
+    The folder of the tokenizer defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    spark = docs.sparkSession
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoding = Encoding.from_file(path, END_OF_DOCUMENT, by_word=True)
+    store = TokenStore.write(docs, scratch_folder(spark, "tokens"), encoding)
+    return store.fetch(store.keys(spark)).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy"
+    )
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``store_token_ids`` for all documents."""
+    return store_token_ids(read_table(spark, data_dir, "documents"))
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document is, under a masked language model trained on all of them."""
+    return Training().fit_and_score(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by the vote of labelled ones. A fifth is held out of the voters."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = NeighborVote.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other clutter."""
+    texts = MainTextExtractor.pretrained().extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
