@@ -45,6 +45,7 @@ FEATURES = (
     "in_clutter",
     "article_side",
     "section_share",
+    "next_section_share",
 )
 
 _MARKUP = re.compile(
@@ -183,7 +184,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 
     ``article_side`` is 1 inside the page's best-marked article, -1 outside it, and 0 if the page
     marks none. ``section_share`` compares the unlinked words around a block with the most that
-    any section of the page has.
+    any section of the page has; it is 0 for a block marked as clutter.
     """
     section_words: Counter[int] = Counter()
     best_rank = 0
@@ -194,16 +195,20 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     most_words = max([1, *section_words.values()])
 
     shallow = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
+    shares = [
+        0 if block.element.is_clutter else section_words[block.element.section] / most_words
+        for block in blocks
+    ] + [0]
     rows = [
         (
-            *own,
-            *previous,
-            *following,
+            *shallow[number + 1],
+            *shallow[number],
+            *shallow[number + 2],
             block.element.is_heading,
             block.element.is_clutter,
             best_rank and (1 if block.element.article_rank == best_rank else -1),
-            section_words[block.element.section] / most_words,
+            *shares[number : number + 2],
         )
-        for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
+        for number, block in enumerate(blocks)
     ]
     return np.array(rows, float).reshape(len(blocks), len(FEATURES))

@@ -24,15 +24,15 @@ class _Page:
     def build(self) -> tuple[str, str]:
         above = {
             "cookie": f"<p>{self._filler(8, 40)} {self._link(1, 3)}</p>",
-            "header": self._link(1, 3) + f"<p>{self._filler(2, 10)}</p>",
+            "header": self._link(1, 3) + f"<h2>{self._filler(1, 14)}</h2>",
             "menu": self._links(1, 2),
             "breadcrumb": " &gt; ".join(self._link(1, 3) for _ in range(3)),
             "ad": self._filler(3, 30),
         }
         below = {
             "share": " ".join(self._link(1, 1) for _ in range(4)),
-            "comments": f"<h3>{self._filler(1, 3)}</h3>" + self._several(self._comment, 1, 5),
-            "related": f"<h3>{self._filler(1, 3)}</h3>" + self._links(4, 12),
+            "comments": f"<h3>{self._filler(1, 14)}</h3>" + self._several(self._comment, 1, 5),
+            "related": f"<h3>{self._filler(1, 14)}</h3>" + self._links(4, 12),
             "sidebar": f"<p>{self._filler(8, 50)}</p>" + self._links(1, 5),
             "footer": f"<p>{self._filler(4, 30)}</p>{self._link(1, 2)} | {self._link(1, 2)}",
         }
