@@ -44,6 +44,16 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), modified]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file; it is an error if there is one."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Journal:
     """A folder of numbered JSON records, of which the last one counts.
 
@@ -70,12 +80,9 @@ class Journal:
     def append(self, record: dict[str, Any]) -> None:
         """Make ``record`` the last one."""
         _, final = _locate(self._spark, self._path(self._count() + 1))
-        file_system, draft = _locate(self._spark, f"{self._folder}/.draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=2).encode())
-        finally:
-            stream.close()
+        draft_path = f"{self._folder}/.draft-{uuid.uuid4().hex}"
+        write_bytes(self._spark, draft_path, json.dumps(record, indent=2).encode())
+        file_system, draft = _locate(self._spark, draft_path)
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"another job is writing to {self._folder}")
 

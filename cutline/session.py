@@ -1,16 +1,21 @@
 """The Spark session and the means by which jobs hold on to intermediate results."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cutline.files import absolute_uri, write_bytes
+
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,6 +33,8 @@ SESSION_SETTINGS = {
 # Without this a small cached table keeps all shuffle partitions, and each becomes a tiny file.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CHANGING_SETTINGS = threading.Lock()
+_SHIPPING = threading.Lock()
+_ARCHIVE = "cutline.zip"
 
 
 def build_session(
@@ -81,6 +88,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, unless it was submitted as ``cutline.zip``."""
+    with _SHIPPING:
+        if any(uri.endswith(f"/{_ARCHIVE}") for uri in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        uri = absolute_uri(spark, f"{scratch_folder(spark, 'library')}/{_ARCHIVE}")
+        write_bytes(spark, uri, content.getvalue())
+        spark.sparkContext.addPyFile(uri)
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a lazy result that reads them often."""
     path = scratch_folder(rows.sparkSession, purpose)
