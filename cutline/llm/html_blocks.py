@@ -48,6 +48,8 @@ FEATURES = (
     "next_section_share",
 )
 
+_ARTICLE_RANK = 3
+
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
@@ -63,20 +65,36 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INDIRECT_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
 
+@dataclass(slots=True, eq=False)
+class _Region:
+    """A part of the page that may be its article.
+
+    Its rank is 1 if a class name suggests so, 2 for ``<main>``, 3 for ``<article>``, and one more
+    if that holds an ``<h1>``. The rest of the page has rank 0.
+    """
+
+    rank: int = 0
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     """What an open element passes on to the text inside it."""
 
+    region: _Region
     tag: str = ""
     is_link: bool = False
     is_heading: bool = False
-    is_clutter: bool = False
     is_unseen: bool = False
-    # 0 outside any article; 1 where a class name suggests one, 2 in <main> and 3 in <article>.
-    article_rank: int = 0
-    # The number of the nearest enclosing element that groups paragraphs.
+    is_marked: bool = False
+    is_marked_in_region: bool = False
+    # Where the nearest enclosing element that groups paragraphs starts.
     section: int = 0
 
+    @property
+    def is_clutter(self) -> bool:
+        """Whatever wraps an article with a headline is layout, however it is named."""
+        return self.is_marked_in_region if self.region.rank > _ARTICLE_RANK else self.is_marked
+
 
 @dataclass(slots=True)
 class Block:
@@ -97,7 +115,7 @@ def _traits(tag: str, attributes: str) -> tuple[bool, bool, int]:
     if tag in ("html", "body"):
         return False, False, 0
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    rank = {"article": 3, "main": 2}.get(tag, int(not names.isdisjoint(ARTICLE_NAMES)))
+    rank = {"article": _ARTICLE_RANK, "main": 2}.get(tag, int(not names.isdisjoint(ARTICLE_NAMES)))
     is_clutter = tag in CLUTTER_TAGS or not names.isdisjoint(CLUTTER_NAMES)
     return is_clutter, is_hidden or tag in UNSEEN_TAGS, rank
 
@@ -106,7 +124,7 @@ class _OpenElements:
     """The elements that enclose the current place of a page."""
 
     def __init__(self) -> None:
-        self._stack = [_Element()]
+        self._stack = [_Element(_Region())]
         self._counts: Counter[str] = Counter()
 
     @property
@@ -121,18 +139,22 @@ class _OpenElements:
         if tag == self.innermost.tag and tag in ("a", "dd", "dt", "li", "td", "th", "tr"):
             self.close(tag)
         outer = self.innermost
-        is_clutter, is_unseen, rank = _traits(tag, attributes)
+        is_marked, is_unseen, rank = _traits(tag, attributes)
+        region = _Region(rank) if rank > outer.region.rank else outer.region
+        if tag == "h1" and region.rank == _ARTICLE_RANK:
+            region.rank += 1
         # Layouts wrap <main> in anything, and an article's headline often sits in a <header>.
-        is_content = tag == "main" or (tag == "h1" and outer.tag == "header" and outer.article_rank)
+        inherits = tag != "main" and not (tag == "h1" and outer.tag == "header" and region.rank)
         self._counts[tag] += 1
         self._stack.append(
             _Element(
+                region,
                 tag,
                 outer.is_link or tag == "a",
                 outer.is_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
-                not is_content and (outer.is_clutter or is_clutter),
                 outer.is_unseen or is_unseen,
-                max(outer.article_rank, rank),
+                is_marked or (inherits and outer.is_marked),
+                is_marked or (inherits and outer.is_marked_in_region and region is outer.region),
                 position if tag in ("article", "div", "main", "section", "td") else outer.section,
             )
         )
@@ -186,18 +208,21 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     marks none. ``section_share`` compares the unlinked words around a block with the most that
     any section of the page has; it is 0 for a block marked as clutter.
     """
+    in_clutter = [block.element.is_clutter for block in blocks]
     section_words: Counter[int] = Counter()
-    best_rank = 0
-    for block in blocks:
-        if not block.element.is_clutter:
-            section_words[block.element.section] += block.words * (1 - block.link_density)
-            best_rank = max(best_rank, block.element.article_rank)
+    region_words: Counter[_Region] = Counter()
+    for block, is_clutter in zip(blocks, in_clutter):
+        if not is_clutter:
+            unlinked = block.words * (1 - block.link_density)
+            section_words[block.element.section] += unlinked
+            region_words[block.element.region] += unlinked
+    articles = _articles(region_words)
     most_words = max([1, *section_words.values()])
 
     shallow = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
     shares = [
-        0 if block.element.is_clutter else section_words[block.element.section] / most_words
-        for block in blocks
+        0 if is_clutter else section_words[block.element.section] / most_words
+        for block, is_clutter in zip(blocks, in_clutter)
     ] + [0]
     rows = [
         (
@@ -205,10 +230,17 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             *shallow[number],
             *shallow[number + 2],
             block.element.is_heading,
-            block.element.is_clutter,
-            best_rank and (1 if block.element.article_rank == best_rank else -1),
+            in_clutter[number],
+            (1 if block.element.region in articles else -1) if articles else 0,
             *shares[number : number + 2],
         )
         for number, block in enumerate(blocks)
     ]
     return np.array(rows, float).reshape(len(blocks), len(FEATURES))
+
+
+def _articles(words: Counter[_Region]) -> set[_Region]:
+    """The regions of the highest rank, without ``<article>`` elements that are mere teasers."""
+    rank, most = max([(0, 0), *[(region.rank, n) for region, n in words.items()]])
+    least = most / 2 if rank >= _ARTICLE_RANK else 0
+    return {region for region, n in words.items() if rank and region.rank == rank and n >= least}
