@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cutline.llm.arrays import Words, chunks, combine
 
-WORD_TERMS = 896
-SHAPE_TERMS = 128
-N_TERMS = WORD_TERMS + SHAPE_TERMS
+WORD_TERMS = 956
+SHAPE_TERMS = 64
+REPETITION_TERMS = 4
+N_TERMS = WORD_TERMS + SHAPE_TERMS + REPETITION_TERMS
 
 # Vectors have whole coordinates and this length. Their products then stay below 2^24 and are exact
 # in single precision, so they do not depend on the batch or the processor.
@@ -23,11 +24,20 @@ VECTOR_LENGTH = 4000
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """One row of ``N_TERMS`` counts per text. Each word counts for its hash and for its shape."""
+    """One row of ``N_TERMS`` counts per text.
+
+    A word counts for three terms: its hash, its shape, and whether it repeats the word before it
+    or an earlier phrase.
+    """
     words = Words.of(texts)
     owners, hashes = words.owners(), words.hashes()[words.codes]
-    shapes = 2 * _shapes(words.spellings)[words.codes] + _ends_repeated_phrase(owners, hashes)
-    terms = np.stack([(hashes % WORD_TERMS).astype(np.int64), WORD_TERMS + shapes])
+    terms = np.stack(
+        [
+            (hashes % WORD_TERMS).astype(np.int64),
+            WORD_TERMS + _shapes(words.spellings)[words.codes],
+            WORD_TERMS + SHAPE_TERMS + _repetitions(owners, hashes),
+        ]
+    )
     counts = np.bincount((owners * N_TERMS + terms).ravel(), minlength=len(texts) * N_TERMS)
     return counts.reshape(len(texts), N_TERMS)
 
@@ -46,15 +56,15 @@ def _shapes(spellings: pa.Array) -> np.ndarray:
     return sum(np.asarray(flag).astype(np.int64) << bit for bit, flag in enumerate(flags))
 
 
-def _ends_repeated_phrase(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether a word and the two before it have already occurred in a row in their text."""
+def _repetitions(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Two bits: a word equals the last one; it ends three words that its text has had before."""
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
     phrases = owners.astype(np.uint64)
     for back in range(3):
         phrases = combine(phrases, np.roll(hashes, back))
-    is_whole = np.arange(len(owners)) - np.searchsorted(owners, owners) >= 2
-    repeated = np.zeros(len(owners), bool)
-    repeated[is_whole] = pd.Index(phrases[is_whole]).duplicated()
-    return repeated
+    bits = ((places >= 1) & (hashes == np.roll(hashes, 1))).astype(np.int64)
+    bits[places >= 2] += 2 * pd.Index(phrases[places >= 2]).duplicated()
+    return bits
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
