@@ -17,6 +17,7 @@ from cutline.llm.arrays import chunks
 from cutline.llm.decision_tree import Tree
 from cutline.llm.html_blocks import block_features, text_blocks
 from cutline.llm.page_layouts import labelled_layouts
+from cutline.session import ship_library
 
 MAX_DEPTH = 8
 MIN_LEAF_BLOCKS = 15
@@ -68,5 +69,6 @@ class MainTextExtractor:
                 texts = pa.array(self.texts(chunk["text"].to_pylist()), chunk["text"].type)
                 yield chunk.drop_columns("text").append_column("text", texts)
 
+        ship_library(pages.sparkSession)
         raw = pages.select("page_id", "url", F.make_valid_utf8("html").alias("text"))
         return raw.mapInArrow(extract, raw.schema)

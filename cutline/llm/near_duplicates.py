@@ -26,7 +26,7 @@ from cutline.llm.bag_minhash import signatures
 from cutline.llm.columns import text_or_empty, unused_name
 from cutline.llm.components import connected_components
 from cutline.llm.joins import join_keys, sized
-from cutline.session import staged
+from cutline.session import ship_library, staged
 
 # Keeps rounding from turning an upper bound into one that is slightly too low.
 _SLACK = 1e-9
@@ -86,6 +86,7 @@ class NearDuplicates:
 
     def _classified_texts(self, docs: DataFrame) -> DataFrame:
         """``_distinct_texts`` with the ``root`` node of each one's class."""
+        ship_library(docs.sparkSession)
         texts = self._distinct_texts(docs)
         entries = texts.select("node", F.explode("buckets").alias("bucket"))
         ends = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))

@@ -16,6 +16,7 @@ from cutline.llm.latent_semantics import (
     inverse_document_frequencies,
     term_counts,
 )
+from cutline.session import ship_library
 
 TEXTS_PER_BLOCK = 128
 
@@ -51,6 +52,7 @@ class NeighborVote:
         ``max_examples`` labelled ones, chosen by a hash, which bounds what is broadcast. Null
         labels and labels of absent documents are ignored, and several for one id are averaged.
         """
+        ship_library(docs.sparkSession)
         examples = _examples(docs, labels, max_examples)
         blocks = [
             np.frombuffer(b"".join(batch["counts"].to_pylist()), np.int32).reshape(-1, N_TERMS)

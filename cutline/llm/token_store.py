@@ -25,7 +25,7 @@ from cutline.llm.columns import text_or_empty
 from cutline.llm.shared_files import Draft, SharedFolder
 from cutline.llm.token_index import IndexPart, part_column, part_of, write_part
 from cutline.llm.tokenization import Encoding, encoder
-from cutline.session import SHUFFLE_PARTITIONS
+from cutline.session import SHUFFLE_PARTITIONS, ship_library
 
 MAX_SHARD_BYTES = 1 << 30
 MAX_SHARD_DOCUMENTS = 250_000
@@ -73,6 +73,7 @@ class TokenStore:
     ) -> Self:
         """Encode ``docs`` into the folder ``path``. The texts cross one shuffle, the ids none."""
         spark = docs.sparkSession
+        ship_library(spark)
         folder = SharedFolder.at(spark, path)
         catalog_name = f"catalog-{uuid.uuid4().hex}"
         write_shards = partial(_write_shards, folder, encoding, max_shard_bytes)
@@ -112,6 +113,7 @@ class TokenStore:
         ``start`` counts the ids of all earlier documents, and ``ids`` holds the document's own as
         little-endian unsigned 32-bit integers.
         """
+        ship_library(keys.sparkSession)
         return (
             keys.select(*[F.col(name).cast("long") for name in _KEY])
             .where(F.isnotnull("copy"))

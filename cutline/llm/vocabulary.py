@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.llm.arrays import Words, chunks, lists, offsets
-from cutline.session import staged
+from cutline.session import ship_library, staged
 
 # The symbol of every word outside the shortlist.
 OTHER = 0
@@ -25,6 +25,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             hashes = words.hashes().view(np.int64)
             yield pa.record_batch({"word": hashes, "n": np.bincount(words.codes)})
 
+    ship_library(docs.sparkSession)
     partial_counts = docs.select("text").mapInArrow(count, "word long, n long")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -22,7 +22,7 @@ from cutline.llm.arrays import chunks
 from cutline.llm.joins import sized
 from cutline.llm.shared_files import Draft, SharedFolder
 from cutline.llm.warc_records import format_record, parse_records
-from cutline.session import staged
+from cutline.session import ship_library, staged
 
 SAMPLES_PER_SHARD = 64
 HEADER_BYTES = 500
@@ -69,6 +69,7 @@ class WarcWriter:
     def write(self, pages: DataFrame, path: str) -> None:
         """Write the archives into the folder ``path``, and then their manifest."""
         spark = pages.sparkSession
+        ship_library(spark)
         folder = SharedFolder.at(spark, path)
         payload = F.coalesce("html", F.lit("")).cast("binary")
         pages = pages.select(
@@ -151,6 +152,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     A revisit has the size and digest of the full payload, but no ``payload``. A damaged or
     shortened file fails the job.
     """
+    ship_library(spark)
     folder = SharedFolder.at(spark, path)
     files = folder.manifest(spark)["files"]
     schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
