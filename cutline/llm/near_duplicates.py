@@ -6,11 +6,9 @@ Jaccard similarity of their bags reaches the threshold. Classes are the connecte
 Every two texts that share a band are accounted for, without listing all pairs of a bucket:
 
 1. Exact copies become one text before banding.
-2. The members of a bucket are compared with its leader only. That joins up a group of near copies
-   with a few comparisons per member.
-3. What remains are members of one bucket in different classes. Shingles that no other class has
-   put an exact bound on their similarity, which dismisses texts that merely share a passage.
-   The pairs that the bound lets through are compared.
+2. The members of a bucket are compared with its leader, the one whose buckets are the fullest. In
+   a group of near copies that is the most typical text, so a few comparisons per member suffice.
+3. Members of one bucket that are still in different classes are settled in ``bucket_overlaps``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,14 +21,12 @@ from pyspark.sql import functions as F
 
 from cutline.llm.arrays import Words, chunks, combine, lists, offsets
 from cutline.llm.bag_minhash import signatures
+from cutline.llm.bucket_overlaps import reaches, remaining_links
 from cutline.llm.columns import text_or_empty, unused_name
 from cutline.llm.components import connected_components
 from cutline.llm.joins import join_keys, sized
 from cutline.session import ship_library, staged
 
-# Keeps rounding from turning an upper bound into one that is slightly too low.
-_SLACK = 1e-9
-
 
 def _row_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "digest": F.unhex(F.sha2(text_or_empty(), 256))}
@@ -40,8 +36,9 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*[value.alias(name) for name, value in _row_key().items()], "text")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(sized(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+    found = rows.join(sized(roots.toDF(node, name)), node, "left")
+    return found.withColumn(name, F.coalesce(name, node))
 
 
 @dataclass(frozen=True)
@@ -53,12 +50,17 @@ class NearDuplicates:
     is one shingle, so all null, empty and blank texts form one class. Texts of any length are
     compared whole. Repeated rows are exact copies, a null id counts as larger than any other, and
     an empty table gives an empty result.
+
+    Attributes:
+        block_shingles: the size of the blocks that a crowded bucket is compared in. It bounds the
+            memory of a task and has no effect on the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     slots_per_band: int = 6
+    block_shingles: int = 100_000
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size``."""
@@ -89,19 +91,28 @@ class NearDuplicates:
         ship_library(docs.sparkSession)
         texts = self._distinct_texts(docs)
         entries = texts.select("node", F.explode("buckets").alias("bucket"))
-        ends = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        leaders = staged(ends.where("low < high").select("bucket", "low"), "bucket-leaders")
-        members = staged(entries.join(sized(leaders), "bucket"), "bucket-members")
-        bags = self._bags(docs, texts.join(members.select("node").distinct(), "node"))
-
-        followers = members.where("low < node")
-        with_leader = followers.select("low", F.col("node").alias("high")).distinct()
-        roots = connected_components(self._verified(with_leader, bags))
-
-        pairs = self._open_pairs(_with_root(followers.drop("low"), roots), bags)
-        further = self._verified(pairs.join(with_leader, ["low", "high"], "anti"), bags)
+        crowds = staged(entries.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+        members = staged(entries.join(sized(crowds), "bucket"), "bucket-members")
+        company = members.groupBy("node").agg(F.sum("count").alias("company"))
+        candidates = staged(texts.select("node", *_row_key()).join(company, "node"), "candidates")
+        bags = self._bags(docs, candidates.drop("company"))
+
+        leaders = (
+            members.join(sized(candidates.select("node", "company")), "node")
+            .groupBy("bucket")
+            .agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
+        )
+        leaders = staged(leaders, "bucket-leaders")
+        others = members.join(sized(leaders), "bucket").where("node != leader").drop("count")
+        roots = connected_components(self._links_to_leaders(others, bags))
+
+        placed = _with_root(_with_root(others, roots, "node", "root"), roots, "leader", "led_by")
+        follows = (F.col("root") == F.col("led_by")).alias("follows_leader")
+        placed = staged(placed.select("bucket", "node", "root", follows), "bucket-classes")
+        further = remaining_links(placed, bags, self.threshold, self.block_shingles)
         known = roots.select(F.col("root").alias("low"), F.col("node").alias("high"))
-        return _with_root(texts.drop("buckets"), connected_components(known.unionByName(further)))
+        roots = connected_components(known.unionByName(further))
+        return _with_root(texts.drop("buckets"), roots, "node", "root")
 
     def _distinct_texts(self, docs: DataFrame) -> DataFrame:
         """Each text's ``digest``, ``buckets``, ``n_rows``, least ``doc_id`` and ``node`` number."""
@@ -124,66 +135,23 @@ class NearDuplicates:
 
     def _bags(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``node`` and ``bag`` of each of ``texts``."""
-        wanted = staged(texts.select("doc_id", "digest", "node"), "candidates")
-        found = join_keys(docs.select("doc_id", "text"), wanted, _row_key(), "inner")
+        found = join_keys(docs.select("doc_id", "text"), texts, _row_key(), "inner")
         once = found.select("node", "text").dropDuplicates(["node"])
         return staged(once.mapInArrow(self._list_bags, "node long, bag array<long>"), "bags")
 
-    def _verified(self, pairs: DataFrame, bags: DataFrame) -> DataFrame:
-        """Those pairs of nodes ``low`` and ``high`` whose similarity reaches the threshold."""
-        overlap = F.size(F.array_intersect("low_bag", "high_bag"))
-        needed = (F.size("low_bag") + F.size("high_bag")) * self.threshold / (1 + self.threshold)
-        return (
-            pairs.join(bags.toDF("high", "high_bag").hint("merge"), "high")
-            .join(bags.toDF("low", "low_bag").hint("merge"), "low")
-            .where(overlap >= needed * (1 - _SLACK))
-            .select("low", "high")
-        )
-
-    def _open_pairs(self, members: DataFrame, bags: DataFrame) -> DataFrame:
-        """The pairs of one bucket and two classes that may reach the threshold.
-
-        Two texts overlap in no more than the shingles that each shares with any other class, and
-        both their own shingles add to the union. For a link, the one with fewer own shingles must
-        therefore be within half the allowance. Such anchors are first tried a class at a time.
-        """
-        mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_mixed"))
-        mixed = staged(mixed.where("is_mixed").select("bucket"), "mixed-buckets")
-        members = members.join(sized(mixed), "bucket")
-        members = members.join(sized(self._allowances(members, bags)), "node")
-
-        anchors = members.where(2 * F.col("own") <= F.col("allowance"))
-        anchors = anchors.select("bucket", "root", "node", "own", "allowance")
-        anchors = anchors.toDF("bucket", "anchor_root", "anchor", "anchor_own", "anchor_allowance")
-        classes = anchors.groupBy("bucket", "anchor_root").agg(F.min("anchor_own").alias("least"))
+    def _links_to_leaders(self, members: DataFrame, bags: DataFrame) -> DataFrame:
+        """The pairs of ``node`` and ``leader`` that reach the threshold, as ``low`` and ``high``."""
+        overlap = F.size(F.array_intersect("bag", "leader_bag"))
         return (
-            members.join(sized(staged(classes, "anchor-classes")), "bucket")
-            .where("root != anchor_root AND own + least <= allowance")
-            .join(anchors, ["bucket", "anchor_root"])
-            .where("anchor_own <= own AND own + anchor_own <= least(allowance, anchor_allowance)")
-            .select(F.least("node", "anchor"), F.greatest("node", "anchor"))
-            .toDF("low", "high")
+            members.select("node", "leader")
             .distinct()
+            .join(bags.hint("merge"), "node")
+            .join(bags.toDF("leader", "leader_bag").hint("merge"), "leader")
+            .where(reaches(overlap, F.size("bag") + F.size("leader_bag"), self.threshold))
+            .select(F.least("node", "leader"), F.greatest("node", "leader"))
+            .toDF("low", "high")
         )
 
-    def _allowances(self, members: DataFrame, bags: DataFrame) -> DataFrame:
-        """Per text that may link to another class: its ``own`` shingles, and how many a link bears."""
-        shingles = bags.join(members.select("node", "root").distinct(), "node").select(
-            "node", "root", F.size("bag").alias("size"), F.explode("bag").alias("shingle")
-        )
-        spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-        shared = staged(spread.where("is_shared").select("shingle"), "shared-shingles")
-        n_shared = F.count("*")
-        counted = (
-            shingles.join(sized(shared), "shingle")
-            .groupBy("node")
-            .agg(
-                (F.first("size") - n_shared).alias("own"),
-                (n_shared * (1 / self.threshold - 1 + _SLACK)).alias("allowance"),
-            )
-        )
-        return staged(counted.where("own <= allowance"), "allowances")
-
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number with each of its distinct shingles, and how often that occurs."""
         words = Words.of(texts)

@@ -81,7 +81,9 @@ def test_the_signature_of_a_union_is_the_minimum_in_any_batch():
         assert (sign([a, b], 64).min(axis=0) == sign([a | b], 64)[0]).all()
 
 
-@pytest.mark.parametrize("finder", [NearDuplicates(), NearDuplicates(bands=12, slots_per_band=1)])
+@pytest.mark.parametrize(
+    "finder", [NearDuplicates(), NearDuplicates(bands=12, slots_per_band=1, block_shingles=4000)]
+)
 def test_classes_equal_brute_force_also_with_crowded_buckets(spark, rows, finder):
     classes = finder.classes(documents(spark, rows))
     assert in_order(classes.collect()) == in_order(brute_force_classes(rows))
