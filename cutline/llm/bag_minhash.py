@@ -79,7 +79,8 @@ def _follow(minima: np.ndarray, bags: np.ndarray, seeds: np.ndarray, times: np.n
         waits = -np.log(_uniform(draws))
         waits[0] += times
         points = np.cumsum(waits, axis=0) if stride > 1 else waits
-        np.minimum.at(minima.reshape(-1), (bags * size + _slots(draws, size)).ravel(), points.ravel())
+        cells = bags * size + _slots(draws, size)
+        np.minimum.at(minima.reshape(-1), cells.ravel(), points.ravel())
         alive = points[-1] < minima.max(axis=1)[bags]
         bags, seeds, times, drawn = bags[alive], seeds[alive], points[-1][alive], drawn + stride
 

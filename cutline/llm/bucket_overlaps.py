@@ -23,7 +23,7 @@ _SLACK = 1e-9
 
 
 def reaches[T: (Column, np.ndarray)](overlap: T, sizes: T, threshold: float) -> T:
-    """Whether two bags, of ``sizes`` together, have a Jaccard similarity of ``threshold`` or more."""
+    """Whether two bags, of ``sizes`` together, reach a Jaccard similarity of ``threshold``."""
     return overlap >= sizes * (threshold / (1 + threshold) * (1 - _SLACK))
 
 

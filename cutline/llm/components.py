@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         parents = staged(parents, "parents")
         lookup = sized(parents)
-        of_high = F.when(F.col("low") == F.col("of_high"), F.col("high")).otherwise(F.col("of_high"))
+        is_to_parent = F.col("low") == F.col("of_high")
+        of_high = F.when(is_to_parent, F.col("high")).otherwise(F.col("of_high"))
         of_low = F.coalesce("of_low", "low")
         moved = (
             links.join(lookup.toDF("high", "of_high"), "high")

@@ -118,6 +118,7 @@ class NearDuplicates:
         """Each text's ``digest``, ``buckets``, ``n_rows``, least ``doc_id`` and ``node`` number."""
         schema = "doc_id long, digest binary, buckets array<long>"
         buckets = F.first("buckets").alias("buckets")
+        n_of_least_id = F.coalesce(F.min_by("n_rows", "doc_id"), F.sum("n_rows"))
         texts = (
             _keyed_texts(docs)
             .mapInArrow(self._sign, schema)
@@ -128,7 +129,7 @@ class NearDuplicates:
                 buckets,
                 F.min("doc_id").alias("doc_id"),
                 F.sum("n_rows").alias("n_rows"),
-                (F.coalesce(F.min_by("n_rows", "doc_id"), F.sum("n_rows")) > 1).alias("is_repeated"),
+                (n_of_least_id > 1).alias("is_repeated"),
             )
         )
         return staged(texts.withColumn("node", F.monotonically_increasing_id()), "signed-texts")
@@ -140,7 +141,7 @@ class NearDuplicates:
         return staged(once.mapInArrow(self._list_bags, "node long, bag array<long>"), "bags")
 
     def _links_to_leaders(self, members: DataFrame, bags: DataFrame) -> DataFrame:
-        """The pairs of ``node`` and ``leader`` that reach the threshold, as ``low`` and ``high``."""
+        """The pairs of ``node`` and ``leader`` that reach the threshold, the lower one first."""
         overlap = F.size(F.array_intersect("bag", "leader_bag"))
         return (
             members.select("node", "leader")

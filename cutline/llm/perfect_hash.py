@@ -67,6 +67,7 @@ class PerfectHash:
             at = first_word + (places >> 6)
             word, bit = self._bits[at], np.uint64(1) << (places & 63).astype(np.uint64)
             is_set = word & bit != 0
-            numbers[pending[is_set]] = (self._ranks[at] + np.bitwise_count(word & (bit - 1)))[is_set]
+            ranks = self._ranks[at] + np.bitwise_count(word & (bit - 1))
+            numbers[pending[is_set]] = ranks[is_set]
             pending, first_word = pending[~is_set], first_word + n_words
         return numbers

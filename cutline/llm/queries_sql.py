@@ -2,6 +2,8 @@
 
 from cutline.llm.quality_rules import STOP_WORDS
 
+_STOP_SPELLINGS = STOP_WORDS + [word.capitalize() for word in STOP_WORDS]
+
 QUALITY_VERDICTS = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text,
@@ -29,8 +31,7 @@ WITH texts AS (
            coalesce(covered.n, 0) AS n_repeat_words,
            len(lines) AS n_lines,
            len(regexp_extract_all(text, '\p{{Lu}}')) AS n_capitals,
-           len([word FOR word IN words
-                     IF word IN {STOP_WORDS + [word.capitalize() for word in STOP_WORDS]}]) AS n_stop
+           len([word FOR word IN words IF word IN {_STOP_SPELLINGS}]) AS n_stop
     FROM texts LEFT JOIN covered USING (doc_id)
 ), judged AS (
     SELECT *, concat_ws(',',

@@ -188,7 +188,8 @@ def _write_shards(
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             key = doc_id, key[1] + 1 if doc_id == key[0] else 0
             ids = encode(text.as_py())
-            if entries and (draft.size + len(ids) > max_bytes or len(entries) == MAX_SHARD_DOCUMENTS):
+            is_full = entries and draft.size + len(ids) > max_bytes
+            if is_full or len(entries) == MAX_SHARD_DOCUMENTS:
                 yield finish()
                 entries, n_shards = [], n_shards + 1
             if not entries:

@@ -63,13 +63,14 @@ class Vocabulary:
 
         words, n = held["word"].to_numpy(), held["n"].to_numpy()
         symbols = np.full(len(words), OTHER, np.uint16)
-        symbols[np.searchsorted(words, np.array(shortlist, np.int64))] = 1 + np.arange(len(shortlist))
+        listed = np.searchsorted(words, np.array(shortlist, np.int64))
+        symbols[listed] = 1 + np.arange(len(listed))
         other_total = 1 + int(histogram.prod(axis=1).sum() - n[symbols != OTHER].sum())
         log_shares = np.where(symbols == OTHER, np.log(n / other_total), 0.0)
         return cls(words, symbols, log_shares, counts.where(F.col("n") <= rare_up_to), other_total)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Store per ``row``: its ``symbols``, its held words' ``log_share`` and its ``rare`` ones."""
+        """Store per ``row``: ``symbols``, the held words' ``log_share`` and the ``rare`` ones."""
         held = docs.sparkSession.sparkContext.broadcast((self.words, self.symbols, self.log_shares))
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

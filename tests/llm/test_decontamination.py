@@ -5,9 +5,7 @@ import pytest
 
 from cutline.llm.decontamination import Decontaminator
 from tests.compare import tuples
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose
-
-ITEMS = "item_id long, text string"
+from tests.llm.corpora import ITEMS, ODD_DOCUMENTS, documents, in_order, prose
 
 
 def normal_words(text):
@@ -41,7 +39,8 @@ def test_report_equals_brute_force(spark, windows_per_broadcast):
     items += [(None, prose(909, 8)), (23, prose(906, 20)), (23, prose(906, 20)), (3, prose(907, 9))]
     rows = [(n, babble(n)) for n in range(60)] + ODD_DOCUMENTS
     benchmark = documents(spark, items, ITEMS)
-    report = Decontaminator(benchmark, 5, 0.05, windows_per_broadcast).report(documents(spark, rows))
+    decontaminator = Decontaminator(benchmark, 5, 0.05, windows_per_broadcast)
+    report = decontaminator.report(documents(spark, rows))
     expected = [brute_force(*row, items, 5) for row in rows]
     assert in_order(report.drop("spans").collect()) == in_order(expected)
 

@@ -30,7 +30,7 @@ LAYOUTS = {
         <article>{STORY}</article><div><p>{REMARK}</p></div></div>""",
     "teasers": f"""<article>{STORY}</article>
         <div><article><h2><a href=/x>Other story</a></h2><p>A line about it.</p></article></div>""",
-    "headline in a header": f"""<article><header><h1>Harbour reopens</h1><p>By A. Writer</p></header>
+    "headline in a header": f"""<article><header><h1>Harbour reopens</h1><p>By Staff</p></header>
         <section><p>{FIRST}</section><section><p>Yes.</section><div><p>{SECOND}</div></article>""",
 }
 
@@ -90,7 +90,8 @@ def test_odd_rows(spark, extractor):
 
 
 def test_a_callers_labels_decide_what_is_content(spark):
-    labelled = spark.createDataFrame([(f"{LINKS}<p>{FIRST}", "Home\nWorld news")] * 20, ["html", "text"])
+    examples = [(f"{LINKS}<p>{FIRST}", "Home\nWorld news")] * 20
+    labelled = spark.createDataFrame(examples, ["html", "text"])
     assert MainTextExtractor.fit(labelled).texts([f"{LINKS}<p>{SECOND}"]) == ["Home\nWorld news"]
 
 

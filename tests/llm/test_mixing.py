@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from cutline.llm.mixing import Mix, cyclic_weights, named_weights
 from cutline.llm.prefix_sums import sum_before
 from tests.compare import tuples
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order
+from tests.llm.corpora import ODD_DOCUMENTS, SOURCED, documents, in_order
 
-SOURCED = "doc_id long, text string, source string"
 MIX = Mix(cyclic_weights([3, 1, 2]), budget=1.5, max_repeats=2)
 
 

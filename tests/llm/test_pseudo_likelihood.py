@@ -51,7 +51,8 @@ def test_scores_equal_masking_each_word_in_turn(spark, model):
 
     def brute_force(doc_id, text):
         words, total = (text or "").lower().encode().split(), 0.0
-        symbols = [36, 36, *[shortlist.index(w) + 1 if w in shortlist else 0 for w in words], 36, 36]
+        inner = [shortlist.index(word) + 1 if word in shortlist else 0 for word in words]
+        symbols = [36, 36, *inner, 36, 36]
         for at, word in enumerate(words):
             around = conditional(model.weights, symbols[at : at + 2], symbols[at + 3 : at + 5])
             share = 1 if word in shortlist else max(counts[word], 1) / others
@@ -74,7 +75,8 @@ def test_unseen_texts_beat_their_own_words_shuffled(spark, model):
 
 
 def test_the_model_depends_on_neither_layout_nor_memory_bound(spark, model):
-    again = replace(TRAINING, max_held_words=10**6).fit(documents(spark, CORPUS[::-1]).repartition(5))
+    reordered = documents(spark, CORPUS[::-1]).repartition(5)
+    again = replace(TRAINING, max_held_words=10**6).fit(reordered)
     assert np.array_equal(again.weights, model.weights)
 
 

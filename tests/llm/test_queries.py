@@ -8,9 +8,7 @@ from cutline.llm import queries, queries_sql
 from cutline.llm.queries import read_table
 from cutline.session import staged
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose
-
-SOURCED = "doc_id long, text string, source string"
+from tests.llm.corpora import ITEMS, ODD_DOCUMENTS, SOURCED, documents, edited, prose
 
 
 @pytest.mark.parametrize("name", ["quality_verdicts", "benchmark_overlap", "archived_pages"])
@@ -36,7 +34,8 @@ def test_query_returns_every_document_once(spark, small_dir, query):
 
 def test_quality_scores_are_accurate_on_held_out_labels(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir).where("held_out")
-    judged = tuples(scores.join(read_table(spark, medium_dir, "labels"), "doc_id"), "quality", "predicted")
+    labels = read_table(spark, medium_dir, "labels")
+    judged = tuples(scores.join(labels, "doc_id"), "quality", "predicted")
     for label in (0, 1):
         predictions = [predicted for quality, predicted in judged if quality == label]
         assert predictions.count(label) >= 0.9 * len(predictions) > 0
@@ -55,9 +54,10 @@ def test_main_texts_are_the_articles(spark, medium_dir):
 def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     clean = [(number, prose(number, 100)) for number in range(10)]
     question = prose(50, 30)
-    planted = [(20, "buy | now " * 50), (21, edited(clean[3][1], 1, 1)), (22, prose(22, 90) + question)]
-    rows = [(*row, "ab"[n % 2] if n % 5 else None) for n, row in enumerate(clean + planted + ODD_DOCUMENTS)]
-    spark.createDataFrame([(1, question)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    junk, copy, leak = "buy | now " * 50, edited(clean[3][1], 1, 1), prose(22, 90) + question
+    texts = [*clean, (20, junk), (21, copy), (22, leak), *ODD_DOCUMENTS]
+    rows = [(*row, "ab"[n % 2] if n % 5 else None) for n, row in enumerate(texts)]
+    spark.createDataFrame([(1, question)], ITEMS).write.parquet(f"{folder}/benchmark.parquet")
 
     results = [documents(spark, rows, SOURCED)]
     for name, stage in corpus_pipeline.STAGES:
@@ -74,5 +74,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
 
 def test_the_pipeline_runs_on_empty_tables(spark, folder):
     spark.createDataFrame([], SOURCED).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([], ITEMS).write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
