@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType, StructType
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,6 +38,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def walk_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The full name of every file in and below ``path``, hidden ones too, in ascending order."""
+    file_system, located = _locate(spark, path)
+
+    def walk(folder: JavaObject) -> Iterator[str]:
+        entries = {entry.getPath().toString(): entry for entry in file_system.listStatus(folder)}
+        for name, entry in sorted(entries.items()):
+            yield from walk(entry.getPath()) if entry.isDirectory() else [name]
+
+    return walk(located)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> tuple[tuple[str, DataType, bool], ...]:
+    """Each column of a Parquet file: its name, its type, and whether it is a time in nanoseconds.
+
+    Spark has no type for the latter, but can read it as a long.
+    """
+    java = partial(getattr, spark._jvm)
+    file_system, located = _locate(spark, unquote(uri))
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(file_system.getConf(), located).getFileMetaData().getSchema()
+    settings = java("org.apache.spark.sql.internal.SQLConf")()
+    settings.setConfString("spark.sql.legacy.parquet.nanosAsLong", "true")
+    package = "org.apache.spark.sql.execution.datasources.parquet"
+    converted = java(f"{package}.ParquetToSparkSchemaConverter")(settings).convert(stored)
+    return tuple(
+        (field.name, field.dataType, "TIMESTAMP(NANOS" in str(raw.getLogicalTypeAnnotation()))
+        for field, raw in zip(StructType.fromJson(json.loads(converted.json())), stored.getFields())
+    )
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Numbers that change when a table gains files or is written anew."""
     file_system, located = _locate(spark, path)
@@ -67,10 +108,12 @@ class Journal:
 
     def latest(self) -> dict[str, Any] | None:
         """The last record, or None if there is none yet."""
-        count = self._count()
-        if not count:
-            return None
-        file_system, located = _locate(self._spark, self._path(count))
+        count = len(self)
+        return self.record(count) if count else None
+
+    def record(self, number: int) -> dict[str, Any]:
+        """The record with a number from 1 to the journal's length."""
+        file_system, located = _locate(self._spark, self._path(number))
         stream = file_system.open(located)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -79,7 +122,7 @@ class Journal:
 
     def append(self, record: dict[str, Any]) -> None:
         """Make ``record`` the last one."""
-        _, final = _locate(self._spark, self._path(self._count() + 1))
+        _, final = _locate(self._spark, self._path(len(self) + 1))
         draft_path = f"{self._folder}/.draft-{uuid.uuid4().hex}"
         write_bytes(self._spark, draft_path, json.dumps(record, indent=2).encode())
         file_system, draft = _locate(self._spark, draft_path)
@@ -89,7 +132,7 @@ class Journal:
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
-    def _count(self) -> int:
+    def __len__(self) -> int:
         """Records are numbered without gaps, so a long journal is searched instead of listed."""
         count, stride = 0, 1
         while exists(self._spark, self._path(count + stride)):

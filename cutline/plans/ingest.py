@@ -38,8 +38,10 @@ def clean_log(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
 def ingest_workbooks(spark: SparkSession, workbooks: DataFrame | str, output_dir: str) -> DataFrame:
     """Write ``clean_lines`` and ``quarantine`` from a workbook table or a folder of xlsx files."""
     if isinstance(workbooks, str):
-        workbooks = sheets.read_workbook_folder(spark, workbooks)
-    with cached(sheets.decode_workbooks(workbooks)) as decoded:
+        decoded = sheets.decode_workbook_folder(spark, workbooks)
+    else:
+        decoded = sheets.decode_workbooks(workbooks)
+    with cached(decoded):
         tables = {CLEAN_LINES: sheets.kept_lines(decoded), QUARANTINE: sheets.quarantined(decoded)}
         return write_tables(tables, output_dir)[CLEAN_LINES]
 

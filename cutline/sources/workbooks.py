@@ -4,7 +4,8 @@ An xlsx file cannot be split, but the format limits a tab to about a million row
 scales with the number of files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cutline.files import walk_files
 from cutline.functions.parsing import parse_serial_time
 from cutline.operators.cleaning import clean_lines
-from cutline.session import SHUFFLE_PARTITIONS
+from cutline.session import SHUFFLE_PARTITIONS, scratch_folder
 from cutline.sources import xlsx
 from cutline.sources.fields import (
     COLUMN_OF_FIELD,
@@ -29,6 +31,8 @@ from cutline.sources.schemas import LONG, STRING, WORKBOOKS, conform, schema_of
 
 MAX_ROWS_PER_TAB = 2**20
 FILES_PER_TASK = 100
+FILES_PER_LISTING = 100_000
+ROWS_PER_BATCH = 10_000
 
 UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
@@ -45,57 +49,75 @@ _DECODED = schema_of(
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in and below ``folder`` as a workbook table, numbered in path order.
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """One row per sheet row, typed and with a ``status``, and one more row per file.
+
+    A file's own row has no ``row_no``; its status is ok, unreadable or bad_header. A file that
+    breaks halfway yields no sheet rows at all, and never fails the job.
+    """
+    workbooks = conform(workbooks, WORKBOOKS, "workbooks")
+    return _decode(workbooks.repartition(_n_tasks(workbooks), "workbook_id"))
+
+
+def decode_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``decode_workbooks`` for the xlsx files in and below ``folder``, numbered in path order.
 
-    The scan skips files of no bytes, such as failed uploads. Starting from the listing that
-    Spark holds anyway keeps them, without content, so that they are quarantined.
+    The extension may be in any case. Spark's scan skips files of no bytes and names that start
+    with ``_`` or ``.``; starting from a listing of our own quarantines these instead of losing
+    them. The join with that listing is also the one shuffle that deals the files out.
     """
+    listing = _list_workbooks(spark, folder)
     reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    paths = sorted(files.inputFiles())
-    numbered = pa.table({"workbook_id": range(1, len(paths) + 1), "file_name": paths})
-    listing = spark.createDataFrame(numbered, WORKBOOKS[:2])
-    contents = files.select(F.input_file_name().alias("file_name"), "content")
-    return listing.join(contents, "file_name", "left").select(*WORKBOOKS.names)
+    files = reader.load(folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    contents = files.select(F.col("path").alias("file_name"), "content")
+    n_tasks = _n_tasks(listing)
+    listing, contents = (side.repartition(n_tasks, "file_name") for side in (listing, contents))
+    joined = listing.hint("shuffle_hash").join(contents, "file_name", "left")
+    return _decode(joined.select(*WORKBOOKS.names))
 
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """One row per sheet row, typed and with a ``status``, and one more row per file.
+def sheet_decoder() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that tasks run: from workbooks to batches of at most ``ROWS_PER_BATCH`` rows.
 
-    A file's own row has no ``row_no``; its status is ok, unreadable or bad_header. A file that
-    breaks halfway yields no sheet rows at all, and never fails the job.
+    A file's batches are held back, in Arrow's compact form, until it has been read to its end.
     """
-    arrow_schema = to_arrow_schema(_DECODED)
+    schema = to_arrow_schema(_DECODED)
 
-    def records(content: bytes | None) -> list[dict]:
-        if content is None:
-            return [{"file_status": UNREADABLE, "reason": "no content"}]
+    def records(content: bytes) -> Iterator[dict]:
+        rows = xlsx.first_tab_rows(content)
+        row_no, header = next(rows, (1, {}))
+        column_of = {name: column for column, name in reversed(header.items()) if row_no == 1}
+        if missing := [field for field in REQUIRED_FIELDS if field not in column_of]:
+            yield {"file_status": BAD_HEADER, "reason": f"no header {', '.join(missing)}"}
+        else:
+            yield {"file_status": OK}
+        columns = [column_of.get(field) for field in FIELDS]
+        # Also under a bad header the rows are read, to tell whether the file is damaged.
+        for row_no, texts in rows:
+            if not missing:
+                yield {"row_no": row_no, "raw": tuple(map(texts.get, columns))}
+
+    def batches_of(file: dict, content: bytes | None) -> list[pa.RecordBatch]:
+        def pack(lot: Iterable[dict]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([file | record for record in lot], schema)
+
+        reason = "no content, or a name that hides the file from Spark"
         try:
-            rows = dict(xlsx.first_tab_rows(content))
+            if content is not None:
+                return [pack(lot) for lot in batched(records(content), ROWS_PER_BATCH)]
         except MemoryError:
             raise
         except Exception as error:
             # Damaged archives and XML surface as many unrelated exception types.
-            return [{"file_status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}]
-        column_of = {name: column for column, name in reversed(rows.pop(1, {}).items())}
-        if missing := [field for field in REQUIRED_FIELDS if field not in column_of]:
-            return [{"file_status": BAD_HEADER, "reason": f"no header {', '.join(missing)}"}]
-        return [{"file_status": OK}] + [
-            {"row_no": row_no, "raw": tuple(texts.get(column_of.get(field)) for field in FIELDS)}
-            for row_no, texts in rows.items()
-        ]
+            reason = f"{type(error).__name__}: {error}"
+        return [pack([{"file_status": UNREADABLE, "reason": reason}])]
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                content = file.pop("content")
-                decoded = [file | record for record in records(content)]
-                yield pa.RecordBatch.from_pylist(decoded, arrow_schema)
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                yield from batches_of(file, content.as_py())
 
-    spread = _spread(conform(workbooks, WORKBOOKS, "workbooks"))
-    typed = type_fields(spread.mapInArrow(decode, _DECODED), parse_serial_time)
-    return typed.withColumn("status", F.coalesce("file_status", "status")).drop("file_status")
+    return decode
 
 
 def kept_lines(decoded: DataFrame) -> DataFrame:
@@ -127,10 +149,26 @@ def in_file_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.struct("workbook_id", "row_no"))
 
 
-def _spread(workbooks: DataFrame) -> DataFrame:
+def _list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered names, written out in lots so that no process holds them all."""
+    schema, path = WORKBOOKS[:2], scratch_folder(spark, "listing")
+    names = (uri for uri in walk_files(spark, folder) if uri.lower().endswith(".xlsx"))
+    lots = batched(enumerate(names, start=1), FILES_PER_LISTING)
+    for lot in chain([next(lots, ())], lots):
+        columns = [[number for number, _ in lot], [name for _, name in lot]]
+        table = pa.table(columns, schema=to_arrow_schema(schema))
+        spark.createDataFrame(table, schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _n_tasks(workbooks: DataFrame) -> int:
     """Decoding costs far more than moving the compressed files, so they are dealt out evenly."""
     spark = workbooks.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    needed = min(most, workbooks.count() // FILES_PER_TASK) if most > cores else cores
-    return workbooks.repartition(max(cores, needed), "workbook_id")
+    return max(cores, min(most, workbooks.count() // FILES_PER_TASK)) if most > cores else cores
+
+
+def _decode(workbooks: DataFrame) -> DataFrame:
+    typed = type_fields(workbooks.mapInArrow(sheet_decoder(), _DECODED), parse_serial_time)
+    return typed.withColumn("status", F.coalesce("file_status", "status")).drop("file_status")
