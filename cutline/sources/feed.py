@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, VariantType
 from cutline.functions.parsing import parse_clock_time
 from cutline.operators.cleaning import clean_lines
 from cutline.sources.fields import COLUMN_OF_FIELD, OK, REQUIRED_FIELDS, type_fields
-from cutline.sources.schemas import schema_of
+from cutline.sources.schemas import STRING, schema_of
 
 # Groups: everything up to the next number outside a string, and that number unless it is a key.
 _NEXT_NUMBER = (
@@ -16,6 +16,7 @@ _NEXT_NUMBER = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEALED_SCHEMA = ArrayType(schema_of(**dict.fromkeys([*REQUIRED_FIELDS, "_seal"], VariantType())))
+_TEXT_SCHEMA = schema_of(**dict.fromkeys(REQUIRED_FIELDS, STRING))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -32,9 +33,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     body, end = F.get("_parsed", 0), F.get("_parsed", 1)
     is_object = F.isnotnull(body) & end["_seal"].try_cast("string").eqNullSafe(seal)
     reason = F.when(F.isnull("payload"), "no payload").when(~is_object, "not a JSON object")
+    may_nest = F.col("payload").like("%{%{%")
     for field in REQUIRED_FIELDS:
         is_plain = F.schema_of_variant(body[field]).isin("STRING", "VOID")
-        reason = reason.when(~is_plain, f"{field} is neither text nor a number")
+        # An object that repeats a key is no variant and reads as absent. As text it does show.
+        is_absent = F.when(may_nest, F.isnull(F.from_json(quoted, _TEXT_SCHEMA)[field]))
+        is_usable = F.coalesce(is_plain, is_absent)
+        reason = reason.when(~is_usable, f"{field} is neither text nor a number")
     raw = F.struct(*[body[field].try_cast("string").alias(field) for field in REQUIRED_FIELDS])
 
     parsed = messages.withColumn("_parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))

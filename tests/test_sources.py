@@ -1,7 +1,9 @@
 """Reading tables, messages and spreadsheets. The damaged inputs are made up for the tests."""
 
 import json
+import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +15,14 @@ from cutline.sources import schemas
 from cutline.sources.feed import parse_messages
 from cutline.sources.fields import FIELDS
 from cutline.sources.parquet import read_parquet, stream_parquet
-from cutline.sources.workbooks import manifest
+from cutline.sources.workbooks import (
+    ROWS_PER_BATCH,
+    decode_workbook_folder,
+    manifest,
+    sheet_decoder,
+)
 from tests.builders import RawCell, at, frame, serial, workbook, write_file
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, physical_plan, run_sql, tuples
 
 NOON = at("2023-03-12 12:00:01")
 
@@ -97,6 +104,9 @@ def test_messages_are_rejected_with_a_reason(spark):
     expected = {
         None: "no payload",
         '{"InvoiceNo":true}': "InvoiceNo is neither text nor a number",
+        '{"Quantity":{"a":1,"a":2},"CustomerID":1}': "Quantity is neither text nor a number",
+        '{"UnitPrice":[{"a":1,"a":2}]}': "UnitPrice is neither text nor a number",
+        '{"Till":{"a":1,"a":2},"Quantity":null}': None,
         '{"StockCode":{}}': "StockCode is neither text nor a number",
         '{"Quantity":"","UnitPrice":"3,40"}': "ill-typed Quantity, ill-typed UnitPrice",
         '{"customerid":1,"CustomerID":null}': None,
@@ -162,6 +172,27 @@ def test_folder_of_workbooks(spark, tmp_path, exports):
     ]
 
 
+def test_no_workbook_of_a_folder_is_lost_and_none_moves_twice(spark, tmp_path):
+    names = ["UPPER.XLSX", "_jan.xlsx", "_old/feb.xlsx", "month=3/Mixed.Xlsx"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(workbook([FIELDS]))
+    decoded = decode_workbook_folder(spark, str(tmp_path))
+    assert len(re.findall(r"Exchange\nInput .*content#", physical_plan(decoded))) == 1
+    files = tuples(decoded, "workbook_id", "file_name", "status")
+    assert [name.removeprefix(f"file:{tmp_path}/") for _, name, _ in files] == names
+    assert [status for *_, status in files] == ["ok", "unreadable", "unreadable", "ok"]
+
+
+def test_a_long_sheet_comes_in_bounded_batches_or_not_at_all():
+    rows = [FIELDS, *[(number,) for number in range(25_000)]]
+    contents = [workbook(rows), workbook(rows, cut_sheet=5)]
+    files = pa.record_batch({"workbook_id": [1, 2], "file_name": ["a", "b"], "content": contents})
+    *whole, broken = sheet_decoder()([files])
+    assert [len(batch) for batch in whole] == [ROWS_PER_BATCH, ROWS_PER_BATCH, 5001]
+    assert broken["file_status"].to_pylist() == ["unreadable"]
+
+
 def test_manifest_accounts_for_every_row(spark, exports, folder):
     files = [(no, *file) for no, file in enumerate((exports | {"h.xlsx": None}).items())]
     write_file(f"{folder}/workbooks.parquet", schemas.WORKBOOKS, files)
