@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutline.features.orders import invoice_totals
+from cutline.features.orders import order_date
 from cutline.functions.numbers import or_zero, ratio, total
 from cutline.functions.time import calendar_date, whole_days
 from cutline.operators.cleaning import purchases
@@ -46,9 +46,15 @@ def behavior_features(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     return ordering.select(*BY_CUSTOMER, *cutoffs.keys, *features)
 
 
-def customer_features(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """All nine features from one pass. Without an order the behaviour features are null."""
-    totals = _with_tenure(_shopping_totals(lines, cutoffs), lines, cutoffs, BY_CUSTOMER)
+def customer_features(
+    lines: DataFrame, cutoffs: Cutoffs, history: DataFrame | None = None
+) -> DataFrame:
+    """All nine features from one pass. Without an order the behaviour features are null.
+
+    If ``lines`` cover only the windows, ``history`` gives lines that hold the first purchases.
+    """
+    history = lines if history is None else history
+    totals = _with_tenure(_shopping_totals(lines, cutoffs), history, cutoffs, BY_CUSTOMER)
     has_order = F.col("frequency") > 0
     behavior = [F.when(has_order, value).alias(name) for name, value in _behavior().items()]
     return totals.select(
@@ -87,7 +93,13 @@ def _invoices(lines: DataFrame, cutoffs: Cutoffs, entity: Sequence[str]) -> Data
     return (
         cutoffs.assign(lines, "invoice_ts")
         .groupBy(*keys, "invoice_no", "is_cancellation")
-        .agg(F.max("invoice_ts").alias("last_line"), *invoice_totals(lines))
+        .agg(
+            F.max("invoice_ts").alias("last_line"),
+            total("revenue").alias("order_revenue"),
+            # Only their mean is wanted, and absurd quantities must not overflow.
+            total(F.col("quantity").cast("double")).alias("order_qty"),
+            order_date(lines),
+        )
         .select(
             *keys,
             F.when(is_purchase, F.col("last_line")).alias("last_purchase"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.config import ROLLING_DAYS
-from cutline.functions.numbers import or_zero, total
+from cutline.functions.numbers import or_zero, total, whole_total
 from cutline.functions.time import whole_days
 from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import Cutoffs
@@ -15,15 +15,10 @@ from cutline.operators.slices import Slices
 from cutline.operators.trailing import LAST_EVENT, TrailingSum, trailing_aggregates
 
 
-def invoice_totals(lines: DataFrame) -> list[Column]:
-    """Aggregates of an invoice. Its first line dates it: by ``line_id`` if there is one."""
+def order_date(lines: DataFrame) -> Column:
+    """An invoice's first line dates it: by ``line_id`` if there is one."""
     first_by = "line_id" if "line_id" in lines.columns else "invoice_ts"
-    return [
-        F.count("*").alias("n_lines"),
-        total("revenue").alias("order_revenue"),
-        total("quantity").alias("order_qty"),
-        F.min_by("invoice_ts", first_by).alias("order_date"),
-    ]
+    return F.min_by("invoice_ts", first_by).alias("order_date")
 
 
 def order_lines(lines: DataFrame) -> DataFrame:
@@ -33,14 +28,20 @@ def order_lines(lines: DataFrame) -> DataFrame:
 
 def roll_up_orders(lines: DataFrame) -> DataFrame:
     """One row per customer and invoice, with its size, value and date."""
-    return order_lines(lines).groupBy("customer_id", "invoice_no").agg(*invoice_totals(lines))
+    orders = order_lines(lines).groupBy("customer_id", "invoice_no")
+    return orders.agg(
+        F.count("*").alias("n_lines"),
+        total("revenue").alias("order_revenue"),
+        whole_total("quantity").alias("order_qty"),
+        order_date(lines),
+    )
 
 
 def order_gaps(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """Number each customer's orders within every window and measure the days between them."""
     keys, order = ["customer_id", *cutoffs.keys], ["order_date", "invoice_no"]
     windowed = cutoffs.assign(order_lines(lines), "invoice_ts")
-    orders = windowed.groupBy(*keys, "invoice_no").agg(*invoice_totals(lines))
+    orders = windowed.groupBy(*keys, "invoice_no").agg(order_date(lines))
     earlier = accumulate(
         orders.withColumns({"n_earlier": F.lit(1), "previous_date": F.col("order_date")}),
         Slices.plan(windowed.withColumnRenamed("invoice_ts", "order_date"), keys, order),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.config import ROLLING_DAYS
-from cutline.functions.numbers import nan_to_null, total
+from cutline.functions.numbers import nan_to_null, total, whole_total
 from cutline.functions.time import MICROS_PER_DAY, decay_weight, micros_between
 from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import CUTOFF, Cutoffs, Reach
@@ -43,7 +43,7 @@ def product_rolling_aggregates(
     for length in lengths:
         orders, units, price = (f"{name}_{length}d" for name in ("n_orders", "units", "avg_price"))
         aggregates += [
-            total(F.when(_at_most(length), F.col("quantity"))).alias(units),
+            whole_total(F.when(_at_most(length), F.col("quantity"))).alias(units),
             F.avg(F.when(_at_most(length), F.col("unit_price"))).alias(price),
         ]
         order_counts[orders] = Reach(length)

@@ -31,6 +31,11 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def whole_total(value: ColumnOrName) -> Column:
+    """``total`` of whole numbers, which is null instead of an error if it exceeds 64 bits."""
+    return total(as_column(value).cast("decimal(19, 0)")).try_cast("long")
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is 0 when the denominator is 0."""
     return or_zero(F.try_divide(numerator, denominator))

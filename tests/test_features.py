@@ -114,3 +114,8 @@ def test_activity_score_survives_events_centuries_apart(spark):
     schema = "customer_id long, event_ts timestamp_ntz, dwell_seconds double"
     score = activity_scores(frame(spark, schema, [(1, time, 2.0) for time in times])).first()
     assert tuple(score) == (1, day(14), 4, pytest.approx(2.5), pytest.approx(5.0))
+
+
+def test_absurd_quantities_do_not_overflow(spark):
+    lines = log(spark, [line(1, "1", day(0), 2**62)] * 2)
+    assert customer_features(lines, RollingCutoffs(day(1))).first().avg_basket_size == 2.0**63
