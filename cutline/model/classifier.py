@@ -13,14 +13,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.config import Boosting
+from cutline.config import Boosting, Windows
 from cutline.features.labels import LABEL
 from cutline.files import Journal
 from cutline.model.matrix import PREDICTED, PROBABILITY, fill_missing, predicted_class
 from cutline.operators.cutoffs import CUTOFF
 from cutline.session import cached, shared_folder
 
-MIN_ROWS_PER_TASK = 8_000
+SINGLE_TASK_ROWS = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
 _VECTOR = "_features"
@@ -29,11 +29,12 @@ _OUTPUTS = {"probabilityCol": "_classes", "rawPredictionCol": "_margins", "predi
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """Fitted trees together with the order of the features that they were fitted on."""
+    """Fitted trees with the order and the windows of the features that they were fitted on."""
 
     features: tuple[str, ...]
     boosting: Boosting
     trees: GBTClassificationModel
+    windows: Windows = Windows()
 
     @classmethod
     def fit(
@@ -46,7 +47,7 @@ class PurchaseModel:
         """Fit all trees for log loss on all ``rows``, without an early stop.
 
         The unique ``ids`` are no features. They lay the rows out evenly and in a fixed order, so
-        the same rows give the same model however they were partitioned.
+        the same rows give the same model however they were partitioned, on any cluster.
         """
         spark = rows.sparkSession
         # MLlib checkpoints its growing lineage, but only if the session has a folder for it.
@@ -54,9 +55,7 @@ class PurchaseModel:
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        n_tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
+        laid_out = rows.repartition(_n_tasks(n_rows), *ids).sortWithinPartitions(*ids)
         classifier = GBTClassifier(
             featuresCol=_VECTOR,
             labelCol=LABEL,
@@ -80,13 +79,15 @@ class PurchaseModel:
         if record["features"] != list(features):
             raise ValueError(f"the model takes {record['features']}, not {list(features)}")
         trees = GBTClassificationModel.load(f"{model_dir}/{record['trees']}")
-        return cls(tuple(features), Boosting(**record["boosting"]), trees)
+        windows = Windows(**record.get("windows", {}))
+        return cls(tuple(features), Boosting(**record["boosting"]), trees, windows)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Save as a new version, which replaces the previous one only once it is complete."""
         folder = f"versions/{uuid.uuid4().hex}"
         self.trees.save(f"{model_dir}/{folder}")
-        record = {"trees": folder, "features": self.features, "boosting": asdict(self.boosting)}
+        settings = {"boosting": asdict(self.boosting), "windows": asdict(self.windows)}
+        record = {"trees": folder, "features": self.features, **settings}
         _saved_models(spark, model_dir).append(record)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -109,6 +110,14 @@ class PurchaseModel:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
 
+def _n_tasks(n_rows: int) -> int:
+    """MLlib samples its split candidates per task, so the layout may depend on the rows alone.
+
+    Each of its hundreds of jobs pays once per task and once per row of a task, hence the root.
+    """
+    return math.ceil(max(math.sqrt(n_rows / SINGLE_TASK_ROWS), n_rows / MAX_ROWS_PER_TASK))
+
+
 def _saved_models(spark: SparkSession, model_dir: str) -> Journal:
     return Journal(spark, f"{model_dir}/_saved")
 

@@ -38,12 +38,16 @@ class TreeTable:
 
     @classmethod
     def read(
-        cls, nodes: DataFrame, features: Sequence[str], max_depth: int = Boosting.max_depth
+        cls,
+        nodes: DataFrame,
+        features: Sequence[str],
+        max_depth: int = Boosting.max_depth,
+        max_nodes: int = MAX_NODES,
     ) -> TreeTable:
-        """Fetch a model to send to the executors, refusing a table too large to be one."""
-        rows = conform(nodes, TREE_NODES, "tree nodes").take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"a model may have at most {MAX_NODES} nodes")
+        """Fetch a model to send to the executors. One above ``max_nodes`` is refused, not cut."""
+        rows = conform(nodes, TREE_NODES, "tree nodes").take(max_nodes + 1)
+        if len(rows) > max_nodes:
+            raise ValueError(f"the model has more than max_nodes={max_nodes} nodes")
         by_id = {node.node_id: node for node in rows}
         return cls(dict(sorted(by_id.items())), tuple(features), max_depth)
 

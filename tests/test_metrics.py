@@ -76,3 +76,10 @@ def test_defects_of_a_model_are_reported(spark, caplog):
         "tree 5, node 1: broken link no_id",
         "tree 5, node 2: leaf without a finite value",
     ]
+
+
+def test_a_model_above_the_callers_bound_is_refused(spark):
+    nodes = frame(spark, TREE_NODES, [(number, number, True) for number in range(3)])
+    assert len(TreeTable.read(nodes, RFM.feature_names, max_nodes=3).nodes) == 3
+    with pytest.raises(ValueError, match="max_nodes=2"):
+        TreeTable.read(nodes, RFM.feature_names, max_nodes=2)
