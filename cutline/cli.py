@@ -9,17 +9,19 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cutline.config import Boosting, Windows
-from cutline.plans import backfill, ingest, scoring
+from cutline.plans import backfill, ingest, outcomes, registration, scoring
 from cutline.plans.experiments import Experiment
 from cutline.plans.workflow import STAGES, Workflow
 from cutline.session import build_session
 from cutline.sources import schemas
 from cutline.sources.parquet import stream_parquet
+from cutline.store.definitions import BEHAVIOR, PRODUCT_CATALOG, RFM
 from cutline.store.feature_store import FeatureStore
 from cutline.store.online import ServingTable
 from cutline.store.retrieval import Visibility
 from cutline.store.tables import write_table
 from cutline.streaming.ingest import FeedIngestion, WorkbookIngestion
+from cutline.streaming.live import LiveFeatures
 from cutline.streaming.totals import CustomerTotals, DecayedActivity
 from cutline.streaming.windows import ProductWindows
 
@@ -31,10 +33,16 @@ PATHS = {
     "frame": "a Parquet table with entity keys and event_timestamp",
     "source": "a Parquet folder that receives new files",
     "store": "the folder of the feature views",
+    "serving": "the folder of the serving table",
+    "keys": "a Parquet table with entity keys",
+    "files": "Parquet files that another tool wrote",
+    "predictions": "a Parquet table of scores, each with a score_id and model_version",
     "model": "the folder of the saved model",
     "output": "the folder to write to",
 }
 
+VIEWS = {view.name: view for view in (RFM, BEHAVIOR, PRODUCT_CATALOG)}
+
 STREAMS = {
     "feed": (FeedIngestion, schemas.INVOICE_FEED),
     "workbooks": (WorkbookIngestion, schemas.WORKBOOKS),
@@ -65,8 +73,17 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _materialize(spark: SparkSession, args: Arguments) -> None:
     """Compute the customer views for the cutoffs from --start up to --end."""
-    lines, windows = ingest.read_log(spark, args.log), _settings(Windows, args)
-    backfill.materialize(lines, args.store, args.start, args.end, windows).register(args.store)
+    lines, windows = ingest.read_log(spark, args.log), _given_settings(Windows, args)
+    store = backfill.materialize(lines, args.store, args.start, args.end, windows)
+    registered = FeatureStore.add_views(spark, args.store, store.views)
+    if args.serving:
+        ServingTable(registered, args.serving).refresh()
+
+
+def _import_view(spark: SparkSession, args: Arguments) -> None:
+    """Import and register a view whose times are zoned or in nanoseconds."""
+    view = registration.import_view(spark, VIEWS[args.view], args.files, args.store)
+    FeatureStore.add_views(spark, args.store, [view])
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -74,6 +91,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     ServingTable(FeatureStore.load(spark, args.store), args.output).refresh()
 
 
+def _look_up(spark: SparkSession, args: Arguments) -> None:
+    """Write keys with the features that the serving table holds for them."""
+    store = FeatureStore.load(spark, args.store)
+    keys, refs = spark.read.parquet(args.keys), args.features or store.feature_refs
+    answers = ServingTable(store, args.serving).look_up(keys, refs, args.at or datetime.now())
+    write_table(answers, args.output, "features")
+
+
+def _attach_outcomes(spark: SparkSession, args: Arguments) -> None:
+    """Fill in the outcomes of the predictions whose horizon the log now covers."""
+    predictions, lines = spark.read.parquet(args.predictions), ingest.read_log(spark, args.log)
+    outcomes.attach_outcomes(predictions, lines, args.output, args.run_no, args.horizon_days)
+
+
 def _retrieve(spark: SparkSession, args: Arguments) -> None:
     """Write an entity frame with its point-in-time features."""
     store, frame = FeatureStore.load(spark, args.store), spark.read.parquet(args.frame)
@@ -83,7 +114,7 @@ def _retrieve(spark: SparkSession, args: Arguments) -> None:
 
 def _score_today(spark: SparkSession, args: Arguments) -> None:
     """Score the customers who are active at the end of the log."""
-    scoring.predict_current(spark, args.log, args.model, args.output, _settings(Windows, args))
+    scoring.predict_current(spark, args.log, args.model, args.output)
 
 
 def _backtest(spark: SparkSession, args: Arguments) -> None:
@@ -103,13 +134,27 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(stream, args.output).start(args.every).awaitTermination()
 
 
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep the customer views and their serving table current from the message feed."""
+    messages = stream_parquet(spark, args.source, schemas.INVOICE_FEED)
+    job = LiveFeatures(messages, args.output, args.origin, _settings(Windows, args))
+    job.start(args.every).awaitTermination()
+
+
 def _experiment(spark: SparkSession, args: Arguments) -> Experiment:
-    settings = _settings(Windows, args), _settings(Boosting, args)
+    settings = _given_settings(Windows, args), _settings(Boosting, args)
     return Experiment(spark, args.log, args.store, args.output, *settings)
 
 
 def _settings(kind: type[Windows | Boosting], args: Arguments) -> Windows | Boosting:
-    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+    return _given_settings(kind, args) or kind()
+
+
+def _given_settings(kind: type[Windows | Boosting], args: Arguments) -> Windows | Boosting | None:
+    """None if no flag of this kind was given, so that a store's own windows can apply."""
+    values = {field.name: getattr(args, field.name) for field in fields(kind)}
+    given = {name: value for name, value in values.items() if value is not None}
+    return kind(**given) if given else None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,9 +170,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{path}", required=True, help=PATHS[path])
         for field in (field for kind in settings for field in fields(kind)):
             flag = f"--{field.name.replace('_', '-')}"
-            sub.add_argument(
-                flag, type=field.type, default=field.default, help="default %(default)s"
-            )
+            sub.add_argument(flag, type=field.type, help=f"default {field.default}")
         return sub
 
     run = command("run", _run, ["log", "output"], Windows, Boosting)
@@ -136,16 +179,27 @@ def _parser() -> argparse.ArgumentParser:
     materialize = command("materialize", _materialize, ["log", "store"], Windows)
     materialize.add_argument("--start", type=datetime.fromisoformat)
     materialize.add_argument("--end", type=datetime.fromisoformat)
+    materialize.add_argument("--serving", help="a serving table to refresh afterwards")
+    command("import", _import_view, ["files", "store"]).add_argument("view", choices=VIEWS)
     command("refresh", _refresh, ["store", "output"])
+    look_up = command("lookup", _look_up, ["keys", "store", "serving", "output"])
+    look_up.add_argument("--at", type=datetime.fromisoformat, help="default now")
     retrieve = command("retrieve", _retrieve, ["frame", "store", "output"])
-    retrieve.add_argument("--features", nargs="+", metavar="VIEW:FEATURE", help="default all")
+    for fetch in (look_up, retrieve):
+        fetch.add_argument("--features", nargs="+", metavar="VIEW:FEATURE", help="default all")
     retrieve.add_argument("--rule", choices=[rule.value for rule in Visibility], default="as-of")
-    command("score-today", _score_today, ["log", "model", "output"], Windows)
+    command("score-today", _score_today, ["log", "model", "output"])
+    attach = command("outcomes", _attach_outcomes, ["predictions", "log", "output"])
+    attach.add_argument("--run-no", type=int, required=True, help="higher for every new run")
+    attach.add_argument("--horizon-days", type=int, default=Windows.horizon_days)
     backtest = command("backtest", _backtest, ["log", "store", "output"], Windows, Boosting)
     backtest.add_argument("--folds", type=int, default=3)
     tune = command("tune", _tune, ["log", "store", "output"], Windows, Boosting)
     tune.add_argument("--depths", type=int, nargs="+", default=[2, 4, 6])
     stream = command("stream", _stream, ["source", "output"])
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="interval between batches, such as '1 minute'")
+    live = command("live", _live, ["source", "output"], Windows)
+    live.add_argument("--origin", type=datetime.fromisoformat, required=True, help="any one cutoff")
+    for job in (stream, live):
+        job.add_argument("--every", help="interval between batches, such as '1 minute'")
     return parser

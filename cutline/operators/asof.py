@@ -1,12 +1,13 @@
 """As-of joins: the newest snapshot, or the next event, as seen from each row's time."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.functions.numbers import ColumnOrName
+from cutline.functions.numbers import ColumnOrName, as_column
 from cutline.functions.time import epoch_micros
 from cutline.operators.running import Running
 from cutline.operators.timeline import AT, read_timeline, stack
@@ -18,13 +19,31 @@ class Snapshots:
 
     A row can be matched from the time ``visible_from`` on. Among the visible rows of an entity
     the one that is greatest by the columns ``rank_by`` wins. Keeping the two apart lets a
-    snapshot that is published late become visible without displacing a newer one.
+    snapshot that is published late become visible without displacing a newer one. If ``rows``
+    are costly, hot keys are looked for in ``spread_like`` instead.
     """
 
     rows: DataFrame
     visible_from: ColumnOrName
     rank_by: Sequence[str]
     values: Sequence[str] = ()
+    spread_like: DataFrame | None = None
+
+    def during(self, first: Column, last: Column, keys: Sequence[str]) -> Self:
+        """As few rows as give the same matches for all times from ``first`` to ``last``.
+
+        All that is visible by ``first`` is reduced to one row per entity, before the shuffle.
+        """
+        since = F.greatest(self.visible_from, first).alias("_since")
+        rows = self.rows.where(as_column(self.visible_from) <= last)
+        rows = rows.select(*keys, since, *self.rank_by, *self.values)
+        changes = self.rows.where(as_column(self.visible_from).between(first, last))
+        return replace(
+            self,
+            rows=newest_rows(rows, [*keys, "_since"], self.rank_by),
+            visible_from="_since",
+            spread_like=changes.select(*keys, since),
+        )
 
 
 def asof_join(
@@ -40,16 +59,21 @@ def asof_join(
     The match travels as a whole, so a null in it is never filled from an older snapshot. The
     struct is null without a match. No row is lost or doubled, and all sources share one shuffle.
     """
-    entries = [
-        source.rows.select(
-            *keys,
-            (epoch_micros(source.visible_from) - 1).alias(AT),
-            F.struct(*source.rank_by, *source.values).alias(name),
-        )
-        for name, source in sources.items()
-    ]
-    newest = {name: Running("max") for name in sources}
-    return read_timeline(frame, stack(entries), keys, time, newest, split_hot_keys=split_hot_keys)
+    entries, spread = [], []
+    for name, source in sources.items():
+        at = (epoch_micros(source.visible_from) - 1).alias(AT)
+        match = F.struct(*source.rank_by, *source.values).alias(name)
+        entries.append(source.rows.select(*keys, at, match))
+        spread.append((source.spread_like or source.rows).select(*keys, at))
+    return read_timeline(
+        frame,
+        stack(entries),
+        keys,
+        time,
+        {name: Running("max") for name in sources},
+        spread_like=stack(spread),
+        split_hot_keys=split_hot_keys,
+    )
 
 
 def next_event(

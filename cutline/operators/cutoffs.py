@@ -29,12 +29,15 @@ from cutline.functions.time import (
     moment,
     period_no,
 )
+from cutline.operators.reshape import stack
 from cutline.session import broadcast_if_small
 
 CUTOFF = "event_timestamp"
 FIRST_SEEN = "first_seen"
 MAX_WINDOW_DAYS = 3650
 
+# Looking a time up is faster than adding an interval, but one wrong clock can make a grid huge.
+_MAX_LISTED_CUTOFFS = 10_000
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
 
@@ -46,6 +49,9 @@ class Span(NamedTuple):
     last: datetime | None
 
 
+ALL_TIME = Span(datetime.min, datetime.max)
+
+
 def time_range(rows: DataFrame, time: str) -> DataFrame:
     """One row holding ``first_ts`` and ``last_ts``."""
     return rows.agg(F.min(time).alias("first_ts"), F.max(time).alias("last_ts"))
@@ -84,7 +90,6 @@ class Cutoffs(ABC):
     def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
         """Repeat each row for every cutoff that reaches it, adding that cutoff's ``keys``."""
 
-    @abstractmethod
     def occurrences(
         self, rows: DataFrame, time: str, entity: Sequence[str], reaches: Mapping[str, Reach]
     ) -> DataFrame:
@@ -92,6 +97,12 @@ class Cutoffs(ABC):
 
         An entity that none of a cutoff's reaches holds has no row for that cutoff.
         """
+        flagged = [
+            self.assign(rows, time, reach).select(*entity, *self.keys, F.lit(name).alias("_reach"))
+            for name, reach in reaches.items()
+        ]
+        flags = [F.bool_or(F.col("_reach") == name).cast("long").alias(name) for name in reaches]
+        return stack(flagged).groupBy(*entity, *self.keys).agg(*flags)
 
     def count_distinct(
         self,
@@ -155,16 +166,6 @@ class RollingCutoffs(Cutoffs):
         """The cutoffs that fit the span of the cleaned lines, cancellations included."""
         return cls.within(time_span(lines, "invoice_ts"), windows)
 
-    @classmethod
-    def seeing(cls, span: Span, origin: datetime, windows: Windows) -> RollingCutoffs:
-        """Of the endless grid through ``origin``, the cutoffs whose window overlaps ``span``."""
-        if span.first is None:
-            return cls(origin, 0, windows.window_days, windows.step_days)
-        step = timedelta(days=windows.step_days)
-        low = (span.first - origin) // step + 1
-        high = (span.last - origin + timedelta(days=windows.window_days)) // step
-        return cls(origin + low * step, high - low + 1, windows.window_days, windows.step_days)
-
     def at(self, index: int) -> datetime:
         """The time of the cutoff with a 0-based index, which may lie beyond the grid."""
         return self.first + timedelta(days=index * self.step_days)
@@ -187,8 +188,11 @@ class RollingCutoffs(Cutoffs):
         )
 
     def time_of(self, index: Column) -> Column:
-        """The time of the cutoff with a 0-based index."""
-        return F.get(self._times(), index.cast("int"))
+        """The time of the cutoff with a 0-based index; null beyond the grid."""
+        if self.count <= _MAX_LISTED_CUTOFFS:
+            return F.get(self._times(), index.cast("int"))
+        time = moment(self.first) + days(index.cast("int") * self.step_days)
+        return F.when(index.between(0, self.count - 1), time)
 
     def index_after(self, time: str) -> Column:
         """The index of the first cutoff strictly after ``time``, as if the grid had no ends."""
@@ -196,9 +200,9 @@ class RollingCutoffs(Cutoffs):
 
     def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
         low, high = F.col("_low_0"), F.col("_high_0")
-        matches = F.when(reach.admits(low <= high), F.slice(self._times(), low + 1, high - low + 1))
-        located = self._located(rows, time, [reach])
-        return located.withColumn(CUTOFF, F.explode(matches)).drop("_low_0", "_high_0")
+        matches = F.when(reach.admits(low <= high), F.sequence(low, high))
+        matched = self._located(rows, time, [reach]).withColumn(CUTOFF, F.explode(matches))
+        return matched.withColumn(CUTOFF, self.time_of(F.col(CUTOFF))).drop("_low_0", "_high_0")
 
     def occurrences(
         self, rows: DataFrame, time: str, entity: Sequence[str], reaches: Mapping[str, Reach]
@@ -245,16 +249,15 @@ class RollingCutoffs(Cutoffs):
         return joined.withColumn(FIRST_SEEN, F.array_min(known)["time"])
 
     def _times(self) -> Column:
-        through_next = F.sequence(
-            moment(self.first), moment(self.at(self.count)), days(self.step_days)
-        )
-        return F.slice(through_next, 1, self.count)
+        first, step = moment(self.first), days(self.step_days)
+        return F.slice(F.sequence(first, first + step * self.count, step), 1, self.count)
 
     def _located(self, rows: DataFrame, time: str, reaches: Sequence[Reach]) -> DataFrame:
         """The rows near the grid, with their range of cutoff indexes under each reach."""
         backs = [self.window_days if r.back_days is None else r.back_days for r in reaches]
-        start = self.first - timedelta(days=max(backs))
-        end = self.at(self.count - 1) + timedelta(days=max(r.ahead_days for r in reaches))
+        start = moment(self.first) - days(max(backs))
+        last_day = (self.count - 1) * self.step_days + max(r.ahead_days for r in reaches)
+        end = moment(self.first) + days(last_day)
         earliest = F.greatest(self.index_after(self.known_by), F.lit(0)) if self.known_by else 0
 
         def last_until(days_later: int) -> Column:
@@ -265,7 +268,7 @@ class RollingCutoffs(Cutoffs):
             ranges[f"_low_{no}"] = F.greatest(last_until(-reach.ahead_days) + 1, F.lit(earliest))
             ranges[f"_high_{no}"] = F.least(last_until(back), F.lit(self.count - 1))
         return (
-            rows.where((F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
+            rows.where((F.col(time) >= start) & (F.col(time) < end))
             .withColumn("_offset", micros_between(moment(self.first), time))
             .withColumns({name: index.cast("int") for name, index in ranges.items()})
             .drop("_offset")
@@ -281,6 +284,26 @@ def _bits(low: Column, high: Column, reach: Reach) -> Column:
     return F.when(reach.admits(overlaps), from_low.bitwiseAND(to_high)).otherwise(zero)
 
 
+@dataclass(frozen=True)
+class EndlessCutoffs(Cutoffs):
+    """Cutoffs at ``origin`` plus any whole number of steps, for streams, which have no span."""
+
+    keys: ClassVar[tuple[str, ...]] = (CUTOFF,)
+
+    origin: datetime
+    windows: Windows = Windows()
+
+    def assign(self, rows: DataFrame, time: str, reach: Reach = WINDOW) -> DataFrame:
+        step = self.windows.step_days
+        back = self.windows.window_days if reach.back_days is None else reach.back_days
+        offset = micros_between(moment(self.origin), time)
+        low = period_no(offset - reach.ahead_days * MICROS_PER_DAY, step) + 1
+        high = period_no(offset + back * MICROS_PER_DAY, step)
+        indexes = F.explode(F.when(reach.admits(low <= high), F.sequence(low, high)))
+        cutoff = moment(self.origin) + days(F.col(CUTOFF).cast("int") * step)
+        return rows.withColumn(CUTOFF, indexes).withColumn(CUTOFF, cutoff)
+
+
 class CalendarCutoffs(Cutoffs):
     """Cutoffs from a table of ``cutoff_id``, ``cutoff_ts`` and ``window_days``.
 

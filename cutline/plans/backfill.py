@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +14,24 @@ from cutline.features.dense import dense_rfm_features
 from cutline.features.interactions import decayed_interactions
 from cutline.features.rolling import product_rolling_aggregates
 from cutline.operators.cleaning import dated_lines
-from cutline.operators.cutoffs import CUTOFF, RollingCutoffs
+from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
+from cutline.operators.reshape import stack
 from cutline.plans.ingest import ingest_workbooks, read_log
 from cutline.session import cached, in_parallel
 from cutline.sources.workbooks import in_file_order
 from cutline.store import offline
 from cutline.store.definitions import BEHAVIOR, BROWSING, PRODUCT_SALES, RFM, rfm_view
 from cutline.store.feature_store import FeatureStore
+from cutline.store.grid import Grid, agreed_windows
+from cutline.store.online import ServingTable
 from cutline.store.views import FeatureView
 
 
-def customer_store(
-    spark: SparkSession, store_dir: str, windows: Windows = Windows()
-) -> FeatureStore:
-    """The two customer views, where the preparation jobs write them."""
-    views = rfm_view(windows.window_days), BEHAVIOR
-    return FeatureStore(spark, [view.stored_in(store_dir) for view in views])
+def customer_store(spark: SparkSession, store_dir: str, grid: Grid | None = None) -> FeatureStore:
+    """The two customer views, where the preparation jobs write them, on their recorded grid."""
+    grid = grid or Grid.load(spark, store_dir)
+    views = rfm_view(agreed_windows(grid, None).window_days), BEHAVIOR
+    return FeatureStore(spark, [view.stored_in(store_dir) for view in views], grid)
 
 
 def read_customer_features(store: FeatureStore) -> DataFrame:
@@ -38,10 +40,21 @@ def read_customer_features(store: FeatureStore) -> DataFrame:
     return rfm.join(behavior, [*RFM.keys, CUTOFF], "left")
 
 
+def read_both_stores(store: FeatureStore, serving: ServingTable) -> DataFrame:
+    """The customer features of the offline views and of the serving table, marked by ``store``."""
+    columns = [*RFM.keys, "rfm_ts", *RFM.feature_names, "behavior_ts", *BEHAVIOR.feature_names]
+    rfm, behavior = (
+        store.view(view.name).read(store.spark).withColumn(f"{view.alias}_ts", F.col(CUTOFF))
+        for view in (RFM, BEHAVIOR)
+    )
+    stores = {"offline": rfm.join(behavior, [*RFM.keys, CUTOFF], "left"), "online": serving.read()}
+    return stack([rows.select(F.lit(at).alias("store"), *columns) for at, rows in stores.items()])
+
+
 def backfill(
     spark: SparkSession, log_path: str, store_dir: str, windows: Windows = Windows()
 ) -> FeatureStore:
-    """Write both customer views for every rolling cutoff, in place of earlier output.
+    """Write both customer views by date for every rolling cutoff, in place of earlier output.
 
     A log that is too short for a single cutoff gives empty, typed views.
     """
@@ -58,9 +71,12 @@ def backfill_workbooks(
 
 def backfill_lines(lines: DataFrame, store_dir: str, windows: Windows = Windows()) -> FeatureStore:
     """``backfill`` from lines that are already cleaned."""
-    store = customer_store(lines.sparkSession, store_dir, windows)
-    features = customer_features(lines, RollingCutoffs.of_log(lines, windows))
-    _write_both(store, features, partial(offline.write_view, store_dir=store_dir))
+    cutoffs = RollingCutoffs.of_log(lines, windows)
+    grid = Grid(windows, cutoffs.first, cutoffs.count)
+    store = customer_store(lines.sparkSession, store_dir, grid)
+    write = partial(offline.write_view, store_dir=store_dir)
+    _write_both(store, customer_features(lines, cutoffs), write)
+    grid.save(store.spark, store_dir)
     return store
 
 
@@ -69,41 +85,55 @@ def materialize(
     store_dir: str,
     start: datetime | None,
     end: datetime | None,
-    windows: Windows = Windows(),
+    windows: Windows | None = None,
     *,
     as_known_then: bool = False,
 ) -> FeatureStore:
-    """Replace the cutoffs in ``[start, end)`` in date-partitioned customer views.
+    """Replace the cutoffs in ``[start, end)`` in the customer views, and touch no other date.
 
-    Other dates are not touched, and neither are dates that the log does not cover. The grid and
-    tenure always come from the whole log, so any sequence of ranges gives the rows of a full
-    backfill. With ``as_known_then`` each cutoff sees only the lines loaded before it.
+    Windows and cutoffs are those of the store; a new store takes them from the whole log. Tenure
+    looks back over the whole log too, so any sequence of ranges gives the rows of a full backfill.
+    Without an ``end`` the range stops where the log does, so a short log erases nothing. With
+    ``as_known_then`` each cutoff sees only the lines loaded before it.
     """
     spark = lines.sparkSession
-    grid = RollingCutoffs.of_log(lines, windows)
-    cutoffs = replace(grid.between(start, end), known_by="loaded_ts" if as_known_then else None)
-
-    def in_range(day: date) -> bool:
-        cutoff = datetime.combine(day, grid.first.time())
-        is_covered = grid.first <= cutoff < grid.at(grid.count)
-        return is_covered and (start or datetime.min) <= cutoff < (end or datetime.max)
+    grid = Grid.load(spark, store_dir)
+    windows, n_stored = agreed_windows(grid, windows), grid.count if grid else 0
+    first = grid.first if n_stored else None
+    known = RollingCutoffs.within(time_span(lines, "invoice_ts"), windows, first)
+    if end:
+        known = replace(known, count=max(known.count, n_stored))
+    cutoffs = replace(known.between(start, end), known_by="loaded_ts" if as_known_then else None)
+    dates = {cutoffs.at(index).date() for index in range(cutoffs.count)}
 
     def write(view: FeatureView, rows: DataFrame) -> FeatureView:
-        outdated = list(filter(in_range, offline.stored_dates(spark, view)))
+        outdated = dates.intersection(offline.stored_dates(spark, view))
         return offline.replace_dates(view, rows, store_dir, outdated)
 
-    store = customer_store(spark, store_dir, windows)
+    grid = Grid(windows, known.first, max(n_stored, known.between(None, end).count))
+    grid.save(spark, store_dir)
+    store = customer_store(spark, store_dir, grid)
     _write_both(store, customer_features(lines, cutoffs), write)
     return store
 
 
+def materialize_and_serve(
+    lines: DataFrame, store_dir: str, serving_dir: str, start: datetime | None, end: datetime | None
+) -> ServingTable:
+    """``materialize`` a range and refresh the serving table, so that both stores agree again."""
+    store = materialize(lines, store_dir, start, end)
+    serving = ServingTable(store, serving_dir)
+    serving.refresh()
+    return serving
+
+
 def backfill_daily_rfm(
     lines: DataFrame, store_dir: str, windows: Windows = Windows()
 ) -> FeatureView:
     """Write the RFM view with a snapshot for every day, partitioned by date."""
     cutoffs = RollingCutoffs.of_log(lines, replace(windows, step_days=1))
     view = rfm_view(windows.window_days)
-    return offline.write_dated_view(view, dense_rfm_features(lines, cutoffs), store_dir)
+    return offline.write_view(view, dense_rfm_features(lines, cutoffs), store_dir)
 
 
 def backfill_product_sales(

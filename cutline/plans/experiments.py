@@ -32,6 +32,7 @@ from cutline.plans.training import (
 )
 from cutline.session import in_parallel
 from cutline.store.feature_store import FeatureStore
+from cutline.store.grid import agreed_windows
 from cutline.store.tables import write_table
 
 CANDIDATES = "candidates"
@@ -48,14 +49,14 @@ class Experiment:
         log_path: str,
         store_dir: str,
         output_dir: str,
-        windows: Windows = Windows(),
+        windows: Windows | None = None,
         boosting: Boosting = Boosting(),
     ) -> None:
         self._spark = spark
         self._log_path = log_path
         self._store = FeatureStore.load(spark, store_dir)
         self._output_dir = output_dir
-        self._windows = windows
+        self._windows = agreed_windows(self._store.grid, windows)
         self._boosting = boosting
         self._steps = Steps(spark, output_dir)
 
@@ -117,7 +118,7 @@ class Experiment:
             facts = {"n_train": split.train.count(), "max_depth": boosting.max_depth}
             columns = {fact: F.lit(value).cast("long") for fact, value in facts.items()}
             write_table(model.score(split.test).withColumns(columns), folder, TEST_PREDICTIONS)
-            model.save(self._spark, folder)
+            replace(model, windows=self._windows).save(self._spark, folder)
 
         inputs = [self._steps.completion(TRAINING_SET), cutoff, boosting]
         self._steps.run(name, inputs, fit_and_score)
@@ -128,13 +129,8 @@ class Experiment:
 
 
 def write_track_record(model: TreeTable, examples: DataFrame, output_dir: str) -> DataFrame:
-    """Score labelled ``examples`` with a finished model, and write its metrics per cutoff.
-
-    A sum of prices can equal a threshold but for its last bit, which depends on the order of
-    addition. Features are taken to six decimals so that such a row always takes the same branch.
-    """
-    settled = examples.withColumns({name: F.round(name, 6) for name in model.features})
-    scored = model.score(settled).drop(*model.features)
+    """Score labelled ``examples`` as serving would, and write the model's metrics per cutoff."""
+    scored = model.score(examples).drop(*model.features)
     predictions = write_table(scored, output_dir, TEST_PREDICTIONS)
     return write_table(evaluate(predictions, [CUTOFF]), output_dir, METRICS)
 

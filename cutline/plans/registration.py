@@ -1,14 +1,19 @@
 """Registration: check stored views against their definitions, then publish the definitions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cutline.monitoring.views import invalid_rows, validation_report
 from cutline.operators.reshape import stack
+from cutline.sources.foreign import read_foreign_parquet
+from cutline.store import offline
 from cutline.store.feature_store import FeatureStore
-from cutline.store.tables import write_tables
+from cutline.store.tables import write_table, write_tables
+from cutline.store.views import FeatureView
 
 VALIDATION = "validation"
 INVALID_ROWS = "invalid_rows"
+UNKEYED_ROWS = "unkeyed_rows"
 
 
 def apply_views(store: FeatureStore, store_dir: str) -> DataFrame:
@@ -25,3 +30,16 @@ def apply_views(store: FeatureStore, store_dir: str) -> DataFrame:
     written = write_tables({VALIDATION: report, **quarantine}, store_dir)
     store.register(store_dir)
     return written[VALIDATION]
+
+
+def import_view(spark: SparkSession, view: FeatureView, path: str, store_dir: str) -> FeatureView:
+    """Make Parquet that another tool wrote the content of ``view``, and return that as stored.
+
+    Times may be zoned or in nanoseconds, which ordinary reads of a view refuse. Rows without key
+    or time go to ``unkeyed_rows/<view>``. Importing the same files again gives the same store.
+    """
+    rows = read_foreign_parquet(spark, path, view.schema)
+    identity = [*view.keys, view.time_field]
+    is_unkeyed = F.array_contains(F.array(*map(F.isnull, identity)), True)
+    write_table(rows.where(is_unkeyed), store_dir, f"{UNKEYED_ROWS}/{view.name}")
+    return offline.write_view(view, rows.dropna(subset=identity), store_dir)

@@ -5,7 +5,6 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cutline.config import Windows
 from cutline.features.customer import customer_features
 from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import PREDICTED, PROBABILITY
@@ -15,6 +14,7 @@ from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import read_log
 from cutline.store.definitions import BEHAVIOR, RFM
 from cutline.store.feature_store import FeatureStore
+from cutline.store.grid import agreed_windows
 from cutline.store.tables import write_table
 
 PREDICTIONS = "predictions"
@@ -24,35 +24,35 @@ logger = logging.getLogger(__name__)
 
 def latest_features(store: FeatureStore) -> DataFrame:
     """All features of the customers in the latest RFM snapshot, retrieved as for training."""
-    return store.retrieve(store.latest_entities(RFM.name), store.feature_refs)
+    return store.retrieve_latest(RFM.name, store.feature_refs)
 
 
 def predict(spark: SparkSession, store_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Score the customers of the latest cutoff with the saved model.
 
-    Fails if there is no model, or if it was fitted on other features than the registered ones.
+    Fails if there is no model, or if it was fitted on other features or windows than the store's.
     """
     store = FeatureStore.load(spark, store_dir)
     model = PurchaseModel.load(spark, model_dir, store.feature_names)
+    agreed_windows(store.grid, model.windows)
     return _write_predictions(model, latest_features(store), output_dir)
 
 
 def predict_current(
-    spark: SparkSession,
-    log_path: str,
-    model_dir: str,
-    output_dir: str,
-    windows: Windows = Windows(),
+    spark: SparkSession, log_path: str, model_dir: str, output_dir: str
 ) -> DataFrame:
-    """Score the customers who are active at the first midnight after the end of the log."""
+    """Score the customers who are active at the first midnight after the end of the log.
+
+    Their features are computed over the window that the model was fitted with.
+    """
     model = PurchaseModel.load(spark, model_dir, [*RFM.feature_names, *BEHAVIOR.feature_names])
     lines = read_log(spark, log_path)
     log_end = time_span(lines, "invoice_ts").last
     if log_end is None:
         raise ValueError(f"{log_path} holds no line with a customer and a time")
     today = datetime.combine(log_end.date() + timedelta(days=1), time.min)
-    features = customer_features(lines, RollingCutoffs(today, window_days=windows.window_days))
-    return _write_predictions(model, features, output_dir)
+    cutoff = RollingCutoffs(today, window_days=model.windows.window_days)
+    return _write_predictions(model, customer_features(lines, cutoff), output_dir)
 
 
 def load_tree_table(nodes: DataFrame, store: FeatureStore) -> TreeTable:

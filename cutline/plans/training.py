@@ -3,6 +3,7 @@
 import logging
 import warnings
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,7 @@ from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
 from cutline.plans.ingest import read_log
 from cutline.session import cached, in_parallel
 from cutline.store.feature_store import FeatureStore
+from cutline.store.grid import agreed_windows
 from cutline.store.tables import write_table, write_tables
 
 TRAINING_SET = "training_set"
@@ -47,10 +49,12 @@ class Training(NamedTuple):
 
 
 def write_training_set(
-    lines: DataFrame, store: FeatureStore, output_dir: str, windows: Windows = Windows()
+    lines: DataFrame, store: FeatureStore, output_dir: str, windows: Windows | None = None
 ) -> DataFrame:
-    """Label every active customer at every cutoff, and add all the store's features as of then."""
-    spine = purchase_labels(lines, RollingCutoffs.of_log(lines, windows), windows.horizon_days)
+    """Label every active customer at the store's cutoffs, and add all its features as of then."""
+    grid, windows = store.grid, agreed_windows(store.grid, windows)
+    cutoffs = grid.labelled_by(lines) if grid else RollingCutoffs.of_log(lines, windows)
+    spine = purchase_labels(lines, cutoffs, windows.horizon_days)
     # The spine has a row per customer and cutoff; only a log of publications can hold far more.
     has_publications = any(view.created_field for view in store.views)
     rows = store.retrieve(spine, store.feature_refs, split_hot_keys=has_publications)
@@ -83,7 +87,7 @@ def train(
     log_path: str,
     store_dir: str,
     model_dir: str,
-    windows: Windows = Windows(),
+    windows: Windows | None = None,
     boosting: Boosting = Boosting(),
 ) -> Training:
     """Fit on all cutoffs but the last, evaluate on the last, and save the model as it is.
@@ -92,10 +96,11 @@ def train(
     training set, test predictions and reports are written to ``model_dir`` beside the model.
     """
     store = FeatureStore.load(spark, store_dir)
+    windows = agreed_windows(store.grid, windows)
     rows = write_training_set(read_log(spark, log_path), store, model_dir, windows)
     (test_cutoff,) = hold_out_cutoffs(rows, 1, windows)
     split = split_at(rows, test_cutoff)
-    model = PurchaseModel.fit(split.train, store.feature_names, boosting)
+    model = replace(PurchaseModel.fit(split.train, store.feature_names, boosting), windows=windows)
     evaluation = partial(_write_evaluation, model, split, model_dir)
     predictions, _ = in_parallel(spark, [evaluation, partial(model.save, spark, model_dir)])
     return Training(model, split, predictions)
@@ -122,7 +127,8 @@ def train_on_frame(
         rows.where(F.col(CUTOFF) < moment(test_from - timedelta(days=gap_days))),
         rows.where(F.col(CUTOFF) >= moment(test_from)),
     )
-    PurchaseModel.fit(split.train, store.feature_names, boosting, ids).save(spark, model_dir)
+    fitted = PurchaseModel.fit(split.train, store.feature_names, boosting, ids)
+    replace(fitted, windows=agreed_windows(store.grid, None)).save(spark, model_dir)
     model = PurchaseModel.load(spark, model_dir, store.feature_names)
     return Training(model, split, _write_evaluation(model, split, model_dir))
 

@@ -44,7 +44,8 @@ def extend_rfm_view(
     cutoffs = RollingCutoffs.within(time_span(lines, "invoice_ts"), windows, resume_at)
     if cutoffs.count:
         rows = rfm_features(lines, cutoffs).withColumn(RUN_NO.name, F.lit(run_no).cast("long"))
-        offline.replace_dates(view, rows, store_dir)
+        with cached(rows):
+            offline.replace_dates(view, rows, store_dir)
         added = [cutoffs.at(index).isoformat() for index in range(cutoffs.count + 1)]
         journal.append(
             {"run_no": run_no, "cutoffs": added[:-1], "next": added[-1], "windows": asdict(windows)}

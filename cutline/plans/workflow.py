@@ -72,7 +72,7 @@ class Workflow:
         backfill.backfill(self.spark, self.log_path, self.store_dir, self.windows)
 
     def _register(self) -> None:
-        store = backfill.customer_store(self.spark, self.store_dir, self.windows)
+        store = backfill.customer_store(self.spark, self.store_dir)
         registration.apply_views(store, self.store_dir)
 
     def _train(self) -> None:

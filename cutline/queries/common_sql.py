@@ -123,6 +123,19 @@ spine AS (
 ON_GRID = f"WITH {LINES}, {GRID}, {windows()}"
 ON_CALENDAR = f"WITH {LINES}, {CALENDAR}, {windows()}"
 
+BOTH_STORES = f"""
+SELECT 'offline' AS store, customer_id, event_timestamp AS rfm_ts, {each("{0}", RFM_COLUMNS)},
+       CASE WHEN frequency > 0 THEN event_timestamp END AS behavior_ts,
+       {each("{0}", BEHAVIOR_COLUMNS)}
+FROM stored
+UNION ALL
+SELECT 'online', customer_id, a.event_timestamp, {each("a.{0}", RFM_COLUMNS)},
+       b.event_timestamp, {each("b.{0}", BEHAVIOR_COLUMNS)}
+FROM (SELECT DISTINCT ON (customer_id) * FROM stored ORDER BY event_timestamp DESC) a
+LEFT JOIN (SELECT DISTINCT ON (customer_id) * FROM stored WHERE frequency > 0
+           ORDER BY event_timestamp DESC) b USING (customer_id)"""
+"""From a table ``stored`` like ``features``: the offline rows and the serving table's."""
+
 SIDES = """
 sides AS (
     SELECT *, CASE WHEN event_timestamp = max(event_timestamp) OVER () THEN 'test' ELSE 'train' END

@@ -1,13 +1,30 @@
 """Evaluation of the model versions in the score log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cutline.features.labels import LABEL
+from cutline.functions.time import moment
 from cutline.model import metrics, runs
 from cutline.model.matrix import PROBABILITY
 from cutline.model.runs import BY_RUN, BY_VERSION
 from cutline.operators import ranking
+from cutline.plans import outcomes
 from cutline.queries.dataset import Dataset
+from cutline.session import scratch_folder
+
+FIRST_OUTCOME_RUN = datetime(2023, 10, 9)
+
+
+def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every written score with its outcome in the web shop, after an early run and a full one."""
+    data, path = Dataset(spark, data_dir), scratch_folder(spark, "score-log")
+    predictions, lines = data.table("score_log").drop(LABEL), data.lines()
+    loaded_by_then = lines.where(F.col("loaded_ts") < moment(FIRST_OUTCOME_RUN))
+    outcomes.attach_outcomes(predictions, loaded_by_then, path, run_no=1)
+    return outcomes.attach_outcomes(predictions, lines, path, run_no=2)
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``evaluation``."""
 
-from cutline.queries.common_sql import LOG_LOSS, rank_auc
+from cutline.queries.common_sql import LINES, LOG_LOSS, ahead, rank_auc
 
 _SCORES = """
 WITH scores AS (
@@ -97,3 +97,21 @@ SELECT model_version, event_timestamp,
            AS rank_no,
        customer_id, purchase_probability
 FROM kept QUALIFY rank_no <= 100"""
+
+ATTACH_OUTCOMES = f"""
+WITH {LINES},
+ends AS (
+    SELECT max(invoice_ts) FILTER (loaded_ts < TIMESTAMP '2023-10-09') AS first_end,
+           max(invoice_ts) AS second_end
+    FROM lines),
+judged AS (
+    SELECT s.*, CASE WHEN event_timestamp + INTERVAL 30 DAY <= first_end THEN 1
+                     WHEN event_timestamp + INTERVAL 30 DAY <= second_end THEN 2 END AS run_no,
+           (SELECT min(loaded_ts) FROM bought b WHERE b.customer_id = s.customer_id
+            AND {ahead("b.invoice_ts", "s.event_timestamp")}) AS known_since
+    FROM score_log s, ends)
+SELECT score_id, model_version, customer_id, event_timestamp, purchase_probability,
+       CASE WHEN run_no IS NOT NULL THEN (known_since IS NOT NULL)::BIGINT END AS purchased,
+       run_no::BIGINT AS first_run_no,
+       coalesce(run_no = 1 AND known_since >= TIMESTAMP '2023-10-09', false) AS is_corrected
+FROM judged"""

@@ -45,11 +45,11 @@ WITH RECURSIVE inputs AS (
 {tree_scores("customer_id")}
 SELECT customer_id, purchase_probability, purchase_predicted FROM scored"""
 
-SAVED_MODEL_BACKTEST = f"""
+# Reads a stored table ``examples``. A sum of prices can equal a threshold but for its last bit,
+# so features that another engine has added up may take another branch.
+TRACK_RECORD = f"""
 WITH RECURSIVE inputs AS (
-    SELECT customer_id, event_timestamp, purchased, {FILLED_FEATURES}
-    FROM (SELECT * REPLACE ({each("round({0}, 6) AS {0}", FEATURE_COLUMNS)})
-          FROM ({TRAINING_SET}))),
+    SELECT customer_id, event_timestamp, purchased, {FILLED_FEATURES} FROM examples),
 {tree_scores("customer_id, event_timestamp")},
 areas AS ({rank_auc("scored", "event_timestamp", "purchase_probability")})
 SELECT event_timestamp, count(*) AS n_rows, avg(purchased) AS purchase_rate,

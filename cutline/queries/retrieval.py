@@ -11,7 +11,7 @@ from cutline.operators.cutoffs import CUTOFF
 from cutline.plans.scoring import latest_features
 from cutline.queries.dataset import Dataset
 from cutline.session import scratch_folder
-from cutline.store.online import look_up, vectors_as_of
+from cutline.store.online import ServingTable, look_up, vectors_as_of
 from cutline.store.retrieval import Visibility
 from cutline.store.tables import write_table
 from cutline.store.views import FeatureView
@@ -19,6 +19,7 @@ from cutline.store.views import FeatureView
 RFM_TTL_DAYS = 30
 PRODUCT_TTL_DAYS = 90
 LOOKUP_TIME = datetime(2024, 3, 1)
+SERVING_TIME = datetime(2024, 7, 18)
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,17 @@ def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("customer_id", "is_found", *vectors.columns[1:])
 
 
+def serving_table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request answered from the stored serving table, where RFM expires after 30 days."""
+    data = Dataset(spark, data_dir)
+    store = data.store_of(replace(data.rfm, ttl_days=RFM_TTL_DAYS), data.behavior)
+    serving = ServingTable(store, scratch_folder(spark, "serving"))
+    serving.refresh()
+    requests = data.table("entity_requests").select("request_id", "customer_id")
+    answers = serving.look_up(requests, store.feature_refs, SERVING_TIME)
+    return answers.drop("rfm_created_ts", "behavior_created_ts")
+
+
 def _retrieve_view(
     data: Dataset, view: FeatureView, visibility: Visibility = Visibility.AS_OF
 ) -> DataFrame:

@@ -69,3 +69,16 @@ SELECT customer_id, coalesce(a.event_timestamp, b.event_timestamp) IS NOT NULL A
 FROM (SELECT DISTINCT customer_id FROM entity_requests WHERE customer_id IS NOT NULL)
 LEFT JOIN {newest("rfm_snapshots", "customer_id", _SERVED)} a USING (customer_id)
 LEFT JOIN {newest("behavior_snapshots", "customer_id", _SERVED)} b USING (customer_id)"""
+
+SERVING_TABLE_LOOKUP = f"""
+SELECT request_id, customer_id,
+       CASE WHEN a.event_timestamp IS NULL THEN 'missing'
+            WHEN a.event_timestamp < TIMESTAMP '2024-07-18' - INTERVAL 30 DAY THEN 'expired'
+            ELSE 'found' END AS rfm_status,
+       CASE rfm_status WHEN 'found' THEN a.event_timestamp END AS rfm_ts,
+       {each("CASE rfm_status WHEN 'found' THEN {0} END AS {0}", RFM_COLUMNS)},
+       CASE WHEN b.event_timestamp IS NULL THEN 'missing' ELSE 'found' END AS behavior_status,
+       b.event_timestamp AS behavior_ts, {each("{0}", BEHAVIOR_COLUMNS)}
+FROM entity_requests
+LEFT JOIN {newest("rfm_snapshots", "customer_id")} a USING (customer_id)
+LEFT JOIN {newest("behavior_snapshots", "customer_id")} b USING (customer_id)"""

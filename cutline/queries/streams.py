@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.plans.backfill import read_both_stores
 from cutline.plans.scoring import load_tree_table
 from cutline.queries.dataset import Dataset
 from cutline.queries.features import REQUEST
@@ -12,6 +13,7 @@ from cutline.session import scratch_folder
 from cutline.sources.parquet import stream_parquet
 from cutline.streaming.ingest import FeedIngestion, WorkbookIngestion
 from cutline.streaming.labels import PurchaseLabelling
+from cutline.streaming.live import LiveFeatures
 from cutline.streaming.serving import FeatureServing, OnlineUpsert, RequestScoring
 from cutline.streaming.totals import CustomerTotals, DecayedActivity
 from cutline.streaming.windows import CustomerWindows, ProductWindows
@@ -24,6 +26,14 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedIngestion(Dataset(spark, data_dir).stream("invoice_feed"), _job_dir(spark)).drain()
 
 
+def stream_feed_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both customer views and their serving table, as kept current from the raw messages."""
+    messages = Dataset(spark, data_dir).stream("invoice_feed")
+    job = LiveFeatures(messages, _job_dir(spark), GRID_ORIGIN)
+    job.drain()
+    return read_both_stores(job.store, job.serving)
+
+
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of all spreadsheet exports that were picked up."""
     return WorkbookIngestion(Dataset(spark, data_dir).stream("workbooks"), _job_dir(spark)).drain()

@@ -3,6 +3,7 @@
 from cutline.queries.common_sql import (
     ANSWERABLE,
     BEHAVIOR_COLUMNS,
+    BOTH_STORES,
     EVENTS,
     FILLED_FEATURES,
     LINES,
@@ -15,6 +16,7 @@ from cutline.queries.common_sql import (
     number,
     tree_scores,
     whole_days,
+    windows,
 )
 from cutline.queries.features_sql import LABELS_AT_REQUEST_TIME
 
@@ -59,6 +61,20 @@ SELECT message_id, status,
        {each("CASE status WHEN 'ok' THEN {0} END AS {0}", (*_LINE, "revenue", "is_cancellation"))}
 FROM judged"""
 
+STREAM_FEED_TO_STORES = f"""
+WITH lines AS (
+    SELECT *, message_id AS line_id FROM ({STREAM_INGEST_FEED})
+    WHERE status = 'ok' AND invoice_ts IS NOT NULL),
+cutoffs AS (
+    SELECT DISTINCT epoch_us(t) AS cutoff_id, t AS event_timestamp,
+           t - INTERVAL 90 DAY AS window_start
+    FROM (SELECT time_bucket(INTERVAL 30 DAY, invoice_ts, TIMESTAMP '2023-01-01') + to_days(later)
+          FROM lines, (VALUES (30), (60), (90)) steps (later)) times (t)
+    WHERE t <= (SELECT max(received_ts) FROM invoice_feed)),
+{windows()},
+stored AS (SELECT * FROM features)
+{BOTH_STORES}"""
+
 STREAMING_WINDOW_FEATURES = f"""
 WITH {LINES},
 counted AS (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutline.sources.schemas import conform
+from cutline.sources.schemas import conform, require_columns
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -17,7 +17,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns, failing on a missing or mistyped one.
+    """Read the declared columns, failing on a missing or mistyped one."""
+    return conform(read_stored(spark, path, schema), schema, path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_parquet``, but with any further columns too.
 
     The stored schema is inspected rather than imposed, because Spark would fill a column that the
     files lack with nulls. A folder that holds no file yet is an empty table.
@@ -28,7 +33,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return empty_table(spark, schema)
-    return conform(stored, schema, path)
+    require_columns(stored, schema, path)
+    return stored
 
 
 def stream_parquet(

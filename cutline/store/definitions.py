@@ -18,9 +18,9 @@ def rfm_view(window_days: int = Windows.window_days) -> FeatureView:
         "rfm",
         (CUSTOMER,),
         (
-            Feature("recency_days", "Int64", at_least=0, at_most=window_days),
-            Feature("frequency", "Int64", at_least=0),
-            Feature("monetary", "Float64"),
+            Feature("recency_days", "Int64", at_least=0, at_most=window_days, merged_by="min"),
+            Feature("frequency", "Int64", at_least=0, merged_by="sum"),
+            Feature("monetary", "Float64", merged_by="sum"),
             Feature("tenure_days", "Int64", at_least=0),
         ),
     )
@@ -85,5 +85,8 @@ PRODUCT_INTERACTIONS = FeatureView(
     "product_interaction_features",
     "interaction",
     (PRODUCT,),
-    tuple(Feature(name, "Int64", at_least=0) for name in ("n_events", "n_views", "n_carts")),
+    tuple(
+        Feature(name, "Int64", at_least=0, merged_by="sum")
+        for name in ("n_events", "n_views", "n_carts")
+    ),
 )

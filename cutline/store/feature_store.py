@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.files import Journal
 from cutline.functions.time import moment
-from cutline.operators.cutoffs import CUTOFF, time_span
+from cutline.operators.cutoffs import CUTOFF, Span, time_span
+from cutline.store.grid import Grid
 from cutline.store.retrieval import Lookup, Visibility, match_snapshots, unpack_match
+from cutline.store.tables import partition_dates
 from cutline.store.views import FeatureView
 
 
@@ -21,13 +25,19 @@ class UnknownFeatureError(LookupError):
 
 
 class FeatureStore:
-    """Feature views by name. Features are requested as ``"view:feature"``."""
+    """Feature views by name. Features are requested as ``"view:feature"``.
 
-    def __init__(self, spark: SparkSession, views: Sequence[FeatureView]) -> None:
+    ``grid`` says how the views were computed from the log; it is None for views that others write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, views: Sequence[FeatureView], grid: Grid | None = None
+    ) -> None:
         self.spark = spark
         self.views = tuple(views)
-        _refuse_repeats([view.name for view in self.views], "view names")
-        _refuse_repeats([view.alias for view in self.views], "view aliases")
+        self.grid = grid
+        refuse_repeats([view.name for view in self.views], "view names")
+        refuse_repeats([view.alias for view in self.views], "view aliases")
 
     @classmethod
     def load(cls, spark: SparkSession, store_dir: str) -> FeatureStore:
@@ -35,12 +45,24 @@ class FeatureStore:
         views = _registered(_registry(spark, store_dir))
         if views is None:
             raise FileNotFoundError(f"no feature views are registered in {store_dir}")
-        return cls(spark, views)
+        return cls(spark, views, Grid.load(spark, store_dir))
+
+    @classmethod
+    def add_views(
+        cls, spark: SparkSession, store_dir: str, views: Sequence[FeatureView]
+    ) -> FeatureStore:
+        """Register ``views`` in ``store_dir``, beside any others that are registered there."""
+        known = _registered(_registry(spark, store_dir)) or ()
+        store = reduce(cls.with_view, views, cls(spark, known, Grid.load(spark, store_dir)))
+        store.register(store_dir)
+        return store
 
     def register(self, store_dir: str) -> None:
         """Check the stored schemas, then save the definitions unless they are already there."""
         for view in self.views:
             view.read(self.spark)
+        if self.grid:
+            self.grid.save(self.spark, store_dir)
         registry = _registry(self.spark, store_dir)
         if _registered(registry) != self.views:
             registry.append({"views": [asdict(view) for view in self.views]})
@@ -55,7 +77,7 @@ class FeatureStore:
     def with_view(self, view: FeatureView) -> FeatureStore:
         """This store with ``view`` added, or put in the place of the view of the same name."""
         by_name = {known.name: known for known in self.views} | {view.name: view}
-        return FeatureStore(self.spark, list(by_name.values()))
+        return FeatureStore(self.spark, list(by_name.values()), self.grid)
 
     @property
     def feature_names(self) -> list[str]:
@@ -75,6 +97,7 @@ class FeatureStore:
         *,
         provenance: bool = False,
         split_hot_keys: bool = True,
+        brief: bool = False,
     ) -> DataFrame:
         """Add to each row of ``frame`` the features as they were at its ``event_timestamp``.
 
@@ -85,29 +108,32 @@ class FeatureStore:
             provenance: also add each view's match status and snapshot times.
             split_hot_keys: turn off only if frame and views hold few rows per entity, such as
                 one per cutoff. That saves the pass that looks for hot entities.
+            brief: turn on if the frame covers a short time, as a micro-batch does. One more pass
+                over the frame then keeps the views' history out of the shuffle.
         """
+        lookups = self.lookups(refs, visibility)
+        return _retrieve(frame, lookups, provenance, split_hot_keys=split_hot_keys, brief=brief)
+
+    def retrieve_latest(self, view_name: str, refs: Sequence[str]) -> DataFrame:
+        """``retrieve`` for the ``latest_entities`` of a view, whose older snapshots go unread."""
+        view = self.view(view_name)
+        latest = self._latest_time(view)
         lookups = {
-            f"_{view.alias}_match": Lookup(view, visibility, tuple(features))
-            for view, features in self._resolve(refs).items()
+            name: replace(lookup, since=latest) if lookup.view == view else lookup
+            for name, lookup in self.lookups(refs).items()
         }
-        added = [
-            named
-            for match, lookup in lookups.items()
-            for named in unpack_match(F.col(match), lookup, provenance).items()
-        ]
-        _refuse_repeats([*frame.columns, *(name for name, _ in added)], "result columns")
-        matched = match_snapshots(frame, lookups, split_hot_keys=split_hot_keys)
-        return matched.withColumns(dict(added)).drop(*lookups)
+        frame = self._entities_at(view, latest)
+        return _retrieve(frame, lookups, provenance=False, split_hot_keys=False, brief=True)
 
     def latest_entities(self, view_name: str) -> DataFrame:
         """An entity frame of everyone in the view's latest snapshot overall."""
         view = self.view(view_name)
-        rows = view.read(self.spark)
-        latest = moment(time_span(rows, view.time_field).last)
-        present = rows.where(F.col(view.time_field) == latest).select(*view.keys).distinct()
-        return present.withColumn(CUTOFF, latest)
+        return self._entities_at(view, self._latest_time(view))
 
-    def _resolve(self, refs: Sequence[str]) -> dict[FeatureView, list[str]]:
+    def lookups(
+        self, refs: Sequence[str], visibility: Visibility = Visibility.AS_OF
+    ) -> dict[str, Lookup]:
+        """Resolve references to one lookup per view, each under the name of a working column."""
         wanted = defaultdict(list)
         for ref in dict.fromkeys(refs):
             view_name, _, feature = ref.partition(":")
@@ -115,7 +141,35 @@ class FeatureStore:
             if feature not in view.feature_names:
                 raise UnknownFeatureError(f"view {view_name!r} has no feature {feature!r}")
             wanted[view].append(feature)
-        return wanted
+        return {
+            f"_{view.alias}_match": Lookup(view, visibility, tuple(features))
+            for view, features in wanted.items()
+        }
+
+    def _latest_time(self, view: FeatureView) -> datetime | None:
+        """Of a partitioned view only the last date is read, unless that has been emptied."""
+        last_dates = map(datetime.fromisoformat, partition_dates(self.spark, view.path)[-1:])
+        for since in (*last_dates, datetime.min):
+            rows = view.read(self.spark, Span(since, datetime.max))
+            if latest := time_span(rows, view.time_field).last:
+                return latest
+        return None
+
+    def _entities_at(self, view: FeatureView, time: datetime | None) -> DataFrame:
+        present = view.read(self.spark, Span(time, time)).select(*view.keys).distinct()
+        return present.withColumn(CUTOFF, moment(time))
+
+
+def _retrieve(
+    frame: DataFrame, lookups: Mapping[str, Lookup], provenance: bool, **planning: bool
+) -> DataFrame:
+    added = [
+        named
+        for match, lookup in lookups.items()
+        for named in unpack_match(F.col(match), lookup, provenance, F.col(CUTOFF)).items()
+    ]
+    refuse_repeats([*frame.columns, *(name for name, _ in added)], "result columns")
+    return match_snapshots(frame, lookups, **planning).withColumns(dict(added)).drop(*lookups)
 
 
 def _registry(spark: SparkSession, store_dir: str) -> Journal:
@@ -127,6 +181,7 @@ def _registered(registry: Journal) -> tuple[FeatureView, ...] | None:
     return tuple(map(FeatureView.from_record, record["views"])) if record else None
 
 
-def _refuse_repeats(names: Sequence[str], what: str) -> None:
+def refuse_repeats(names: Sequence[str], what: str) -> None:
+    """Raise ``ValueError`` if a name occurs twice."""
     if repeated := sorted(name for name, count in Counter(names).items() if count > 1):
         raise ValueError(f"{what} must be distinct: {', '.join(repeated)}")

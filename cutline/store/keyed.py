@@ -1,20 +1,25 @@
 """Upserts into a Parquet table with one row per key."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutline.files import Journal, list_names
+from cutline.files import Journal, list_names, stored_bytes
 from cutline.operators.asof import newest_rows
 from cutline.operators.reshape import stack
+from cutline.session import broadcast_if_small
 from cutline.sources.parquet import empty_table
-from cutline.sources.schemas import conform
+from cutline.sources.schemas import LONG, conform
+from cutline.store.tables import SNAPSHOT_DATE, by_snapshot_date, dates_of, partition_dates
 
-_AGE_ORDER = "_part_no"
+_UPSERT_NO = "_upsert_no"
+_UNDATED = ""
+# A fold spares the oldest folder while that is this many times larger than the others together.
+_SPARED_RATIO = 2
 
 
 class KeyedTable:
@@ -22,10 +27,12 @@ class KeyedTable:
 
     An upsert writes a new Parquet folder and then names it in a journal, so it costs what its own
     rows cost, and files that a reader has open never change. Reading combines the folders by key.
-    Once there are ``max_parts`` of them, the next upsert folds them into one.
+    Once there are ``max_parts`` of them, the next upsert folds them into its own.
 
     Args:
         combine: reduces several rows of a key to one. By default the last one written wins.
+        dated_by: a time that is the same in all rows of a key. Each date then has folders of its
+            own, so reads and folds touch only the dates concerned.
     """
 
     def __init__(
@@ -35,18 +42,56 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_parts: int = 16,
+        max_parts: int = 8,
+        dated_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._combine = combine or (lambda rows: newest_rows(rows, keys, [_AGE_ORDER]))
+        self._keys = list(keys)
+        self._combine = combine or (lambda rows: newest_rows(rows, keys, [_UPSERT_NO]))
         self._max_parts = max_parts
+        self._dated_by = dated_by
         self._journal = Journal(spark, f"{path}/_journal")
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished upsert."""
-        return self._combined([self._read_part(part) for part in self._state()["parts"]])
+    def read(
+        self, dates: Collection[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as of the last finished upsert.
+
+        ``dates`` limits it to these, and ``among`` to the values in a table of key columns.
+        """
+        groups = self._state()["parts"]
+        chosen = [parts for date, parts in groups.items() if dates is None or date in dates]
+        wanted = broadcast_if_small(among.distinct()) if chosen and among is not None else None
+
+        def scan(parts: Sequence[str]) -> DataFrame:
+            rows = self._scan(parts)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")
+
+        pieces = []
+        if settled := [parts[0] for parts in chosen if len(parts) == 1]:
+            pieces.append(scan(settled))
+        if layered := [part for parts in chosen if len(parts) > 1 for part in parts]:
+            pieces.append(self._combine(scan(layered)))
+        return stack(pieces or [empty_table(self._spark, self._schema)]).select(*self._schema.names)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``."""
+        dates = dates_of(rows, self._dated_by) if self._dated_by and self.dates() else None
+        return self.read(dates, among=rows.select(*self._keys))
+
+    def dates(self) -> list[str]:
+        """The dates that a table with ``dated_by`` has rows of."""
+        return sorted(self._state()["parts"])
+
+    def exists(self) -> bool:
+        """Whether any upsert has finished."""
+        return self._state()["upserts"] > 0
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether the upsert of this batch has finished."""
+        return batch_id <= self._state()["batch_id"]
 
     def progress(self) -> dict[str, Any]:
         """What the last finished upsert noted about how far its input had been read."""
@@ -60,28 +105,49 @@ class KeyedTable:
         state = self._state()
         if batch_id is not None and batch_id <= state["batch_id"]:
             return
-        rows, parts = conform(rows, self._schema, self._path), state["parts"]
-        if len(parts) >= self._max_parts:
-            rows, parts = self._combined([*map(self._read_part, parts), rows]), []
-        part = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{part}")
+        number, groups, folded = state["upserts"] + 1, state["parts"], []
+        for date, parts in groups.items():
+            n_kept = len(parts) if len(parts) < self._max_parts else self._n_spared(parts)
+            groups[date], folded = parts[:n_kept], folded + parts[n_kept:]
+
+        def numbered(table: DataFrame) -> DataFrame:
+            return table.select(*self._schema.names, F.lit(number).cast(LONG).alias(_UPSERT_NO))
+
+        rows = numbered(conform(rows, self._schema, self._path))
+        if folded:
+            rows = numbered(self._combine(stack([self._scan(folded), rows])))
+        for date, part in self._write(rows).items():
+            groups[date] = [*groups.get(date, []), part]
         applied = state["batch_id"] if batch_id is None else batch_id
-        self._journal.append({"parts": [*parts, part], "batch_id": applied, "progress": progress})
+        self._journal.append(
+            {"upserts": number, "parts": groups, "batch_id": applied, "progress": progress}
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention rule to expire."""
-        in_use = {"_journal", *self._state()["parts"]}
+        groups = self._state()["parts"].values()
+        in_use = {"_journal", *(part.partition("/")[0] for parts in groups for part in parts)}
         names = list_names(self._spark, self._path)
         return [f"{self._path}/{name}" for name in names if name not in in_use]
 
     def _state(self) -> dict[str, Any]:
-        return self._journal.latest() or {"parts": [], "batch_id": -1, "progress": {}}
-
-    def _read_part(self, part: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{part}")
-
-    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) < 2:
-            return parts[0] if parts else empty_table(self._spark, self._schema)
-        numbered = [part.withColumn(_AGE_ORDER, F.lit(no)) for no, part in enumerate(parts)]
-        return self._combine(stack(numbered)).select(*self._schema.names)
+        return self._journal.latest() or {"upserts": 0, "parts": {}, "batch_id": -1, "progress": {}}
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(self._schema)).add(_UPSERT_NO, LONG))
+        return reader.parquet(*[f"{self._path}/{part}" for part in parts])
+
+    def _n_spared(self, parts: Sequence[str]) -> int:
+        oldest, *others = (stored_bytes(self._spark, f"{self._path}/{part}") for part in parts)
+        return int(bool(others) and oldest > _SPARED_RATIO * sum(others))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write a new folder, and return the part of it that each date has."""
+        name = f"part-{uuid.uuid4().hex}"
+        path = f"{self._path}/{name}"
+        if not self._dated_by:
+            rows.write.parquet(path)
+            return {_UNDATED: name}
+        by_snapshot_date(rows, self._dated_by).write.partitionBy(SNAPSHOT_DATE).parquet(path)
+        dates = partition_dates(self._spark, path)
+        return {date: f"{name}/{SNAPSHOT_DATE}={date}" for date in dates}

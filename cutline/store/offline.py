@@ -3,27 +3,31 @@
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.files import list_names
-from cutline.functions.time import calendar_date
+from cutline.files import Journal, fingerprint
 from cutline.sources.schemas import DATE, LONG
-from cutline.store.tables import SNAPSHOT_DATE, by_snapshot_date, write_dates, write_table
+from cutline.store.tables import (
+    SNAPSHOT_DATE,
+    by_snapshot_date,
+    dates_of,
+    falls_on,
+    partition_dates,
+    write_dates,
+    write_table,
+)
 from cutline.store.views import FeatureView
 
 
 def write_view(view: FeatureView, rows: DataFrame, store_dir: str) -> FeatureView:
-    """Write ``rows`` as the whole content of ``view``, and return the view as stored."""
-    write_table(view.conform(rows), store_dir, view.name)
-    return view.stored_in(store_dir)
-
-
-def write_dated_view(view: FeatureView, rows: DataFrame, store_dir: str) -> FeatureView:
-    """Like ``write_view``, but partitioned by snapshot date."""
+    """Write ``rows``, partitioned by date, as all of ``view``; return the view as stored."""
+    stored = view.stored_in(store_dir)
     write_dates(view.conform(rows), store_dir, view.name, view.time_field, keep_other_dates=False)
-    return view.stored_in(store_dir)
+    _rewrites(rows.sparkSession, stored).append({"dates": None})
+    return stored
 
 
 def read_dated_view(spark: SparkSession, view: FeatureView) -> DataFrame:
@@ -31,10 +35,34 @@ def read_dated_view(spark: SparkSession, view: FeatureView) -> DataFrame:
     return spark.read.schema(view.schema.add(SNAPSHOT_DATE, DATE)).parquet(view.path)
 
 
+def read_dates(spark: SparkSession, view: FeatureView, dates: Collection[str]) -> DataFrame:
+    """The rows of some snapshot dates, without opening the files of others."""
+    if not dates:
+        return view.read(spark).limit(0)
+    return view.conform(read_dated_view(spark, view).where(falls_on(F.col(SNAPSHOT_DATE), dates)))
+
+
 def stored_dates(spark: SparkSession, view: FeatureView) -> list[date]:
     """The dates for which a date-partitioned view has a partition."""
-    partitions = [name.partition("=") for name in list_names(spark, view.path)]
-    return [date.fromisoformat(day) for column, _, day in partitions if column == SNAPSHOT_DATE]
+    return [date.fromisoformat(day) for day in partition_dates(spark, view.path)]
+
+
+def rewritten_dates(
+    spark: SparkSession, view: FeatureView, seen: Any
+) -> tuple[set[str] | None, Any]:
+    """The dates written since the call that returned ``seen``, and what to pass next time.
+
+    None stands for all dates. Of a view that others write, only its files tell that it changed.
+    """
+    journal = _rewrites(spark, view)
+    state = len(journal) or fingerprint(spark, view.path)
+    if state == seen:
+        return set(), state
+    if isinstance(state, int) and isinstance(seen, int) and seen < state:
+        writes = [journal.record(number + 1)["dates"] for number in range(seen, state)]
+        if None not in writes:
+            return set().union(*writes), state
+    return None, state
 
 
 def replace_dates(
@@ -46,9 +74,12 @@ def replace_dates(
     """
     rows, stored = view.conform(rows), view.stored_in(store_dir)
     write_dates(rows, store_dir, view.name, view.time_field)
-    if outdated:
-        for day in set(outdated) - set(_dates_of(rows, view)):
-            write_table(rows.limit(0), stored.path, f"{SNAPSHOT_DATE}={day}")
+    written = dates_of(rows, view.time_field)
+    emptied = set(map(str, outdated)) - written
+    for day in emptied:
+        write_table(rows.limit(0), stored.path, f"{SNAPSHOT_DATE}={day}")
+    if written or emptied:
+        _rewrites(rows.sparkSession, stored).append({"dates": sorted(written | emptied)})
     return stored
 
 
@@ -67,7 +98,7 @@ def merge_publications(view: FeatureView, incoming: DataFrame, store_dir: str) -
 
     history = read_dated_view(spark, replace(view, path=history_path))
     merged = (
-        history.where(F.col(SNAPSHOT_DATE).isin(_dates_of(incoming, view)))
+        history.where(falls_on(F.col(SNAPSHOT_DATE), dates_of(incoming, view.time_field)))
         .groupBy(*view.keys, view.time_field)
         .agg(
             *[F.max_by(name, view.created_field).alias(name) for name in view.feature_names],
@@ -85,6 +116,7 @@ def read_merged_view(spark: SparkSession, view: FeatureView) -> DataFrame:
     return spark.read.schema(schema).parquet(view.path)
 
 
-def _dates_of(rows: DataFrame, view: FeatureView) -> list[date]:
-    """The distinct snapshot dates, of which there are no more than the store has partitions."""
-    return [day for (day,) in rows.select(calendar_date(view.time_field)).distinct().collect()]
+def _rewrites(spark: SparkSession, view: FeatureView) -> Journal:
+    """Which dates each write replaced. It lies beside the table, which may be replaced whole."""
+    store_dir, separator, name = view.path.rpartition("/")
+    return Journal(spark, f"{store_dir}{separator}_rewrites/{name}")

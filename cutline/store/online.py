@@ -2,79 +2,149 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.time import moment
+from cutline.operators.asof import newest_rows
+from cutline.operators.cutoffs import time_span
 from cutline.operators.reshape import stack
-from cutline.sources.schemas import schema_of
-from cutline.store.feature_store import FeatureStore
+from cutline.session import broadcast_if_small, in_parallel, staged
+from cutline.sources.schemas import LONG, require_columns, schema_of
+from cutline.store import offline
+from cutline.store.feature_store import FeatureStore, refuse_repeats
 from cutline.store.keyed import KeyedTable
-from cutline.store.retrieval import Visibility, is_alive
+from cutline.store.retrieval import Visibility, is_alive, unpack_match
+from cutline.store.tables import falls_on
 from cutline.store.views import FeatureView
 
 
+class _Update(NamedTuple):
+    """A view's rows for the serving table, and how far the view has been read.
+
+    Among the rows of an entity a higher ``revision`` wins even over a newer snapshot. That lets a
+    restatement go back to an older one, or, by a row without a time, to none.
+    """
+
+    rows: DataFrame
+    mark: Any = None
+    revision: int = 0
+
+
 class ServingTable:
     """A stored table of the newest snapshots of views that share an entity.
 
-    Each refresh publishes a complete new version, so readers see the old table or the new one.
+    A refresh writes only the entities that it changes, and readers see all of it or nothing.
     """
 
     def __init__(self, store: FeatureStore, path: str) -> None:
         self._store = store
-        keys = _shared_keys(store.views)
-        types = {key: store.views[0].schema[key].dataType for key in keys}
+        self._path = path
+        self._keys = list(_shared_keys(store.views))
+        self._key_types = {key: store.views[0].schema[key].dataType for key in self._keys}
+        types = dict(self._key_types)
         for view in store.views:
+            types[_revision(view)] = LONG
             types |= {name: view.schema[field].dataType for field, name in _served(view).items()}
-        self._table = KeyedTable(
-            store.spark,
-            path,
-            schema_of(**types),
-            keys,
-            combine=lambda rows: _newest_vectors(rows, store.views),
-            max_parts=1,
-        )
+        combine = partial(_newest_vectors, views=store.views)
+        self._table = KeyedTable(store.spark, path, schema_of(**types), self._keys, combine)
 
     def read(self) -> DataFrame:
-        """One row per entity: for each view ``<alias>_ts`` and the features as stored."""
-        return self._table.read()
+        """One row per entity: for each view ``<alias>_ts`` and the features, however old."""
+        return _visible(self._table.read(), self._store.views)
+
+    def look_up(self, wanted: DataFrame, refs: Sequence[str], as_of: datetime) -> DataFrame:
+        """Add to each row of ``wanted`` the features ``refs``, from this table alone.
+
+        Each view also gives ``<alias>_ts`` and ``<alias>_status``: found, missing, or expired if
+        its snapshot has outlived the view's time to live at ``as_of``.
+        """
+        lookups = self._store.lookups(refs)
+        if not self._table.exists():
+            raise FileNotFoundError(f"there is no serving table in {self._path}")
+        require_columns(wanted, schema_of(**self._key_types), "keys to look up")
+        matches, added = [], []
+        for name, lookup in lookups.items():
+            fields = [F.col(served).alias(field) for field, served in _served(lookup.view).items()]
+            matches.append(F.when(F.isnotnull(fields[0]), F.struct(*fields)).alias(name))
+            added += unpack_match(F.col(name), lookup, True, moment(as_of)).items()
+        refuse_repeats([*wanted.columns, *(name for name, _ in added)], "result columns")
+
+        # Joined on a struct the vectors get a shuffle of their own, which lets Spark split up the
+        # requests for one hot entity.
+        key = F.struct(*self._keys)
+        held = self._table.read(among=wanted.select(*self._keys))
+        answered = wanted.withColumn("_key", key).join(
+            held.select(key.alias("_key"), *matches), "_key", "left"
+        )
+        return answered.withColumns(dict(added)).drop("_key", *lookups)
 
     def refresh(self, until: datetime | None = None) -> None:
-        """Upsert the rows published since the last refresh, and before ``until`` if given.
+        """Take in what has happened to the views since the last refresh.
 
-        Each view is read on from the last publication time taken from it. That instant is read
-        again, in case it was still being written; taking a row twice changes nothing.
+        Afterwards the table equals one loaded afresh. ``until`` holds back later publications, in
+        the views that have a publication time.
         """
-        marks = self._table.progress()
-        fresh = {}
-        for view in self._store.views:
-            rows, published = view.read(self._store.spark), F.col(view.version_fields[-1])
-            if view.name in marks:
-                rows = rows.where(published >= moment(datetime.fromisoformat(marks[view.name])))
-            fresh[view] = rows.where(published < moment(until)) if until else rows
-        times = [
-            rows.select(F.lit(view.name), view.version_fields[-1]).toDF("view", "time")
-            for view, rows in fresh.items()
+        marks, views = self._table.progress(), self._store.views
+        finders = [
+            partial(self._publications, view, marks.get(view.name), until)
+            if view.created_field
+            else partial(self._restatements, view, marks.get(view.name))
+            for view in views
         ]
-        reached = stack(times).groupBy("view").agg(F.max("time")).collect()
-        if reached:
-            marks |= {name: time.isoformat() for name, time in reached}
-            self._table.upsert(_vectors(fresh), **marks)
+        updates = dict(zip(views, in_parallel(self._store.spark, finders)))
+        self._table.upsert(_vectors(updates), **{v.name: new.mark for v, new in updates.items()})
+
+    def push(self, publications: Mapping[FeatureView, DataFrame], batch_id: int) -> None:
+        """Take in a micro-batch of new rows of all views, without reading the views."""
+        updates = {view: _Update(rows) for view, rows in publications.items()}
+        self._table.upsert(_vectors(updates), batch_id, **self._table.progress())
+
+    def _publications(self, view: FeatureView, mark: str | None, until: datetime | None) -> _Update:
+        """The last instant taken is read again, in case it was still being written."""
+        rows, published = view.read(self._store.spark), F.col(view.created_field)
+        if mark:
+            rows = rows.where(published >= moment(datetime.fromisoformat(mark)))
+        if until:
+            rows = rows.where(published < moment(until))
+        reached = time_span(rows, view.created_field).last
+        return _Update(rows, reached.isoformat() if reached else mark)
+
+    def _restatements(self, view: FeatureView, mark: dict[str, Any] | None) -> _Update:
+        """Only the rewritten dates are read, and older ones only for entities that lost a row."""
+        spark, keys, time = self._store.spark, self._keys, F.col(view.time_field)
+        dates, seen = offline.rewritten_dates(spark, view, mark and mark["seen"])
+        revision = mark["revision"] + 1 if mark else 0
+        update = partial(_Update, mark={"seen": seen, "revision": revision}, revision=revision)
+        rewritten = view.read(spark) if dates is None else offline.read_dates(spark, view, dates)
+        if not mark or seen == mark["seen"]:
+            return update(rewritten)
+
+        held_at = F.col("_held_at")
+        held = self.read().select(*keys, F.col(f"{view.alias}_ts").alias("_held_at"))
+        is_void = F.isnotnull(held_at) if dates is None else falls_on(held_at, dates)
+        succeeds = F.coalesce(time >= held_at, F.isnotnull(time))
+        compared = newest_rows(rewritten, keys, [view.time_field]).join(held, keys, "full")
+        changed = staged(compared.where(succeeds | is_void), "restated")
+        lost = changed.where(~succeeds).select(*keys)
+        parts = [view.conform(changed.where(succeeds))]
+        if not lost.isEmpty():
+            parts += [lost, view.read(spark).join(broadcast_if_small(lost), keys, "semi")]
+        return update(stack(parts))
 
 
 def vectors_as_of(store: FeatureStore, as_of: datetime) -> DataFrame:
     """The serving table as it stood at ``as_of``: only what was published and not expired."""
-    now = moment(as_of)
-    return _vectors(
-        {
-            view: view.read(store.spark).where(
-                (Visibility.PUBLISHED.begins(view) <= now)
-                & is_alive(view, F.col(view.time_field), now)
-            )
-            for view in store.views
-        }
-    )
+
+    def known(view: FeatureView) -> _Update:
+        is_published = Visibility.PUBLISHED.begins(view) <= moment(as_of)
+        alive = is_alive(view, F.col(view.time_field), moment(as_of))
+        return _Update(view.read(store.spark).where(is_published & alive))
+
+    return _visible(_vectors({view: known(view) for view in store.views}), store.views)
 
 
 def look_up(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -90,23 +160,38 @@ def _shared_keys(views: Sequence[FeatureView]) -> tuple[str, ...]:
     return views[0].keys
 
 
+def _revision(view: FeatureView) -> str:
+    return f"{view.alias}_revision"
+
+
 def _served(view: FeatureView) -> dict[str, str]:
     """A view's stored columns, in ranking order, with their names in the serving table."""
     times = zip(view.version_fields, (f"{view.alias}_ts", f"{view.alias}_created_ts"))
     return dict(times) | {name: name for name in view.feature_names}
 
 
-def _vectors(snapshots: Mapping[FeatureView, DataFrame]) -> DataFrame:
-    renamed = [rows.withColumnsRenamed(_served(view)) for view, rows in snapshots.items()]
-    return _newest_vectors(stack(renamed), list(snapshots))
+def _vectors(updates: Mapping[FeatureView, _Update]) -> DataFrame:
+    renamed = [
+        view.conform(update.rows)
+        .withColumnsRenamed(_served(view))
+        .withColumn(_revision(view), F.lit(update.revision).cast(LONG))
+        for view, update in updates.items()
+    ]
+    return _newest_vectors(stack(renamed), list(updates))
 
 
 def _newest_vectors(rows: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
-    """Keep each view's newest columns per entity. Rows of other views have null times and lose."""
+    """Keep each view's newest columns per entity. Rows of other views hold nulls there and lose."""
 
     def newest(view: FeatureView) -> Column:
-        return F.max(F.struct(*_served(view).values())).alias(view.alias)
+        return F.max(F.struct(_revision(view), *_served(view).values())).alias(view.alias)
 
     keys = _shared_keys(views)
     packed = rows.groupBy(*keys).agg(*map(newest, views))
     return packed.select(*keys, *[f"{view.alias}.*" for view in views])
+
+
+def _visible(vectors: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
+    """Without the revisions, and without the entities that no view holds any more."""
+    any_time = F.coalesce(*[f"{view.alias}_ts" for view in views])
+    return vectors.where(F.isnotnull(any_time)).drop(*map(_revision, views))

@@ -3,14 +3,16 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.functions.time import days, microseconds, next_midnight
+from cutline.functions.time import days, microseconds, moment, next_midnight
 from cutline.operators.asof import Snapshots, asof_join
-from cutline.operators.cutoffs import CUTOFF
+from cutline.operators.cutoffs import CUTOFF, Span
+from cutline.session import MAX_BROADCAST_ROWS
 from cutline.sources.schemas import TIME, require_columns, schema_of
 from cutline.store.views import FeatureView
 
@@ -44,32 +46,48 @@ class Visibility(Enum):
 
 @dataclass(frozen=True)
 class Lookup:
-    """A view and the rule by which its snapshots are matched."""
+    """A view and the rule by which its snapshots are matched.
+
+    ``since`` is a snapshot time before which the caller knows that no match lies.
+    """
 
     view: FeatureView
     visibility: Visibility = Visibility.AS_OF
     features: tuple[str, ...] = ()
+    since: datetime = datetime.min
 
 
 def match_snapshots(
-    frame: DataFrame, lookups: Mapping[str, Lookup], *, split_hot_keys: bool = True
+    frame: DataFrame,
+    lookups: Mapping[str, Lookup],
+    *,
+    split_hot_keys: bool = True,
+    brief: bool = False,
 ) -> DataFrame:
     """Add a struct per lookup: the times and features of the newest visible snapshot, or null.
 
     Of several publications of a snapshot the last visible one counts. Views of the same entity
-    share one shuffle.
+    share one shuffle. For a ``brief`` frame, the views are first cut down to its span of time and,
+    if it is small enough to broadcast, to its entities.
     """
-    by_entity = defaultdict(dict)
-    for name, lookup in lookups.items():
-        view = lookup.view
+    for view in (lookup.view for lookup in lookups.values()):
         keys = {key: view.schema[key].dataType for key in view.keys}
         require_columns(frame, schema_of(**keys, **{CUTOFF: TIME}), "entity frame")
-        by_entity[view.keys][name] = Snapshots(
-            view.read(frame.sparkSession),
-            lookup.visibility.begins(view),
-            view.version_fields,
-            lookup.features,
-        )
+    if brief:
+        n_rows, first, last = frame.agg(F.count("*"), F.min(CUTOFF), F.max(CUTOFF)).first()
+
+    by_entity = defaultdict(dict)
+    for name, lookup in lookups.items():
+        view, visibility = lookup.view, lookup.visibility
+        # A nightly refresh also serves snapshots that were published ahead of their time.
+        until = last if brief and visibility is not Visibility.NIGHTLY else datetime.max
+        rows = view.read(frame.sparkSession, Span(lookup.since, until))
+        if brief and n_rows <= MAX_BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(frame.select(*view.keys)), list(view.keys), "semi")
+        source = Snapshots(rows, visibility.begins(view), view.version_fields, lookup.features)
+        if brief:
+            source = source.during(moment(first), moment(last), view.keys)
+        by_entity[view.keys][name] = source
     for keys, sources in by_entity.items():
         frame = asof_join(frame, sources, keys, CUTOFF, split_hot_keys=split_hot_keys)
     return frame
@@ -80,14 +98,16 @@ def is_alive(view: FeatureView, snapshot_time: Column, as_of: Column) -> Column:
     return as_of <= snapshot_time + days(view.ttl_days) if view.ttl_days else F.lit(True)
 
 
-def unpack_match(match: Column, lookup: Lookup, provenance: bool) -> dict[str, Column]:
+def unpack_match(
+    match: Column, lookup: Lookup, provenance: bool, as_of: Column
+) -> dict[str, Column]:
     """The feature columns of a match, null if it has expired, and optionally where they are from.
 
     The provenance is ``<alias>_status`` (found, expired or missing), ``<alias>_ts`` and, for a
     view of publications, ``<alias>_created_ts``.
     """
     view = lookup.view
-    alive = is_alive(view, match[view.time_field], F.col(CUTOFF))
+    alive = is_alive(view, match[view.time_field], as_of)
     usable = F.when(alive, match)
     columns = {}
     if provenance:

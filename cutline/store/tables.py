@@ -1,9 +1,9 @@
 """Plain Parquet tables as job output. Each is a named table inside the job's output folder."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.files import list_names
@@ -36,15 +36,33 @@ def by_snapshot_date(rows: DataFrame, time: str) -> DataFrame:
     return dated.hint("rebalance", F.col(SNAPSHOT_DATE))
 
 
+def dates_of(rows: DataFrame, time: str) -> set[str]:
+    """The distinct dates of a column, of which there are no more than the calendar has."""
+    dates = rows.select(calendar_date(time).alias("date")).dropna().distinct()
+    return {date for (date,) in dates.select(F.col("date").cast("string")).collect()}
+
+
+def falls_on(time: Column, dates: Collection[str]) -> Column:
+    """Whether a time or date is on one of ``dates``."""
+    return calendar_date(time).cast("string").isin(sorted(dates))
+
+
+def partition_dates(spark: SparkSession, path: str) -> list[str]:
+    """The dates for which a table has a partition."""
+    entries = [name.partition("=") for name in list_names(spark, path)]
+    return [date for column, _, date in entries if column == SNAPSHOT_DATE]
+
+
 def write_dates(
     rows: DataFrame, folder: str, name: str, time: str, *, keep_other_dates: bool = True
 ) -> None:
     """Write ``rows`` to the date partitions of table ``name``, replacing those dates whole."""
-    path = f"{folder}/{name}"
-    stored = list_names(rows.sparkSession, path) if keep_other_dates else []
-    if any(entry.endswith(".parquet") for entry in stored):
-        # Spark would read only the new partitions from then on, and hide the older files.
-        raise ValueError(f"{path} is not partitioned by date; write to another folder")
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    if keep_other_dates and any(entry.endswith(".parquet") for entry in list_names(spark, path)):
+        if not spark.read.parquet(path).isEmpty():
+            # Spark would read only the new partitions from then on, and hide the older files.
+            raise ValueError(f"{path} is not partitioned by date; write to another folder")
+        keep_other_dates = False
     (
         by_snapshot_date(rows, time)
         .write.mode("overwrite")
@@ -52,3 +70,6 @@ def write_dates(
         .partitionBy(SNAPSHOT_DATE)
         .parquet(path)
     )
+    if not partition_dates(spark, path):
+        # Without rows there is no partition, and so no file that would tell readers the columns.
+        write_table(rows.limit(0), folder, name)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cutline.functions.numbers import nan_to_null
+from cutline.functions.time import calendar_date, moment
 from cutline.operators.asof import newest_rows
-from cutline.operators.cutoffs import CUTOFF
-from cutline.sources.parquet import read_parquet
+from cutline.operators.cutoffs import ALL_TIME, CUTOFF, Span
+from cutline.sources.parquet import read_stored
 from cutline.sources.schemas import DOUBLE, LONG, STRING, TIME, conform, schema_of
 from cutline.store.keyed import KeyedTable
+from cutline.store.tables import SNAPSHOT_DATE
 
 SPARK_TYPES = {"Int64": LONG, "Float64": DOUBLE, "String": STRING}
 
@@ -30,13 +32,17 @@ class Entity:
 
 @dataclass(frozen=True)
 class Feature:
-    """A numeric column of a view, with the bounds that its definition allows."""
+    """A numeric column of a view, with the bounds that its definition allows.
+
+    ``merged_by`` gives its value from the values over parts of the input, where that is possible.
+    """
 
     name: str
     dtype: str
     at_least: float | None = None
     at_most: float | None = None
     below: float | None = None
+    merged_by: Literal["min", "sum"] | None = None
 
     def is_missing(self) -> Column:
         """Whether the value is null or NaN."""
@@ -139,16 +145,33 @@ class FeatureView:
         return conform(rows, self.schema, f"view {self.name}")
 
     def keyed_table(self, spark: SparkSession) -> KeyedTable:
-        """The table behind an ``upserted`` view."""
-        return KeyedTable(spark, self.path, self.schema, [*self.keys, self.time_field])
+        """The table behind an ``upserted`` view. Its rows are merged if all features allow it."""
+        keys = [*self.keys, self.time_field]
+
+        def merge(rows: DataFrame) -> DataFrame:
+            merged = [F.call_function(f.merged_by, f.name).alias(f.name) for f in self.features]
+            return rows.groupBy(*keys).agg(*merged)
+
+        combine = merge if all(feature.merged_by for feature in self.features) else None
+        return KeyedTable(spark, self.path, self.schema, keys, combine, dated_by=self.time_field)
+
+    def read(self, spark: SparkSession, within: Span = ALL_TIME) -> DataFrame:
+        """The stored rows, superseded ones too, after checking the declared schema.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored row, superseded ones too, after checking the declared schema."""
+        ``within`` limits their snapshot times, and with them the date partitions that are opened.
+        """
         if self.path is None:
             raise ValueError(f"view {self.name} has no path")
         if self.upserted:
-            return self.keyed_table(spark).read()
-        return read_parquet(spark, self.path, self.schema)
+            rows = self.keyed_table(spark).read()
+        else:
+            rows = read_stored(spark, self.path, self.schema)
+        if within != ALL_TIME:
+            first, last = moment(within.first), moment(within.last)
+            rows = rows.where(F.col(self.time_field).between(first, last))
+            if SNAPSHOT_DATE in rows.columns:
+                rows = rows.where(F.col(SNAPSHOT_DATE).between(*map(calendar_date, (first, last))))
+        return self.conform(rows)
 
     def read_current(self, spark: SparkSession) -> DataFrame:
         """One row per entity and snapshot time: the last publication of each."""

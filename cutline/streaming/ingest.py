@@ -41,14 +41,18 @@ class FeedIngestion(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         merged = [F.max(name).alias(name) for name in ("received_ts", "payload", "is_new")]
         first_deliveries = batch.groupBy("message_id").agg(*merged).where("is_new")
-        status = F.col("status")
         with cached(parse_messages(first_deliveries)) as parsed:
-            self.append(
-                batch_id,
-                lines=accepted_lines(parsed),
-                unattributed=parsed.where(status == UNATTRIBUTED).select(*INVOICE_FEED.names),
-                quarantine=parsed.where(status == REJECTED).select(*INVOICE_FEED.names, "reason"),
-            )
+            self.write_messages(parsed, batch_id)
+
+    def write_messages(self, parsed: DataFrame, batch_id: int) -> None:
+        """Store the parsed messages that a batch delivered for the first time."""
+        status = F.col("status")
+        self.append(
+            batch_id,
+            lines=accepted_lines(parsed),
+            unattributed=parsed.where(status == UNATTRIBUTED).select(*INVOICE_FEED.names),
+            quarantine=parsed.where(status == REJECTED).select(*INVOICE_FEED.names, "reason"),
+        )
 
     def result(self) -> DataFrame:
         """Every message's status, with its cleaned line if that is ok."""

@@ -1,6 +1,8 @@
 """Labels for a stream of requests, from the stream of transactions."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +10,19 @@ from pyspark.sql import functions as F
 from cutline.config import Windows
 from cutline.features.labels import horizon_complete, with_next_purchase
 from cutline.features.on_demand import is_answerable
-from cutline.functions.time import moment
 from cutline.operators.cleaning import dated_lines, purchases
-from cutline.operators.cutoffs import CUTOFF, Span
+from cutline.operators.cutoffs import CUTOFF, time_span
 from cutline.operators.reshape import stack
+from cutline.session import in_parallel
 from cutline.sources.schemas import LONG, STRING, TIME, schema_of
 from cutline.store.keyed import KeyedTable
+from cutline.store.tables import dates_of
 from cutline.streaming.job import StreamJob
 
 LABELS = schema_of(
     request_id=LONG, customer_id=LONG, event_timestamp=TIME, first_purchase_ts=TIME, status=STRING
 )
+PURCHASES = schema_of(customer_id=LONG, invoice_ts=TIME)
 PENDING = "pending"
 
 _REQUEST = ("request_id", "customer_id", CUTOFF)
@@ -30,7 +34,8 @@ class PurchaseLabelling(StreamJob):
     Either side may arrive first and no row is too late. A stream-stream join would hold both
     sides as state forever and pair each of a reseller's requests with each of their purchases.
     Here the streams share micro-batches: new requests look up the stored purchases, and stored
-    labels are revised by the new lines, both by an as-of join.
+    labels are revised by the new lines, both by an as-of join. Both tables are kept by date, and
+    a batch reads only the dates within a horizon of its own rows.
     """
 
     def __init__(
@@ -43,63 +48,67 @@ class PurchaseLabelling(StreamJob):
         asked = requests.where(is_answerable()).select(*_REQUEST)
         lines = dated_lines(raw_lines).select("customer_id", "invoice_ts", "is_cancellation")
         super().__init__(stack([asked, lines]), job_dir)
-        self._horizon = timedelta(days=horizon_days)
-        self._labels = KeyedTable(self.spark, f"{job_dir}/labels", LABELS, ["request_id"])
+        self._horizon_days = horizon_days
+        self._labels = KeyedTable(
+            self.spark, f"{job_dir}/labels", LABELS, ["request_id"], dated_by=CUTOFF
+        )
+        self._purchases = KeyedTable(
+            self.spark, f"{job_dir}/purchases", PURCHASES, PURCHASES.names, dated_by="invoice_ts"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        times = [edge(time) for time in (CUTOFF, "invoice_ts") for edge in (F.min, F.max)]
-        edges = batch.agg(*times).first()
-        requested, sold = Span(*edges[:2]), Span(*edges[2:])
-        instants = purchases(batch).select("customer_id", "invoice_ts").distinct()
-        bought = self.append(batch_id, purchases=instants)["purchases"]
-
-        log_end = self._log_end(sold)
-        changes = []
-        if requested.first:
-            changes.append(self._first_labels(batch, bought, requested, log_end))
-        if sold.first and batch_id > 0:
-            changes.append(self._revised_labels(bought, sold, log_end))
-        self._labels.upsert(
-            stack(changes or [self.result().limit(0)]),
-            batch_id,
-            log_end=log_end and log_end.isoformat(),
+        bought = purchases(batch).select(*PURCHASES.names).distinct()
+        earlier = self._labels.progress().get("log_end")
+        old_end = datetime.fromisoformat(earlier) if earlier else datetime.min
+        log_end = max(old_end, time_span(batch, "invoice_ts").last or old_end)
+
+        changes = [self._first_labels(batch.where(F.isnotnull(CUTOFF)).select(*_REQUEST), bought)]
+        if earlier:
+            changes.append(self._revised_labels(bought, old_end, log_end))
+        labels = stack(changes).withColumn("status", self._status(log_end))
+        in_parallel(
+            self.spark,
+            [
+                partial(self._purchases.upsert, bought, batch_id),
+                partial(self._labels.upsert, labels, batch_id, log_end=log_end.isoformat()),
+            ],
         )
 
     def result(self) -> DataFrame:
         return self._labels.read()
 
-    def _log_end(self, sold: Span) -> datetime | None:
-        """The latest time of any line so far."""
-        earlier = self._labels.progress().get("log_end")
-        known = [sold.last, datetime.fromisoformat(earlier) if earlier else None]
-        return max(filter(None, known), default=None)
-
-    def _first_labels(
-        self, batch: DataFrame, bought: DataFrame, requested: Span, log_end: datetime | None
-    ) -> DataFrame:
-        last = requested.last + self._horizon
-        in_reach = F.col("invoice_ts").between(moment(requested.first), moment(last))
-        known = self.appended("purchases", bought.schema).where(in_reach)
-        requests = batch.where(F.isnotnull(CUTOFF)).select(*_REQUEST)
-        matched = with_next_purchase(requests, known, "first_purchase_ts", self._horizon.days)
-        return matched.withColumn("status", self._status(log_end))
-
-    def _revised_labels(self, bought: DataFrame, sold: Span, log_end: datetime) -> DataFrame:
+    def _first_labels(self, requests: DataFrame, bought: DataFrame) -> DataFrame:
+        in_reach = _shifted(dates_of(requests, CUTOFF), range(self._horizon_days + 1))
+        stored = self._purchases.read(in_reach, among=requests.select("customer_id"))
+        known = stack([stored, bought])
+        return with_next_purchase(requests, known, "first_purchase_ts", self._horizon_days)
+
+    def _revised_labels(self, bought: DataFrame, old_end: datetime, log_end: datetime) -> DataFrame:
         """The stored labels that get an earlier purchase, or whose horizon has now closed."""
-        in_reach = F.col(CUTOFF).between(moment(sold.first - self._horizon), moment(sold.last))
-        closes = (F.col("status") == PENDING) & horizon_complete(log_end, self._horizon.days)
-        candidates = self._labels.read().where(in_reach | closes)
+        horizon = self._horizon_days
+        passed = range(old_end.toordinal() - horizon, log_end.toordinal() - horizon + 1)
+        closing = {d for d in self._labels.dates() if date.fromisoformat(d).toordinal() in passed}
+        in_reach = _shifted(dates_of(bought, "invoice_ts"), range(-horizon, 1))
+        of_buyers = self._labels.read(in_reach - closing, among=bought.select("customer_id"))
+        candidates = stack([self._labels.read(closing), of_buyers])
+
+        closes = (F.col("status") == PENDING) & horizon_complete(log_end, horizon)
         earliest = F.least("first_purchase_ts", "new_purchase_ts")
         return (
-            with_next_purchase(candidates, bought, "new_purchase_ts", self._horizon.days)
+            with_next_purchase(candidates, bought, "new_purchase_ts", horizon)
             .where(closes | ~earliest.eqNullSafe(F.col("first_purchase_ts")))
             .select(*_REQUEST, earliest.alias("first_purchase_ts"))
-            .withColumn("status", self._status(log_end))
         )
 
-    def _status(self, log_end: datetime | None) -> Column:
+    def _status(self, log_end: datetime) -> Column:
         return (
             F.when(F.isnotnull("first_purchase_ts"), "purchased")
-            .when(horizon_complete(log_end, self._horizon.days), "not_purchased")
+            .when(horizon_complete(log_end, self._horizon_days), "not_purchased")
             .otherwise(PENDING)
         )
+
+
+def _shifted(dates: Iterable[str], shifts: range) -> set[str]:
+    """Each date moved by each number of days, as far as the calendar goes."""
+    ordinals = {date.fromisoformat(day).toordinal() + shift for day in dates for shift in shifts}
+    return {str(date.fromordinal(n)) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -53,19 +53,14 @@ class FeatureServing(StreamJob):
         self._schema = self._answer(no_requests, split_hot_keys=False).schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.append(batch_id, served=self._answer(batch))
+        self.append(batch_id, served=self._answer(batch, brief=True))
 
     def result(self) -> DataFrame:
         return self.appended("served", self._schema)
 
-    def _answer(self, requests: DataFrame, split_hot_keys: bool = True) -> DataFrame:
-        return self._store.retrieve(
-            requests,
-            self._store.feature_refs,
-            Visibility.PUBLISHED,
-            provenance=True,
-            split_hot_keys=split_hot_keys,
-        )
+    def _answer(self, requests: DataFrame, **planning: bool) -> DataFrame:
+        store, rule = self._store, Visibility.PUBLISHED
+        return store.retrieve(requests, store.feature_refs, rule, provenance=True, **planning)
 
 
 class RequestScoring(StreamJob):
@@ -90,8 +85,8 @@ class RequestScoring(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store
-        features = store.retrieve(batch.where(is_answerable()), store.feature_refs, provenance=True)
+        store, requests = self._store, batch.where(is_answerable())
+        features = store.retrieve(requests, store.feature_refs, provenance=True, brief=True)
         any_match = F.isnotnull(F.coalesce(*[f"{view.alias}_ts" for view in store.views]))
         scored = self._model.score(features).withColumn("has_features", any_match)
         self.append(

@@ -2,92 +2,76 @@
 
 Whether a row is late is decided by its own two times, not by a watermark. A watermark depends on
 how rows fall into batches, and one device clock that runs ahead would make it drop punctual rows.
-Punctual rows are appended to a stored log instead, from which each batch recomputes the snapshots
-that it touches, with the batch definition of the features. The time range of those windows is
-pushed into the scan, so older files of the log are skipped, and there is no state to expire.
-Windows that are still open are in the view too.
+Instead each batch computes the features of its own rows, by their batch definition, and these are
+merged into the stored snapshots. What must count only once is looked up by date and key, so a batch
+costs the same however long the history is. Windows that are still open are in the view too.
 """
 
 from abc import abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cutline.config import Windows
 from cutline.features.customer import window_rfm
 from cutline.features.interactions import product_interactions
+from cutline.features.orders import order_lines
+from cutline.functions.numbers import or_zero
 from cutline.functions.time import EPOCH, days
-from cutline.operators.cleaning import dated_lines, purchases
-from cutline.operators.cutoffs import RollingCutoffs, time_span
+from cutline.operators.cleaning import dated_lines
+from cutline.operators.cutoffs import CUTOFF, EndlessCutoffs
+from cutline.sources.schemas import LONG, STRING, TIME, schema_of
 from cutline.store.definitions import PRODUCT_INTERACTIONS, window_rfm_view
+from cutline.store.keyed import KeyedTable
 from cutline.store.views import FeatureView
 from cutline.streaming.job import StreamJob
 
 
 class SlidingWindowJob(StreamJob):
-    """Upsert snapshots into ``view``, and append late rows to the table ``late``.
+    """Merge snapshots into ``view``, and append late rows to the table ``late``.
 
-    Cutoffs lie at ``origin`` plus any whole number of steps.
+    ``sighting`` is what identifies a thing that counts once; its last column is a time.
     """
 
-    event_time: str
-    arrival_time: str
+    sighting: StructType
 
     def __init__(
-        self,
-        rows: DataFrame,
-        job_dir: str,
-        view: FeatureView,
-        origin: datetime,
-        windows: Windows,
-        lateness_days: int,
+        self, rows: DataFrame, job_dir: str, view: FeatureView, delay: Column, lateness_days: int
     ) -> None:
         super().__init__(rows, job_dir)
         self.view = view.upserted_in(job_dir)
-        self._origin = origin
-        self._windows = windows
-        self._lateness_days = lateness_days
+        self._is_late = F.coalesce(delay > days(lateness_days), F.lit(False))
+        path, keys = f"{job_dir}/seen", self.sighting.names
+        self._seen = KeyedTable(self.spark, path, self.sighting, keys, dated_by=keys[-1])
 
     @abstractmethod
-    def condense(self, rows: DataFrame) -> DataFrame:
-        """As little of the punctual rows as ``snapshots`` needs."""
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        """The things in a batch that must not count again."""
 
     @abstractmethod
-    def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
-        """The view's rows at ``cutoffs``."""
-
-    def unreported(self, late: DataFrame, batch_id: int) -> DataFrame:
-        """Those of a batch's late rows that belong in the side table."""
-        return late
+    def effects(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What a batch adds to the view and to the late rows, given its earlier ``seen`` things."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delay = F.col(self.arrival_time) - F.col(self.event_time)
-        is_late = F.coalesce(delay > days(self._lateness_days), F.lit(False))
-        condensed = self.condense(batch.where(~is_late))
-        late = self.unreported(batch.where(is_late), batch_id)
-        fresh = self.append(batch_id, punctual=condensed, late=late)["punctual"]
-
-        span = time_span(fresh, self.event_time)
-        if span.first is None:
+        # Sightings are stored last, so a replay finds the same ones as the first attempt.
+        if self._seen.has_applied(batch_id):
             return
-        touched = fresh
-        if batch_id > 0:
-            entities = fresh.select(*self.view.keys).distinct()
-            history = self.appended("punctual", fresh.schema)
-            touched = history.join(entities, entities.columns, "semi")
-        cutoffs = RollingCutoffs.seeing(span, self._origin, self._windows)
-        self.view.keyed_table(self.spark).upsert(self.snapshots(touched, cutoffs), batch_id)
+        sightings = self.sightings(batch).select(*self.sighting.names).distinct()
+        additions, late = self.effects(batch, self._seen.matching(sightings))
+        self.append(batch_id, late=late)
+        self.view.keyed_table(self.spark).upsert(additions, batch_id)
+        self._seen.upsert(sightings, batch_id)
 
     def result(self) -> DataFrame:
         return self.view.read(self.spark)
 
 
 class CustomerWindows(SlidingWindowJob):
-    """Recency, frequency and spend over sliding windows of the transaction stream."""
+    """Recency, frequency and spend of the transaction stream, at ``origin`` plus whole steps."""
 
-    event_time = "invoice_ts"
-    arrival_time = "loaded_ts"
+    sighting = schema_of(customer_id=LONG, invoice_no=STRING, event_timestamp=TIME)
 
     def __init__(
         self,
@@ -97,38 +81,42 @@ class CustomerWindows(SlidingWindowJob):
         windows: Windows = Windows(),
         lateness_days: int = 7,
     ) -> None:
-        view = window_rfm_view(windows.window_days)
-        super().__init__(dated_lines(raw_lines), job_dir, view, origin, windows, lateness_days)
+        view, delay = window_rfm_view(windows.window_days), F.col("loaded_ts") - F.col("invoice_ts")
+        super().__init__(dated_lines(raw_lines), job_dir, view, delay, lateness_days)
+        self._cutoffs = EndlessCutoffs(origin, windows)
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        keys = "customer_id", "invoice_no", "invoice_ts", "is_cancellation"
-        sums = [F.sum(name).alias(name) for name in ("quantity", "revenue")]
-        return purchases(rows).groupBy(*keys).agg(*sums)
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        return self._cutoffs.assign(order_lines(batch.where(~self._is_late)), "invoice_ts")
 
-    def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
-        return window_rfm(condensed, cutoffs)
+    def effects(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """More lines of an order that a window has already counted add no frequency."""
+        recounted = seen.groupBy("customer_id", CUTOFF).agg(F.count("*").alias("n_recounted"))
+        additions = (
+            window_rfm(batch.where(~self._is_late), self._cutoffs)
+            .join(recounted, ["customer_id", CUTOFF], "left")
+            .withColumn("frequency", F.col("frequency") - or_zero("n_recounted"))
+        )
+        return additions, batch.where(self._is_late)
 
 
 class ProductWindows(SlidingWindowJob):
     """Each product's events, views and cart additions over the days before every midnight."""
 
-    event_time = "event_ts"
-    arrival_time = "received_ts"
+    sighting = schema_of(event_id=LONG, event_ts=TIME)
 
     def __init__(
         self, telemetry: DataFrame, job_dir: str, window_days: int = 7, lateness_days: int = 3
     ) -> None:
         events = telemetry.where(F.isnotnull("stock_code") & F.isnotnull("event_ts"))
-        daily = Windows(window_days, step_days=1)
-        super().__init__(events, job_dir, PRODUCT_INTERACTIONS, EPOCH, daily, lateness_days)
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return rows.select("event_id", "stock_code", "event_ts", "event_type")
-
-    def snapshots(self, condensed: DataFrame, cutoffs: RollingCutoffs) -> DataFrame:
-        return product_interactions(condensed, cutoffs)
-
-    def unreported(self, late: DataFrame, batch_id: int) -> DataFrame:
-        """A late event is reported once, however often it is delivered."""
-        reported = self.appended("late", late.schema, before=batch_id)
-        return late.distinct().join(reported, "event_id", "anti")
+        delay = F.col("received_ts") - F.col("event_ts")
+        super().__init__(events, job_dir, PRODUCT_INTERACTIONS, delay, lateness_days)
+        self._cutoffs = EndlessCutoffs(EPOCH, Windows(window_days, step_days=1))
+
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def effects(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """An event is counted or reported once, however often it is delivered."""
+        new = batch.join(seen, "event_id", "anti")
+        additions = product_interactions(new.where(~self._is_late), self._cutoffs)
+        return additions, new.where(self._is_late).distinct()

@@ -15,7 +15,7 @@ from cutline.queries.dataset import Dataset
 from cutline.store import offline
 from cutline.store.definitions import RFM
 from cutline.store.feature_store import FeatureStore
-from tests.builders import day, line, log, write_log
+from tests.builders import day, line, log, write_file, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
 from tests.stops import Stopped, stop_once
 
@@ -72,13 +72,30 @@ def test_a_shorter_log_does_not_erase_dates_beyond_it(spark, folder):
     assert stored_files(folder) == published
 
 
-def test_a_range_is_not_mixed_into_a_view_that_was_written_whole(spark, folder):
+def test_a_range_is_not_mixed_into_an_unpartitioned_view(spark, folder):
+    write_file(f"{folder}/{RFM.name}/all.parquet", RFM.schema, [(1, day(0))])
     lines = log(spark, [line(1, "1", day(0)), line(1, "2", day(120))])
-    backfill.backfill_lines(lines, folder)
     with pytest.raises(ValueError, match="not partitioned by date"):
         backfill.materialize(lines, folder, None, None)
 
 
+def test_a_range_goes_by_the_windows_and_cutoffs_of_the_full_run(spark, folder):
+    windows, lines = Windows(10, 10, 10), [line(1, str(n), day(n)) for n in (0, 5, 15, 25, 40)]
+    backfill.backfill_lines(log(spark, lines), folder, windows)
+    store = backfill.materialize(log(spark, lines[1:3]), folder, day(0), day(99))
+    rfm = store.view(RFM.name).read(spark)
+    assert tuples(rfm, CUTOFF, "tenure_days") == [(day(10), 5), (day(20), 15)]
+    with pytest.raises(ValueError, match="was computed with"):
+        backfill.materialize(log(spark, lines), folder, None, None, Windows())
+
+
+def test_a_store_of_a_short_log_is_filled_once_the_log_has_grown(spark, folder):
+    lines = [line(1, "1", day(0)), line(1, "2", day(120))]
+    backfill.backfill_lines(log(spark, lines[:1]), folder)
+    store = backfill.materialize(log(spark, lines), folder, None, None)
+    assert tuples(backfill.read_customer_features(store), "customer_id", CUTOFF) == [(1, day(90))]
+
+
 def test_extending_the_view_adds_each_cutoff_once(spark, folder, monkeypatch):
     def extend(lines, run_no, windows=Windows()):
         stored = upkeep.extend_rfm_view(log(spark, lines), folder, run_no, windows)

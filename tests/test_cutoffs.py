@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from cutline.config import Windows
 from cutline.features.customer import customer_features, rfm_features
 from cutline.features.dense import dense_rfm_features
-from cutline.operators.cutoffs import CUTOFF, WINDOW, CalendarCutoffs, Reach, RollingCutoffs, Span
+from cutline.operators.cutoffs import (
+    CUTOFF,
+    WINDOW,
+    CalendarCutoffs,
+    EndlessCutoffs,
+    Reach,
+    RollingCutoffs,
+    Span,
+)
 from cutline.queries.dataset import Dataset
 from cutline.sources.schemas import CUTOFF_CALENDAR
 from tests.builders import at, day, frame
@@ -44,9 +52,17 @@ def test_range_of_a_grid_is_half_open():
     assert grid.between(day(90), day(30)).count == 0
 
 
-def test_endless_grid_reaches_before_its_origin():
-    seen = RollingCutoffs.seeing(Span(day(-31), day(-30)), day(0), Windows())
-    assert times(seen) == [day(-30), day(0), day(30), day(60)]
+def test_endless_grid_reaches_before_its_origin(spark):
+    rows = frame(spark, "key long, time timestamp_ntz", [(1, day(-31)), (1, day(-30))])
+    seen = EndlessCutoffs(day(0)).occurrences(rows, "time", ["key"], {"is_active": WINDOW})
+    assert tuples(seen) == [(1, day(number), 1) for number in (-30, 0, 30, 60)]
+
+
+def test_a_daily_grid_to_the_end_of_the_calendar(spark):
+    end = at("9999-12-31")
+    grid = RollingCutoffs.within(Span(day(0), end), Windows(2, 0, 1))
+    rows = frame(spark, "time timestamp_ntz", [(day(0),), (at("9999-12-30"),), (end,)])
+    assert tuples(grid.assign(rows, "time"), CUTOFF) == [(day(2),), (end,)]
 
 
 def test_windows_must_be_positive():

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from cutline.features.customer import customer_features
+from cutline.plans import backfill, scoring
 from cutline.queries import evaluation, features, retrieval
 from cutline.queries.dataset import Dataset
-from tests.compare import physical_plan
+from cutline.store import offline
+from cutline.store.retrieval import Visibility
+from tests.compare import assert_same_rows, physical_plan
 
 
 def count_nodes(plan: str, name: str) -> int:
@@ -46,3 +49,25 @@ def test_a_hot_key_is_shuffled_by_slice(spark, awkward_dir):
     plan = physical_plan(retrieval.point_in_time_join(spark, awkward_dir))
     assert re.search(r"hashpartitioning\(customer_id#\w+, _slice#", plan)
     assert not re.search(r"hashpartitioning\(customer_id#\w+, \d+\)", plan)
+
+
+def test_scoring_opens_only_the_last_date_of_the_rfm_view(spark, small_dir, folder):
+    store = backfill.backfill(spark, Dataset(spark, small_dir).log_path, folder)
+    plan = physical_plan(scoring.latest_features(store))
+    last_date = offline.stored_dates(spark, store.views[0])[-1]
+    filters = re.findall(r"Location: .*customer_rfm_features.*\nPartitionFilters: (.*)", plan)
+    assert filters and all(f">= {last_date}" in partitions for partitions in filters)
+    assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("visibility", Visibility)
+def test_a_brief_frame_gets_the_same_matches_from_a_reduced_history(spark, awkward_dir, visibility):
+    data = Dataset(spark, awkward_dir)
+    store, refs = data.customer_store, data.customer_store.feature_refs
+    spring = "event_timestamp BETWEEN '2023-04-11' AND '2023-06-30' OR event_timestamp IS NULL"
+    requests = data.table("entity_requests").where(spring)
+    brief = store.retrieve(requests, refs, visibility, provenance=True, brief=True)
+    plan = physical_plan(brief)
+    assert "LeftSemi" in plan and "partial_max" in plan
+    assert visibility is Visibility.NIGHTLY or "LessThanOrEqual(event_timestamp,2023-0" in plan
+    assert_same_rows(brief, store.retrieve(requests, refs, visibility, provenance=True))

@@ -1,5 +1,6 @@
 """Each stream gives the batch result when rows arrive in any order, in pieces, across restarts."""
 
+import json
 import os
 import random
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cutline.model.tree_table import TreeTable
+from cutline.plans.backfill import read_both_stores
 from cutline.queries import streams_sql
 from cutline.queries.dataset import SCHEMAS, Dataset
 from cutline.queries.streams import GRID_ORIGIN
@@ -16,13 +18,16 @@ from cutline.sources import workbooks
 from cutline.sources.parquet import stream_parquet
 from cutline.sources.schemas import SchemaError
 from cutline.store.feature_store import FeatureStore
+from cutline.store.keyed import KeyedTable
+from cutline.store.online import ServingTable
 from cutline.streaming.ingest import FeedIngestion, WorkbookIngestion
 from cutline.streaming.job import STATE_STORE_DEFAULTS
 from cutline.streaming.labels import PurchaseLabelling
+from cutline.streaming.live import LiveFeatures
 from cutline.streaming.serving import FeatureServing, OnlineUpsert, RequestScoring
 from cutline.streaming.totals import CustomerTotals, DecayedActivity
 from cutline.streaming.windows import CustomerWindows, ProductWindows
-from tests.builders import day, line, write_file, write_log
+from tests.builders import at, day, line, write_file, write_log
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.stops import stop_once
 
@@ -87,6 +92,35 @@ def test_feed(inbox):
     inbox.expect(inbox.side_table("quarantine").where("reason IS NOT NULL"), rejected)
 
 
+def test_live_features(inbox):
+    inbox.run(LiveFeatures, "invoice_feed", origin=GRID_ORIGIN)
+    job = inbox.job(LiveFeatures, "invoice_feed", origin=GRID_ORIGIN)
+    inbox.expect(read_both_stores(job.store, job.serving), streams_sql.STREAM_FEED_TO_STORES)
+
+
+def test_reached_cutoffs_are_published_and_later_corrected(spark, inbox, tmp_path, monkeypatch):
+    def deliver(number, received, sold):
+        sale = {"InvoiceNo": number, "CustomerID": 7, "InvoiceDate": sold and str(day(sold))}
+        message = number, day(received), json.dumps(sale)
+        write_file(tmp_path / f"invoice_feed/{number}.parquet", SCHEMAS["invoice_feed"], [message])
+
+    def stores():
+        job = inbox.job(LiveFeatures, "invoice_feed", origin=GRID_ORIGIN)
+        job.drain()
+        both = read_both_stores(FeatureStore.load(spark, inbox.job_dir), job.serving)
+        return [row[2:] for row in tuples(both, "store", "rfm_ts", "frequency", "tenure_days")]
+
+    deliver(1, received=10, sold=10)
+    assert stores() == []
+    deliver(2, received=60, sold=None)
+    assert stores() == [(1, 20), (1, 50), (1, 50)]
+    deliver(3, received=61, sold=-45)
+    stop_once(monkeypatch, ServingTable, "push")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stores()
+    assert stores() == [(1, 15), (1, 45), (2, 75), (1, 105), (1, 105)]
+
+
 def test_workbooks(spark, medium_dir, tmp_path, monkeypatch):
     inbox = Inbox(Dataset(spark, medium_dir), tmp_path, monkeypatch)
     result = inbox.run(WorkbookIngestion, "workbooks")
@@ -129,6 +163,29 @@ def test_product_windows(inbox):
     inbox.expect(inbox.side_table("late"), late)
 
 
+def test_absurd_quantities_and_a_stop_between_the_writes_of_a_batch(inbox, tmp_path, monkeypatch):
+    for name in "ab":
+        write_log(tmp_path / f"invoice_lines/{name}.parquet", [line(1, "1", day(0), 2**62)] * 2)
+    stop_once(monkeypatch, KeyedTable, "upsert", call_no=4)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        inbox.job(CustomerWindows, "invoice_lines", origin=GRID_ORIGIN).drain()
+    windows = inbox.job(CustomerWindows, "invoice_lines", origin=GRID_ORIGIN).drain()
+    assert tuples(windows, "frequency", "monetary") == [(1, 2.0**64)] * 3
+
+
+def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(inbox, tmp_path):
+    for number, time in enumerate([at("9999-12-31"), at("0001-01-01"), at("9999-12-31")]):
+        event, request = (number, 1, time, "search", "A", 1.0, min(time, day(0))), (number, 1, time)
+        for table, row in {"telemetry": event, "entity_requests": request}.items():
+            write_file(tmp_path / f"{table}/{number}.parquet", SCHEMAS[table], [row])
+        write_log(tmp_path / f"invoice_lines/{number}.parquet", [line(2, "1", time)])
+    products = inbox.job(ProductWindows, "telemetry").drain()
+    assert tuples(products, "n_events") == [(1,)] * 7 + [(2,)] * 7
+    inbox.job_dir = f"{tmp_path}/labels"
+    labels = inbox.job(PurchaseLabelling, "entity_requests", "invoice_lines").drain()
+    assert tuples(labels, "status") == [("not_purchased",), ("pending",), ("pending",)]
+
+
 def test_online_upsert(inbox):
     result = inbox.run(OnlineUpsert, "product_snapshots", view=inbox.data.products)
     inbox.expect(result, streams_sql.STREAM_ONLINE_UPSERT)

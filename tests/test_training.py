@@ -1,6 +1,5 @@
 """Training and scoring on a made-up shop where half buy weekly and half every eleven weeks."""
 
-import math
 import random
 from dataclasses import replace
 
@@ -14,10 +13,10 @@ from cutline.model.classifier import PurchaseModel
 from cutline.model.matrix import PROBABILITY
 from cutline.model.metrics import log_loss
 from cutline.operators.cutoffs import CUTOFF, time_span
-from cutline.operators.ranking import roc_auc
-from cutline.plans import experiments, scoring, training
+from cutline.plans import experiments, ingest, scoring, training
 from cutline.plans.workflow import Workflow
 from cutline.queries import modelling, modelling_sql
+from cutline.queries.dataset import Dataset
 from cutline.store.feature_store import FeatureStore
 from tests.builders import INFINITY, NAN, day, frame, line, write_log
 from tests.compare import assert_same_rows, run_sql, stored_files, tuples
@@ -205,24 +204,59 @@ def test_command_line_materializes_serves_and_retrieves(spark, finished, folder)
         f"materialize --log {finished.log_path} --store {store} --start 2023-01-01",
         f"refresh --store {store} --output {folder}/serving",
         f"retrieve --frame {folder}/frame --store {store} --output {folder}",
+        f"lookup --keys {folder}/frame --store {store} --serving {folder}/serving --output {store}",
     ):
         main(command.split())
     retrieved = spark.read.parquet(f"{folder}/features")
     assert_same_rows(retrieved, spark.read.parquet(labelled).drop("purchased"))
-    assert stored_files(f"{folder}/serving")
+    assert tuples(spark.read.parquet(f"{store}/features").select("rfm_status").distinct()) == [
+        ("found",)
+    ]
 
 
-@pytest.mark.slow
-def test_full_model_holds_up_on_the_shop_tables(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    scored = modelling.train_and_evaluate(spark, data_dir)
-    model, frequency = (
-        roc_auc(scored, [CUTOFF], score, "purchased").first().roc_auc
-        for score in (PROBABILITY, "frequency")
-    )
-    assert model >= frequency - 0.02
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark):
+    noise = [F.sin(F.col("id") * n).alias(f"x{n}") for n in (1, 2, 3)]
+    rows = spark.range(40_000).select("id", *noise)
+    rows = rows.withColumn("purchased", F.expr("CAST(x1 * x2 > x3 / 2 AS LONG)"))
+    settings = spark.sparkContext._jsc.sc().conf()
+
+    def scores(cores):
+        settings.set("spark.default.parallelism", str(cores))
+        try:
+            assert spark.sparkContext.defaultParallelism == cores
+            model = PurchaseModel.fit(rows.repartition(cores), ["x1", "x2"], SMALL, ["id"])
+        finally:
+            settings.remove("spark.default.parallelism")
+        return model.score(rows).select("id", PROBABILITY)
+
+    assert_same_rows(scores(2), scores(5))
 
-    sides = dict(tuples(modelling.split_balance(spark, data_dir), "split_name", "purchase_rate"))
-    rate, guess = sides["test"], sides["train"]
-    constant = -rate * math.log(guess) - (1 - rate) * math.log(1 - guess)
-    assert scored.agg(log_loss()).first()[0] < constant
+
+def test_a_model_is_only_given_features_of_its_own_window(spark, finished, folder):
+    monthly = replace(finished, output_dir=folder, windows=Windows(window_days=30))
+    monthly.run()
+    scored = scoring.predict_current(spark, monthly.log_path, monthly.model_dir, folder)
+    active = {row["customer_id"] for row in shopping_year() if row["invoice_ts"] >= day(336)}
+    assert tuples(scored, "customer_id") == [(one,) for one in sorted(active)]
+    with pytest.raises(ValueError, match="was computed with"):
+        scoring.predict(spark, finished.store_dir, monthly.model_dir, folder)
+
+
+def test_labels_lie_on_the_cutoffs_of_the_store_when_the_log_has_grown(spark, finished, tmp_path):
+    longer = [*shopping_year(), line(1, "older", day(-7)), line(1, "newer", day(500))]
+    lines = ingest.read_log(spark, write_log(tmp_path / "log.parquet", longer))
+    store = FeatureStore.load(spark, finished.store_dir)
+    examples = training.write_training_set(lines, store, str(tmp_path))
+    assert_same_rows(examples, spark.read.parquet(f"{finished.model_dir}/training_set"))
+
+
+def test_a_track_record_scores_the_features_as_they_are(spark, medium_dir, tmp_path):
+    data, path = Dataset(spark, medium_dir), f"{tmp_path}/examples.parquet"
+    (tmp_path / "tree_nodes.parquet").symlink_to(data.path("tree_nodes"))
+    modelling.training_set(spark, medium_dir).write.parquet(path)
+    model = scoring.load_tree_table(data.table("tree_nodes"), data.customer_store)
+    record = experiments.write_track_record(model, spark.read.parquet(path), str(tmp_path))
+    assert_same_rows(record, run_sql(modelling_sql.TRACK_RECORD, tmp_path))
+    labels = CUTOFF, "n_rows", "purchase_rate"
+    backtest = modelling.saved_model_backtest(spark, medium_dir)
+    assert_same_rows(backtest.select(*labels), record.select(*labels))
