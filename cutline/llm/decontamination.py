@@ -21,7 +21,7 @@ from cutline.session import staged
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 0.05
-WINDOWS_PER_BROADCAST = 2_000_000
+WINDOWS_PER_BROADCAST = 1_000_000
 
 WORD = r"[\p{Alnum}\P{ASCII}]+"
 SEPARATORS = r"[^\p{Alnum}\P{ASCII}]*"
@@ -127,8 +127,9 @@ class Decontaminator:
         windows_per_broadcast: int = WINDOWS_PER_BROADCAST,
     ) -> None:
         windows = staged(benchmark_windows(benchmark, window_words), "benchmark-windows")
-        n_windows, shortest = windows.agg(F.count("*"), F.min(F.size("window"))).first()
-        n_blocks = max(1, math.ceil(n_windows / windows_per_broadcast))
+        per_item = F.sum(F.greatest(F.size("item_ids"), F.lit(1)))
+        n_windows, shortest = windows.agg(per_item, F.min(F.size("window"))).first()
+        n_blocks = math.ceil((n_windows or 1) / windows_per_broadcast)
         block = F.pmod(F.hash("window"), F.lit(n_blocks))
         self._blocks = [windows.where(block == number) for number in range(n_blocks)]
         self._shortest = shortest or window_words
@@ -168,7 +169,9 @@ class Decontaminator:
         def union(arrays: str) -> Column:
             return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
 
-        found = stack([_occurrences(docs, block, self._shortest) for block in self._blocks])
+        last, *others = (_occurrences(docs, block, self._shortest) for block in self._blocks)
+        # Each block is a job of its own, so that only one is in memory at a time.
+        found = stack([*(staged(other, "benchmark-occurrences") for other in others), last])
         n_hit = F.size("places").cast("long")
         hits = (
             found.groupBy(*_document_key(), "n_words")

@@ -26,6 +26,7 @@ PSEUDONYM_KEY_SETTING = "spark.cutline.pseudonymSecret"
 # Anyone can undo pseudonyms made with this key. Set your own before sharing any output.
 DEMONSTRATION_KEY = "cutline demonstration key"
 
+# Half again as many words as the corpus has, with no document more than twice.
 TRAINING_MIX = Mix(cyclic_weights([3, 1, 2]), budget=1.5, max_repeats=2)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -90,8 +91,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the id and size of its class of exact and near copies."""
-    return NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+    """Every document with the least id in its class of exact and near copies."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents")).drop("class_size")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
