@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cutline.config import Windows
 from cutline.features.customer import customer_features
@@ -54,8 +55,11 @@ class LiveFeatures(FeedIngestion):
             self.spark, f"{job_dir}/first_purchases", FIRST_PURCHASES, ["customer_id"], _earliest
         )
 
-    def write_messages(self, parsed: DataFrame, batch_id: int) -> None:
+    def start(self, every: str | None = None) -> StreamingQuery:
         self.store.register(self.job_dir)
+        return super().start(every)
+
+    def write_messages(self, parsed: DataFrame, batch_id: int) -> None:
         fresh = accepted_lines(parsed).where(F.isnotnull("invoice_ts"))
         in_parallel(
             self.spark,
@@ -66,10 +70,13 @@ class LiveFeatures(FeedIngestion):
             ],
         )
         before, now = map(datetime.fromisoformat, self._log.progress()["clock"])
-        customers = fresh.select("customer_id")
+        late = self._grid.assign(fresh, "invoice_ts").where(F.col(CUTOFF) <= moment(before))
+        due = [
+            (self._reached(before, now), None),
+            (self._corrected(late, before), late.select("customer_id")),
+        ]
         # Every batch publishes later than the one before it, even if the clock stands still.
         published_at = moment(now) + microseconds(batch_id)
-        due = [(self._reached(before, now), None), (self._corrected(fresh, before), customers)]
         if parts := [self._features(cutoffs, among) for cutoffs, among in due if cutoffs]:
             with cached(stack(parts).withColumn("created_timestamp", published_at)) as features:
                 self._publish(features, batch_id)
@@ -90,13 +97,13 @@ class LiveFeatures(FeedIngestion):
         near = self._grid.assign(midnights, "day", Reach(self._grid.windows.window_days + 1))
         return _cutoffs_until(near.where(F.col(CUTOFF) > moment(before)), now)
 
-    def _corrected(self, fresh: DataFrame, before: datetime) -> set[datetime]:
-        """The published cutoffs with a new line in their window, or after a new first purchase."""
-        cutoffs = _cutoffs_until(self._grid.assign(fresh, "invoice_ts"), before)
+    def _corrected(self, late: DataFrame, before: datetime) -> set[datetime]:
+        """The published cutoffs with a late line in their window, or after a new first purchase."""
+        cutoffs = _cutoffs_until(late, before)
         if not cutoffs:
             return cutoffs
-        firsts = self._first_purchases.matching(fresh)
-        moved = firsts.join(purchases(fresh), FIRST_PURCHASES.names, "semi").select("customer_id")
+        firsts = self._first_purchases.matching(late)
+        moved = firsts.join(purchases(late), FIRST_PURCHASES.names, "semi").select("customer_id")
         rfm = self.store.views[0].keyed_table(self.spark)
         later = {day for day in rfm.dates() if day >= str(min(cutoffs).date())}
         return cutoffs | _cutoffs_until(rfm.read(later, among=moved), before)
