@@ -1,5 +1,6 @@
 """A binary classification tree for a small table, which tasks can apply without a shuffle."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,8 +18,19 @@ class Tree:
     above: Self | None = None
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int) -> Self:
-        """Split by Gini impurity. Ties go to the first feature, and in a leaf to True."""
+    def fit(
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        max_depth: int,
+        min_leaf_rows: int,
+        ask_first: Sequence[int] = (),
+    ) -> Self:
+        """Split by Gini impurity. Ties go to the first feature, and in a leaf to True.
+
+        The features ``ask_first`` are exhausted before any other. If the others mean different
+        things for their values, that keeps a rare combination out of an unrelated leaf.
+        """
         verdict = bool(2 * labels.sum() >= len(labels))
         if not max_depth or labels.all() or not labels.any():
             return cls(verdict)
@@ -33,11 +45,13 @@ class Tree:
         if not allowed.any():
             return cls(verdict)
 
+        if due := [feature for feature in ask_first if allowed[feature].any()]:
+            allowed[np.arange(len(allowed)) != due[0]] = False
         feature, place = np.unravel_index(np.argmax(purity * allowed), purity.shape)
         threshold = values[feature, place : place + 2].mean()
         is_above = rows[:, feature] > threshold
         below, above = (
-            cls.fit(rows[side], labels[side], max_depth - 1, min_leaf_rows)
+            cls.fit(rows[side], labels[side], max_depth - 1, min_leaf_rows, ask_first)
             for side in (~is_above, is_above)
         )
         return below if below == above else cls(verdict, int(feature), threshold, below, above)

@@ -1,7 +1,6 @@
-"""Cutting HTML into a flat list of text blocks, with the features that tell content from clutter.
+"""Cutting HTML into a flat list of text blocks, each with what the markup says about its place.
 
-No document tree is built, so broken and unclosed markup does no harm, and time and memory are
-linear in the length of the page.
+Broken and unclosed markup does no harm, and time and memory are linear in the length of the page.
 """
 
 import re
@@ -9,20 +8,29 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import Self
 
-import numpy as np
-
-# Elements of the HTML standard: those that start a new line, those without content, those whose
-# content is not markup, and those that hold what surrounds an article or are not shown as text.
+# Elements of the HTML standard: those that start a new line, those that group paragraphs, those
+# without content, those whose content is not markup, and those that hold what surrounds an article
+# or are not shown as text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main
     menu nav ol p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
+CONTAINER_TAGS = frozenset("article div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TAGS = "iframe noscript script style textarea title".split()
 CLUTTER_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 UNSEEN_TAGS = frozenset("audio canvas object svg template video".split())
+# The open elements that a start tag ends.
+IMPLIED_ENDS = {
+    "a": ("a",),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words that sites commonly use in class names, ids and roles.
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
@@ -34,21 +42,8 @@ CLUTTER_NAMES = frozenset(
     header""".split()
 )
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "in_clutter",
-    "article_side",
-    "section_share",
-    "next_section_share",
-)
-
-_ARTICLE_RANK = 3
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+ARTICLE_RANK = 3
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -65,35 +60,28 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INDIRECT_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
 
-@dataclass(slots=True, eq=False)
-class _Region:
-    """A part of the page that may be its article.
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """An element that holds the blocks from ``first`` up to ``end``.
 
-    Its rank is 1 if a class name suggests so, 2 for ``<main>``, 3 for ``<article>``, and one more
-    if that holds an ``<h1>``. The rest of the page has rank 0.
+    Attributes:
+        rank: 3 for ``<article>``, 2 for ``<main>``, 1 if a class name suggests an article.
+        container: the nearest of ``CONTAINER_TAGS`` around it, or the page.
+        region: the outermost element of the highest rank, among it and those around it.
+        mark: the nearest of these that is marked as clutter.
     """
 
-    rank: int = 0
-
-
-@dataclass(slots=True, eq=False)
-class _Element:
-    """What an open element passes on to the text inside it."""
-
-    region: _Region
     tag: str = ""
+    first: int = 0
+    end: int = 0
+    rank: int = 0
+    heading_level: int = 0
+    is_container: bool = True
     is_link: bool = False
-    is_heading: bool = False
     is_unseen: bool = False
-    is_marked: bool = False
-    is_marked_in_region: bool = False
-    # Where the nearest enclosing element that groups paragraphs starts.
-    section: int = 0
-
-    @property
-    def is_clutter(self) -> bool:
-        """Whatever wraps an article with a headline is layout, however it is named."""
-        return self.is_marked_in_region if self.region.rank > _ARTICLE_RANK else self.is_marked
+    container: Self | None = None
+    region: Self | None = None
+    mark: Self | None = None
 
 
 @dataclass(slots=True)
@@ -103,7 +91,7 @@ class Block:
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
 
 
 @lru_cache(maxsize=4096)
@@ -115,132 +103,90 @@ def _traits(tag: str, attributes: str) -> tuple[bool, bool, int]:
     if tag in ("html", "body"):
         return False, False, 0
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    rank = {"article": _ARTICLE_RANK, "main": 2}.get(tag, int(not names.isdisjoint(ARTICLE_NAMES)))
+    rank = {"article": ARTICLE_RANK, "main": 2}.get(tag, int(not names.isdisjoint(ARTICLE_NAMES)))
     is_clutter = tag in CLUTTER_TAGS or not names.isdisjoint(CLUTTER_NAMES)
     return is_clutter, is_hidden or tag in UNSEEN_TAGS, rank
 
 
-class _OpenElements:
-    """The elements that enclose the current place of a page."""
+class _Reader:
+    """Gathers the blocks of a page from its tags and texts."""
 
     def __init__(self) -> None:
-        self._stack = [_Element(_Region())]
-        self._counts: Counter[str] = Counter()
+        self._blocks: list[Block] = []
+        self._pieces: list[tuple[str, Element]] = []
+        self._open = [Element()]
+        self._n_open = Counter([""])
 
-    @property
-    def innermost(self) -> _Element:
-        return self._stack[-1]
+    def add_text(self, raw: str) -> None:
+        element = self._open[-1]
+        if raw and (self._pieces or not raw.isspace()) and not element.is_unseen:
+            self._pieces.append((unescape(raw), element))
 
-    def open(self, tag: str, attributes: str, position: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in BLOCK_TAGS:
+            self._end_block()
         if tag in VOID_TAGS or (tag not in BLOCK_TAGS and attributes.endswith("/") and tag != "a"):
             return
         if tag in BLOCK_TAGS:
             self.close("p")
-        if tag == self.innermost.tag and tag in ("a", "dd", "dt", "li", "td", "th", "tr"):
-            self.close(tag)
-        outer = self.innermost
+        while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
+            self.close(self._open[-1].tag)
+
+        outer = self._open[-1]
         is_marked, is_unseen, rank = _traits(tag, attributes)
-        region = _Region(rank) if rank > outer.region.rank else outer.region
-        if tag == "h1" and region.rank == _ARTICLE_RANK:
-            region.rank += 1
-        # Layouts wrap <main> in anything, and an article's headline often sits in a <header>.
-        inherits = tag != "main" and not (tag == "h1" and outer.tag == "header" and region.rank)
-        self._counts[tag] += 1
-        self._stack.append(
-            _Element(
-                region,
-                tag,
-                outer.is_link or tag == "a",
-                outer.is_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
-                outer.is_unseen or is_unseen,
-                is_marked or (inherits and outer.is_marked),
-                is_marked or (inherits and outer.is_marked_in_region and region is outer.region),
-                position if tag in ("article", "div", "main", "section", "td") else outer.section,
-            )
+        element = Element(
+            tag,
+            first=len(self._blocks),
+            rank=rank,
+            heading_level=HEADING_LEVELS.get(tag, outer.heading_level),
+            is_container=tag in CONTAINER_TAGS,
+            is_link=outer.is_link or tag == "a",
+            is_unseen=outer.is_unseen or is_unseen,
+            container=outer if outer.is_container else outer.container,
         )
+        element.region = element if rank > (outer.region or outer).rank else outer.region
+        # Layouts wrap <main> in anything, and an article's headline often sits in a <header>.
+        is_content = tag == "main" or (tag == "h1" and outer.tag == "header" and outer.region)
+        element.mark = element if is_marked else None if is_content else outer.mark
+        self._open.append(element)
+        self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost such element with all that was left open in it, if there is one."""
-        while self._counts[tag]:
-            closed = self._stack.pop().tag
-            self._counts[closed] -= 1
-            if closed == tag:
+        if tag in BLOCK_TAGS:
+            self._end_block()
+        while self._n_open[tag]:
+            element = self._open.pop()
+            element.end = len(self._blocks)
+            self._n_open[element.tag] -= 1
+            if element.tag == tag:
                 return
 
+    def finish(self) -> list[Block]:
+        self._end_block()
+        self.close("")
+        return self._blocks
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's visible text in order, with references decoded and white space collapsed."""
-    blocks: list[Block] = []
-    pieces: list[tuple[str, _Element]] = []
-    elements = _OpenElements()
-
-    def add_text(raw: str) -> None:
-        if raw and (pieces or not raw.isspace()) and not elements.innermost.is_unseen:
-            pieces.append((unescape(raw), elements.innermost))
-
-    def end_block() -> None:
+    def _end_block(self) -> None:
+        if not self._pieces:
+            return
+        pieces, self._pieces = self._pieces, []
         text = "".join([piece for piece, _ in pieces])
         if words := text.split():
             linked = sum([len(piece) for piece, element in pieces if element.is_link])
-            blocks.append(Block(" ".join(words), len(words), linked / len(text), pieces[0][1]))
-        pieces.clear()
+            block = Block(" ".join(words), len(words), linked / len(text), pieces[0][1])
+            self._blocks.append(block)
+
 
-    position = 0
+def text_blocks(html: str) -> list[Block]:
+    """The page's visible text in order, with references decoded and white space collapsed."""
+    reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
-        add_text(html[position : markup.start()])
+        reader.add_text(html[position : markup.start()])
         position = markup.end()
-        if tag := (markup["tag"] or "").lower():
-            if pieces and tag in BLOCK_TAGS:
-                end_block()
-            if markup["end"]:
-                elements.close(tag)
-            else:
-                elements.open(tag, markup["attributes"], position)
-    add_text(html[position:])
-    end_block()
-    return blocks
-
-
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` per block of a page.
-
-    ``article_side`` is 1 inside the page's best-marked article, -1 outside it, and 0 if the page
-    marks none. ``section_share`` compares the unlinked words around a block with the most that
-    any section of the page has; it is 0 for a block marked as clutter.
-    """
-    in_clutter = [block.element.is_clutter for block in blocks]
-    section_words: Counter[int] = Counter()
-    region_words: Counter[_Region] = Counter()
-    for block, is_clutter in zip(blocks, in_clutter):
-        if not is_clutter:
-            unlinked = block.words * (1 - block.link_density)
-            section_words[block.element.section] += unlinked
-            region_words[block.element.region] += unlinked
-    articles = _articles(region_words)
-    most_words = max([1, *section_words.values()])
-
-    shallow = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
-    shares = [
-        0 if is_clutter else section_words[block.element.section] / most_words
-        for block, is_clutter in zip(blocks, in_clutter)
-    ] + [0]
-    rows = [
-        (
-            *shallow[number + 1],
-            *shallow[number],
-            *shallow[number + 2],
-            block.element.is_heading,
-            in_clutter[number],
-            (1 if block.element.region in articles else -1) if articles else 0,
-            *shares[number : number + 2],
-        )
-        for number, block in enumerate(blocks)
-    ]
-    return np.array(rows, float).reshape(len(blocks), len(FEATURES))
-
-
-def _articles(words: Counter[_Region]) -> set[_Region]:
-    """The regions of the highest rank, without ``<article>`` elements that are mere teasers."""
-    rank, most = max([(0, 0), *[(region.rank, n) for region, n in words.items()]])
-    least = most / 2 if rank >= _ARTICLE_RANK else 0
-    return {region for region, n in words.items() if rank and region.rank == rank and n >= least}
+        if markup["end"]:
+            reader.close(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
+    return reader.finish()

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.llm.arrays import chunks
+from cutline.llm.block_features import FEATURES, block_features
 from cutline.llm.decision_tree import Tree
-from cutline.llm.html_blocks import block_features, text_blocks
+from cutline.llm.html_blocks import text_blocks
 from cutline.llm.page_layouts import labelled_layouts
 from cutline.session import ship_library
 
-MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 15
+MAX_DEPTH = 12
+MIN_LEAF_BLOCKS = 10
+KIND_OF_PAGE = tuple(map(FEATURES.index, ["article_side", "is_flat", "is_with_headline"]))
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class MainTextExtractor:
             blocks, lines = text_blocks(html), set(text.split("\n"))
             rows.append(block_features(blocks))
             labels += [block.text in lines for block in blocks]
-        return cls(Tree.fit(np.vstack(rows), np.array(labels, bool), MAX_DEPTH, MIN_LEAF_BLOCKS))
+        table = np.vstack(rows), np.array(labels, bool)
+        return cls(Tree.fit(*table, MAX_DEPTH, MIN_LEAF_BLOCKS, KIND_OF_PAGE))
 
     def texts(self, pages: Iterable[str | None]) -> list[str]:
         """The main text of each html string."""

@@ -1,88 +1,110 @@
 """A small labelled table of schematic pages, for when no pages have been labelled by hand.
 
 The block features see only markup and word counts, so filler words do as well as prose. Each page
-combines the usual parts of a site in one of three styles: semantic elements, class names, or
-anonymous ``div`` elements.
+combines the usual parts of a site in one of four styles, from the most telling to the least.
 """
 
 from collections.abc import Callable, Iterator
 from random import Random
 
-N_PAGES = 450
+N_PAGES = 1600
+STYLES = ("semantic elements", "class names", "anonymous containers", "no containers")
 
 _SEMANTIC_TAGS = {"footer": "footer", "header": "header", "menu": "nav", "sidebar": "aside"}
-# Around each part of an article, and around all of them.
-_ARTICLE_WRAPPERS = [("{}", "{}"), ("{}", "<div>{}</div>"), ("<section>{}</section>", "{}")]
 
 
 class _Page:
     def __init__(self, number: int) -> None:
         self._random = Random(number)
-        self._style = ("semantic", "classes", "anonymous")[number % 3]
+        self._style = STYLES[number % len(STYLES)]
+        self._is_marked = self._style in STYLES[:2]
+        self._paragraph = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format
+        self._fullness = self._random.uniform(0.2, 1)
         self._lines: list[str] = []
 
     def build(self) -> tuple[str, str]:
+        paragraph, filler, link = self._paragraph, self._filler, self._link
         above = {
-            "cookie": f"<p>{self._filler(8, 40)} {self._link(1, 3)}</p>",
-            "header": self._link(1, 3) + f"<h2>{self._filler(1, 14)}</h2>",
-            "menu": self._links(1, 2),
-            "breadcrumb": " &gt; ".join(self._link(1, 3) for _ in range(3)),
-            "ad": self._filler(3, 30),
+            "cookie": paragraph(f"{filler(8, 30)} {link(0, 3)}"),
+            "header": paragraph(link(1, 3)) + self._heading([1, 2, 2, 2], filler(1, 14)),
+            "menu": self._several(lambda: self._links(1, 2), 1, 6),
+            "breadcrumb": paragraph(" &gt; ".join(link(1, 3) for _ in range(3))),
+            "ad": paragraph(filler(3, 25)),
+        }
+        after = {
+            "share": paragraph(" ".join(link(1, 1) for _ in range(4))),
+            "comments": self._heading([2, 3, 4], filler(1, 6)) + self._several(self._comment, 1, 5),
         }
         below = {
-            "share": " ".join(self._link(1, 1) for _ in range(4)),
-            "comments": f"<h3>{self._filler(1, 14)}</h3>" + self._several(self._comment, 1, 5),
-            "related": f"<h3>{self._filler(1, 14)}</h3>" + self._links(4, 12),
-            "sidebar": f"<p>{self._filler(8, 50)}</p>" + self._links(1, 5),
-            "footer": f"<p>{self._filler(4, 30)}</p>{self._link(1, 2)} | {self._link(1, 2)}",
+            "related": self._heading([2, 3, 4], filler(1, 6)) + self._links(4, 12),
+            "sidebar": paragraph(filler(8, 50)) + self._links(1, 5),
+            "footer": paragraph(filler(4, 25)) + paragraph(link(0, 4)),
         }
-        return self._some(above) + self._article() + self._some(below), "\n".join(self._lines)
+        if self._style != "no containers":
+            below["promo"] = self._random.choice([paragraph, str])(filler(3, 80))
+        if self._is_marked:
+            above["notice"] = filler(20, 300)
+        column = self._maybe_wrapped(self._article() + self._some(after))
+        return self._some(above) + column + self._some(below), "\n".join(self._lines)
 
     def _article(self) -> str:
-        """From a bare headline to a long read, in one piece or, where it is marked, in sections."""
-        headline = f"<h1>{self._article_text(1, 14)}</h1>"
-        each, whole = self._random.choice(_ARTICLE_WRAPPERS)
-        if self._style == "anonymous":
-            return f"<div>{headline}{whole.format(self._several(self._article_part, 4, 14))}</div>"
-        n_parts = self._random.choice([0, 1, 1, 2, 3, 5, 9, 14])
-        body = whole.format("".join(each.format(self._article_part()) for _ in range(n_parts)))
-        if self._style == "classes":
-            return f'<div class="post">{headline}{body}</div>'
-        return f"<article>{headline}{body}</article>"
+        """From a bare headline, where the markup can tell, to a long read in several sections."""
+        headline = self._heading([1, 1, 1, 2], self._article_text(1, 14))
+        n_parts = self._random.choice([0, 1, 2, 5, 12] if self._is_marked else [2, 3, 5, 8, 12])
+        body = self._several(self._article_part, n_parts, n_parts)
+        if self._random.random() < 0.3:
+            body += self._several(self._article_section, 1, 4)
+        inner = headline + self._maybe_wrapped(body)
+        frames = "<article>{}</article>", '<div class="post">{}</div>', "<div>{}</div>", "{}"
+        return frames[STYLES.index(self._style)].format(inner)
+
+    def _article_section(self) -> str:
+        heading = f"<h2>{self._article_text(1, 8)}</h2>"
+        return self._part("section", heading + self._several(self._article_part, 1, 4))
 
     def _article_part(self) -> str:
-        kind = self._random.randrange(20)
+        kind = self._random.randrange(24)
         if kind == 0:
-            return f"<h2>{self._article_text(1, 8)}</h2><p>{self._article_text(10, 80)}</p>"
+            heading = f"<h3>{self._article_text(1, 8)}</h3>"
+            return heading + self._paragraph(self._article_text(10, 80))
         if kind == 1:
             return f"<ul>{self._several(lambda: f'<li>{self._article_text(1, 15)}', 2, 4)}</ul>"
         if kind == 2:
-            return f'<div class="ad">{self._filler(1, 60)}</div>'
-        if kind == 3:
-            return f"<aside>{self._filler(1, 120)}</aside>"
-        if kind == 4:
-            return f"<p>{self._filler(0, 2)} {self._link(5, 12)}</p>"
-        return f"<p>{self._article_text(*((1, 12) if kind < 10 else (12, 120)))}</p>"
+            return f'<div class="ad">{self._filler(1, 90)}</div>'
+        if kind == 3 and self._is_marked:
+            return self._paragraph(f"{self._filler(0, 2)} {self._link(5, 12)}")
+        return self._paragraph(self._article_text(*((1, 12) if kind < 9 else (12, 120))))
 
     def _article_text(self, least: int, most: int) -> str:
         words = ["article"] * self._random.randint(least, most)
         self._lines.append(" ".join(words))
-        n_linked = min(self._random.choice([0, 0, 0, 1, 3, 6]), len(words) // 2)
+        n_linked = min(self._random.choice([0, 0, 0, 0, 1, 3, 6]), len(words) // 2)
         return " ".join([*words[n_linked:], *[f"<a>{word}</a>" for word in words[:n_linked]]])
 
+    def _heading(self, levels: list[int], text: str) -> str:
+        level = self._random.choice(levels)
+        return f"<h{level}>{text}</h{level}>"
+
     def _comment(self) -> str:
-        author = f"{self._link(1, 2)} {self._filler(1, 4)}"
-        return self._part("comment", f"<p>{author}</p><p>{self._filler(3, 120)}</p>")
+        author = self._paragraph(f"{self._link(0, 2)} {self._filler(1, 4)}")
+        remark = self._paragraph(self._filler(3, self._random.choice([25, 50, 120])))
+        return self._part("comment", author + remark)
 
     def _part(self, role: str, inner: str) -> str:
-        if self._style == "semantic" and role in _SEMANTIC_TAGS:
+        if self._style == "no containers":
+            return inner
+        if self._style == "semantic elements" and role in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[role]}>{inner}</{_SEMANTIC_TAGS[role]}>"
         # Even tidy sites have parts with names that mean nothing to others.
-        is_named = self._style != "anonymous" and self._random.random() < 0.7
+        is_named = self._is_marked and self._random.random() < 0.7
         return f'<div class="{role if is_named else "box"}">{inner}</div>'
 
+    def _maybe_wrapped(self, inner: str) -> str:
+        return self._random.choice([inner, self._part("box", inner)])
+
     def _some(self, parts: dict[str, str]) -> str:
-        chosen = [role for role in parts if self._random.random() < 0.7]
+        chosen = [role for role in parts if self._random.random() < self._fullness]
+        self._random.shuffle(chosen)
         return "".join(self._part(role, parts[role]) for role in chosen)
 
     def _several(self, make: Callable[[], str], least: int, most: int) -> str:

@@ -24,6 +24,12 @@ LAYOUTS = {
         <div class="sidebar"><p>{REMARK}</p></div><div class="comment-list">{REMARK}</div>""",
     "anonymous": f"""<div>{LINKS}</div><div>{STORY}</div><div><p>{REMARK}</p></div>
         <div>All rights reserved</div>""",
+    "a div per paragraph": f"""<div>{LINKS}</div><div><h1>Harbour reopens</h1><div>{FIRST}</div>
+        <div>Yes.</div><div>{SECOND}</div></div><div>All rights reserved</div>""",
+    "line breaks": f"""<DIV>{LINKS}</DIV><DIV><H1>Harbour reopens</H1>{FIRST}<BR><BR>Yes.<BR>
+        {SECOND}</DIV><DIV>All rights reserved</DIV>""",
+    "a wrapper named like clutter": f"""<div class="sidebar-right"><div>{LINKS}</div>
+        <div class="entry">{STORY}</div><div id="sidebar">{REMARK}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><main>{STORY}</main><p>{REMARK}</p></form>",
     "wrapped in a layout": f"""<div class="layout-sidebar"><nav>{LINKS}</nav>
@@ -45,6 +51,11 @@ def test_the_story_is_found_in_every_layout(extractor, layout):
     assert extractor.texts([LAYOUTS[layout]]) == [STORY_TEXT]
 
 
+def test_without_containers_the_neighbours_decide(extractor):
+    page = f"{LINKS}<h1>Harbour reopens</h1><p>{FIRST}<p>{SECOND}<p>Share this{LINKS}<p>Imprint"
+    assert extractor.texts([page]) == [f"Harbour reopens\n{FIRST}\n{SECOND}"]
+
+
 def test_accuracy_on_held_out_layouts(extractor):
     pages, truths = zip(*labelled_layouts(range(10_000, 10_150)))
     found = " ".join(extractor.texts(pages)).split()
