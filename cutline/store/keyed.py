@@ -18,8 +18,7 @@ from cutline.store.tables import SNAPSHOT_DATE, by_snapshot_date, dates_of, part
 
 _UPSERT_NO = "_upsert_no"
 _UNDATED = ""
-# A fold spares the oldest folder while that is this many times larger than the others together.
-_SPARED_RATIO = 2
+_LEAST_SPARED_BYTES = 1 << 20
 
 
 class KeyedTable:
@@ -138,8 +137,9 @@ class KeyedTable:
         return reader.parquet(*[f"{self._path}/{part}" for part in parts])
 
     def _n_spared(self, parts: Sequence[str]) -> int:
+        """A fold leaves a large oldest folder alone until the others are half its size."""
         oldest, *others = (stored_bytes(self._spark, f"{self._path}/{part}") for part in parts)
-        return int(bool(others) and oldest > _SPARED_RATIO * sum(others))
+        return int(bool(others) and oldest > max(2 * sum(others), _LEAST_SPARED_BYTES))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write a new folder, and return the part of it that each date has."""

@@ -129,6 +129,16 @@ def test_upserts_fold_and_ignore_replays(spark, folder):
     assert len(table.unused_folders()) == 4
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], max_parts=2)
+    table.upsert(spark.range(200_000).select("id", F.xxhash64("id")).toDF(*PAIRS.names))
+    (loaded,) = map(str, Path(folder).glob("part-*"))
+    for value in range(3):
+        table.upsert(frame(spark, PAIRS, [(1, value)]))
+    assert len(table.unused_folders()) == 2 and loaded not in table.unused_folders()
+    assert tuples(table.matching(frame(spark, PAIRS, [(1, None), (-1, None)]))) == [(1, 2)]
+
+
 def test_readers_never_see_an_unfinished_upsert(spark, folder, monkeypatch):
     table = KeyedTable(spark, folder, PAIRS, ["key"], max_parts=1)
     table.upsert(frame(spark, PAIRS, [(1, 1)]))
