@@ -9,6 +9,7 @@ costs the same however long the history is. Windows that are still open are in t
 
 from abc import abstractmethod
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from cutline.functions.numbers import or_zero
 from cutline.functions.time import EPOCH, days
 from cutline.operators.cleaning import dated_lines
 from cutline.operators.cutoffs import CUTOFF, EndlessCutoffs
+from cutline.session import in_parallel
 from cutline.sources.schemas import LONG, STRING, TIME, schema_of
 from cutline.store.definitions import PRODUCT_INTERACTIONS, window_rfm_view
 from cutline.store.keyed import KeyedTable
@@ -43,8 +45,15 @@ class SlidingWindowJob(StreamJob):
         super().__init__(rows, job_dir)
         self.view = view.upserted_in(job_dir)
         self._is_late = F.coalesce(delay > days(lateness_days), F.lit(False))
-        path, keys = f"{job_dir}/seen", self.sighting.names
-        self._seen = KeyedTable(self.spark, path, self.sighting, keys, dated_by=keys[-1])
+        keys = self.sighting.names
+        self._seen = KeyedTable(
+            self.spark,
+            f"{job_dir}/seen",
+            StructType(list(self.sighting)).add("first_batch", LONG),
+            keys,
+            lambda seen: seen.groupBy(*keys).agg(F.min("first_batch").alias("first_batch")),
+            dated_by=keys[-1],
+        )
 
     @abstractmethod
     def sightings(self, batch: DataFrame) -> DataFrame:
@@ -55,14 +64,19 @@ class SlidingWindowJob(StreamJob):
         """What a batch adds to the view and to the late rows, given its earlier ``seen`` things."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Sightings are stored last, so a replay finds the same ones as the first attempt.
-        if self._seen.has_applied(batch_id):
-            return
         sightings = self.sightings(batch).select(*self.sighting.names).distinct()
-        additions, late = self.effects(batch, self._seen.matching(sightings))
-        self.append(batch_id, late=late)
-        self.view.keyed_table(self.spark).upsert(additions, batch_id)
-        self._seen.upsert(sightings, batch_id)
+        # A replayed batch may already have stored its own sightings, which do not count.
+        earlier = self._seen.matching(sightings).where(F.col("first_batch") < batch_id)
+        additions, late = self.effects(batch, earlier)
+        numbered = sightings.withColumn("first_batch", F.lit(batch_id).cast(LONG))
+        in_parallel(
+            self.spark,
+            [
+                partial(self.append, batch_id, late=late),
+                partial(self.view.keyed_table(self.spark).upsert, additions, batch_id),
+                partial(self._seen.upsert, numbered, batch_id),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.view.read(self.spark)
