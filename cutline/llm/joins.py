@@ -6,16 +6,27 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutline.functions.numbers import or_zero, total
 from cutline.llm.columns import unused_name
 
 MAX_BROADCAST_ROWS_SETTING = "spark.cutline.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
+_BYTES_PER_ROW = 64
 
 
 def sized(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, to broadcast it if it is small and shuffle it if not."""
+    """Measure a stored table, to broadcast it if it is small and shuffle it if not.
+
+    Each element of an array and each ``_BYTES_PER_ROW`` of a string count as a further row.
+    """
+    weight = F.lit(1)
+    for name, dtype in stored.dtypes:
+        if dtype.startswith("array"):
+            weight += or_zero(F.array_size(name))
+        elif dtype == "string":
+            weight += or_zero(F.octet_length(name)) / _BYTES_PER_ROW
     limit = stored.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
-    is_small = stored.count() <= int(limit or DEFAULT_MAX_BROADCAST_ROWS)
+    is_small = stored.agg(total(weight)).first()[0] <= int(limit or DEFAULT_MAX_BROADCAST_ROWS)
     return stored.hint("broadcast" if is_small else "merge")
 
 
