@@ -97,6 +97,7 @@ class Mix:
 
         Sources reach their limit in the order of limit per weight. Supposing that the first k are
         full gives the others some level of words per weight, and the true level is the highest.
+        This runs in one task, over one row per source.
         """
         weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
         limit = F.when(weight > 0, F.col("source_size") * self.max_repeats).otherwise(0)

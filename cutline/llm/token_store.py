@@ -14,9 +14,8 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +24,7 @@ from cutline.llm.columns import text_or_empty
 from cutline.llm.shared_files import Draft, SharedFolder
 from cutline.llm.token_index import IndexPart, part_column, part_of, write_part
 from cutline.llm.tokenization import Encoding, encoder
-from cutline.session import SHUFFLE_PARTITIONS, ship_library
+from cutline.session import SHUFFLE_PARTITIONS, ship_library, staged
 
 MAX_SHARD_BYTES = 1 << 30
 MAX_SHARD_DOCUMENTS = 250_000
@@ -34,7 +33,8 @@ TOKENS_PER_READ = 1 << 20
 
 _KEY = {"doc_id": pa.int64(), "copy": pa.int64()}
 _EXTENT = {"offset": pa.int64(), "n_tokens": pa.int64()}
-CATALOG = pa.schema(_KEY | _EXTENT | {"file": pa.string()})
+_OPENINGS = pa.schema({"file": "string", "shard": "int32", "id": "int64", "carry": "int64"})
+WRITTEN = pa.schema(_KEY | _EXTENT | {"file": pa.string()})
 PLACES = pa.schema(_KEY | {"shard": pa.int32()} | _EXTENT)
 DOCUMENTS = pa.schema(_KEY | {"start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
@@ -51,8 +51,8 @@ class TokenStore:
 
     Every row is a document: a null or empty text is just the end id, and a long one is encoded
     whole and never split over shards. Rows that share a ``doc_id``, as the repeats of a mix do,
-    are ordered by text and told apart by ``copy``, from 0. Null is the first id. An empty table
-    gives a store without shards.
+    are ordered by a hash of their text and told apart by ``copy``, from 0. Null is the first id.
+    An empty table gives a store without shards.
 
     Attributes:
         catalog: the Parquet table that lists the keys, which the index itself cannot.
@@ -75,24 +75,25 @@ class TokenStore:
         spark = docs.sparkSession
         ship_library(spark)
         folder = SharedFolder.at(spark, path)
-        catalog_name = f"catalog-{uuid.uuid4().hex}"
+        text = text_or_empty().cast("binary")
         write_shards = partial(_write_shards, folder, encoding, max_shard_bytes)
-        (
-            docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-            .repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "text")
-            .mapInArrow(write_shards, from_arrow_schema(CATALOG))
-            .write.parquet(f"{folder.uri}/{catalog_name}")
+        written = (
+            docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+            .withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+            # The last two let the rows of one very frequent id go to several tasks.
+            .repartitionByRange("doc_id", "content", "origin")
+            .sortWithinPartitions("doc_id", "content")
+            .mapInArrow(write_shards, from_arrow_schema(WRITTEN))
         )
-        catalog = spark.read.parquet(f"{folder.uri}/{catalog_name}")
-        shards = sorted(catalog.groupBy("file").agg(F.sum("n_tokens"), F.count("*")).collect())
-        names, sizes, counts = ([shard[field] for shard in shards] for field in range(3))
+        shards, places = _join_up(staged(written, "token-places"))
+        catalog_name = f"catalog-{uuid.uuid4().hex}"
+        places.write.parquet(f"{folder.uri}/{catalog_name}")
         manifest = {
             "dtype": encoding.dtype,
             "catalog": catalog_name,
-            "shards": names,
-            "starts": offsets(np.array(sizes))[:-1].tolist(),
-            "parts": _write_index(folder, catalog, names, sum(counts)),
+            "shards": [shard["file"] for shard in shards],
+            "starts": offsets(np.array([shard["n_tokens"] for shard in shards]))[:-1].tolist(),
+            "parts": _write_index(folder, spark.read.parquet(f"{folder.uri}/{catalog_name}")),
         }
         folder.publish(spark, manifest)
         return cls.open(spark, path)
@@ -175,18 +176,17 @@ class TokenStore:
 def _write_shards(
     folder: SharedFolder, encoding: Encoding, max_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write one sorted range of documents, and yield its rows of the catalog."""
+    """Write one sorted range of documents, and yield their places. Copies count per shard."""
     encode, width = encoder(encoding), np.dtype(encoding.dtype).itemsize
     stem = f"tokens-{TaskContext.get().partitionId():07d}"
-    draft, entries, n_shards, key = None, [], 0, (None, -1)
+    draft, entries, n_shards = None, [], 0
 
     def finish() -> pa.RecordBatch:
         name = draft.finish(f"{stem}-{n_shards:06d}", "ids")
-        return pa.record_batch([*map(list, zip(*entries)), [name] * len(entries)], CATALOG)
+        return pa.record_batch([*map(list, zip(*entries)), [name] * len(entries)], WRITTEN)
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            key = doc_id, key[1] + 1 if doc_id == key[0] else 0
             ids = encode(text.as_py())
             is_full = entries and draft.size + len(ids) > max_bytes
             if is_full or len(entries) == MAX_SHARD_DOCUMENTS:
@@ -194,22 +194,41 @@ def _write_shards(
                 entries, n_shards = [], n_shards + 1
             if not entries:
                 draft = Draft(folder)
-            entries.append((*key, draft.size // width, len(ids) // width))
+            copy = entries[-1][1] + 1 if entries and entries[-1][0] == doc_id else 0
+            entries.append((doc_id, copy, draft.size // width, len(ids) // width))
             draft.write(ids)
     if entries:
         yield finish()
 
 
-def _write_index(
-    folder: SharedFolder, catalog: DataFrame, shards: list[str], n_keys: int
-) -> list[str | None]:
+def _join_up(written: DataFrame) -> tuple[list[Row], DataFrame]:
+    """The shards in order, and the ``PLACES``, with copies counted on from shard to shard."""
+    summaries = written.groupBy("file").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.min_by("doc_id", "offset").alias("first_id"),
+        F.max_by("doc_id", "offset").alias("last_id"),
+        F.max_by("copy", "offset").alias("last_copy"),
+    )
+    shards, openings, open_id, n_open = sorted(summaries.collect()), [], None, 0
+    for number, shard in enumerate(shards):
+        carry = n_open if shard.first_id == open_id else 0
+        openings.append({"file": shard.file, "shard": number, "id": shard.first_id, "carry": carry})
+        n_open = shard.last_copy + 1 + (carry if shard.last_id == shard.first_id else 0)
+        open_id = shard.last_id
+
+    table = written.sparkSession.createDataFrame(pa.Table.from_pylist(openings, _OPENINGS))
+    carried = F.when(F.col("doc_id").eqNullSafe(F.col("id")), F.col("carry")).otherwise(0)
+    places = written.join(table, "file").withColumn("copy", F.col("copy") + carried)
+    return shards, places.select(*PLACES.names)
+
+
+def _write_index(folder: SharedFolder, catalog: DataFrame) -> list[str | None]:
     n_tasks = int(catalog.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    n_parts = max(n_tasks, math.ceil(n_keys / MAX_KEYS_PER_PART))
+    n_parts = max(n_tasks, math.ceil(catalog.count() / MAX_KEYS_PER_PART))
 
     def write(rows: pa.Table) -> pa.Table:
         number = rows["part"][0].as_py()
-        placed = rows.append_column("shard", pc.index_in(rows["file"], pa.array(shards)))
-        return pa.table({"number": [number], "name": [write_part(folder, number, placed)]})
+        return pa.table({"number": [number], "name": [write_part(folder, number, rows)]})
 
     parts = catalog.withColumn("part", part_column(n_parts)).groupBy("part")
     names = dict(parts.applyInArrow(write, "number long, name string").collect())

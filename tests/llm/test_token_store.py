@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from cutline.llm.perfect_hash import PerfectHash
 from cutline.llm.queries import TOKENIZER_FILE
@@ -15,7 +16,8 @@ from cutline.llm.tokenization import Encoding, encoder
 from tests.compare import tuples
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
-ROWS = [(n * n, prose(n, 5 * n)) for n in range(30)] + ODD_DOCUMENTS
+HOT_ID = [(50, prose(n % 3, 40)) for n in range(90)]
+ROWS = [(n * n, prose(n, 5 * n)) for n in range(30)] + HOT_ID + ODD_DOCUMENTS
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +34,13 @@ def library_ids(encoding):
 @pytest.fixture(scope="module")
 def expected(library_ids):
     """Each key's ids, in the order of the files."""
+
+    def place(row):
+        content = np.uint64(xxh64_intdigest((row[1] or "").encode(), seed=42)).astype(np.int64)
+        return row[0] is not None, row[0], content
+
     by_key, copies = {}, Counter()
-    for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(ROWS, key=place):
         by_key[doc_id, copies[doc_id]] = library_ids(text)
         copies[doc_id] += 1
     return by_key
@@ -63,6 +70,12 @@ def test_every_key_is_fetched_through_the_index(spark, store_dir, expected):
     ]
 
 
+def test_a_hot_id_is_written_by_several_tasks(spark, store_dir):
+    store = TokenStore.open(spark, store_dir)
+    places = spark.read.parquet(f"{store_dir}/{store.catalog}").where("doc_id = 50")
+    assert len({store.shards[shard].split("-")[1] for (shard,) in tuples(places, "shard")}) > 3
+
+
 def test_absent_keys_are_refused_and_repeated_ones_answered_twice(spark, store_dir):
     keys = [(n, 0) for n in range(1000, 3000)] + [(4, 1), (4, None), (25, 0), (25, 0)]
     wanted = documents(spark, keys, "doc_id long, copy int")
