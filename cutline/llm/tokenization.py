@@ -1,7 +1,9 @@
 """Texts to packed token ids, with a tokenizer of the ``tokenizers`` library."""
 
+import re
+import string
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from pathlib import Path
 from typing import Self
@@ -12,6 +14,10 @@ from tokenizers import Tokenizer
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_WORD_BYTES = 40
 
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&*,.:;?]*)")
+_PROBE = f" It's 42 naïve\tCamelCase words, really?!\n\n{_LETTERS}.".encode()
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -20,8 +26,9 @@ class Encoding:
     Attributes:
         end_id: the id that closes every document.
         dtype: the little-endian unsigned integer type that holds every id.
-        by_word: whether the tokenizer drops white space and never joins characters across it.
-            A text's ids are then those of its words in a row, and each word is encoded only once.
+        by_word: whether the tokenizer drops white space, cuts there and between letters and
+            punctuation, and keeps a run of letters whole. A text's ids are then those of its words
+            in a row, and each word need be encoded only once.
     """
 
     definition: str = field(repr=False)
@@ -34,22 +41,48 @@ class Encoding:
         """Read a tokenizer's JSON file. Only this machine needs to have it."""
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, "<u2" if largest < 2**16 else "<u4", by_word)
+        encoding = cls(definition, end_id, "<u2" if largest < 2**16 else "<u4", by_word)
+        if encoder(encoding)(_PROBE) != encoder(replace(encoding, by_word=False))(_PROBE):
+            raise ValueError(f"{path} does not encode a text word by word")
+        return encoding
 
 
 class _WordIds(dict[bytes, bytes]):
-    """Remembers the ids of the words met first, among which are all the frequent ones."""
+    """Remembers the ids of the words met first, among which are all the frequent ones.
+
+    Most new words are plain letters. These go straight to the tokenizer's model, spelled as its
+    normalizer and pre-tokenizer spell each letter, which saves most of the time of a full call.
+    """
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
+        self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
+        self._dtype = np.dtype(dtype)
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
+            for letter in _LETTERS
+        }
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encode(self._tokenizer, self._dtype, word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._tokenize(plain[1].translate(self._spelling))
+            ids = np.array([token.id for token in tokens], self._dtype).tobytes()
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _encode(tokenizer: Tokenizer, dtype: np.dtype | str, text: bytes) -> bytes:
+    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    return np.array(ids, dtype).tobytes()
+
+
 @lru_cache(maxsize=1)
 def encoder(encoding: Encoding) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its packed ids and the end id, kept from task to task."""
@@ -57,12 +90,7 @@ def encoder(encoding: Encoding) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     end = np.array([encoding.end_id], encoding.dtype).tobytes()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, encoding.dtype).tobytes()
-
     if not encoding.by_word:
-        return lambda text: encode(text) + end
-    word_ids = _WordIds(encode).__getitem__
+        return lambda text: _encode(tokenizer, encoding.dtype, text) + end
+    word_ids = _WordIds(tokenizer, encoding.dtype).__getitem__
     return lambda text: b"".join(map(word_ids, text.split())) + end

@@ -95,11 +95,19 @@ def test_encoding_by_word_equals_encoding_whole(encoding, library_ids, pieces):
     assert np.frombuffer(encoder(encoding)(text.encode()), "<u2").tolist() == library_ids(text)
 
 
+@settings(max_examples=500)
+@given(st.text(st.characters(max_codepoint=0x17F, categories=["L", "P", "S", "Zs"]), max_size=6))
+def test_short_latin_words_encode_as_the_library_does(encoding, library_ids, text):
+    assert np.frombuffer(encoder(encoding)(text.encode()), "<u2").tolist() == library_ids(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_and_ids_beyond_16_bits():
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = Tokenizer.from_file(str(path)).encode("a  b\n\nc").ids
     packed = encoder(Encoding.from_file(path, end_id=70_000))(b"a  b\n\nc")
     assert np.frombuffer(packed, "<u4").tolist() == [*ids, 70_000]
+    with pytest.raises(ValueError, match="word by word"):
+        Encoding.from_file(path, end_id=2, by_word=True)
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 65, 100_000])
