@@ -1,7 +1,10 @@
-"""The model queries with all their 100 trees, on the largest copy of the shop's tables."""
+"""The model queries with all their 100 trees, on the largest copy of the shop's tables.
+
+Only the main training job is fitted by default. ``-m every_model`` runs the eleven other fits.
+"""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,20 +17,7 @@ from cutline.queries import features, modelling, modelling_sql
 from tests.compare import assert_same_rows, run_sql, tuples
 
 pytestmark = pytest.mark.slow
-
-RANKING = [
-    "walk_forward_backtest",
-    "train_and_evaluate",
-    "train_with_interactions",
-    "train_on_stored_views",
-]
-QUERIES = [
-    "tune_classifier",
-    *RANKING,
-    "score_current_customers",
-    "holdout_logloss_curve",
-    "prepare_train_score",
-]
+every_model = pytest.mark.every_model
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +26,8 @@ def large_dir(data_root):
 
 
 @pytest.fixture(scope="module")
-def results(spark, large_dir):
-    """A fit is hundreds of small jobs, so several run at a time."""
-    with ThreadPoolExecutor(4) as pool:
-        fitted = pool.map(lambda name: getattr(modelling, name)(spark, large_dir), QUERIES)
-        return dict(zip(QUERIES, fitted))
+def result_of(spark, large_dir):
+    return cache(lambda name: getattr(modelling, name)(spark, large_dir))
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +46,17 @@ def constant_loss(spark, large_dir):
     return loss
 
 
-@pytest.mark.parametrize("name", RANKING)
-def test_models_rank_about_as_well_as_frequency_or_better(results, name):
+def with_main_job(*others: str) -> list:
+    return ["train_and_evaluate", *[pytest.param(name, marks=every_model) for name in others]]
+
+
+@pytest.mark.parametrize(
+    "name",
+    with_main_job("walk_forward_backtest", "train_with_interactions", "train_on_stored_views"),
+)
+def test_models_rank_about_as_well_as_frequency_or_better(result_of, name):
     fold = F.col(CUTOFF) if name == "walk_forward_backtest" else F.lit(0)
-    scored = results[name].withColumn("fold", fold)
+    scored = result_of(name).withColumn("fold", fold)
     model, frequency = (
         dict(tuples(roc_auc(scored, ["fold"], score, "purchased"), "fold", "roc_auc"))
         for score in (PROBABILITY, "frequency")
@@ -70,30 +64,37 @@ def test_models_rank_about_as_well_as_frequency_or_better(results, name):
     assert model and all(model[fold] >= frequency[fold] - 0.02 for fold in model)
 
 
-def test_models_beat_the_purchase_rate(results, constant_loss):
-    for name in ("train_and_evaluate", "train_with_interactions"):
-        assert results[name].agg(log_loss()).first()[0] < constant_loss(slice(-1), slice(-1, None))
-    best = results["tune_classifier"].where("is_best").first().valid_log_loss
+@pytest.mark.parametrize("name", with_main_job("train_with_interactions"))
+def test_models_beat_the_purchase_rate(result_of, constant_loss, name):
+    assert result_of(name).agg(log_loss()).first()[0] < constant_loss(slice(-1), slice(-1, None))
+
+
+@every_model
+def test_the_tuned_model_beats_the_purchase_rate(result_of, constant_loss):
+    best = result_of("tune_classifier").where("is_best").first().valid_log_loss
     assert best < constant_loss(slice(-2), slice(-2, -1))
 
 
-def test_the_loss_curve_falls_to_the_loss_of_the_whole_model(results, constant_loss):
-    curve = results["holdout_logloss_curve"].orderBy("round_no").collect()
+@every_model
+def test_the_loss_curve_falls_to_the_loss_of_the_whole_model(result_of, constant_loss):
+    curve = result_of("holdout_logloss_curve").orderBy("round_no").collect()
     first, last = curve[0], curve[-1]
     assert len(curve) == 100
     assert last.train_log_loss < min(first.train_log_loss, constant_loss(slice(-1), slice(-1)))
-    whole = results["train_and_evaluate"].agg(log_loss()).first()[0]
+    whole = result_of("train_and_evaluate").agg(log_loss()).first()[0]
     assert last.test_log_loss == pytest.approx(whole, abs=1e-6)
 
 
-def test_frequent_buyers_score_higher_today(results):
+@every_model
+def test_frequent_buyers_score_higher_today(result_of):
     often, once = (
-        results["score_current_customers"].where(rule).agg(F.avg(PROBABILITY)).first()[0]
+        result_of("score_current_customers").where(rule).agg(F.avg(PROBABILITY)).first()[0]
         for rule in ("frequency >= 4", "frequency = 1")
     )
     assert often > once + 0.15
 
 
-def test_the_workflow_accounts_for_its_outputs(results, large_dir):
+@every_model
+def test_the_workflow_accounts_for_its_outputs(result_of, large_dir):
     expected = run_sql(modelling_sql.PREPARE_TRAIN_SCORE, large_dir)
-    assert_same_rows(results["prepare_train_score"], expected)
+    assert_same_rows(result_of("prepare_train_score"), expected)
