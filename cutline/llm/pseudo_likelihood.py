@@ -120,18 +120,22 @@ class Training:
             blocks = np.array_split(weighted, 1 + len(weighted) // _WEIGHTS_PER_BLOCK)
             return pa.table({"block": range(len(blocks)), "sums": [b.tobytes() for b in blocks]})
 
-        def add(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            parts = (part.as_py() for batch in batches for part in batch["sums"])
-            total = sum(np.frombuffer(part, np.int64) for part in parts)
-            yield pa.record_batch({"block": [key[0].as_py()], "sums": [total.tobytes()]})
-
         schema = "block long, sums binary"
-        trained = portion.groupBy("shard").applyInArrow(train, schema)
-        blocks = sorted(trained.groupBy("block").applyInArrow(add, schema).collect())
+        per_task = portion.groupBy("shard").applyInArrow(train, schema).mapInArrow(_add_up, schema)
+        blocks = sorted(per_task.repartition("block").mapInArrow(_add_up, schema).collect())
         start.destroy()
         if not blocks:
             return weights
         sums = np.frombuffer(b"".join(block["sums"] for block in blocks), np.int64)
         return (weights + sums[:-1] / sums[-1] * _STEP_UNIT).astype(np.float32)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a task's rows by ``block``, in no more memory than one set of weights takes."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
+            totals[block] = totals.get(block, 0) + np.frombuffer(sums.as_py(), np.int64)
+    if totals:
+        packed = [total.tobytes() for total in totals.values()]
+        yield pa.record_batch({"block": list(totals), "sums": packed})
