@@ -8,6 +8,9 @@ import numpy as np
 
 from cutline.llm.arrays import runs
 
+# Far beyond what training reaches, and cheaper than subtracting each row's maximum before exp.
+_MAX_LOGIT = 60
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -66,30 +69,33 @@ class WindowNetwork:
         order = np.argsort(stream[places], kind="stable")
         groups, members = np.divmod(stream[places[order]], self.branching)
         inputs = self._inputs(stream, places[order])
-        # One column per symbol; the last row is constant and gives the outputs their bias.
-        hidden = np.ones((self.hidden + 1, len(places)), weights.dtype)
-        hidden[:-1] = np.tanh(embeddings.take(inputs, axis=0).sum(axis=0)).T
+        # The last unit is constant and gives the outputs their bias.
+        hidden = np.ones((len(places), self.hidden + 1), weights.dtype)
+        hidden[:, :-1] = np.tanh(sum(embeddings.take(rows, axis=0) for rows in inputs))
 
-        decisions = [(self.branching, slice(None), groups)]
-        decisions += [(groups[run.start], run, members[run]) for run in runs(groups)]
+        levels = [
+            (groups, [(self.branching, slice(None))]),
+            (members, [(groups[run.start], run) for run in runs(groups)]),
+        ]
         result, to_hidden = np.zeros(len(places)), np.zeros_like(hidden)
         to_embeddings, to_outputs = (None, None) if gradient is None else self._layers(gradient)
-        for node, run, choices in decisions:
-            logits = outputs[node] @ hidden[:, run]
-            logits -= logits.max(axis=0)
-            chosen = choices, np.arange(len(choices))
-            own = logits[chosen]
-            odds = np.exp(logits, out=logits)
-            totals = odds.sum(axis=0)
-            result[order[run]] += own - np.log(totals)
+        odds = np.empty((len(places), self.branching), weights.dtype)
+        for choices, nodes in levels:
+            for node, run in nodes:
+                np.matmul(hidden[run], outputs[node].T, out=odds[run])
+            chosen = np.arange(0, odds.size, self.branching) + choices
+            own = odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds).take(chosen)
+            totals = np.exp(odds, out=odds) @ np.ones(self.branching, odds.dtype)
+            result[order] += own - np.log(totals)
             if gradient is not None:
-                odds /= totals
-                odds[chosen] -= 1
-                to_outputs[node] = odds @ hidden[:, run].T
-                to_hidden[:, run] += outputs[node].T @ odds
+                odds /= totals[:, None]
+                odds.reshape(-1)[chosen] -= 1
+                for node, run in nodes:
+                    np.matmul(odds[run].T, hidden[run], out=to_outputs[node])
+                    to_hidden[run] += odds[run] @ outputs[node]
 
         if gradient is not None:
-            to_sums = np.tile((to_hidden * (1 - hidden**2))[:-1], len(inputs))
+            to_sums = np.tile((to_hidden * (1 - hidden**2))[:, :-1].T, len(inputs))
             for unit, values in enumerate(to_sums):
                 to_embeddings[:, unit] = np.bincount(inputs.ravel(), values, len(embeddings))
         return result
