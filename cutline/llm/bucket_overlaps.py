@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.llm.arrays import runs
-from cutline.llm.joins import sized
+from cutline.llm.joins import look_up, sized
 from cutline.session import staged
 
 # What a text counts for at least in a block, since a tile also holds a number per pair of texts.
@@ -42,7 +42,7 @@ def remaining_links(
 
     mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_mixed"))
     mixed = staged(mixed.where("is_mixed").select("bucket"), "mixed-buckets")
-    members = members.join(sized(mixed), "bucket")
+    members = look_up(members, mixed, "bucket")
     members = members.join(sized(_allowances(members, bags, threshold)), "node")
     return (
         _tiles(members, block_shingles)
@@ -62,9 +62,12 @@ def _allowances(members: DataFrame, bags: DataFrame, threshold: float) -> DataFr
     shingles = bags.join(members.select("node", "root").distinct(), "node").select(
         "node", "root", F.size("bag").alias("size"), F.explode("bag").alias("shingle")
     )
-    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    shared = staged(spread.where("is_shared").select("shingle"), "shared-shingles")
-    counted = shingles.join(sized(shared), "shingle").groupBy("node", "size").count()
+    spread = shingles.groupBy("shingle").agg(
+        (F.min("root") < F.max("root")).alias("is_shared"), F.count("*").alias("count")
+    )
+    shared = staged(spread.where("is_shared").drop("is_shared"), "shared-shingles")
+    found = look_up(shingles, shared.select("shingle"), "shingle", counts=shared)
+    counted = found.groupBy("node", "size").count()
     own, allowance = F.col("size") - F.col("count"), F.col("count") * (1 / threshold - 1 + _SLACK)
     bounds = counted.select("node", "size", own.alias("own"), allowance.alias("allowance"))
     return staged(bounds.where("own <= allowance"), "allowances")
@@ -90,7 +93,7 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(follows, n_open + F.pmod(lot, n_following)).otherwise(F.pmod(lot, n_open))
     partners = F.sequence(F.lit(0), F.when(follows, n_open).otherwise(n_all) - 1)
     return (
-        members.join(sized(plans), "bucket")
+        look_up(members, plans, "bucket")
         .where("own + least_own <= allowance")
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least(block, "partner") * n_all + F.greatest(block, "partner"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.llm.joins import sized
+from cutline.llm.joins import look_up
 from cutline.session import staged
 
 
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         parents = staged(parents, "parents")
-        lookup = sized(parents)
         is_to_parent = F.col("low") == F.col("of_high")
         of_high = F.when(is_to_parent, F.col("high")).otherwise(F.col("of_high"))
         of_low = F.coalesce("of_low", "low")
+        from_high = look_up(links, parents.toDF("high", "of_high"), "high")
+        degrees = links.groupBy("low").count()
         moved = (
-            links.join(lookup.toDF("high", "of_high"), "high")
-            .join(lookup.toDF("low", "of_low"), "low", "left")
+            look_up(from_high, parents.toDF("low", "of_low"), "low", "left", degrees)
             .where(of_low != of_high)
             .select(
                 F.least(of_low, of_high).alias("low"),

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from cutline.functions.numbers import or_zero, total
 from cutline.llm.columns import unused_name
+from cutline.session import SHUFFLE_PARTITIONS
 
 MAX_BROADCAST_ROWS_SETTING = "spark.cutline.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 _BYTES_PER_ROW = 64
 
+ROWS_PER_SALT_SETTING = "spark.cutline.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 10_000
+MAX_SALTED_KEYS = 10_000
 
-def sized(stored: DataFrame) -> DataFrame:
-    """Measure a stored table, to broadcast it if it is small and shuffle it if not.
 
-    Each element of an array and each ``_BYTES_PER_ROW`` of a string count as a further row.
-    """
+def _is_small(stored: DataFrame) -> bool:
+    """Each element of an array and each ``_BYTES_PER_ROW`` of a string count as a further row."""
     weight = F.lit(1)
     for name, dtype in stored.dtypes:
         if dtype.startswith("array"):
@@ -26,8 +28,65 @@ def sized(stored: DataFrame) -> DataFrame:
         elif dtype == "string":
             weight += or_zero(F.octet_length(name)) / _BYTES_PER_ROW
     limit = stored.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
-    is_small = stored.agg(total(weight)).first()[0] <= int(limit or DEFAULT_MAX_BROADCAST_ROWS)
-    return stored.hint("broadcast" if is_small else "merge")
+    return stored.agg(total(weight)).first()[0] <= int(limit or DEFAULT_MAX_BROADCAST_ROWS)
+
+
+def sized(stored: DataFrame) -> DataFrame:
+    """Measure a stored table, to broadcast it if it is small and shuffle it if not."""
+    return stored.hint("broadcast" if _is_small(stored) else "merge")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join with a table of one row per ``key``, which splits the frequent keys.
+
+    The rows of a frequent key are dealt to several tasks by a hash of their values, so a repeated
+    task deals them alike, and the table's row goes to each of these tasks. A key that is not among
+    the ``MAX_SALTED_KEYS`` most frequent has too small a share of the rows to need that.
+
+    Args:
+        counts: each ``key`` with its ``count`` of rows, if known already. It only shapes the plan.
+    """
+    spark = rows.sparkSession
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
+    n_tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(n_tasks))
+    frequent = (
+        (rows.groupBy(key).count() if counts is None else counts)
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
+        .limit(MAX_SALTED_KEYS)
+        .select(key, n_salts.alias("_salt"))
+        .toArrow()
+    )
+    if not frequent.num_rows:
+        return rows.join(table.hint("merge"), key, how)
+
+    plan = F.broadcast(spark.createDataFrame(frequent))
+    planned = F.coalesce("_salt", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), planned)
+    every_salt = F.explode(F.sequence(F.lit(0), planned - 1))
+    dealt = rows.join(plan, key, "left").withColumn("_salt", own_salt)
+    copied = table.join(plan, key, "left").withColumn("_salt", every_salt)
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join on a ``key`` that many rows may share: by broadcast if possible, else salted."""
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how, counts)
 
 
 def join_keys(

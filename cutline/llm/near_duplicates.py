@@ -9,6 +9,8 @@ Every two texts that share a band are accounted for, without listing all pairs o
 2. The members of a bucket are compared with its leader, the one whose buckets are the fullest. In
    a group of near copies that is the most typical text, so a few comparisons per member suffice.
 3. Members of one bucket that are still in different classes are settled in ``bucket_overlaps``.
+
+One text, bucket, leader or class may stand for much of the corpus, so joins on them are salted.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +26,7 @@ from cutline.llm.bag_minhash import signatures
 from cutline.llm.bucket_overlaps import reaches, remaining_links
 from cutline.llm.columns import text_or_empty, unused_name
 from cutline.llm.components import connected_components
-from cutline.llm.joins import join_keys, sized
+from cutline.llm.joins import join_keys, look_up, salted_join, sized
 from cutline.session import ship_library, staged
 
 
@@ -37,7 +39,7 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    found = rows.join(sized(roots.toDF(node, name)), node, "left")
+    found = look_up(rows, roots.toDF(node, name), node, "left")
     return found.withColumn(name, F.coalesce(name, node))
 
 
@@ -68,9 +70,10 @@ class NearDuplicates:
         summary = texts.groupBy("root").agg(
             F.min("doc_id").alias("class_id"), F.sum("n_rows").alias("class_size")
         )
-        labelled = texts.join(sized(staged(summary, "classes")), "root")
+        labelled = look_up(texts, staged(summary, "classes"), "root")
         labelled = staged(labelled.select("digest", "class_id", "class_size"), "text-classes")
-        rows = _keyed_texts(docs).drop("text").join(labelled.hint("merge"), "digest")
+        copies = texts.select("digest", F.col("n_rows").alias("count"))
+        rows = salted_join(_keyed_texts(docs).drop("text"), labelled, "digest", counts=copies)
         return rows.select("doc_id", "class_id", "class_size")
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ class NearDuplicates:
         texts = self._distinct_texts(docs)
         entries = texts.select("node", F.explode("buckets").alias("bucket"))
         crowds = staged(entries.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-        members = staged(entries.join(sized(crowds), "bucket"), "bucket-members")
+        members = staged(look_up(entries, crowds, "bucket", counts=crowds), "bucket-members")
         company = members.groupBy("node").agg(F.sum("count").alias("company"))
         candidates = staged(texts.select("node", *_row_key()).join(company, "node"), "candidates")
         bags = self._bags(docs, candidates.drop("company"))
@@ -103,7 +106,8 @@ class NearDuplicates:
             .agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
         )
         leaders = staged(leaders, "bucket-leaders")
-        others = members.join(sized(leaders), "bucket").where("node != leader").drop("count")
+        led = look_up(members.drop("count"), leaders, "bucket", counts=crowds)
+        others = led.where("node != leader")
         roots = connected_components(self._links_to_leaders(others, bags))
 
         placed = _with_root(_with_root(others, roots, "node", "root"), roots, "leader", "led_by")
@@ -143,11 +147,11 @@ class NearDuplicates:
     def _links_to_leaders(self, members: DataFrame, bags: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``leader`` that reach the threshold, the lower one first."""
         overlap = F.size(F.array_intersect("bag", "leader_bag"))
+        pairs = staged(members.select("node", "leader").distinct(), "leader-pairs")
+        followers = pairs.groupBy("leader").count()
+        with_bags = pairs.join(bags.hint("merge"), "node")
         return (
-            members.select("node", "leader")
-            .distinct()
-            .join(bags.hint("merge"), "node")
-            .join(bags.toDF("leader", "leader_bag").hint("merge"), "leader")
+            salted_join(with_bags, bags.toDF("leader", "leader_bag"), "leader", counts=followers)
             .where(reaches(overlap, F.size("bag") + F.size("leader_bag"), self.threshold))
             .select(F.least("node", "leader"), F.greatest("node", "leader"))
             .toDF("low", "high")

@@ -1,6 +1,6 @@
 import pytest
 
-from cutline.llm.joins import MAX_BROADCAST_ROWS_SETTING
+from cutline.llm.joins import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING
 
 
 @pytest.fixture
@@ -9,3 +9,11 @@ def no_broadcasts(spark):
     spark.conf.set(MAX_BROADCAST_ROWS_SETTING, "-1")
     yield
     spark.conf.unset(MAX_BROADCAST_ROWS_SETTING)
+
+
+@pytest.fixture
+def tiny_salts(spark):
+    """Make even a key with a few rows count as frequent."""
+    spark.conf.set(ROWS_PER_SALT_SETTING, "2")
+    yield
+    spark.conf.unset(ROWS_PER_SALT_SETTING)

@@ -89,6 +89,14 @@ def test_classes_equal_brute_force_also_with_crowded_buckets(spark, rows, finder
     assert in_order(classes.collect()) == in_order(brute_force_classes(rows))
 
 
+def test_classes_equal_brute_force_when_every_join_is_salted(
+    spark, rows, no_broadcasts, tiny_salts
+):
+    with_copies = [*rows, *[(5000 + n, rows[0][1]) for n in range(60)]]
+    classes = NearDuplicates().classes(documents(spark, with_copies))
+    assert in_order(classes.collect()) == in_order(brute_force_classes(with_copies))
+
+
 def test_one_row_of_each_class_stays(spark, rows, no_broadcasts):
     docs = documents(spark, rows)
     kept = NearDuplicates().keep_one(docs)
