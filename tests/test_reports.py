@@ -134,3 +134,47 @@ def test_prediction_summary_and_top_prospects(report):
     assert (summary.n_customers, summary.n_predicted) == (3, 1)
     prospects = report(evaluation.top_prospects, score_log=log)
     assert tuples(prospects, "rank_no", "customer_id") == [(1, 2), (2, 1), (3, 3)]
+
+
+def test_ingest_audit(report):
+    lines = [
+        line(1, "A", day(0), loaded=day(2)),
+        line(None, "C1", day(0)),
+        line(1, "C2", day(0), price=NAN, loaded=day(2, microseconds=1)),
+        line(1, None, None),
+        line(1, "A", day(0), loaded=day(60)),
+    ]
+    audit = report(monitoring.ingest_audit, invoice_lines=numbered(lines))
+    incomplete = ["n_lines", "n_unattributed", "n_no_time", "n_no_invoice", "n_no_revenue"]
+    assert tuples(audit, "month_start", *incomplete, "n_cancellations", "n_late", "n_repeated") == [
+        (JANUARY, 4, 1, 1, 1, 1, 1, 1, 0),
+        (MARCH, 1, 0, 0, 0, 0, 0, 1, 1),
+    ]
+
+
+def test_assign_cutoffs(report):
+    # The first cutoff's window is days 10 to 20 and its horizon days 20 to 50, ends excluded.
+    times = [day(10, -1), day(10), day(20, -1), day(20), day(50)]
+    lines = [line(1, "A", time) for time in times] + [line(1, "C1", day(15))]
+    calendar = [
+        {"cutoff_id": number, "cutoff_ts": day(cutoff), "window_days": window}
+        for number, cutoff, window in [(1, 20, 10), (2, 200, 10), (3, 20, 0)]
+    ]
+    fed = report(monitoring.assign_cutoffs, invoice_lines=numbered(lines), cutoff_calendar=calendar)
+    counts = ["n_window_lines", "n_window_purchases", "n_history_purchases", "n_label_purchases"]
+    assert tuples(fed, "cutoff_id", *counts) == [(1, 3, 2, 3, 1), (2, 0, 0, 5, 0)]
+
+
+def test_feature_signal(report):
+    # Buyers have 8 and 2, the others 2 and a filled 0: three pairs are in order and one is a tie.
+    snapshots = [rfm(1, 0, 8.0), rfm(2, 0, 2.0), rfm(3, 0, 2.0), rfm(4, 9, 99.0)]
+    asked = [
+        {"request_id": who, "customer_id": who, "event_timestamp": day(5), "purchased": outcome}
+        for who, outcome in [(1, 1), (2, 1), (3, 0), (4, 0), (5, None)]
+    ]
+    signal = report(monitoring.feature_signal, rfm_snapshots=snapshots, entity_requests=asked)
+    figures = ["n_rows", "n_filled", "mean_buyers", "mean_others", "roc_auc"]
+    found = {feature: rest for feature, *rest in tuples(signal, "feature", *figures)}
+    assert len(found) == 9
+    assert found["monetary"] == [4, 1, 5.0, 1.0, 0.875]
+    assert found["return_rate"] == [4, 4, 0.0, 0.0, 0.5]
