@@ -27,7 +27,7 @@ from cutline.llm.bucket_overlaps import reaches, remaining_links
 from cutline.llm.columns import text_or_empty, unused_name
 from cutline.llm.components import connected_components
 from cutline.llm.joins import join_keys, look_up, salted_join, sized
-from cutline.session import ship_library, staged
+from cutline.session import ship_library, staged, staged_in_small_batches
 
 
 def _row_key() -> dict[str, Column]:
@@ -136,13 +136,15 @@ class NearDuplicates:
                 (n_of_least_id > 1).alias("is_repeated"),
             )
         )
-        return staged(texts.withColumn("node", F.monotonically_increasing_id()), "signed-texts")
+        numbered = texts.withColumn("node", F.monotonically_increasing_id())
+        return staged_in_small_batches(numbered, "signed-texts")
 
     def _bags(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``node`` and ``bag`` of each of ``texts``."""
         found = join_keys(docs.select("doc_id", "text"), texts, _row_key(), "inner")
         once = found.select("node", "text").dropDuplicates(["node"])
-        return staged(once.mapInArrow(self._list_bags, "node long, bag array<long>"), "bags")
+        bags = once.mapInArrow(self._list_bags, "node long, bag array<long>")
+        return staged_in_small_batches(bags, "bags")
 
     def _links_to_leaders(self, members: DataFrame, bags: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``leader`` that reach the threshold, the lower one first."""

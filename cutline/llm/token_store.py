@@ -24,7 +24,7 @@ from cutline.llm.columns import text_or_empty
 from cutline.llm.shared_files import Draft, SharedFolder
 from cutline.llm.token_index import IndexPart, part_column, part_of, write_part
 from cutline.llm.tokenization import Encoding, encoder
-from cutline.session import SHUFFLE_PARTITIONS, ship_library, staged
+from cutline.session import SHUFFLE_PARTITIONS, ship_library, staged_in_small_batches
 
 MAX_SHARD_BYTES = 1 << 30
 MAX_SHARD_DOCUMENTS = 250_000
@@ -85,7 +85,7 @@ class TokenStore:
             .sortWithinPartitions("doc_id", "content")
             .mapInArrow(write_shards, from_arrow_schema(WRITTEN))
         )
-        shards, places = _join_up(staged(written, "token-places"))
+        shards, places = _join_up(staged_in_small_batches(written, "token-places"))
         catalog_name = f"catalog-{uuid.uuid4().hex}"
         places.write.parquet(f"{folder.uri}/{catalog_name}")
         manifest = {
