@@ -92,9 +92,9 @@ def _shifts(lengths: Collection[int]) -> Column:
 
 
 def _stand_ins(events: DataFrame, keys: Sequence[str], lengths: Collection[int]) -> DataFrame:
-    """Rows that are spread like the entries without a shuffle: each event at one of its times."""
-    one_shift = F.get(_shifts(lengths), F.pmod(F.hash(AT), F.lit(len(lengths) + 1)))
-    return events.select(*keys, (F.col(AT) + one_shift).alias(AT))
+    """Rows that are spread like the entries without a shuffle: each event at all of its times."""
+    copies = events.select(*keys, AT, F.explode(_shifts(lengths)).alias("_shift"))
+    return copies.select(*keys, (F.col(AT) + F.col("_shift")).alias(AT))
 
 
 def _sum_entries(
