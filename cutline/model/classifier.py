@@ -1,4 +1,4 @@
-"""The purchase classifier: MLlib's gradient-boosted trees on named features."""
+"""The purchase classifier: gradient-boosted trees on named features, kept as an MLlib model."""
 
 from __future__ import annotations
 
@@ -8,17 +8,18 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.config import Boosting, Windows
 from cutline.features.labels import LABEL
 from cutline.files import Journal
+from cutline.model.boosting import boost
 from cutline.model.matrix import PREDICTED, PROBABILITY, fill_missing, predicted_class
+from cutline.model.mllib import as_mllib_model, split_candidates
 from cutline.operators.cutoffs import CUTOFF
-from cutline.session import cached, shared_folder
 
 SINGLE_TASK_ROWS = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
@@ -49,26 +50,18 @@ class PurchaseModel:
         The unique ``ids`` are no features. They lay the rows out evenly and in a fixed order, so
         the same rows give the same model however they were partitioned, on any cluster.
         """
-        spark = rows.sparkSession
-        # MLlib checkpoints its growing lineage, but only if the session has a folder for it.
-        shared_folder(spark)
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
         laid_out = rows.repartition(_n_tasks(n_rows), *ids).sortWithinPartitions(*ids)
-        classifier = GBTClassifier(
-            featuresCol=_VECTOR,
-            labelCol=LABEL,
-            maxIter=boosting.n_trees,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate,
-            seed=boosting.seed,
-            minInstancesPerNode=boosting.min_leaf_rows,
-        )
-        for param, column in _OUTPUTS.items():
-            classifier.set(classifier.getParam(param), column)
-        with cached(_with_vector(laid_out, features).select(_VECTOR, LABEL)) as examples:
-            return cls(tuple(features), boosting, classifier.fit(examples))
+        inputs = [_finite(name).alias(name) for name in features]
+        values = fill_missing(laid_out, features).select(*inputs)
+        candidates = split_candidates(values, n_rows, boosting.seed)
+        examples = fill_missing(rows, features).select(*inputs, F.col(LABEL).cast("double"))
+        grown = boost(examples, n_rows, candidates, boosting)
+        columns = {"featuresCol": _VECTOR, "labelCol": LABEL, **_OUTPUTS}
+        trees = as_mllib_model(rows.sparkSession, grown, candidates, boosting, columns)
+        return cls(tuple(features), boosting, trees)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, features: Sequence[str]) -> PurchaseModel:
@@ -111,10 +104,7 @@ class PurchaseModel:
 
 
 def _n_tasks(n_rows: int) -> int:
-    """MLlib samples its split candidates per task, so the layout may depend on the rows alone.
-
-    Each of its hundreds of jobs pays once per task and once per row of a task, hence the root.
-    """
+    """Split candidates are sampled per task, so the layout may depend on the rows alone."""
     return math.ceil(max(math.sqrt(n_rows / SINGLE_TASK_ROWS), n_rows / MAX_ROWS_PER_TASK))
 
 
@@ -123,11 +113,14 @@ def _saved_models(spark: SparkSession, model_dir: str) -> Journal:
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = F.array(*map(_finite, features))
+    return fill_missing(rows, features).withColumn(_VECTOR, array_to_vector(values))
+
+
+def _finite(feature: str) -> Column:
     """Single precision hides the last bits of sums, which vary with the order of addition.
 
     MLlib refuses infinite values; to a tree, the largest finite one is just as good.
     """
     limit = F.lit(float(np.finfo(np.float32).max))
-    finite = F.array(*[F.least(F.greatest(name, -limit), limit) for name in features])
-    values = finite.cast("array<float>").cast("array<double>")
-    return fill_missing(rows, features).withColumn(_VECTOR, array_to_vector(values))
+    return F.least(F.greatest(feature, -limit), limit).cast("float").cast("double")
