@@ -54,3 +54,13 @@ def test_labels_other_than_0_and_1_are_refused(spark):
     rows, features = examples(spark, 50)
     with pytest.raises(Exception, match="must be 0 or 1"):
         PurchaseModel.fit(rows.withColumn("purchased", F.col("id")), features, SHORT, ["id"])
+
+
+def test_folds_fitted_side_by_side_do_not_mix_or_stay_cached(spark):
+    rows, features = examples(spark, 900)
+    folds, before = [rows.where(F.col("id") < end) for end in (500, 900)], cached_bytes(spark)
+    fits = [partial(PurchaseModel.fit, fold, features, SHORT, ["id"]) for fold in folds]
+    models = in_parallel(spark, fits)
+    assert cached_bytes(spark).keys() <= before.keys()
+    for model, fold in zip(models, folds):
+        assert model.log_losses(fold) == mllib_losses(fold, features, SHORT)
