@@ -45,3 +45,9 @@ def test_order_history_is_sorted_in_bounded_tasks(spark, shop):
     history = features.invoice_trailing_features(spark, shop.folder)
     assert largest_task(history) < TASK_ROWS
     assert_same_rows(history, run_sql(features_sql.INVOICE_TRAILING_FEATURES, shop.folder))
+
+
+def test_requests_are_answered_in_bounded_tasks(spark, shop):
+    answers = features.features_at_request_time(spark, shop.folder)
+    assert largest_task(answers) < TASK_ROWS
+    assert_same_rows(answers, run_sql(features_sql.FEATURES_AT_REQUEST_TIME, shop.folder))
