@@ -64,3 +64,17 @@ def test_folds_fitted_side_by_side_do_not_mix_or_stay_cached(spark):
     assert cached_bytes(spark).keys() <= before.keys()
     for model, fold in zip(models, folds):
         assert model.log_losses(fold) == mllib_losses(fold, features, SHORT)
+
+
+def test_a_row_of_eleven_features_is_cached_in_a_few_bytes(spark, monkeypatch):
+    rows, features = examples(spark, 100_000, n_features=11)
+    before, sizes, grow = cached_bytes(spark), [], boosting._grow
+
+    def measured(*args):
+        tree = grow(*args)
+        sizes.append(sum(size for rdd, size in cached_bytes(spark).items() if rdd not in before))
+        return tree
+
+    monkeypatch.setattr(boosting, "_grow", measured)
+    PurchaseModel.fit(rows, features, SHORT, ["id"])
+    assert 0 < max(sizes) < 50 * 100_000
