@@ -51,3 +51,9 @@ def test_requests_are_answered_in_bounded_tasks(spark, shop):
     answers = features.features_at_request_time(spark, shop.folder)
     assert largest_task(answers) < TASK_ROWS
     assert_same_rows(answers, run_sql(features_sql.FEATURES_AT_REQUEST_TIME, shop.folder))
+
+
+def test_recent_browsing_is_counted_in_bounded_tasks(shop):
+    events = shop.lines().select("customer_id", F.col("invoice_ts").alias("event_ts"))
+    counted = on_demand.with_recent_browsing(shop.table("entity_requests"), events)
+    assert largest_task(counted) < TASK_ROWS
