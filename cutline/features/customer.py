@@ -15,8 +15,10 @@ from cutline.functions.numbers import or_zero, ratio, total
 from cutline.functions.time import calendar_date, whole_days
 from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import CUTOFF, FIRST_SEEN, WINDOW, Cutoffs
+from cutline.operators.entities import per_entity
 
 BY_CUSTOMER = ("customer_id",)
+BY_CUSTOMER_AND_PRODUCT = ("customer_id", "stock_code")
 
 
 def window_rfm(
@@ -39,6 +41,16 @@ def rfm_features(
     return _with_tenure(window_rfm(lines, cutoffs, entity), lines, cutoffs, entity)
 
 
+def customer_product_rfm(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """``rfm_features`` of each pair of customer and product.
+
+    Most pairs have a line or two, so lines are gathered before they are repeated per cutoff.
+    """
+    named = purchases(lines).where(F.isnotnull("stock_code"))
+    pair = BY_CUSTOMER_AND_PRODUCT
+    return per_entity(named, pair, lambda part: rfm_features(part, cutoffs, pair))
+
+
 def behavior_features(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The five behaviour features of each customer with an order in a window."""
     ordering = _shopping_totals(lines, cutoffs).where(F.col("frequency") > 0)

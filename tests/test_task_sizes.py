@@ -57,3 +57,18 @@ def test_recent_browsing_is_counted_in_bounded_tasks(shop):
     events = shop.lines().select("customer_id", F.col("invoice_ts").alias("event_ts"))
     counted = on_demand.with_recent_browsing(shop.table("entity_requests"), events)
     assert largest_task(counted) < TASK_ROWS
+
+
+def shuffles_by_cutoff(rows) -> list[str]:
+    steps = physical_plan(rows).splitlines()
+    return [step for step in steps if "hashpartitioning" in step and "event_timestamp" in step]
+
+
+def test_pairs_are_shuffled_before_they_are_repeated_per_cutoff(spark, shop):
+    assert not shuffles_by_cutoff(features.customer_product_rfm(spark, shop.folder))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_busy_pairs_get_the_same_features_as_others(spark, shop):
+    pairs = features.customer_product_rfm(spark, shop.folder)
+    assert_same_rows(pairs, run_sql(features_sql.CUSTOMER_PRODUCT_RFM, shop.folder))
