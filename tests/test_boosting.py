@@ -78,3 +78,12 @@ def test_a_row_of_eleven_features_is_cached_in_a_few_bytes(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_grow", measured)
     PurchaseModel.fit(rows, features, SHORT, ["id"])
     assert 0 < max(sizes) < 50 * 100_000
+
+
+def test_a_saved_model_scores_the_same_however_many_tasks_fitted_it(spark, folder, monkeypatch):
+    rows, features = examples(spark, 2_000)
+    PurchaseModel.fit(rows, features, SHORT, ["id"]).save(spark, folder)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 300)
+    spread = PurchaseModel.fit(rows, features, SHORT, ["id"]).score(rows)
+    loaded = PurchaseModel.load(spark, folder, features).score(rows)
+    np.testing.assert_array_equal(loaded.toPandas(), spread.toPandas())
