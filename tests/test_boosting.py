@@ -87,3 +87,11 @@ def test_a_saved_model_scores_the_same_however_many_tasks_fitted_it(spark, folde
     spread = PurchaseModel.fit(rows, features, SHORT, ["id"]).score(rows)
     loaded = PurchaseModel.load(spark, folder, features).score(rows)
     np.testing.assert_array_equal(loaded.toPandas(), spread.toPandas())
+
+
+def test_the_loss_curve_runs_on_across_checkpoints(spark, monkeypatch):
+    rows, features = examples(spark, 1_000)
+    settings = Boosting(n_trees=6, max_depth=2)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    model = PurchaseModel.fit(rows, features, settings, ["id"])
+    assert model.log_losses(rows) == mllib_losses(rows, features, settings)
