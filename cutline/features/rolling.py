@@ -13,6 +13,7 @@ from cutline.functions.numbers import nan_to_null, total, whole_total
 from cutline.functions.time import MICROS_PER_DAY, decay_weight, micros_between
 from cutline.operators.cleaning import purchases
 from cutline.operators.cutoffs import CUTOFF, Cutoffs, Reach
+from cutline.operators.entities import per_entity
 
 SPEND_HALF_LIFE_DAYS = 30
 
@@ -37,8 +38,12 @@ def product_rolling_aggregates(
     lines: DataFrame, cutoffs: Cutoffs, lengths: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """Per product, cutoff and window length: distinct orders, units sold and mean unit price."""
+    named = purchases(lines).where(F.isnotnull("stock_code"))
+    return per_entity(named, ["stock_code"], lambda part: _product_sales(part, cutoffs, lengths))
+
+
+def _product_sales(lines: DataFrame, cutoffs: Cutoffs, lengths: Sequence[int]) -> DataFrame:
     keys = [*cutoffs.keys, "stock_code"]
-    lines = lines.where(F.isnotnull("stock_code"))
     aggregates, order_counts, columns = [], {}, []
     for length in lengths:
         orders, units, price = (f"{name}_{length}d" for name in ("n_orders", "units", "avg_price"))

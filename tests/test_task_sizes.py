@@ -72,3 +72,21 @@ def test_pairs_are_shuffled_before_they_are_repeated_per_cutoff(spark, shop):
 def test_busy_pairs_get_the_same_features_as_others(spark, shop):
     pairs = features.customer_product_rfm(spark, shop.folder)
     assert_same_rows(pairs, run_sql(features_sql.CUSTOMER_PRODUCT_RFM, shop.folder))
+
+
+def test_the_orders_of_products_are_counted_in_bounded_tasks(shop):
+    steps = physical_plan(rolling.product_rolling_aggregates(*shop.lines_and_grid())).splitlines()
+    shuffles = [step for step in steps if "hashpartitioning" in step]
+    assert any("REPARTITION_BY_NUM" in step for step in shuffles)
+    assert not any("invoice_no" in step for step in shuffles)
+
+
+def test_best_sellers_get_the_same_aggregates_as_other_products(spark, shop):
+    spark.conf.set("spark.cutline.minSliceRows", "2")
+    spark.conf.set("spark.cutline.taskRows", "100")
+    try:
+        sales = rolling.product_rolling_aggregates(*shop.lines_and_grid())
+    finally:
+        spark.conf.unset("spark.cutline.minSliceRows")
+    assert "Union" in physical_plan(sales)
+    assert_same_rows(sales, run_sql(preparation_sql.PRODUCT_ROLLING_AGGREGATES, shop.folder))
