@@ -83,7 +83,8 @@ def boost(
     held, trees = [], []
     try:
         for number in range(boosting.n_trees):
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            # Spark would decompress serialized blocks anew for every level of every tree.
+            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number % TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             trees.append(_grow(blocks, n_bins, number == 0, unit, boosting))
@@ -191,9 +192,17 @@ def _histograms(
         chosen = np.flatnonzero(places == number)
         bins, signs, margins = (part.take(chosen, axis=-1) for part in block) if tree else block
         residuals = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
-        units = np.rint(residuals / unit)
-        for cells, codes in zip(histogram, bins):
-            indexes = codes.astype(np.intp)
-            cells[:, 0] = np.bincount(indexes, minlength=n_bins)
-            cells[:, 1] = np.bincount(indexes, units, n_bins)
+        _tally(histogram, bins, np.rint(residuals / unit))
     return histograms
+
+
+def _tally(histogram: np.ndarray, bins: np.ndarray, units: np.ndarray) -> None:
+    """Fill ``histogram`` two features at a time, from the sums along their joint table."""
+    n_features, n_bins, _ = histogram.shape
+    for first in range(0, n_features, 2):
+        second = min(first + 1, n_features - 1)
+        cells = (bins[first] * np.uint16(n_bins) + bins[second]).astype(np.intp)
+        for part, weights in enumerate((None, units)):
+            joint = np.bincount(cells, weights, n_bins**2).reshape(n_bins, n_bins)
+            histogram[first, :, part] = joint.sum(axis=1)
+            histogram[second, :, part] = joint.sum(axis=0)

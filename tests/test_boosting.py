@@ -95,3 +95,36 @@ def test_the_loss_curve_runs_on_across_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     model = PurchaseModel.fit(rows, features, settings, ["id"])
     assert model.log_losses(rows) == mllib_losses(rows, features, settings)
+
+
+@pytest.mark.parametrize(("n_features", "n_bins"), [(1, 1), (2, 256), (9, 32)])
+def test_histograms_take_one_pass_per_two_features(n_features, n_bins, monkeypatch):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(n_bins, size=(n_features, 500), dtype=np.uint8)
+    signs = rng.choice(np.array([-1, 1], np.int8), 500)
+    expected = [
+        [[(codes == n).sum(), signs[codes == n].sum()] for n in range(n_bins)] for codes in bins
+    ]
+    passes, bincount = [], np.bincount
+
+    def counted(*args, **options):
+        passes.append(args)
+        return bincount(*args, **options)
+
+    monkeypatch.setattr(np, "bincount", counted)
+    block = boosting._Block(bins, signs, np.zeros(500))
+    assert boosting._histograms([], [0], n_bins, True, 1.0, block).tolist() == [expected]
+    assert len(passes) <= n_features + 1
+
+
+def test_cached_rows_are_not_compressed_between_the_levels_of_a_tree(spark, monkeypatch):
+    rows, features = examples(spark, 500)
+    levels, grow = [], boosting._grow
+
+    def observed(blocks, *args):
+        levels.append(blocks.getStorageLevel())
+        return grow(blocks, *args)
+
+    monkeypatch.setattr(boosting, "_grow", observed)
+    PurchaseModel.fit(rows, features, SHORT, ["id"])
+    assert [level.deserialized and level.useDisk for level in levels] == [True] * SHORT.n_trees
