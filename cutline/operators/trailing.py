@@ -10,12 +10,14 @@ in it. Nothing is ever subtracted (van Herk, 1992).
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.numbers import ColumnOrName, or_zero
 from cutline.functions.time import MICROS_PER_DAY, epoch_micros, period_no
+from cutline.operators.entities import per_entity
 from cutline.operators.running import Running
 from cutline.operators.timeline import AT, read_timeline, stack
 
@@ -54,12 +56,16 @@ def trailing_aggregates(
     """
     events = events.withColumn(AT, epoch_micros(event_time))
     sums = {name: spec for name, spec in measures.items() if isinstance(spec, TrailingSum)}
-    entries = [_sum_entries(events, keys, event_time, sums)]
+    n_events = events.count()
+    summed = partial(_sum_entries, keys=keys, event_time=event_time, sums=sums)
+    entries = [per_entity(events, [*keys, AT], summed, n_events)]
     columns = {FIRST_EVENT: Running("min"), LAST_EVENT: Running("max")}
     blocks, results = {}, {}
     for name, spec in measures.items():
         if isinstance(spec, TrailingDistinct):
-            entries.append(_distinct_entries(events, keys, name, spec))
+            counted = partial(_distinct_entries, keys=keys, name=name, spec=spec)
+            named = events.where(F.isnotnull(spec.item))
+            entries.append(per_entity(named, [*keys, spec.item], counted, n_events))
         block = f"_block_{spec.days}"
         blocks[block] = period_no(AT, spec.days)
         columns[_entering(name)] = Running("sum", within=block)
@@ -127,8 +133,7 @@ def _distinct_entries(
     is_new = F.col("_shift") == 0
     shifted = F.col(AT) + F.col("_shift")
     stays = (
-        events.where(F.isnotnull(spec.item))
-        .withColumn("_shift", F.explode(_shifts([spec.days])))
+        events.withColumn("_shift", F.explode(_shifts([spec.days])))
         .groupBy(*keys, spec.item, period_no(shifted, spec.days))
         .agg(
             F.min(F.when(is_new, shifted)).alias("_enters"),

@@ -90,3 +90,22 @@ def test_best_sellers_get_the_same_aggregates_as_other_products(spark, shop):
         spark.conf.unset("spark.cutline.minSliceRows")
     assert "Union" in physical_plan(sales)
     assert_same_rows(sales, run_sql(preparation_sql.PRODUCT_ROLLING_AGGREGATES, shop.folder))
+
+
+def shuffles_left_to_spark(rows) -> list[str]:
+    steps = physical_plan(rows).splitlines()
+    return [step for step in steps if "hashpartitioning" in step and "BY_NUM" not in step]
+
+
+def test_purchases_are_reduced_in_bounded_tasks_before_they_meet_requests(spark, shop):
+    assert not shuffles_left_to_spark(features.features_at_request_time(spark, shop.folder))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_an_invoice_too_large_for_a_task_still_counts_once(spark, folder):
+    data = Dataset(spark, folder)
+    small = [line(1, str(n), day(n), 1, 1.0, "A") for n in range(5)]
+    write_log(data.log_path, [line(1, "huge", day(3), 1, 2.0, "A") for _ in range(2000)] + small)
+    write_file(data.path("entity_requests"), SCHEMAS["entity_requests"], [(1, 1, day(10))])
+    (answer,) = features.features_at_request_time(spark, folder).collect()
+    assert (answer.frequency, answer.monetary) == (6, 4005.0)
