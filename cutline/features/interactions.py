@@ -1,6 +1,7 @@
 """Features of browsing telemetry. Every function counts a redelivered event once."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cutline.functions.time import (
 )
 from cutline.operators.cleaning import each_event_once
 from cutline.operators.cutoffs import CUTOFF, Cutoffs, RollingCutoffs, time_span
+from cutline.operators.entities import per_entity
 
 BROWSING_HALF_LIFE_DAYS = 14
 PRODUCT_VIEW = "product_view"
@@ -48,7 +50,16 @@ def interaction_frequency(events: DataFrame, cutoffs: RollingCutoffs) -> DataFra
 def decayed_interactions(
     events: DataFrame, cutoffs: Cutoffs, half_life_days: float = BROWSING_HALF_LIFE_DAYS
 ) -> DataFrame:
-    """Per customer and cutoff: events, cart additions and dwell time, weighted by their age."""
+    """Per customer and cutoff: events, cart additions and dwell time, weighted by their age.
+
+    Events are gathered by customer once, which serves both for dropping redeliveries and for
+    summing, so they cross no shuffle after they are repeated per cutoff.
+    """
+    totals = partial(_decayed_totals, cutoffs=cutoffs, half_life_days=half_life_days)
+    return per_entity(events, ["customer_id"], totals)
+
+
+def _decayed_totals(events: DataFrame, cutoffs: Cutoffs, half_life_days: float) -> DataFrame:
     once = each_event_once(events, "customer_id", "event_ts", "event_type", "dwell_seconds")
     weight = F.col("weight")
     return (

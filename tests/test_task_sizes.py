@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cutline.features import on_demand, rolling
+from cutline.features import interactions, on_demand, rolling
 from cutline.queries import features, features_sql, preparation_sql
 from cutline.queries.dataset import SCHEMAS, Dataset
 from tests.builders import NAN, day, line, write_file, write_log
@@ -109,3 +109,30 @@ def test_an_invoice_too_large_for_a_task_still_counts_once(spark, folder):
     write_file(data.path("entity_requests"), SCHEMAS["entity_requests"], [(1, 1, day(10))])
     (answer,) = features.features_at_request_time(spark, folder).collect()
     assert (answer.frequency, answer.monetary) == (6, 4005.0)
+
+
+def browsing(shop):
+    """Made-up events, one for each line, and every one delivered twice."""
+    events = shop.lines().select(
+        F.col("line_id").alias("event_id"),
+        "customer_id",
+        F.col("invoice_ts").alias("event_ts"),
+        F.when(F.col("quantity") == 1, "add_to_cart").alias("event_type"),
+        F.col("unit_price").alias("dwell_seconds"),
+    )
+    return events.union(events)
+
+
+def test_browsing_is_shuffled_once_before_it_is_repeated_per_cutoff(shop):
+    decayed = interactions.decayed_interactions(browsing(shop), shop.lines_and_grid()[1])
+    assert not shuffles_by_cutoff(decayed) and not shuffles_left_to_spark(decayed)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_busy_browser_has_each_event_counted_once(shop):
+    cutoffs = shop.lines_and_grid()[1]
+    events = browsing(shop).withColumn("customer_id", F.least("customer_id", F.lit(200)))
+    in_windows = cutoffs.assign(events.distinct(), "event_ts")
+    expected = in_windows.groupBy("customer_id", *cutoffs.keys).agg(F.count("*").alias("n_events"))
+    decayed = interactions.decayed_interactions(events, cutoffs)
+    assert_same_rows(decayed.select(*expected.columns), expected)
