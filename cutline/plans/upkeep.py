@@ -15,6 +15,7 @@ from cutline.functions.time import microseconds
 from cutline.monitoring.invoice_log import late_line_changes
 from cutline.operators.cleaning import each_event_once
 from cutline.operators.cutoffs import CUTOFF, RollingCutoffs, time_span
+from cutline.operators.entities import per_entity
 from cutline.session import cached, in_parallel, staged
 from cutline.sources.parquet import empty_table
 from cutline.store import offline
@@ -77,7 +78,9 @@ def add_recent_browsing(
     """
     narrow = store.view(view_name)
     wide = narrow.with_features(*RECENT_BROWSING_FEATURES)
-    inputs = narrow.read_current(store.spark), each_event_once(events, "customer_id", "event_ts")
+    instant = ["customer_id", "event_ts"]
+    distinct = per_entity(events, instant, lambda part: each_event_once(part, *instant))
+    inputs = narrow.read_current(store.spark), distinct
     snapshots, once = in_parallel(store.spark, [partial(staged, rows, "widen") for rows in inputs])
     rows = with_recent_browsing(snapshots, once)
     widened = store.with_view(offline.write_view(wide, rows, f"{store_dir}/with_recent_browsing"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutline.features import interactions, on_demand, rolling
+from cutline.plans import upkeep
 from cutline.queries import features, features_sql, preparation_sql
 from cutline.queries.dataset import SCHEMAS, Dataset
 from tests.builders import NAN, day, line, write_file, write_log
@@ -136,3 +137,28 @@ def test_a_busy_browser_has_each_event_counted_once(shop):
     expected = in_windows.groupBy("customer_id", *cutoffs.keys).agg(F.count("*").alias("n_events"))
     decayed = interactions.decayed_interactions(events, cutoffs)
     assert_same_rows(decayed.select(*expected.columns), expected)
+
+
+def test_a_view_is_widened_from_inputs_reduced_in_bounded_tasks(spark, shop, folder, monkeypatch):
+    data, largest, stage = Dataset(spark, folder), [], upkeep.staged
+    published = shop.table("entity_requests").selectExpr(
+        "customer_id",
+        "event_timestamp",
+        *[f"request_id AS {name}" for name in ("recency_days", "frequency", "tenure_days")],
+        "1d AS monetary",
+        "event_timestamp + make_dt_interval(0, 0, 0, request_id) AS created_timestamp",
+    )
+    published.write.parquet(data.path("rfm_snapshots"))
+
+    def measured(rows, purpose):
+        largest.append(largest_task(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(upkeep, "staged", measured)
+    store, name = data.store_of(data.rfm), data.rfm.name
+    wide = upkeep.add_recent_browsing(store, name, browsing(shop), f"{folder}/store").view(name)
+    assert len(largest) == 2 and max(largest) < 2 * TASK_ROWS
+    snapshots = published.groupBy("customer_id", "event_timestamp")
+    newest = snapshots.agg(F.max("frequency").alias("frequency"))
+    expected = on_demand.with_recent_browsing(newest, browsing(shop).distinct())
+    assert_same_rows(wide.read(spark).select(*expected.columns), expected)
