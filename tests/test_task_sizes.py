@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutline.features import interactions, on_demand, rolling
+from cutline.operators.cutoffs import WINDOW
 from cutline.plans import upkeep
 from cutline.queries import features, features_sql, preparation_sql
 from cutline.queries.dataset import SCHEMAS, Dataset
@@ -162,3 +163,13 @@ def test_a_view_is_widened_from_inputs_reduced_in_bounded_tasks(spark, shop, fol
     newest = snapshots.agg(F.max("frequency").alias("frequency"))
     expected = on_demand.with_recent_browsing(newest, browsing(shop).distinct())
     assert_same_rows(wide.read(spark).select(*expected.columns), expected)
+
+
+def test_a_customers_products_are_counted_without_a_row_per_cutoff(shop):
+    lines, cutoffs = shop.lines_and_grid()
+    lines = lines.withColumn("stock_code", F.nullif("stock_code", F.lit("7")))
+    reaches = {"n": WINDOW}
+    counted = cutoffs.count_distinct(lines, "invoice_ts", ["customer_id"], ["stock_code"], reaches)
+    assert not shuffles_by_cutoff(counted)
+    windows = cutoffs.assign(lines, "invoice_ts").groupBy(*cutoffs.keys, "customer_id")
+    assert_same_rows(counted, windows.agg(F.count_distinct("stock_code").alias("n")).where("n > 0"))
