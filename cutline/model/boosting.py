@@ -167,7 +167,7 @@ def _blocks(n_features: int, packed: Iterable[Row]) -> Iterator[_Block]:
         yield block(pieces)
 
 
-def _leaves(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
+def leaves(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
     """The number of the node at which each row ends."""
     places = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
     for number, node in enumerate(tree):
@@ -179,14 +179,14 @@ def _leaves(tree: Sequence[Node], bins: np.ndarray) -> np.ndarray:
 
 def _advanced(tree: Sequence[Node], weight: float, block: _Block) -> _Block:
     steps = weight * np.array([node.value for node in tree])
-    return block._replace(margins=block.margins + steps.take(_leaves(tree, block.bins)))
+    return block._replace(margins=block.margins + steps.take(leaves(tree, block.bins)))
 
 
 def _histograms(
     tree: list[Node], wanted: list[int], n_bins: int, is_first: bool, unit: float, block: _Block
 ) -> np.ndarray:
     """Per wanted leaf, feature and bin: the number of rows, and their residuals in ``unit``."""
-    places = _leaves(tree, block.bins)
+    places = leaves(tree, block.bins)
     histograms = np.empty((len(wanted), len(block.bins), n_bins, 2), np.int64)
     for histogram, number in zip(histograms, wanted):
         chosen = np.flatnonzero(places == number)

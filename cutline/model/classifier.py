@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from cutline.config import Boosting, Windows
 from cutline.features.labels import LABEL
 from cutline.files import Journal
-from cutline.model.boosting import boost
+from cutline.model.boosting import Node, boost
+from cutline.model.losses import staged_log_losses
 from cutline.model.matrix import PREDICTED, PROBABILITY, fill_missing, predicted_class
-from cutline.model.mllib import as_mllib_model, split_candidates
+from cutline.model.mllib import as_mllib_model, split_candidates, weighted_trees
 from cutline.operators.cutoffs import CUTOFF
 
 SINGLE_TASK_ROWS = 2_500
@@ -57,8 +59,7 @@ class PurchaseModel:
         inputs = [_finite(name).alias(name) for name in features]
         values = fill_missing(laid_out, features).select(*inputs)
         candidates = split_candidates(values, n_rows, boosting.seed)
-        examples = fill_missing(rows, features).select(*inputs, F.col(LABEL).cast("double"))
-        grown = boost(examples, n_rows, candidates, boosting)
+        grown = boost(_examples(rows, features), n_rows, candidates, boosting)
         columns = {"featuresCol": _VECTOR, "labelCol": LABEL, **_OUTPUTS}
         trees = as_mllib_model(rows.sparkSession, grown, candidates, boosting, columns)
         return cls(tuple(features), boosting, trees)
@@ -94,14 +95,16 @@ class PurchaseModel:
 
     def log_losses(self, rows: DataFrame) -> list[float]:
         """The mean log loss on ``rows`` of the first tree, the first two and so on, in one pass."""
-        losses = self.trees.evaluateEachIteration(_with_vector(rows, self.features))
-        # MLlib reports the deviance, which is twice the log loss.
-        return [loss / 2 for loss in losses]
+        return staged_log_losses(_examples(rows, self.features), *self._weighted_trees)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits."""
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
+    @cached_property
+    def _weighted_trees(self) -> tuple[list[list[Node]], list[np.ndarray]]:
+        return weighted_trees(SparkSession.active(), self.trees)
+
 
 def _n_tasks(n_rows: int) -> int:
     """Split candidates are sampled per task, so the layout may depend on the rows alone."""
@@ -112,6 +115,11 @@ def _saved_models(spark: SparkSession, model_dir: str) -> Journal:
     return Journal(spark, f"{model_dir}/_saved")
 
 
+def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    inputs = [_finite(name).alias(name) for name in features]
+    return fill_missing(rows, features).select(*inputs, F.col(LABEL).cast("double"))
+
+
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values = F.array(*map(_finite, features))
     return fill_missing(rows, features).withColumn(_VECTOR, array_to_vector(values))

@@ -83,6 +83,32 @@ def as_mllib_model(
     return GBTClassificationModel.load(folder)
 
 
+def weighted_trees(
+    spark: SparkSession, model: GBTClassificationModel
+) -> tuple[list[list[Node]], list[np.ndarray]]:
+    """The trees of ``model`` with their weights applied, and the thresholds of each feature."""
+    folder = scratch_folder(spark, "trees")
+    model.save(folder)
+    saved = spark.read.schema(_NODES).parquet(f"{folder}/data").collect()
+    records = {(tree_no, record.id): record for tree_no, record in saved}
+    used = [set() for _ in range(model.numFeatures)]
+    for split in (record.split for record in records.values() if record.leftChild >= 0):
+        used[split.featureIndex].update(split.leftCategoriesOrThreshold)
+    thresholds, trees = list(map(sorted, used)), []
+    for tree_no, weight in enumerate(model.treeWeights):
+        tree, order = [], [0]
+        while len(tree) < len(order):
+            record = records[tree_no, order[len(tree)]]
+            branch = ()
+            if record.leftChild >= 0:
+                feature, (threshold,), _ = record.split
+                branch = len(order), feature, thresholds[feature].index(threshold), record.gain
+                order += [record.leftChild, record.rightChild]
+            tree.append(Node(record.rawCount, weight * record.prediction, *branch))
+        trees.append(tree)
+    return trees, list(map(np.array, thresholds))
+
+
 def _thresholds(sample: np.ndarray, n_expected: float, n_bins: int) -> np.ndarray:
     """Midpoints that cut a sample into even bins. What it lacks of its size counts as zeros."""
     values, counts = np.unique(sample[sample != 0], return_counts=True)

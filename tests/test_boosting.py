@@ -128,3 +128,16 @@ def test_cached_rows_are_not_compressed_between_the_levels_of_a_tree(spark, monk
     monkeypatch.setattr(boosting, "_grow", observed)
     PurchaseModel.fit(rows, features, SHORT, ["id"])
     assert [level.deserialized and level.useDisk for level in levels] == [True] * SHORT.n_trees
+
+
+@pytest.mark.parametrize("depth", [0, 4])
+def test_losses_are_summed_in_batches_even_for_trees_that_mllib_fitted(spark, depth, monkeypatch):
+    rows, features = examples(spark, 1_000)
+    gaps = F.expr("CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN double('inf') ELSE x0 END")
+    unseen = rows.withColumns({"x0": gaps, "x2": F.col("x2") + 0.5})
+    fit = GBTClassifier(featuresCol="_features", labelCol="purchased", maxIter=3, maxDepth=depth)
+    trees = fit.fit(classifier._with_vector(rows, features))
+    deviances = trees.evaluateEachIteration(classifier._with_vector(unseen, features))
+    monkeypatch.delattr(type(trees), "evaluateEachIteration")
+    losses = PurchaseModel(tuple(features), SHORT, trees).log_losses(unseen)
+    assert losses == pytest.approx([deviance / 2 for deviance in deviances], abs=1e-12)
