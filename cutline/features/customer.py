@@ -134,7 +134,8 @@ def _shopping_totals(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     Gaps are cut to whole days before they are averaged, so orders of one date add nothing to
     their sum. It is enough to look from the last order of each date to the first of the next.
     """
-    keys = [*cutoffs.keys, *BY_CUSTOMER]
+    # Sorting is fast only where the first key tells rows apart, and cutoffs are few.
+    keys = [*BY_CUSTOMER, *cutoffs.keys]
     sums = ("order_revenue", "order_qty", "n_cancelled")
     previous_order = F.lag("last_order").over(Window.partitionBy(*keys).orderBy("first_order"))
     totals = (

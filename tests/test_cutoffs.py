@@ -65,6 +65,16 @@ def test_a_daily_grid_to_the_end_of_the_calendar(spark):
     assert tuples(grid.assign(rows, "time"), CUTOFF) == [(day(2),), (end,)]
 
 
+@pytest.mark.parametrize("count", [1, 16, 17])
+def test_short_and_long_grids_agree_with_a_calendar_at_every_border(spark, count):
+    grid = RollingCutoffs(day(60.1), count, window_days=5, step_days=2)
+    moments = [grid.first + timedelta(n, microseconds=m) for n in range(-9, 40) for m in (-1, 0)]
+    rows = frame(spark, "key long, time timestamp_ntz", enumerate([None, *moments]))
+    asked = rows, "time", ["key"], {"behind": WINDOW, "ahead": Reach(0, 7)}
+    on_calendar = as_calendar(spark, grid).occurrences(*asked).drop("cutoff_id")
+    assert_same_rows(grid.occurrences(*asked), on_calendar)
+
+
 def test_windows_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Windows(step_days=0)

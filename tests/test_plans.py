@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cutline.features.customer import customer_features
+from cutline.features.labels import purchase_labels
 from cutline.plans import backfill, scoring
 from cutline.queries import evaluation, features, retrieval
 from cutline.queries.dataset import Dataset
@@ -23,6 +24,17 @@ def test_backfill_prunes_columns_and_pushes_its_time_range_into_the_scan(spark,
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(invoice_ts.*LessThan\(invoice_ts", plan)
 
 
+@pytest.mark.parametrize("compute", [customer_features, purchase_labels])
+def test_lines_find_their_cutoffs_on_a_short_grid_without_subtracting(spark, small_dir, compute):
+    plan = physical_plan(compute(*Dataset(spark, small_dir).lines_and_grid()))
+    assert not re.search(r"invoice_ts#\d+ - ", plan)
+
+
+def test_customer_totals_are_sorted_by_customer_first(spark, small_dir):
+    plan = physical_plan(customer_features(*Dataset(spark, small_dir).lines_and_grid()))
+    assert set(re.findall(r"Arguments: \[(\w+)#\w+ ASC", plan)) == {"customer_id"}
+
+
 def test_labels_take_one_shuffle_and_no_join(spark, small_dir):
     plan = physical_plan(features.label_spine(spark, small_dir))
     assert count_nodes(plan, "Exchange") == 1 and "Join" not in plan
